@@ -1,19 +1,19 @@
 """Peer groups of coins by size and liquidity."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.errors import LakeError
 from coinstrata.operators.history import daily_snapshots
-from coinstrata.sources.scratch import cached, materialize
+from coinstrata.sources.scratch import materialize
 
 SEGMENT_COUNT = 5
 
 _FEATURES = ("log_cap", "log_liquidity")
-# Means of equal numbers can differ in their last digits. A spread below this is no spread.
-_NEGLIGIBLE_SPREAD = 1e-12
+# Means of equal numbers can differ in their last digits. Beyond this many decimals they count as equal.
+_DECIMALS = 10
 _SEEDS = range(1, 11)
 
 
@@ -26,40 +26,26 @@ def coin_segments(history: DataFrame, segment_count: int = SEGMENT_COUNT) -> Dat
         .groupBy("coin_id")
         .agg(F.avg(F.log(cap)).alias("log_cap"), F.avg(F.log(volume / cap)).alias("log_liquidity"))
     )
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(None).cast("int"))
-
-    points = profiles.withColumn("point", _standardised(profiles))
-    model = _fit(points, segment_count)
-    centre_caps = [centre[0] for centre in model.clusterCenters()]
-    clusters_by_size = sorted(range(len(centre_caps)), key=centre_caps.__getitem__)
-    segment = F.array_position(F.lit(clusters_by_size), F.col("prediction")).cast("int")
-    return model.transform(_with_features(points)).select(*profiles.columns, segment.alias("segment"))
+    clustered = _cluster(profiles.withColumn("point", _standardised(profiles)), segment_count)
+    mean_caps = dict(clustered.groupBy("cluster").agg(F.avg("log_cap")).collect())
+    by_size = F.lit(sorted(mean_caps, key=mean_caps.get)).cast("array<string>")
+    return clustered.select(*profiles.columns, F.array_position(by_size, F.col("cluster")).cast("int").alias("segment"))
 
 
 def _standardised(profiles: DataFrame) -> Column:
-    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()
-    return F.array(
-        *(
-            (F.col(name) - mean) / spread if spread > _NEGLIGIBLE_SPREAD else F.lit(0.0)
-            for name, (mean, spread) in zip(_FEATURES, moments, strict=True)
-        )
-    )
-
-
-def _fit(points: DataFrame, segment_count: int) -> KMeansModel:
-    """K-means over the distinct points, weighted by their coins; started anew if a cluster runs empty."""
-    with cached(_with_features(points.groupBy("point").count())) as weighted:
-        point_count = weighted.count()
-        # A random start draws without replacement, so with few points each becomes a centre.
-        start = "random" if point_count <= 2 * segment_count else "k-means||"
-        for seed in _SEEDS:
-            kmeans = KMeans(k=segment_count, weightCol="count", initMode=start, maxIter=300, tol=2e-3, seed=seed)
-            model = kmeans.fit(weighted)
-            if sum(size > 0 for size in model.summary.clusterSizes) == min(segment_count, point_count):
-                return model
-    raise LakeError(f"Found no {segment_count} non-empty segments")
-
-
-def _with_features(points: DataFrame) -> DataFrame:
-    return points.withColumn("features", array_to_vector(F.col("point")))
+    features = [F.round(name, _DECIMALS) for name in _FEATURES]
+    moments = profiles.agg(*(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
+    pairs = zip(features, moments, strict=True)
+    return F.array(*((feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in pairs))
+
+
+def _cluster(points: DataFrame, count: int) -> DataFrame:
+    """Label each point with a ``cluster`` by k-means, started anew should a cluster run empty."""
+    if points.select("point").distinct().count() <= count:
+        return points.withColumn("cluster", F.col("point").cast("string"))
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    for seed in _SEEDS:
+        model = KMeans(k=count, initSteps=1 + seed, maxIter=300, tol=2e-3, seed=seed).fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == count:
+            return model.transform(vectors).withColumn("cluster", F.col("prediction").cast("string"))
+    raise LakeError(f"Found no {count} non-empty segments")

@@ -1,7 +1,6 @@
 """From raw files (``path``, ``landed_at``, ``body``) to their records. Parsing needs no shuffle."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ RECORD_REASONS = ("missing_id", *FIGURE_REASONS)
 
 # Figures are declared as text: read as doubles, one quoted number would void its whole file.
 _RECORD_TYPE = "struct<" + ", ".join(f"{field}: string" for field in DECLARED_FIELDS) + ">"
-_UNKNOWN_DATE = date(1970, 1, 1)
 
 
 def dated_files(files: DataFrame) -> DataFrame:
@@ -79,7 +77,7 @@ def validate(files: DataFrame, tolerated: Collection[str] = ()) -> DataFrame:
         F.col("path").alias("source_file"),
         F.coalesce(F.col("position") + 1, F.lit(0)).alias("record_no"),
         "snapshot_date",
-        F.coalesce("snapshot_date", utc_date("landed_at"), F.lit(_UNKNOWN_DATE)).alias("file_date"),
+        F.coalesce("snapshot_date", utc_date("landed_at")).alias("file_date"),
         "landed_at",
         *TEXT_FIELDS.values(),
         *FIGURE_FIELDS.values(),

@@ -1,12 +1,16 @@
 """Audits of a listing of the object store (``object_key``, ``size_bytes``, ``modified_at``, ``storage_class``)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coinstrata.functions.paths import GOLD_DATE_FOLDER, RAW_DATE_FOLDERS, SILVER_DATE_FOLDERS, date_in_path
 from coinstrata.functions.times import DAY, micros_between
+from coinstrata.operators.calendar import along_dates
+from coinstrata.operators.history import with_coin
 from coinstrata.schemas import GOLD_TABLES
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 # Each dataset's key prefix, and the date folders that follow it.
 _DATASETS = {
     "bronze": ("raw/", RAW_DATE_FOLDERS),
@@ -18,27 +22,12 @@ _LAYERS = {"bronze": "raw/", "silver": "silver/", "gold": "gold/"}
 
 def usage_by_partition(objects: DataFrame) -> DataFrame:
     """Objects and bytes per dataset and partition date. Markers and leftovers of writes have no date."""
-    key = F.col("object_key")
-    places = [
-        F.when(
-            key.startswith(prefix),
-            F.struct(
-                F.lit(dataset).alias("dataset"),
-                date_in_path(key, rf"\A{prefix}{folders}").alias("partition_date"),
-            ),
-        )
-        for dataset, (prefix, folders) in _DATASETS.items()
-    ]
-    return (
-        objects.withColumn("place", F.coalesce(*places))
-        .groupBy(F.coalesce("place.dataset", F.lit("other")).alias("dataset"), "place.partition_date")
-        .agg(
-            F.count("*").alias("object_count"),
-            F.sum("size_bytes").alias("total_bytes"),
-            F.max("size_bytes").alias("largest_bytes"),
-            F.count_if(F.col("size_bytes") == 0).alias("empty_count"),
-            F.max("modified_at").alias("last_modified_at"),
-        )
+    return _by_partition(objects).agg(
+        F.count("*").alias("object_count"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.max("size_bytes").alias("largest_bytes"),
+        F.count_if(F.col("size_bytes") == 0).alias("empty_count"),
+        F.max("modified_at").alias("last_modified_at"),
     )
 
 
@@ -98,10 +87,66 @@ def archive_plan(objects: DataFrame, min_age_days: int = 30) -> DataFrame:
     key = F.col("object_key")
     now = objects.agg(F.max("modified_at")).scalar()
     layer = F.coalesce(*(F.when(key.startswith(prefix), name) for name, prefix in _LAYERS.items()))
-    is_data_file = (key.endswith(".json") | key.endswith(".parquet")) & ~key.contains("/_") & ~key.contains("/.")
+    is_data_file = _is_data_file(".json") | _is_data_file(".parquet")
     age_days = F.call_function("div", micros_between("modified_at", now), F.lit(DAY)).cast("int")
     return (
         objects.where(is_data_file & ~F.col("storage_class").eqNullSafe("archive"))
         .select("object_key", layer.alias("layer"), "size_bytes", age_days.alias("age_days"))
         .where(F.col("layer").isNotNull() & (F.col("age_days") >= min_age_days))
     )
+
+
+def compaction_plan(objects: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """The silver and gold partitions that have at least twice as many files as their bytes call for."""
+    return (
+        _by_partition(objects.where(_is_data_file(".parquet")))
+        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
+        .withColumn("target_file_count", F.greatest(F.ceil(F.col("total_bytes") / target_file_bytes), F.lit(1)))
+        .where(F.col("partition_date").isNotNull() & (F.col("dataset") != "bronze"))
+        .where(F.col("file_count") >= 2 * F.col("target_file_count"))
+    )
+
+
+def rebuild_plan(objects: DataFrame, history: DataFrame) -> DataFrame:
+    """The gold partitions that are ``missing``, or ``stale`` because silver rows were loaded after them.
+
+    A top list depends on its own date. The trends of a date depend on every date up to it, so one late
+    load makes all trends stale that were published in between.
+    """
+    loads = with_coin(history).groupBy(F.col("snapshot_date").alias("report_date"))
+    own_date = F.col("last_load")
+    up_to_date = F.max("last_load").over(along_dates("report_date"))
+    due = (
+        loads.agg(F.max("processed_at").alias("last_load"))
+        .withColumns({table: up_to_date if table == "coin_trends" else own_date for table in GOLD_TABLES})
+        .unpivot("report_date", list(GOLD_TABLES), "table_name", "loaded_at")
+    )
+    published = (
+        _by_partition(objects.where(_is_data_file(".parquet")))
+        .agg(F.max("modified_at"))
+        .toDF("table_name", "report_date", "published_at")
+    )
+    published_at = F.col("published_at")
+    reason = F.when(published_at.isNull(), "missing").when(published_at < F.col("loaded_at"), "stale")
+    return (
+        due.join(published, ["table_name", "report_date"], "left")
+        .withColumn("reason", reason)
+        .dropna(subset="reason")
+    )
+
+
+def _is_data_file(extension: str) -> Column:
+    key = F.col("object_key")
+    return key.endswith(extension) & ~key.contains("/_") & ~key.contains("/.")
+
+
+def _by_partition(objects: DataFrame) -> GroupedData:
+    key = F.col("object_key")
+
+    def place(dataset: str, prefix: str, folders: str) -> Column:
+        partition_date = date_in_path(key, rf"\A{prefix}{folders}").alias("partition_date")
+        return F.when(key.startswith(prefix), F.struct(F.lit(dataset).alias("dataset"), partition_date))
+
+    places = (place(dataset, *layout) for dataset, layout in _DATASETS.items())
+    dataset = F.coalesce("place.dataset", F.lit("other")).alias("dataset")
+    return objects.withColumn("place", F.coalesce(*places)).groupBy(dataset, "place.partition_date")

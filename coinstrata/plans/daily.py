@@ -47,13 +47,16 @@ class RunJournal:
         self._folder.create_text(f"{len(self._folder.glob('*.json')):06d}.json", json.dumps(asdict(result)))
 
     def unfinished_run(self) -> list[StageResult]:
-        """The stages that the newest run has completed, or none if it completed them all."""
+        """The completed stages that a resumed run may skip; none if the newest run completed them all."""
         done: list[StageResult] = []
         for result in self.attempts():
             # Running a stage again makes it and everything after it due again.
             del done[STAGES.index(result.stage) :]
             if result.status == SUCCEEDED:
                 done.append(result)
+            elif result.status == EMPTY:
+                # Only new input can help a stage that had no data.
+                done.clear()
         return [] if len(done) == len(STAGES) else done
 
 

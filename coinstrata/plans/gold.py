@@ -14,7 +14,7 @@ from coinstrata.operators.calendar import dates_between, distinct_dates, within_
 from coinstrata.operators.history import finite_figures, with_coin
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.scratch import materialize
+from coinstrata.sources.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -85,25 +85,18 @@ def advance_trends(lake: Lake, through: datetime, history: DataFrame | None = No
     return report_date
 
 
-def restate_leaders(lake: Lake, since: datetime | None = None, daily: DataFrame | None = None) -> DataFrame:
-    """Rebuild the leaders of the dates on which revisions, issued from ``since`` on, took effect.
+def restate_leaders(lake: Lake, daily_prices: DataFrame) -> DataFrame:
+    """Rebuild the leaders of those dates of the corrected daily table on which a revision took effect.
 
-    ``daily`` is the corrected daily table, by default the lake's. Returns the new leaders with their
-    ``rank`` and the ``previous_rank`` under which they had been published.
+    Returns the new leaders with their ``rank`` and the ``previous_rank`` under which they were published.
     """
-    daily = lake.daily_prices.read() if daily is None else daily
-    revised = daily.where(F.col("origin") == versions.REVISION)
-    dates = distinct_dates(revised if since is None else revised.where(F.col("version_at") >= since))
-
     table = lake.market_leaders
-    corrected = finite_figures(daily.withColumnRenamed("snapshot_date", "report_date").select(*table.columns))
-    published = leaders.largest(table.read_dates(dates)).select(
-        "report_date", "coin_id", F.col("rank").alias("previous_rank")
-    )
-    restated = materialize(
-        leaders.largest(corrected.where(F.col("report_date").isin(dates))).join(
-            published, ["report_date", "coin_id"], "left"
-        )
-    )
+    rows = daily_prices.withColumnRenamed("snapshot_date", "report_date").select(*table.columns, "origin")
+    with materialized(finite_figures(rows), lake.spark) as corrected:
+        dates = distinct_dates(corrected.where(F.col("origin") == versions.REVISION), "report_date")
+        rebuilt = leaders.largest(corrected.where(F.col("report_date").isin(dates)).drop("origin"))
+        published = leaders.largest(table.read_dates(dates))
+        places = published.select("report_date", "coin_id", F.col("rank").alias("previous_rank"))
+        restated = materialize(rebuilt.join(places, ["report_date", "coin_id"], "left"))
     table.replace(restated, dates)
     return restated

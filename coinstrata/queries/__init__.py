@@ -3,3 +3,22 @@
 A query that writes runs the real job in a temporary lake and returns what it reads back from there.
 The ``*_sql`` module beside each module states the same results in DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coinstrata.queries import audits, bronze, gold, market, models, serving, silver, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries: the public functions of this package's topic modules."""
+    return {
+        name: member
+        for module in (bronze, silver, gold, serving, audits, market, streams, models)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -31,6 +31,17 @@ def storage_archive_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_audit.archive_plan(Extract(spark, data_dir).store_objects())
 
 
+def storage_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver and gold partitions that consist of too many small files."""
+    return storage_audit.compaction_plan(Extract(spark, data_dir).store_objects())
+
+
+def gold_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold partitions that are missing or older than the silver rows that they depend on."""
+    extract = Extract(spark, data_dir)
+    return storage_audit.rebuild_plan(extract.store_objects(), extract.history())
+
+
 def layer_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was landed and loaded for every calendar date."""
     extract = Extract(spark, data_dir)

@@ -67,6 +67,37 @@ FROM (SELECT *, max(modified_at) OVER () AS now FROM store_objects)
 WHERE regexp_matches(object_key, '^(raw|silver|gold)/') AND regexp_matches(object_key, '\.(json|parquet)$')
   AND NOT regexp_matches(object_key, '/[_.]') AND age_days >= 30 AND storage_class IS DISTINCT FROM 'archive'"""
 
+_TABLE_FILES = f"""
+table_files AS (
+    SELECT *, if(starts_with(object_key, 'silver/'), 'silver', split_part(object_key, '/', 2)) AS dataset,
+           coalesce({_SILVER_DATE}, {_GOLD_DATE}) AS partition_date
+    FROM store_objects
+    WHERE ends_with(object_key, '.parquet') AND NOT regexp_matches(object_key, '/[_.]')
+      AND partition_date IS NOT NULL AND dataset IN ('silver', 'market_leaders', 'liquidity_analysis', 'coin_trends')
+)"""
+
+STORAGE_COMPACTION_PLAN = f"""
+WITH {_TABLE_FILES}
+SELECT dataset, partition_date, count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
+       greatest(ceil(total_bytes / 134217728), 1)::BIGINT AS target_file_count
+FROM table_files GROUP BY 1, 2 HAVING file_count >= 2 * target_file_count"""
+
+GOLD_REBUILD_PLAN = f"""
+WITH {HISTORY}, {_TABLE_FILES},
+loads AS (SELECT DISTINCT snapshot_date, processed_at FROM coin_rows),
+due AS (
+    SELECT DISTINCT unnest(['market_leaders', 'liquidity_analysis', 'coin_trends']) AS table_name,
+           snapshot_date AS report_date
+    FROM loads
+)
+SELECT table_name, report_date, max(processed_at) AS loaded_at, max(written_at) AS published_at,
+       CASE WHEN published_at IS NULL THEN 'missing' WHEN published_at < loaded_at THEN 'stale' END AS reason
+FROM due
+JOIN loads ON snapshot_date = report_date OR (table_name = 'coin_trends' AND snapshot_date < report_date)
+LEFT JOIN (SELECT dataset, partition_date, max(modified_at) AS written_at FROM table_files GROUP BY ALL)
+  ON dataset = table_name AND partition_date = report_date
+GROUP BY 1, 2 HAVING reason IS NOT NULL"""
+
 LAYER_DAILY_COUNTS = f"""
 WITH {HISTORY}, {RECORDS},
 bronze AS (

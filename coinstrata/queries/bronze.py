@@ -11,14 +11,12 @@ from coinstrata.sources.lake import Lake
 
 def ingest_top_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the 100 largest coins of each poll as one dated JSON file, and read the records back."""
-    lake = Lake.temporary(spark)
-    bronze.ingest(lake, Extract(spark, data_dir).quotes())
-    fields = records.TEXT_FIELDS | records.FIGURE_FIELDS
-    return records.all_records(lake.raw.read_all()).select(
-        F.col("source_file").alias("path"),
-        "record_no",
-        *(F.col(column).alias(field) for field, column in fields.items()),
-    )
+    return _landed(spark, data_dir, pages=1)
+
+
+def ingest_whole_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every page of each poll as a JSON file of its own, and read the records back."""
+    return _landed(spark, data_dir, pages=None)
 
 
 def ingest_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +41,14 @@ def bronze_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     bronze.repack_as_json_lines(lake, Extract(spark, data_dir).raw_files())
     return bronze.read_json_lines(lake)
+
+
+def _landed(spark: SparkSession, data_dir: str, pages: int | None) -> DataFrame:
+    lake = Lake.temporary(spark)
+    bronze.ingest(lake, Extract(spark, data_dir).quotes(), pages=pages)
+    fields = records.TEXT_FIELDS | records.FIGURE_FIELDS
+    return records.all_records(lake.raw.read_all()).select(
+        F.col("source_file").alias("path"),
+        "record_no",
+        *(F.col(column).alias(field) for field, column in fields.items()),
+    )

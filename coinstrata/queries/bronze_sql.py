@@ -8,6 +8,13 @@ SELECT strftime(poll, 'raw/%Y/%m/%d/top_100_crypto_%H%M%S.json') AS path, market
        id, symbol, name, current_price, market_cap, total_volume
 FROM polled WHERE market_rank <= 100"""
 
+INGEST_WHOLE_MARKET = f"""
+WITH {POLLS}
+SELECT strftime(poll, 'raw/%Y/%m/%d/top_100_crypto_%H%M%S')
+           || if(market_rank > 100, printf('_%07d', (market_rank + 99) // 100), '') || '.json' AS path,
+       ((market_rank - 1) % 100 + 1)::INT AS record_no, id, symbol, name, current_price, market_cap, total_volume
+FROM polled"""
+
 INGEST_ALL_PAGES = f"""
 WITH {POLLS}
 SELECT quote_id, polled_at, id, market_cap, market_rank,

@@ -1,6 +1,6 @@
 """Publishing, rebuilding and registering the gold tables, and the daily run that ends in them."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from coinstrata.queries.staging import lake_with_history
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.extract import Extract
 from coinstrata.sources.lake import GOLD_DATABASE, Lake
-from coinstrata.sources.scratch import materialize
+from coinstrata.sources.scratch import materialize, small_frame
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def gold_restate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     history = extract.history()
     gold.backfill(lake, tables=["market_leaders"], history=history)
     corrected = versions.upsert(versions.from_loads(history), versions.from_revisions(extract.revisions()))
-    return gold.restate_leaders(lake, daily=materialize(corrected))
+    return gold.restate_leaders(lake, corrected)
 
 
 def gold_catalog_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,18 +105,21 @@ def gold_catalog_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the newest date of the feed through every stage, and read its leaders and their trends by SQL."""
-    extract = Extract(spark, data_dir)
-    lake, quotes = lake_with_history(extract), extract.quotes()
-    run_date = latest_date(quotes, utc_date("polled_at"))
+    lake, quotes, run_date = _before_daily_run(spark, data_dir)
     daily.run_daily(lake, quotes, run_date)
     return dashboard.leaders_with_trends(lake.catalog, run_date)
 
 
+def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the newest date of the feed through every stage, and report each stage's status and rows."""
+    results = daily.run_daily(*_before_daily_run(spark, data_dir))
+    rows = [(number, result.stage, result.status, result.rows) for number, result in enumerate(results, 1)]
+    return small_frame(spark, rows, "stage_no int, stage string, status string, row_count bigint")
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the daily run after silver and again between gold tables, resume it, and count what is stored."""
-    extract = Extract(spark, data_dir)
-    lake, quotes = lake_with_history(extract), extract.quotes()
-    run_date = latest_date(quotes, utc_date("polled_at"))
+    lake, quotes, run_date = _before_daily_run(spark, data_dir)
     daily.run_daily(lake, quotes, run_date, stop_after="silver")
     daily.run_daily(lake, quotes, run_date, stop_after="market_leaders")
     daily.run_daily(lake, quotes, run_date)
@@ -130,6 +133,13 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack(counts, "dataset").select("dataset", F.lit(run_date).alias("run_date"), "row_count")
 
 
+def _before_daily_run(spark: SparkSession, data_dir: str) -> tuple[Lake, DataFrame, date]:
+    """A lake that holds the history, the feed's quotes, and the date of their newest poll."""
+    extract = Extract(spark, data_dir)
+    quotes = extract.quotes()
+    return lake_with_history(extract), quotes, latest_date(quotes, utc_date("polled_at"))
+
+
 def _rebuilt(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     lake = Lake.temporary(spark)
     gold.backfill(lake, tables=[table], history=Extract(spark, data_dir).history())

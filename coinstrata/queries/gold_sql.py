@@ -10,6 +10,7 @@ from coinstrata.queries.shared_sql import (
     REVISED,
     TREND_FIGURES,
     finite,
+    utc_date,
 )
 
 SILVER_TO_GOLD = f"""
@@ -103,13 +104,20 @@ SELECT l.coin_id, snapshot_date AS report_date, l.symbol, price_usd, market_cap_
        initial_price, price_change_pct
 FROM top l JOIN trends t ON t.coin_id = l.coin_id AND t.symbol IS NOT DISTINCT FROM l.symbol"""
 
-DAILY_RUN_RESTART = f"""
+DAILY_RUN_REPORT = f"""
 WITH {_DAILY_RUN},
 counts AS (
-    SELECT 'bronze' AS dataset, count(*) AS row_count FROM landed
-    UNION ALL SELECT 'silver', count(*) FROM loaded
-    UNION ALL SELECT 'market_leaders', count(*) FROM top
-    UNION ALL SELECT 'liquidity_analysis', least(count(*), 10) FROM loaded
-    UNION ALL SELECT 'coin_trends', count(*) FROM trends
+    SELECT 1 AS stage_no, 'ingest' AS stage, count(*) AS row_count FROM landed
+    UNION ALL SELECT 2, 'silver', count(*) FROM loaded
+    UNION ALL SELECT 3, 'market_leaders', count(*) FROM top
+    UNION ALL SELECT 4, 'liquidity_analysis', least(count(*), 10) FROM loaded
+    UNION ALL SELECT 5, 'coin_trends', count(*) FROM trends
 )
-SELECT dataset, (FROM run) AS run_date, row_count FROM counts"""
+SELECT stage_no, stage, 'succeeded' AS status, row_count
+FROM (FROM counts UNION ALL SELECT 6, 'catalog', count(*) FROM counts WHERE stage_no > 2 AND row_count > 0)"""
+
+DAILY_RUN_RESTART = f"""
+SELECT replace(stage, 'ingest', 'bronze') AS dataset,
+       (SELECT max({utc_date("polled_at")}) FROM market_quotes) AS run_date, row_count
+FROM ({DAILY_RUN_REPORT}) WHERE stage <> 'catalog'
+"""

@@ -28,6 +28,12 @@ def stream_tick_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.ticks.read().drop("received_at")
 
 
+def stream_tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tick that the landing turns away, once, with the reason."""
+    stored = _replayed(spark, data_dir, landing.quarantine_ticks).rejected_ticks.read()
+    return stored.select("tick_id", "reason", "coin_id", "price_usd", "quoted_at", "received_at")
+
+
 def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert ticks into the daily table, so that each coin and date holds its newest quote."""
     extract, lake = Extract(spark, data_dir), Lake.temporary(spark)

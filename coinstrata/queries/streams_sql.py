@@ -20,6 +20,15 @@ STREAM_TICK_LANDING = f"""
 WITH {TICKS}
 SELECT tick_id, coin_id, symbol, {FINITE_FIGURES}, quoted_at, {_TICK_DATE} AS tick_date FROM counted"""
 
+STREAM_TICK_QUARANTINE = f"""
+WITH {TICKS}
+SELECT tick_id,
+       CASE WHEN coin_id IS NULL THEN 'missing_coin'
+            WHEN tick_id NOT IN (SELECT tick_id FROM priced_ticks) THEN 'bad_price'
+            WHEN delay IS NULL THEN 'undated' WHEN delay < 0 THEN 'early' ELSE 'late' END AS reason,
+       coin_id, price_usd, quoted_at, received_at
+FROM distinct_ticks ANTI JOIN counted USING (tick_id)"""
+
 STREAM_DAILY_UPSERT = f"""
 WITH {HISTORY}, {TICKS},
 versions AS (

@@ -61,10 +61,20 @@ class GoldCatalog:
                 raise CatalogError(f"Could not repair {self._qualified(name)}") from error
         return added
 
+    def attach(self) -> None:
+        """Register and repair the tables that the catalog lacks, as a session without a metastore does at first."""
+        if missing := [name for name in self.tables if not self.spark.catalog.tableExists(self._qualified(name))]:
+            self.repair(missing)
+
     def sql(self, query: str, **parameters: object) -> DataFrame:
-        """Run SQL in which ``{market_leaders}`` and the like name the tables and ``:name`` a parameter."""
+        """Run SQL in which ``{market_leaders}`` and the like name the tables and ``:name`` a parameter.
+
+        Tables named that way are refreshed, since a rerun may have replaced files that the session knew.
+        """
         for name in self.tables:
-            query = query.replace(f"{{{name}}}", self._qualified(name))
+            if f"{{{name}}}" in query:
+                self.spark.catalog.refreshTable(self._qualified(name))
+                query = query.replace(f"{{{name}}}", self._qualified(name))
         return self.spark.sql(query, args=parameters)
 
     def _qualified(self, name: str) -> str:

@@ -1,17 +1,22 @@
-"""The bronze layer: whole JSON files under ``raw/YYYY/MM/DD/``, as rows of path, landing time and body."""
+"""The bronze layer: whole JSON files under ``raw/YYYY/MM/DD/``, as rows of path, landing time and body.
+
+Spark's file sources read the files. Two things they cannot do are done by tasks through Arrow's file
+systems: writing a file under a given name, and finding the files that a scan passes over.
+"""
 
 from collections.abc import Collection, Iterator
 from contextlib import suppress
 from datetime import date
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinstrata import schemas
 from coinstrata.functions.paths import relative_path
 from coinstrata.sources.scratch import small_frame
 from coinstrata.sources.storage import Folder
@@ -39,13 +44,11 @@ class RawFiles:
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The ``.json`` files in the folders of some dates."""
-        folders = [f"{self.root}/raw/{day:%Y/%m/%d}" for day in self.dates() if day in dates]
-        return self._read(folders, pathGlobFilter="*.json")
+        return self._read([f"raw/{day:%Y/%m/%d}" for day in self.dates() if day in dates], ".json")
 
     def read_all(self) -> DataFrame:
         """Every file under ``raw/``, strays included."""
-        folder = Folder(self.spark, f"{self.root}/raw")
-        return self._read([folder.path] if folder.exists() else [], recursiveFileLookup="true")
+        return self._read(Folder(self.spark, self.root).glob("raw"), "")
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The ``.json`` files of all date folders as they land. Files of zero bytes give no row."""
@@ -57,21 +60,21 @@ class RawFiles:
     def write(self, files: DataFrame) -> int:
         """Write each row's ``body`` to its relative ``path`` and return the number of files.
 
-        Spark's writers choose their own file names, so tasks write these files through Arrow. Each
-        file appears whole, and a retried task writes the same files again.
+        Each file appears whole, and a retried task writes the same files again.
         """
         written = files.select("path", "body").mapInArrow(partial(_write_files, self.root), "files bigint")
         return written.agg(F.sum("files")).first()[0] or 0
 
-    def _read(self, folders: list[str], **options: str) -> DataFrame:
+    def _read(self, folders: list[str], suffix: str) -> DataFrame:
         if not folders:
-            return self._as_raw_files(small_frame(self.spark, [], _BINARY_FILES))
-        files = self.spark.read.format("binaryFile").options(**options).load(folders)
-        # A scan skips files of zero bytes, but they are failed uploads that have to be reported.
-        listed = small_frame(self.spark, [(unquote(uri),) for uri in files.inputFiles()], "path string")
-        listed = listed.select(F.regexp_replace("path", "^file:///", "file:/").alias("path"))
-        empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-        return self._as_raw_files(files.unionByName(empty, allowMissingColumns=True))
+            return small_frame(self.spark, [], schemas.RAW_FILES)
+        scanned = self.spark.read.format("binaryFile").load(
+            [f"{self.root}/{folder}" for folder in folders], recursiveFileLookup="true", pathGlobFilter=f"*{suffix}"
+        )
+        passed_over = small_frame(self.spark, [(folder,) for folder in folders], "folder string").mapInArrow(
+            partial(_read_passed_over_files, self.root), schemas.RAW_FILES
+        )
+        return self._as_raw_files(scanned).unionByName(passed_over.where(F.col("path").endswith(suffix)))
 
     def _as_raw_files(self, files: DataFrame) -> DataFrame:
         return files.select(
@@ -81,8 +84,25 @@ class RawFiles:
         )
 
 
+def _open_filesystem(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(root, safe=":/@").replace("s3a://", "s3://", 1))
+
+
+def _read_passed_over_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Files of zero bytes, which are failed uploads to report, and JSON files with a hidden name."""
+    filesystem, base = _open_filesystem(root)
+    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+        for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}", recursive=True)):
+            is_hidden_json = entry.base_name.startswith(("_", ".")) and entry.base_name.endswith(".json")
+            if entry.is_file and (entry.size == 0 or is_hidden_json):
+                with filesystem.open_input_stream(entry.path, compression=None) as stream:
+                    body = stream.readall().decode(errors="replace")
+                path = entry.path.removeprefix(f"{base}/")
+                yield pa.record_batch({"path": [path], "landed_at": [entry.mtime], "body": [body]})
+
+
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = FileSystem.from_uri(quote(root, safe=":/@").replace("s3a://", "s3://", 1))
+    filesystem, base = _open_filesystem(root)
     for batch in batches:
         for path, body in zip(batch["path"].to_pylist(), batch["body"].to_pylist(), strict=True):
             if not path.startswith("raw/") or ".." in path.split("/"):

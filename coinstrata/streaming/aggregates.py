@@ -18,7 +18,7 @@ from coinstrata.operators.ticks import TICK_ORDER, delay
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.tables import DatedTable
 from coinstrata.streaming import feed
-from coinstrata.streaming.runner import start_merging
+from coinstrata.streaming.runner import start_updating
 
 SESSION_GAP_MINUTES = 30
 
@@ -113,7 +113,7 @@ def coin_trends(lake: Lake, ticks: DataFrame, interval: str | None = None) -> St
         if not changes.isEmpty():
             lake.live_trends.publish(_overlay(lake.live_trends.read(), changes, ["coin_id", "symbol"]))
 
-    return start_merging(lake, "coin_trends", trends, merge, interval)
+    return start_updating(lake, "coin_trends", trends, merge, interval)
 
 
 def feed_audit(lake: Lake, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -159,7 +159,7 @@ def _keep_windows(
     def merge(changes: DataFrame) -> None:
         table.merge(changes, lambda stored, changed: _overlay(stored, changed, keys))
 
-    return start_merging(lake, name, rows.select(*table.columns), merge, interval)
+    return start_updating(lake, name, rows.select(*table.columns), merge, interval)
 
 
 def _overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

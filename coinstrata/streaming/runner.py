@@ -10,22 +10,26 @@ from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import materialized
 from coinstrata.sources.tables import DatedTable
 
+Merge = Callable[[DataFrame], object]
 
-def start_merging(
-    lake: Lake, name: str, changes: DataFrame, merge: Callable[[DataFrame], object], interval: str | None
-) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to ``merge``.
 
-    After a stop Spark delivers the unfinished batch again, so ``merge`` has to be idempotent. It may
-    use the rows more than once: they are written out first, which runs stateful steps exactly once,
-    and are read by the lake's session, in which adaptive execution is on.
+def start_merging(lake: Lake, name: str, rows: DataFrame, merge: Merge, interval: str | None) -> StreamingQuery:
+    """Hand each micro-batch to ``merge``, which must be idempotent: a stopped batch is delivered again."""
+    writer = _writer(lake, name, rows, interval).outputMode("update")
+    return writer.foreachBatch(lambda batch, _batch_id: merge(batch)).start()
+
+
+def start_updating(lake: Lake, name: str, rows: DataFrame, merge: Merge, interval: str | None) -> StreamingQuery:
+    """Like ``start_merging``, for the changed rows of a streaming aggregate.
+
+    They are written out first, so that the state is updated once however often ``merge`` uses them.
     """
 
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(batch, lake.spark) as rows:
-            merge(rows)
+    def merge_written(batch: DataFrame) -> None:
+        with materialized(batch, lake.spark) as changes:
+            merge(changes)
 
-    return _writer(lake, name, changes, interval).outputMode("update").foreachBatch(merge_batch).start()
+    return start_merging(lake, name, rows, merge_written, interval)
 
 
 def start_appending(
