@@ -5,7 +5,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pprint import pprint
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from coinstrata import queries, schemas
 from coinstrata.errors import LakeError
 from coinstrata.operators import polls, storage_audit, versions
-from coinstrata.operators.calendar import dates_between, within_dates
-from coinstrata.plans import bronze, corrections, daily, dashboard, gold, maintenance, silver
+from coinstrata.operators.calendar import dates_between
+from coinstrata.plans import bronze, corrections, daily, dashboard, forecasting, gold, maintenance, silver
 from coinstrata.session import build_session
+from coinstrata.sources.extract import read_foreign_history
 from coinstrata.sources.lake import GOLD_DATABASE, Lake
 from coinstrata.streaming import aggregates, feed, landing, monitors
 from coinstrata.streaming.runner import await_all
@@ -62,7 +63,8 @@ _ARGUMENTS = {
     "--quotes": {"required": True, "help": "Parquet table of polled quotes"},
     "--revisions": {"required": True, "help": "Parquet table of corrected records"},
     "--ticks": {"required": True, "help": "folder into which Parquet files of ticks arrive"},
-    "--data": {"required": True, "help": "folder of an extract"},
+    "--history": {"required": True, "help": "Parquet silver table, partitioned by year, month and day"},
+    "--data": {"required": True, "help": "folder of an extract, or root of a lake"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--page-size": {"type": int, "default": polls.PAGE_SIZE, "help": "records per raw file"},
     "--all-pages": {"action": "store_true", "help": "land the whole market, not just the first page"},
@@ -75,7 +77,7 @@ _ARGUMENTS = {
     "jobs": {"nargs": "+", "choices": TICK_JOBS},
     "panel": {"choices": PANELS},
     "statement": {"help": "SQL, such as: SELECT * FROM gold_layer.market_leaders"},
-    "name": {"choices": queries.by_name(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": queries.by_name(), "metavar": "NAME", "help": "see the command 'queries'"},
 }
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
@@ -110,6 +112,12 @@ def _ingest(lake: Lake, given: Namespace) -> object:
     return bronze.ingest(lake, quotes, given.date, given.page_size, None if given.all_pages else 1)
 
 
+@_command("import-history", "--history")
+def _import_history(lake: Lake, given: Namespace) -> object:
+    """Take over a silver table that another loader wrote."""
+    return silver.import_history(lake, read_foreign_history(lake.spark, given.history))
+
+
 @_command("validate")
 def _validate(lake: Lake, _given: Namespace) -> object:
     """Check all raw files and quarantine what is bad."""
@@ -155,7 +163,7 @@ def _compact(lake: Lake, given: Namespace) -> object:
 @_command("derive", "--start", "--end")
 def _derive(lake: Lake, given: Namespace) -> object:
     """Carry loaded dates into the daily tables, the version log and the quality metrics."""
-    history = within_dates(lake.prices.read(), given.start, given.end)
+    history = lake.prices.read_between(given.start, given.end)
     maintenance.write_quality_metrics(lake, history)
     maintenance.write_daily_latest(lake, history)
     corrections.record_versions(lake, versions.from_loads(history))
@@ -201,6 +209,19 @@ def _advance_trends(lake: Lake, given: Namespace) -> object:
     return gold.advance_trends(lake, given.moment)
 
 
+@_command("train")
+def _train(lake: Lake, _given: Namespace) -> object:
+    """Train and save the next-day models, and show how they do on the last two weeks."""
+    return forecasting.train(lake)
+
+
+@_command("outlook", "--date", "--output")
+def _outlook(lake: Lake, given: Namespace) -> object:
+    """Publish each coin's expected price and chance of a rise for the day after a date."""
+    forecasting.publish_outlook(lake, given.date)
+    return lake.outlook.read_dates([given.date + timedelta(days=1)])
+
+
 @_command("repair")
 def _repair(lake: Lake, _given: Namespace) -> object:
     """Make all stored gold partitions known to the SQL catalog."""
@@ -252,7 +273,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coinstrata", description="A lakehouse for coin market data.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     described = {name: (handler.__doc__, arguments) for name, (handler, arguments) in _COMMANDS.items()}
-    described["query"] = ("Run a ready-made query over an extract.", ("name", "--data", "--output"))
+    described["queries"] = ("List the ready-made queries.", ())
+    described["query"] = ("Run a ready-made query over an extract or a lake.", ("name", "--data", "--output"))
     for name, (summary, arguments) in described.items():
         command = commands.add_parser(name, help=summary, description=summary)
         for argument in arguments:
@@ -277,6 +299,10 @@ def _run(spark: SparkSession, given: Namespace) -> None:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status, which is 1 if the job refused to go on."""
     given = _parser().parse_args(argv)
+    if given.command == "queries":
+        for name, query in queries.by_name().items():
+            print(f"{name:30} {query.__doc__.splitlines()[0]}")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coinstrata").setLevel(logging.INFO)
     try:

@@ -1,4 +1,4 @@
-"""How coins move together: pairwise among the largest, and as one factor across the whole market."""
+"""How coins move together: pairwise among the largest, against the index, and as one common factor."""
 
 from collections.abc import Iterator, Sequence
 from datetime import date
@@ -11,10 +11,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.functions.numbers import clip
 from coinstrata.models.vectors import matrix_to_lists, return_series, to_matrix
-from coinstrata.operators.history import daily_returns, with_coin
+from coinstrata.operators.history import RETURN_LIMIT, clipped_returns, daily_returns, with_coin
 from coinstrata.operators.leaders import market_leaders
-from coinstrata.operators.market import TOP_COINS
+from coinstrata.operators.market import TOP_COINS, price_index
 from coinstrata.sources.scratch import materialize, small_frame
 
 MIN_SHARED_DATES = 20
@@ -44,6 +45,28 @@ def leader_correlations(history: DataFrame) -> DataFrame:
     )
 
 
+def market_betas(history: DataFrame) -> DataFrame:
+    """The least-squares line of each coin's daily returns on those of the market index.
+
+    ``beta`` is its slope, so a coin with 2 moves twice as far as the market, and ``alpha`` is the daily
+    return that remains when the market stands still.
+    """
+    market_return = clip(F.log("growth"), -RETURN_LIMIT, RETURN_LIMIT).alias("market_return")
+    # One row per date.
+    market = F.broadcast(materialize(price_index(history).select("snapshot_date", market_return)))
+    return (
+        clipped_returns(history)
+        .join(market, "snapshot_date")
+        .groupBy("coin_id")
+        .agg(
+            F.count("*").cast("int").alias("return_count"),
+            F.regr_slope("log_return", "market_return").alias("beta"),
+            F.regr_intercept("log_return", "market_return").alias("alpha"),
+        )
+        .where(F.col("return_count") >= MIN_SHARED_DATES)
+    )
+
+
 def market_factor(returns: DataFrame) -> DataFrame:
     """The daily move that all coins share most, and the share of all squared returns that it explains.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import clip
-from coinstrata.operators.history import day_before
+from coinstrata.operators.history import RETURN_LIMIT, daily_closes, day_before, log_return
 
 TEST_DAYS = 14
 # A model that never saw one of the two outcomes must still not claim certainty.
@@ -35,28 +35,42 @@ def hold_out(examples: DataFrame, last_date: date) -> DataFrame:
     return examples.withColumn("is_test", F.col("target_date") > last_date - timedelta(days=TEST_DAYS))
 
 
-def train_return_model(examples: DataFrame, path: str) -> None:
-    """Fit a line for the next day's return and save it at a new path."""
+def latest_moves(history: DataFrame, last_date: date) -> DataFrame:
+    """Each coin's close on ``last_date`` with the return that led to it: the input for the day after."""
+    previous_return = clip(log_return(), -RETURN_LIMIT, RETURN_LIMIT)
+    return (
+        daily_closes(history)
+        .withColumn("previous_return", previous_return)
+        .where((F.col("snapshot_date") == last_date) & F.col("previous_return").isNotNull())
+        .select("coin_id", "close_usd", "previous_return")
+    )
+
+
+def train_return_model(examples: DataFrame, folder: str) -> None:
+    """Fit a line for the next day's return and save it in a folder that holds no model yet."""
     model = LinearRegression(labelCol="actual_return", predictionCol="predicted_return", solver="normal")
-    model.fit(_with_inputs(examples)).save(path)
+    model.fit(_with_inputs(examples)).save(f"{folder}/model")
 
 
-def predict_returns(examples: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_return`` by the saved model."""
-    return LinearRegressionModel.load(path).transform(_with_inputs(examples)).select(
-        *examples.columns, "predicted_return"
-    )
+def predict_returns(examples: DataFrame, folder: str | None) -> DataFrame:
+    """Add ``predicted_return`` by the model saved in a folder. Without a model, no change is predicted."""
+    if folder is None:
+        return examples.withColumn("predicted_return", F.lit(0.0))
+    scored = LinearRegressionModel.load(f"{folder}/model").transform(_with_inputs(examples))
+    return scored.select(*examples.columns, "predicted_return")
 
 
-def train_direction_model(examples: DataFrame, path: str) -> None:
-    """Fit a logistic model for whether the price rises the next day and save it at a new path."""
+def train_direction_model(examples: DataFrame, folder: str) -> None:
+    """Fit a logistic model for whether the price rises the next day and save it in a folder that holds none yet."""
     labelled = _with_inputs(examples).withColumn("label", went_up().cast("double"))
-    LogisticRegression(family="binomial").fit(labelled).save(path)
+    LogisticRegression(family="binomial").fit(labelled).save(f"{folder}/model")
 
 
-def predict_direction(examples: DataFrame, path: str) -> DataFrame:
-    """Add ``up_probability`` by the saved model."""
-    scored = LogisticRegressionModel.load(path).transform(_with_inputs(examples))
+def predict_direction(examples: DataFrame, folder: str | None) -> DataFrame:
+    """Add ``up_probability`` by the model saved in a folder. Without a model, the chances are even."""
+    if folder is None:
+        return examples.withColumn("up_probability", F.lit(0.5))
+    scored = LogisticRegressionModel.load(f"{folder}/model").transform(_with_inputs(examples))
     probability = clip(vector_to_array(F.col("probability"))[1], _MIN_PROBABILITY, 1 - _MIN_PROBABILITY)
     return scored.select(*examples.columns, probability.alias("up_probability"))
 

@@ -15,6 +15,7 @@ from coinstrata.operators.history import (
 )
 from coinstrata.operators.selection import latest_per_key
 from coinstrata.schemas import FIGURES, RECORD_COLUMNS
+from coinstrata.sources.scratch import materialize
 
 # Raw paths sort by the time of their poll.
 _OBSERVATION_ORDER = ("source_file", "record_no")
@@ -26,13 +27,20 @@ def last_observations(records: DataFrame) -> DataFrame:
 
 
 def fill_new_day(snapshot: DataFrame, known_rows: DataFrame) -> DataFrame:
-    """Fill one date's rows: a missing price by 0, a missing volume by the coin's last in ``known_rows``."""
-    with_volume = with_coin(known_rows).where(finite("volume_24h").isNotNull())
+    """Fill one date's rows: a missing price by 0, a missing volume by the coin's last in ``known_rows``.
+
+    Few coins lack a volume, and only their known rows are looked at. The list of them is written out
+    first: Spark then knows its size, and filters the scan with it unless it is too large to broadcast.
+    """
+    filled = snapshot.fillna({"price_usd": 0.0})
+    lacking = materialize(snapshot.where(F.col("volume_24h").isNull()).select("coin_id"))
+    if lacking.isEmpty():
+        return filled
+    with_volume = known_rows.where(finite("volume_24h").isNotNull()).join(lacking, "coin_id", "left_semi")
     last_volumes = latest_per_key(with_volume, ["coin_id"], HISTORY_ORDER, ["volume_24h"])
     return (
-        snapshot.join(last_volumes.withColumnRenamed("volume_24h", "last_volume"), "coin_id", "left")
+        filled.join(last_volumes.withColumnRenamed("volume_24h", "last_volume"), "coin_id", "left")
         .withColumn("volume_24h", F.coalesce("volume_24h", "last_volume"))
-        .fillna({"price_usd": 0.0})
         .select(*snapshot.columns)
     )
 

@@ -33,7 +33,10 @@ def finite_figures(rows: DataFrame) -> DataFrame:
 
 def daily_snapshots(history: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of each coin's last row per date, with finite figures."""
-    return finite_figures(latest_per_key(with_coin(history), DAILY_KEY, LOAD_ORDER, columns))
+    # A join on the date would add this filter to one use of the result only, which could then not
+    # share its shuffle with the other uses.
+    rows = with_coin(history).where(F.col("snapshot_date").isNotNull())
+    return finite_figures(latest_per_key(rows, DAILY_KEY, LOAD_ORDER, columns))
 
 
 def daily_closes(history: DataFrame, *columns: str) -> DataFrame:

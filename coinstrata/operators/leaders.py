@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from coinstrata.functions.numbers import rounded_liquidity
 from coinstrata.operators.calendar import along_dates
 from coinstrata.operators.history import daily_snapshots
+from coinstrata.operators.layout import stack
 from coinstrata.operators.selection import top_per_group
+from coinstrata.schemas import FIGURES
 
 LIST_LENGTH = 10
 
@@ -29,19 +31,18 @@ def most_liquid(ratios: DataFrame) -> DataFrame:
 
 def market_leaders(history: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """The largest coins of every date in the history. A coin loaded many times still takes one place."""
-    snapshots = daily_snapshots(history, "symbol", "price_usd", "market_cap_usd")
-    return largest(snapshots.withColumnRenamed("snapshot_date", "report_date"), count)
+    return largest(_report_rows(history, "price_usd", "market_cap_usd"), count)
 
 
 def liquidity_analysis(history: DataFrame) -> DataFrame:
     """The coins of every date in the history that traded most in relation to their size."""
-    ratios = daily_snapshots(history, "symbol", "market_cap_usd", "volume_24h").select(
-        F.col("snapshot_date").alias("report_date"),
-        "coin_id",
-        "symbol",
-        rounded_liquidity().alias("liquidity_ratio"),
-    )
-    return most_liquid(ratios)
+    return most_liquid(_with_ratio(_report_rows(history, "market_cap_usd", "volume_24h")))
+
+
+def both_lists(history: DataFrame) -> DataFrame:
+    """``market_leaders`` and ``liquidity_analysis``, told apart by ``table_name``, from one shuffle of the history."""
+    rows = _report_rows(history, *FIGURES)
+    return stack({"market_leaders": largest(rows), "liquidity_analysis": most_liquid(_with_ratio(rows))}, "table_name")
 
 
 def streaks(leaders: DataFrame) -> DataFrame:
@@ -67,3 +68,11 @@ def streaks(leaders: DataFrame) -> DataFrame:
         )
         .drop("dates_missed")
     )
+
+
+def _report_rows(history: DataFrame, *figures: str) -> DataFrame:
+    return daily_snapshots(history, "symbol", *figures).withColumnRenamed("snapshot_date", "report_date")
+
+
+def _with_ratio(rows: DataFrame) -> DataFrame:
+    return rows.select("report_date", "coin_id", "symbol", rounded_liquidity().alias("liquidity_ratio"))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import finite
 from coinstrata.functions.paths import raw_file_path
-from coinstrata.functions.times import SECOND, slot_number
+from coinstrata.functions.times import HOUR, SECOND, micros_between, slot_number
 from coinstrata.operators.selection import rank_within, top_per_group
 
 PAGE_SIZE = 100
+# A quote that the feed last refreshed longer ago than this is stale.
+MAX_QUOTE_AGE = HOUR
 
 _POLLER_COLUMNS = ("quote_id", "polled_at", "market_rank", "page", "record_no")
 _LOSSLESS_JSON = {
@@ -48,3 +50,17 @@ def page_files(paged: DataFrame) -> DataFrame:
     return paged.groupBy(raw_file_path("polled_at", F.col("page")).alias("path")).agg(
         F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("body")
     )
+
+
+def poll_quality(quotes: DataFrame) -> DataFrame:
+    """Per poll, how many quotes lack a coin, repeat one, lack a cap, are undated or are stale."""
+    age = micros_between("last_updated", "polled_at")
+    return quotes.groupBy(F.timestamp_seconds(slot_number("polled_at", SECOND)).alias("poll_at")).agg(
+        F.count("*").alias("quote_count"),
+        F.count_if(F.col("id").isNull()).alias("missing_id_count"),
+        (F.count("id") - F.count_distinct("id")).alias("repeated_id_count"),
+        F.count_if(finite("market_cap").isNull()).alias("missing_cap_count"),
+        F.count_if(F.col("last_updated").isNull()).alias("undated_count"),
+        F.count_if(age > MAX_QUOTE_AGE).alias("stale_count"),
+        (F.max(age) / HOUR).alias("oldest_quote_hours"),
+    )

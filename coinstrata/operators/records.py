@@ -1,6 +1,7 @@
 """From raw files (``path``, ``landed_at``, ``body``) to their records. Parsing needs no shuffle."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from coinstrata.functions.json_values import json_array, json_number, json_type
 from coinstrata.functions.paths import raw_file_date
 from coinstrata.functions.times import utc_date
+from coinstrata.operators.calendar import distinct_dates
 from coinstrata.sources.scratch import materialize
 
 # The fields of the feed that silver keeps, and their names there.
@@ -28,6 +30,11 @@ def dated_files(files: DataFrame) -> DataFrame:
     return files.withColumn("snapshot_date", raw_file_date("path")).where(F.col("snapshot_date").isNotNull())
 
 
+def file_dates(files: DataFrame) -> list[date]:
+    """The sorted dates that have a file at ``raw/YYYY/MM/DD/*.json``."""
+    return distinct_dates(files, raw_file_date("path"))
+
+
 def record_count() -> Column:
     """The number of records in a file; null if its body is not a JSON array of objects."""
     return F.array_size(json_array("body", "struct<id: string>"))

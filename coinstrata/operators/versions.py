@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from coinstrata.functions.times import utc_date
 from coinstrata.operators.history import DAILY_KEY
+from coinstrata.operators.joins import salted_join
 from coinstrata.operators.selection import latest_per_key
 from coinstrata.schemas import RECORD_COLUMNS
+from coinstrata.sources.scratch import materialize
 
 LOAD, REVISION, TICK = "load", "revision", "tick"
 # At equal times a tick beats a revision and a revision a load, which is also their alphabetical order.
@@ -81,6 +83,35 @@ def changes_since(versions: DataFrame, moment: datetime) -> DataFrame:
     ).where(~F.col("changed_columns").eqNullSafe(""))
 
 
+def revision_outcomes(history: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per day of issue, what an upsert makes of the revisions, and how often they were delivered.
+
+    A revision is ``missing_key``, ``superseded`` by a later one of its record, or that record's last.
+    The last is ``stale`` if it is older than the loaded row, else it has ``updated`` or ``inserted`` it.
+    """
+    issued = materialize(
+        revisions.groupBy("revision_id", *DAILY_KEY, "revised_at").agg(F.count("*").alias("deliveries"))
+    )
+    keyed = issued.where(has_key())
+    loads = history.groupBy(*DAILY_KEY).agg(F.max("processed_at").alias("loaded_at"))
+    records = (
+        latest_per_key(keyed, DAILY_KEY, ["revised_at", "revision_id"], ["revision_id"])
+        .withColumnRenamed("revision_id", "last_revision_id")
+        .join(loads, list(DAILY_KEY), "left")
+    )
+    judged = salted_join(keyed, records, DAILY_KEY).unionByName(issued.where(~has_key()), allowMissingColumns=True)
+    fate = (
+        F.when(~has_key(), "missing_key")
+        .when(F.col("revision_id") != F.col("last_revision_id"), "superseded")
+        .when(F.col("loaded_at").isNull(), "inserted")
+        .when(F.col("revised_at") < F.col("loaded_at"), "stale")
+        .otherwise("updated")
+    )
+    return judged.groupBy(utc_date("revised_at").alias("revised_date"), fate.alias("outcome")).agg(
+        F.count("*").alias("revision_count"), F.sum("deliveries").alias("delivery_count")
+    )
+
+
 def _as_versions(rows: DataFrame, origin: str, time_column: str, sequence_column: str) -> DataFrame:
     return rows.where(has_key()).select(
         *DAILY_KEY,

@@ -1,8 +1,9 @@
 """Jobs that publish the gold tables. ``history`` is the lake's silver table unless another is given."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +11,26 @@ from pyspark.sql import functions as F
 from coinstrata.errors import NoDataError
 from coinstrata.functions.times import from_micros, to_micros
 from coinstrata.operators import leaders, trends, versions
-from coinstrata.operators.calendar import dates_between, distinct_dates, within_dates
+from coinstrata.operators.calendar import distinct_dates
 from coinstrata.operators.history import finite_figures, with_coin
+from coinstrata.plans.concurrency import side_by_side
+from coinstrata.plans.silver import read_history
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
-_BUILDERS: dict[str, Callable[[DataFrame, Sequence[date]], DataFrame]] = {
-    "market_leaders": lambda rows, dates: leaders.market_leaders(within_dates(rows, dates[0], dates[-1])),
-    "liquidity_analysis": lambda rows, dates: leaders.liquidity_analysis(within_dates(rows, dates[0], dates[-1])),
-    "coin_trends": trends.coin_trends,
-}
+_TOP_LISTS = {"market_leaders": leaders.market_leaders, "liquidity_analysis": leaders.liquidity_analysis}
 
 
 def publish_day(
     lake: Lake, run_date: date, tables: Sequence[str] = GOLD_TABLES, history: DataFrame | None = None
 ) -> dict[str, int]:
     """Replace one date's partition of the gold tables and return their row counts. Other dates stay."""
-    history = lake.prices.read() if history is None else history
-    if within_dates(history, run_date, run_date).isEmpty():
+    if read_history(lake, history, run_date, run_date).isEmpty():
         raise NoDataError(f"No silver rows for {run_date}")
-    counts = {name: lake.gold[name].replace(_BUILDERS[name](history, [run_date]), [run_date]) for name in tables}
+    counts = _replace(lake, _build(lake, history, tables, [run_date]), run_date, run_date)
     log.info("Published %s: %s", run_date, counts)
     return counts
 
@@ -48,14 +46,10 @@ def backfill(
 
     Each date gets the rows that ``publish_day`` would give it. Dates outside the range stay.
     """
-    history = lake.prices.read() if history is None else history
-    dates = distinct_dates(within_dates(with_coin(history), start, end))
+    dates = distinct_dates(with_coin(read_history(lake, history, start, end)))
     if not dates:
         raise NoDataError(f"No silver rows from {start or 'the start'} to {end or 'the end'}")
-    counts = {}
-    for name in tables:
-        table = lake.gold[name]
-        counts[name] = table.replace(_BUILDERS[name](history, dates), dates_between(table.dates(), start, end))
+    counts = _replace(lake, _build(lake, history, tables, dates), start, end)
     log.info("Rebuilt %s to %s: %s", dates[0], dates[-1], counts)
     return counts
 
@@ -67,11 +61,10 @@ def advance_trends(lake: Lake, through: datetime, history: DataFrame | None = No
     it is applied. The filter on load times reaches the scan, which skips the data of earlier loads.
     This suits a history that is only appended to, by loads that have finished by ``through``.
     """
-    history = lake.prices.read() if history is None else history
     state = lake.trend_state
     covered = state.version()
     if covered is None or covered < to_micros(through):
-        increment = history.where(F.col("processed_at") <= through)
+        increment = read_history(lake, history).where(F.col("processed_at") <= through)
         if covered is not None:
             increment = increment.where(F.col("processed_at") > from_micros(covered))
         summaries = state.read().unionByName(trends.summarise(increment))
@@ -100,3 +93,28 @@ def restate_leaders(lake: Lake, daily_prices: DataFrame) -> DataFrame:
         restated = materialize(rebuilt.join(places, ["report_date", "coin_id"], "left"))
     table.replace(restated, dates)
     return restated
+
+
+def _build(
+    lake: Lake, history: DataFrame | None, tables: Sequence[str], dates: Sequence[date]
+) -> dict[str, DataFrame]:
+    """The rows of some gold tables for the sorted dates. Only the trends read silver before the first of them."""
+    built = {}
+    if names := [name for name in _TOP_LISTS if name in tables]:
+        rows = read_history(lake, history, dates[0], dates[-1])
+        if len(names) == 1:
+            built[names[0]] = _TOP_LISTS[names[0]](rows)
+        else:
+            lists = materialize(leaders.both_lists(rows))
+            built |= {name: lists.where(F.col("table_name") == name) for name in names}
+    if "coin_trends" in tables:
+        built["coin_trends"] = trends.coin_trends(read_history(lake, history, end=dates[-1]), dates)
+    return {name: built[name] for name in tables}
+
+
+def _replace(lake: Lake, built: dict[str, DataFrame], start: date | None, end: date | None) -> dict[str, int]:
+    """Make the built rows all that their tables hold from ``start`` to ``end``."""
+    writes = {
+        name: partial(lake.gold[name].replace, rows, lake.gold[name].dates(start, end)) for name, rows in built.items()
+    }
+    return side_by_side(lake.spark, writes)

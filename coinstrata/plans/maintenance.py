@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coinstrata.errors import VerificationError
 from coinstrata.operators import cleaning, quality
-from coinstrata.operators.calendar import dates_between
 from coinstrata.sources.lake import Lake
 
 
@@ -19,7 +18,7 @@ def compact_prices(lake: Lake, start: date | None = None, end: date | None = Non
     """
     table = lake.prices
     table.recover()
-    dates = dates_between(table.dates(), start, end)
+    dates = table.dates(start, end)
     before = _fingerprints(table.read_dates(dates), table.columns, F.lit(1))
 
     def verify(staged: DataFrame) -> None:

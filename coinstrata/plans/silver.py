@@ -7,15 +7,16 @@ import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.errors import NoDataError
 from coinstrata.operators import cleaning, records
-from coinstrata.operators.calendar import dates_between, distinct_dates
+from coinstrata.operators.calendar import dates_between, distinct_dates, within_dates
 from coinstrata.operators.history import finite_figures
+from coinstrata.operators.layout import spread
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import materialize, materialized
 
@@ -37,6 +38,18 @@ class LoadReport:
         return self.records_accepted + self.records_rejected
 
 
+def read_history(
+    lake: Lake, history: DataFrame | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The silver rows from ``start`` to ``end``: the lake's own, or those of a ``history`` kept elsewhere."""
+    return lake.prices.read_between(start, end) if history is None else within_dates(history, start, end)
+
+
+def import_history(lake: Lake, history: DataFrame) -> int:
+    """Take over silver rows that were loaded elsewhere, replacing their dates; return the row count."""
+    return lake.prices.replace(history)
+
+
 def append_day(lake: Lake, run_date: date, run_time: datetime | None = None) -> LoadReport:
     """Append every record of a date's raw files, typed but not cleaned. Unreadable files are quarantined.
 
@@ -50,11 +63,16 @@ def append_day(lake: Lake, run_date: date, run_time: datetime | None = None) ->
 
 
 def load_day(
-    lake: Lake, run_date: date, run_time: datetime | None = None, fill_missing: bool = True
+    lake: Lake,
+    run_date: date,
+    run_time: datetime | None = None,
+    fill_missing: bool = True,
+    history: DataFrame | None = None,
 ) -> LoadReport:
     """Replace a date's silver partition by each coin's last valid raw record, quarantining the invalid.
 
-    With ``fill_missing``, a missing price becomes 0 and a missing volume the coin's last known one.
+    With ``fill_missing``, a missing price becomes 0 and a missing volume the coin's last known one, from
+    this date's records or from earlier dates of ``history``, by default the lake's silver table.
     """
     with _screened(lake, lake.raw.read_dates([run_date])) as (rows, report):
         if not report.records_accepted:
@@ -62,7 +80,7 @@ def load_day(
         rows = _stamped(rows, run_time).select(*lake.prices.columns)
         snapshot = cleaning.last_observations(rows)
         if fill_missing:
-            earlier = lake.prices.read().where(F.col("snapshot_date") < run_date)
+            earlier = read_history(lake, history, end=run_date - timedelta(days=1))
             snapshot = cleaning.fill_new_day(snapshot, earlier.unionByName(rows))
         report.rows_written = lake.prices.replace(snapshot)
     return report
@@ -73,8 +91,8 @@ def backfill(
 ) -> LoadReport:
     """Load, in one pass, every date in the range that has raw files but no silver rows. Nothing is filled."""
     lake.prices.recover()
-    landed = lake.raw.dates() if files is None else distinct_dates(records.dated_files(files))
-    missing = dates_between(set(landed) - set(distinct_dates(lake.prices.read())), start, end)
+    landed = dates_between(lake.raw.dates() if files is None else records.file_dates(files), start, end)
+    missing = sorted(set(landed) - set(_loaded_dates(lake, landed)))
     files = lake.raw.read_dates(missing) if files is None else _files_of(files, missing)
     with _screened(lake, files) as (rows, report):
         report.rows_written = lake.prices.replace(cleaning.last_observations(_stamped(rows, None)))
@@ -88,7 +106,7 @@ def merge_late_files(lake: Lake, files: DataFrame) -> tuple[DataFrame, LoadRepor
     with its file's landing time, so merging the same files again stores the same values.
     """
     lake.prices.recover()
-    late_files = _files_of(files, distinct_dates(lake.prices.read()))
+    late_files = _files_of(files, _loaded_dates(lake, records.file_dates(files)))
     with _screened(lake, late_files, records.FIGURE_REASONS) as (rows, report):
         late = rows.withColumnRenamed("landed_at", "processed_at")
         merged = materialize(cleaning.merge_observations(lake.prices.read_dates(report.dates), late))
@@ -98,7 +116,7 @@ def merge_late_files(lake: Lake, files: DataFrame) -> tuple[DataFrame, LoadRepor
 
 def append_new_records(lake: Lake, files: DataFrame) -> LoadReport:
     """Append the files' valid records, of whatever date, unless silver already holds them."""
-    with _screened(lake, records.dated_files(files)) as (rows, report):
+    with _screened(lake, spread(records.dated_files(files), "path")) as (rows, report):
         rows = finite_figures(_stamped(rows, None))
         report.rows_written = lake.prices.append_new(rows, ["source_file", "record_no"], report.dates)
     return report
@@ -131,6 +149,11 @@ def _screened(
     log.info("%s", report)
 
 
+def _loaded_dates(lake: Lake, dates: list[date]) -> list[date]:
+    """Those of the dates that have silver rows. A date's folder can be there and hold none."""
+    return distinct_dates(lake.prices.read_dates(dates))
+
+
 def _files_of(files: DataFrame, dates: list[date]) -> DataFrame:
     return records.dated_files(files).where(F.col("snapshot_date").isin(dates))
 

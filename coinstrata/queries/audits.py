@@ -2,55 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.operators import quality, storage_audit, symbols, ticks, trends
+from coinstrata.operators import polls, quality, storage_audit, symbols, ticks, trends, versions
 from coinstrata.operators.history import daily_closes
 from coinstrata.plans import maintenance
-from coinstrata.sources.extract import Extract
+from coinstrata.sources.extract import open_extract
 from coinstrata.sources.lake import Lake
 
 
 def layer_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects and bytes per dataset and partition date."""
-    return storage_audit.usage_by_partition(Extract(spark, data_dir).store_objects())
+    return storage_audit.usage_by_partition(open_extract(spark, data_dir).store_objects())
 
 
 def catalog_partition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold partitions in storage against those in the catalog."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return storage_audit.partition_drift(extract.store_objects(), extract.catalog_partitions())
 
 
 def file_load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw file traced into silver: never loaded, loaded repeatedly, unreadable or lost."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return storage_audit.file_lineage(extract.store_objects(), extract.history())
 
 
 def storage_archive_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files that are at least 30 days old and not yet in cold storage."""
-    return storage_audit.archive_plan(Extract(spark, data_dir).store_objects())
+    return storage_audit.archive_plan(open_extract(spark, data_dir).store_objects())
 
 
 def storage_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver and gold partitions that consist of too many small files."""
-    return storage_audit.compaction_plan(Extract(spark, data_dir).store_objects())
+    return storage_audit.compaction_plan(open_extract(spark, data_dir).store_objects())
 
 
 def gold_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold partitions that are missing or older than the silver rows that they depend on."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return storage_audit.rebuild_plan(extract.store_objects(), extract.history())
 
 
 def layer_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was landed and loaded for every calendar date."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return quality.daily_counts(extract.raw_files(), extract.history())
 
 
 def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each layer is under 24 hours old, and how often it was not."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return quality.freshness(
         {
             "market_quotes": extract.quotes().select("polled_at"),
@@ -61,40 +61,51 @@ def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def poll_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, repeated and stale quotes in each poll, to notice a failing feed before its data is landed."""
+    return polls.poll_quality(open_extract(spark, data_dir).quotes())
+
+
+def revision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's corrections take effect, and why the others do not."""
+    extract = open_extract(spark, data_dir)
+    return versions.revision_outcomes(extract.history(), extract.revisions())
+
+
 def silver_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the rates of missing values, impossible values and duplicates per date."""
     lake = Lake.temporary(spark)
-    maintenance.write_quality_metrics(lake, Extract(spark, data_dir).history())
+    maintenance.write_quality_metrics(lake, open_extract(spark, data_dir).history())
     stored = lake.quality_metrics.read()
     return stored.select("snapshot_date", "check_name", "failed_rows", "total_rows", "failed_share")
 
 
 def coin_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a coin was missing from the snapshots."""
-    return quality.coverage_gaps(Extract(spark, data_dir).history())
+    return quality.coverage_gaps(open_extract(spark, data_dir).history())
 
 
 def price_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices that are more than five times off the median of the week around them."""
-    return quality.price_spikes(daily_closes(Extract(spark, data_dir).history()))
+    return quality.price_spikes(daily_closes(open_extract(spark, data_dir).history()))
 
 
 def symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's symbols and names with the dates from and to which they were valid."""
-    return symbols.symbol_history(Extract(spark, data_dir).history())
+    return symbols.symbol_history(open_extract(spark, data_dir).history())
 
 
 def symbol_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of coins that a chart drawn by symbol would mix up."""
-    return symbols.symbol_families(Extract(spark, data_dir).history())
+    return symbols.symbol_families(open_extract(spark, data_dir).history())
 
 
 def trends_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deduplication and zero-filling change each series' trend figures."""
-    return trends.cleaning_impact(Extract(spark, data_dir).history())
+    return trends.cleaning_impact(open_extract(spark, data_dir).history())
 
 
 def snapshot_tick_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily close against the live quote that was in force when it was loaded."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return ticks.reconcile_closes(extract.history(), extract.ticks())

@@ -4,10 +4,13 @@ from coinstrata.queries.shared_sql import (
     CLOSES,
     FINITE_FIGURES,
     HISTORY,
+    POLLS,
     RECORDS,
+    REVISED,
     TICKS,
     TREND_FIGURES,
     path_date,
+    utc_date,
 )
 
 _BRONZE_DATE = path_date("object_key", r"^raw/(\d{4})/(\d\d)/(\d\d)/")
@@ -132,6 +135,28 @@ SELECT table_name, max(updated_at) AS newest_at, min(age) AS age_hours, age_hour
        count(*) FILTER (gap >= 24) AS breach_count, max(gap) AS longest_gap_hours
 FROM gaps GROUP BY table_name"""
 
+POLL_QUALITY = f"""
+WITH {POLLS},
+aged AS (SELECT *, (epoch_us(polled_at) - epoch_us(last_updated)) / 3600000000 AS age_hours FROM polled)
+SELECT timezone('UTC', poll) AS poll_at, count(*) AS quote_count, count(*) - count(id) AS missing_id_count,
+       count(id) - count(DISTINCT id) AS repeated_id_count,
+       count(*) - count(*) FILTER (isfinite(market_cap)) AS missing_cap_count,
+       count(*) - count(last_updated) AS undated_count, count(*) FILTER (age_hours > 1) AS stale_count,
+       max(age_hours) AS oldest_quote_hours
+FROM aged GROUP BY poll"""
+
+REVISION_OUTCOMES = f"""
+WITH {HISTORY}, {REVISED}
+SELECT {utc_date("r.revised_at")} AS revised_date,
+       CASE WHEN r.coin_id IS NULL OR r.snapshot_date IS NULL THEN 'missing_key'
+            WHEN l.revision_id IS NULL THEN 'superseded'
+            ELSE coalesce(a.outcome, 'stale') END AS outcome,
+       count(DISTINCT r.revision_id) AS revision_count, count(*) AS delivery_count
+FROM price_revisions r
+LEFT JOIN last_revisions l ON l.revision_id = r.revision_id
+LEFT JOIN applied a ON a.coin_id = r.coin_id AND a.snapshot_date = r.snapshot_date
+GROUP BY 1, 2"""
+
 SILVER_QUALITY_METRICS = f"""
 WITH {HISTORY},
 checks AS (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.operators import polls, records
 from coinstrata.plans import bronze, silver
-from coinstrata.sources.extract import Extract
+from coinstrata.sources.extract import open_extract
 from coinstrata.sources.lake import Lake
 
 
@@ -21,31 +21,31 @@ def ingest_whole_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polled quote with its rank in the poll, its page and its place in the page."""
-    return polls.paginate(Extract(spark, data_dir).quotes().select("quote_id", "polled_at", "id", "market_cap"))
+    return polls.paginate(open_extract(spark, data_dir).quotes().select("quote_id", "polled_at", "id", "market_cap"))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in each date's raw records, to catch changes of the feed."""
-    return records.field_profile(Extract(spark, data_dir).raw_files())
+    return records.field_profile(open_extract(spark, data_dir).raw_files())
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all raw files and list every quarantined file and record with its reason."""
     lake = Lake.temporary(spark)
-    silver.validate_files(lake, Extract(spark, data_dir).raw_files())
+    silver.validate_files(lake, open_extract(spark, data_dir).raw_files())
     return lake.rejected_records.read().select("path", "record_no", "reason", "coin_id")
 
 
 def bronze_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repack all raw files as JSON Lines per date, and read the records back."""
     lake = Lake.temporary(spark)
-    bronze.repack_as_json_lines(lake, Extract(spark, data_dir).raw_files())
+    bronze.repack_as_json_lines(lake, open_extract(spark, data_dir).raw_files())
     return bronze.read_json_lines(lake)
 
 
 def _landed(spark: SparkSession, data_dir: str, pages: int | None) -> DataFrame:
     lake = Lake.temporary(spark)
-    bronze.ingest(lake, Extract(spark, data_dir).quotes(), pages=pages)
+    bronze.ingest(lake, open_extract(spark, data_dir).quotes(), pages=pages)
     fields = records.TEXT_FIELDS | records.FIGURE_FIELDS
     return records.all_records(lake.raw.read_all()).select(
         F.col("source_file").alias("path"),

@@ -1,7 +1,6 @@
 """Publishing, rebuilding and registering the gold tables, and the daily run that ends in them."""
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +9,22 @@ from coinstrata.functions.times import utc_date
 from coinstrata.operators import leaders, records, versions
 from coinstrata.operators.calendar import latest_date, latest_time
 from coinstrata.operators.history import with_coin
+from coinstrata.operators.layout import stack
 from coinstrata.operators.trends import SERIES, TREND_FIGURES, with_figures
 from coinstrata.plans import daily, dashboard, gold
 from coinstrata.queries.staging import lake_with_history
 from coinstrata.schemas import GOLD_TABLES
-from coinstrata.sources.extract import Extract
+from coinstrata.sources.extract import open_extract
 from coinstrata.sources.lake import GOLD_DATABASE, Lake
 from coinstrata.sources.scratch import materialize, small_frame
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish leaders, liquidity and trends for the newest silver date, and return all three tables."""
-    extract = Extract(spark, data_dir)
-    lake = lake_with_history(extract)
-    gold.publish_day(lake, latest_date(extract.history()))
-    published = _stack({name: table.read() for name, table in lake.gold.items()}, "table_name")
+    history = open_extract(spark, data_dir).history()
+    lake = lake_with_history(history)
+    gold.publish_day(lake, latest_date(history))
+    published = stack({name: table.read() for name, table in lake.gold.items()}, "table_name")
     return published.select(
         "table_name", *SERIES, "report_date", "price_usd", "market_cap_usd", "liquidity_ratio", *TREND_FIGURES
     )
@@ -49,7 +49,7 @@ def gold_trends_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each date's leaders from its first load, then rerun only the newest date with all its loads."""
-    history, lake = with_coin(Extract(spark, data_dir).history()), Lake.temporary(spark)
+    history, lake = with_coin(open_extract(spark, data_dir).history()), Lake.temporary(spark)
     first_times = history.groupBy("snapshot_date").agg(F.min("processed_at").alias("processed_at"))
     first_loads = history.join(F.broadcast(first_times), ["snapshot_date", "processed_at"], "left_semi")
     gold.backfill(lake, tables=["market_leaders"], history=first_loads)
@@ -59,7 +59,7 @@ def gold_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the trends up to two weeks ago, then bring them up to date by two weekly increments."""
-    history, lake = Extract(spark, data_dir).history(), Lake.temporary(spark)
+    history, lake = open_extract(spark, data_dir).history(), Lake.temporary(spark)
     last_load = latest_time(history, "processed_at")
     for weeks_ago in (2, 1):
         gold.advance_trends(lake, last_load - timedelta(weeks=weeks_ago), history)
@@ -77,7 +77,7 @@ def gold_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_restate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the leaders, then rebuild the dates that corrections touch and show how places changed."""
-    extract, lake = Extract(spark, data_dir), Lake.temporary(spark)
+    extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
     history = extract.history()
     gold.backfill(lake, tables=["market_leaders"], history=history)
     corrected = versions.upsert(versions.from_loads(history), versions.from_revisions(extract.revisions()))
@@ -86,7 +86,7 @@ def gold_restate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_catalog_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all gold partitions, repair a catalog that knows only some, and count the rows that SQL sees."""
-    extract, lake = Extract(spark, data_dir), Lake.temporary(spark, GOLD_DATABASE)
+    extract, lake = open_extract(spark, data_dir), Lake.temporary(spark, GOLD_DATABASE)
     gold.backfill(lake, history=extract.history())
     listed = extract.catalog_partitions().where(F.col("table_name").isin(*GOLD_TABLES))
     known = dict(listed.groupBy("table_name").agg(F.collect_set("report_date")).collect())
@@ -100,7 +100,7 @@ def gold_catalog_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, dates in added.items()
     }
     # The next run takes over the database, so this result must not depend on it.
-    return materialize(_stack(counts, "table_name").select("table_name", "report_date", "row_count", "was_added"))
+    return materialize(stack(counts, "table_name").select("table_name", "report_date", "row_count", "was_added"))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,23 +130,17 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         **{name: table.read_dates([run_date]) for name, table in lake.gold.items()},
     }
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in stored.items()}
-    return _stack(counts, "dataset").select("dataset", F.lit(run_date).alias("run_date"), "row_count")
+    return stack(counts, "dataset").select("dataset", F.lit(run_date).alias("run_date"), "row_count")
 
 
 def _before_daily_run(spark: SparkSession, data_dir: str) -> tuple[Lake, DataFrame, date]:
     """A lake that holds the history, the feed's quotes, and the date of their newest poll."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     quotes = extract.quotes()
-    return lake_with_history(extract), quotes, latest_date(quotes, utc_date("polled_at"))
+    return lake_with_history(extract.history()), quotes, latest_date(quotes, utc_date("polled_at"))
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     lake = Lake.temporary(spark)
-    gold.backfill(lake, tables=[table], history=Extract(spark, data_dir).history())
+    gold.backfill(lake, tables=[table], history=open_extract(spark, data_dir).history())
     return lake.gold[table].read()
-
-
-def _stack(frames: dict[str, DataFrame], label: str) -> DataFrame:
-    """All rows of several frames, with each frame's name in the column ``label``."""
-    labelled = (rows.withColumn(label, F.lit(name)) for name, rows in frames.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)

@@ -4,90 +4,90 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata.operators import leaders, market, movement, sketches, ticks, trends
 from coinstrata.operators.history import daily_closes
-from coinstrata.sources.extract import Extract
+from coinstrata.sources.extract import open_extract
 
 
 def top_gainers_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten top gainers and losers over the whole history."""
-    return trends.gainers_and_losers(Extract(spark, data_dir).history())
+    return trends.gainers_and_losers(open_extract(spark, data_dir).history())
 
 
 def daily_gainers_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every date, the ten coins that rose most and the ten that fell most."""
-    return movement.daily_gainers_and_losers(daily_closes(Extract(spark, data_dir).history()))
+    return movement.daily_gainers_and_losers(daily_closes(open_extract(spark, data_dir).history()))
 
 
 def daily_price_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily close with its change from the previous close and over 7 and 30 days."""
-    return movement.price_movement(daily_closes(Extract(spark, data_dir).history()))
+    return movement.price_movement(daily_closes(open_extract(spark, data_dir).history()))
 
 
 def volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading volume statistics per coin, per date and overall."""
-    return market.volume_stats(Extract(spark, data_dir).history())
+    return market.volume_stats(open_extract(spark, data_dir).history())
 
 
 def market_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per date on the whole market."""
-    return market.daily_overview(Extract(spark, data_dir).history())
+    return market.daily_overview(open_extract(spark, data_dir).history())
 
 
 def market_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which coins entered, left or moved within the top 100."""
-    return market.rank_changes(Extract(spark, data_dir).history())
+    return market.rank_changes(open_extract(spark, data_dir).history())
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A capitalisation-weighted price index of the top 100, rebalanced daily."""
-    return market.price_index(Extract(spark, data_dir).history())
+    return market.price_index(open_extract(spark, data_dir).history())
 
 
 def leader_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each coin held a place among the ten market leaders."""
-    return leaders.streaks(leaders.market_leaders(Extract(spark, data_dir).history()))
+    return leaders.streaks(leaders.market_leaders(open_extract(spark, data_dir).history()))
 
 
 def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly open, high, low and close per coin."""
-    return movement.period_candles(daily_closes(Extract(spark, data_dir).history(), "volume_24h"))
+    return movement.period_candles(daily_closes(open_extract(spark, data_dir).history(), "volume_24h"))
 
 
 def rolling_price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages and rolling volatility per coin."""
-    return movement.rolling_indicators(daily_closes(Extract(spark, data_dir).history()))
+    return movement.rolling_indicators(daily_closes(open_extract(spark, data_dir).history()))
 
 
 def smoothed_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially smoothed fast and slow prices per coin."""
-    return movement.smoothed_trend(daily_closes(Extract(spark, data_dir).history()))
+    return movement.smoothed_trend(daily_closes(open_extract(spark, data_dir).history()))
 
 
 def coin_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's worst fall from an earlier peak, and whether it recovered."""
-    return movement.max_drawdown(daily_closes(Extract(spark, data_dir).history()))
+    return movement.max_drawdown(daily_closes(open_extract(spark, data_dir).history()))
 
 
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily time-weighted average prices from irregular ticks, so that bursts do not dominate."""
-    return ticks.time_weighted_prices(Extract(spark, data_dir).ticks())
+    return ticks.time_weighted_prices(open_extract(spark, data_dir).ticks())
 
 
 def approx_active_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct coins quoted each day, in its trailing week and up to it."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return sketches.active_coins(extract.history(), extract.ticks())
 
 
 def approx_liquidity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the liquidity ratio over the whole market, per date."""
-    return sketches.liquidity_quantiles(Extract(spark, data_dir).history())
+    return sketches.liquidity_quantiles(open_extract(spark, data_dir).history())
 
 
 def approx_feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and tail delays of the live feed per day, to choose how long to wait for ticks."""
-    return sketches.delay_quantiles(Extract(spark, data_dir).ticks())
+    return sketches.delay_quantiles(open_extract(spark, data_dir).ticks())
 
 
 def approx_busiest_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins that make up about one percent or more of a day's ticks."""
-    return sketches.busiest_coins(Extract(spark, data_dir).ticks())
+    return sketches.busiest_coins(open_extract(spark, data_dir).ticks())

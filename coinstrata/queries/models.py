@@ -1,89 +1,80 @@
 """Fitting and applying the statistical models."""
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinstrata.models import anomalies, comovement, forecasts, prediction, segments, similarity
 from coinstrata.operators.calendar import latest_date
 from coinstrata.operators.history import clipped_returns, daily_closes
-from coinstrata.sources.extract import Extract
+from coinstrata.plans import forecasting
+from coinstrata.sources.extract import open_extract
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def leader_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of daily returns between the 100 largest coins."""
-    return comovement.leader_correlations(Extract(spark, data_dir).history())
+    return comovement.leader_correlations(open_extract(spark, data_dir).history())
+
+
+def coin_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each coin follows the market index, and how it drifts apart from that."""
+    return comovement.market_betas(open_extract(spark, data_dir).history())
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common daily move behind all coins' returns, and how much of them it explains."""
-    return comovement.market_factor(clipped_returns(Extract(spark, data_dir).history()))
+    return comovement.market_factor(clipped_returns(open_extract(spark, data_dir).history()))
 
 
 def approx_similar_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every coin, the coin that moves most alike, to reveal wrapped or doubly listed coins."""
-    return similarity.most_similar_coins(clipped_returns(Extract(spark, data_dir).history()))
+    return similarity.most_similar_coins(clipped_returns(open_extract(spark, data_dir).history()))
 
 
 def coin_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five peer groups of coins by size and liquidity."""
-    return segments.coin_segments(Extract(spark, data_dir).history())
+    return segments.coin_segments(open_extract(spark, data_dir).history())
 
 
 def coin_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's growth trend, extended to the day after the newest snapshot."""
-    history = Extract(spark, data_dir).history()
+    history = open_extract(spark, data_dir).history()
     return forecasts.growth_trends(daily_closes(history), latest_date(history) + timedelta(days=1))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A walk-forward test of predicting a return from the one before, against predicting no change."""
-    returns = clipped_returns(Extract(spark, data_dir).history())
+    returns = clipped_returns(open_extract(spark, data_dir).history())
     return forecasts.walk_forward(prediction.next_day_examples(returns))
 
 
 def next_day_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model of the next day's return, and score all dates; the last 14 are held out."""
-    examples, training = _examples(spark, data_dir)
-    if training.isEmpty():
-        scored = examples.withColumn("predicted_return", F.lit(0.0))
-    else:
-        path = Lake.temporary(spark).path("models/next_day_return")
-        prediction.train_return_model(training, path)
-        scored = prediction.predict_returns(examples, path)
-    log.info("Next-day return on held-out dates: %s", prediction.return_errors(scored.where("is_test")))
+    lake = Lake.temporary(spark)
+    examples = forecasting.prepare_examples(lake, open_extract(spark, data_dir).history())
+    scored = forecasting.train_return_model(lake, examples).scored
     return scored.select("coin_id", "target_date", "is_test", "actual_return", "predicted_return")
 
 
 def price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model of the chance of a rise, and score all dates; the last 14 are held out."""
-    examples, training = _examples(spark, data_dir)
-    if training.isEmpty():
-        scored = examples.withColumn("up_probability", F.lit(0.5))
-    else:
-        path = Lake.temporary(spark).path("models/price_direction")
-        prediction.train_direction_model(training, path)
-        scored = prediction.predict_direction(examples, path)
-    log.info("Price direction on held-out dates: %s", prediction.direction_scores(scored.where("is_test")))
-    went_up = prediction.went_up().alias("went_up")
-    return scored.select("coin_id", "target_date", "is_test", went_up, "up_probability")
+    lake = Lake.temporary(spark)
+    examples = forecasting.prepare_examples(lake, open_extract(spark, data_dir).history())
+    scored = forecasting.train_direction_model(lake, examples).scored
+    return scored.select("coin_id", "target_date", "is_test", prediction.went_up().alias("went_up"), "up_probability")
+
+
+def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both next-day models, then publish each coin's expected price and chance of a rise for tomorrow."""
+    history, lake = open_extract(spark, data_dir).history(), Lake.temporary(spark)
+    forecasting.train(lake, history)
+    forecasting.publish_outlook(lake, latest_date(history), history)
+    return lake.outlook.read()
 
 
 def quote_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the usual daily moves of price, cap and volume, and score every snapshot against them."""
-    moves = materialize(anomalies.daily_moves(Extract(spark, data_dir).history()))
+    moves = materialize(anomalies.daily_moves(open_extract(spark, data_dir).history()))
     return anomalies.score(moves, anomalies.fit(moves))
-
-
-def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All next-day examples, and those of them that may be trained on."""
-    history = Extract(spark, data_dir).history()
-    examples = prediction.next_day_examples(clipped_returns(history))
-    examples = materialize(prediction.hold_out(examples, latest_date(history)))
-    return examples, examples.where(~F.col("is_test"))

@@ -1,5 +1,6 @@
 """The results of the models that have exactly one right answer, stated in DuckDB SQL."""
 
+from coinstrata.queries.market_sql import MARKET_INDEX
 from coinstrata.queries.shared_sql import CLOSES
 
 LEADER_CORRELATIONS = f"""
@@ -16,6 +17,13 @@ SELECT a.coin_id AS coin_a, b.coin_id AS coin_b, count(*)::INT AS shared_dates,
 FROM top_returns a JOIN top_returns b ON a.snapshot_date = b.snapshot_date AND a.coin_id < b.coin_id
 GROUP BY 1, 2 HAVING count(*) >= 20"""
 
+COIN_MARKET_BETA = f"""
+WITH {CLOSES},
+market AS (SELECT snapshot_date, greatest(-0.2, least(0.2, ln(growth))) AS market_return FROM ({MARKET_INDEX}))
+SELECT coin_id, count(*)::INT AS return_count, regr_slope(clipped, market_return) AS beta,
+       regr_intercept(clipped, market_return) AS alpha
+FROM returns JOIN market USING (snapshot_date) GROUP BY coin_id HAVING count(*) >= 20"""
+
 COIN_TREND_FORECAST = f"""
 WITH {CLOSES},
 points AS (

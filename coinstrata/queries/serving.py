@@ -6,7 +6,7 @@ from coinstrata.operators import ticks, trends
 from coinstrata.plans import dashboard, gold
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.catalog import GoldCatalog
-from coinstrata.sources.extract import Extract
+from coinstrata.sources.extract import open_extract
 from coinstrata.sources.lake import Lake
 
 
@@ -32,7 +32,7 @@ def dashboard_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price chart in wide form: one column for each of the five current leaders."""
-    return trends.leader_price_matrix(Extract(spark, data_dir).history())
+    return trends.leader_price_matrix(open_extract(spark, data_dir).history())
 
 
 def dashboard_liquidity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +52,13 @@ def leader_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_quote_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's freshest price from the daily history or the live feed, flagged if it is stale."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return ticks.latest_quotes(extract.history(), extract.ticks())
 
 
 def _published(spark: SparkSession, data_dir: str, *tables: str) -> GoldCatalog:
     """A catalog in which the given gold tables are built for all dates and registered."""
     lake = Lake.temporary(spark)
-    gold.backfill(lake, tables=tables, history=Extract(spark, data_dir).history())
+    gold.backfill(lake, tables=tables, history=open_extract(spark, data_dir).history())
     lake.catalog.repair(tables)
     return lake.catalog

@@ -9,9 +9,9 @@ from coinstrata.operators import cleaning, versions
 from coinstrata.operators.calendar import latest_time
 from coinstrata.operators.history import DAILY_KEY
 from coinstrata.plans import corrections, maintenance, silver
-from coinstrata.queries.staging import lake_with_history, land_newest_files
+from coinstrata.queries.staging import lake_for_files, lake_with_history, land_newest_files
 from coinstrata.schemas import FIGURES, RECORD_COLUMNS
-from coinstrata.sources.extract import Extract
+from coinstrata.sources.extract import Extract, open_extract
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import small_frame
 
@@ -21,9 +21,8 @@ LOOK_BACK = timedelta(days=14)
 
 def bronze_to_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every record of the newest date's raw files to silver, typed but not cleaned."""
-    extract, lake = Extract(spark, data_dir), Lake.temporary(spark)
-    run_date = land_newest_files(lake, extract)
-    silver.append_day(lake, run_date, latest_time(extract.raw_files(), "landed_at"))
+    files, lake = open_extract(spark, data_dir).raw_files(), Lake.temporary(spark)
+    silver.append_day(lake, land_newest_files(lake, files), latest_time(files, "landed_at"))
     return lake.prices.read().select(
         "coin_id",
         *RECORD_COLUMNS,
@@ -38,31 +37,32 @@ def bronze_to_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and fill the newest date's raw files, and return its new silver partition."""
-    extract = Extract(spark, data_dir)
-    lake = lake_with_history(extract)
-    run_date = land_newest_files(lake, extract)
-    silver.load_day(lake, run_date)
+    extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
+    run_date = land_newest_files(lake, extract.raw_files())
+    silver.load_day(lake, run_date, history=extract.history())
     return lake.prices.read_dates([run_date]).select(*DAILY_KEY, *RECORD_COLUMNS, "source_file")
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all dates that were landed but never loaded, and return their silver rows."""
-    extract = Extract(spark, data_dir)
-    lake = lake_with_history(extract)
-    report = silver.backfill(lake, files=extract.raw_files())
+    extract = open_extract(spark, data_dir)
+    files = extract.raw_files()
+    lake = lake_for_files(extract.history(), files)
+    report = silver.backfill(lake, files=files)
     return lake.prices.read_dates(report.dates).select("snapshot_date", "coin_id", *RECORD_COLUMNS, "source_file")
 
 
 def silver_late_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge files that came after their date was loaded, and say for each row of those dates what happened."""
-    extract = Extract(spark, data_dir)
-    merged, _ = silver.merge_late_files(lake_with_history(extract), extract.raw_files())
+    extract = open_extract(spark, data_dir)
+    files = extract.raw_files()
+    merged, _ = silver.merge_late_files(lake_for_files(extract.history(), files), files)
     return merged.select("snapshot_date", "coin_id", "symbol", *FIGURES, "source_file", "outcome")
 
 
 def silver_upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily table, upsert all corrections into it, and return it with each record's outcome."""
-    extract, lake = Extract(spark, data_dir), Lake.temporary(spark)
+    extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
     corrections.upsert_loads(lake, extract.history())
     corrections.upsert_revisions(lake, extract.revisions())
     stored = lake.daily_prices.read()
@@ -71,20 +71,20 @@ def silver_upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log all loads and corrections, then read the daily table as it was two weeks before the last load."""
-    extract, lake = Extract(spark, data_dir), Lake.temporary(spark)
+    extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
     corrections.record_versions(lake, _all_versions(extract))
     return corrections.read_as_of(lake, _earlier_moment(extract)).drop("name")
 
 
 def silver_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily records that were inserted or changed since two weeks before the last load."""
-    extract = Extract(spark, data_dir)
+    extract = open_extract(spark, data_dir)
     return versions.changes_since(_all_versions(extract), _earlier_moment(extract))
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the silver table, and report per date its rows before and after, and what is in them."""
-    lake = lake_with_history(Extract(spark, data_dir))
+    lake = lake_with_history(open_extract(spark, data_dir).history())
     counts = maintenance.compact_prices(lake)
     before = small_frame(spark, list(counts.items()), "snapshot_date date, rows_before bigint")
     after = (
@@ -103,18 +103,18 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily snapshots with missing prices as 0 and missing volumes filled forward."""
-    return cleaning.fill_history(Extract(spark, data_dir).history())
+    return cleaning.fill_history(open_extract(spark, data_dir).history())
 
 
 def silver_dedupe_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """One silver row per coin and load time."""
-    return cleaning.dedupe_by_timestamp(Extract(spark, data_dir).history())
+    return cleaning.dedupe_by_timestamp(open_extract(spark, data_dir).history())
 
 
 def silver_daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one silver row per coin and date, without what repeated loads added."""
     lake = Lake.temporary(spark)
-    maintenance.write_daily_latest(lake, Extract(spark, data_dir).history())
+    maintenance.write_daily_latest(lake, open_extract(spark, data_dir).history())
     return lake.daily_latest.read().select(*DAILY_KEY, *RECORD_COLUMNS, "processed_at", "copies", "observations")
 
 

@@ -1,23 +1,31 @@
-"""Steps that several queries take before they run their job."""
+"""Importing an extract's tables, unchanged, into the temporary lake in which a query runs its job."""
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from coinstrata.functions.paths import raw_file_date
+from coinstrata.operators import records
 from coinstrata.operators.calendar import latest_date
-from coinstrata.sources.extract import Extract
+from coinstrata.plans import silver
 from coinstrata.sources.lake import Lake
 
 
-def lake_with_history(extract: Extract) -> Lake:
-    """A temporary lake whose silver table holds the extract's history."""
-    lake = Lake.temporary(extract.spark)
-    lake.prices.append(extract.history())
+def lake_with_history(history: DataFrame) -> Lake:
+    """A temporary lake whose silver table holds the history."""
+    lake = Lake.temporary(history.sparkSession)
+    silver.import_history(lake, history)
     return lake
 
 
-def land_newest_files(lake: Lake, extract: Extract) -> date:
-    """Put the extract's raw files of their latest date into the lake as real files, and return that date."""
-    files = extract.raw_files()
+def lake_for_files(history: DataFrame, files: DataFrame) -> Lake:
+    """A temporary lake with those dates of the history that have raw files. Loading them touches no others."""
+    return lake_with_history(history.where(F.col("snapshot_date").isin(records.file_dates(files))))
+
+
+def land_newest_files(lake: Lake, files: DataFrame) -> date:
+    """Put the raw files of their latest date into the lake as real files, and return that date."""
     run_date = latest_date(files, raw_file_date("path"))
     lake.raw.write(files.where(raw_file_date("path") == run_date))
     return run_date

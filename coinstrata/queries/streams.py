@@ -8,7 +8,7 @@ from coinstrata import schemas
 from coinstrata.operators.history import DAILY_KEY
 from coinstrata.plans import corrections
 from coinstrata.schemas import FIGURES, RECORD_COLUMNS
-from coinstrata.sources.extract import Extract
+from coinstrata.sources.extract import open_extract
 from coinstrata.sources.lake import Lake
 from coinstrata.streaming import aggregates, feed, landing, monitors
 from coinstrata.streaming.runner import await_all
@@ -17,7 +17,7 @@ from coinstrata.streaming.runner import await_all
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving raw files into silver, each valid record exactly once."""
     lake = Lake.temporary(spark)
-    files = feed.parquet_stream(spark, Extract(spark, data_dir).path("bronze_files"), schemas.RAW_FILES)
+    files = feed.parquet_stream(spark, open_extract(spark, data_dir).path("bronze_files"), schemas.RAW_FILES)
     await_all(landing.load_raw_files(lake, files))
     return lake.prices.read().select("source_file", "record_no", "snapshot_date", "coin_id", *RECORD_COLUMNS)
 
@@ -36,7 +36,7 @@ def stream_tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert ticks into the daily table, so that each coin and date holds its newest quote."""
-    extract, lake = Extract(spark, data_dir), Lake.temporary(spark)
+    extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
     corrections.upsert_loads(lake, extract.history())
     feed.replay(lake, extract.path("price_ticks"), landing.upsert_daily_prices)
     return lake.daily_prices.read().select(*DAILY_KEY, "symbol", *FIGURES, "version_at", "origin")
@@ -75,7 +75,7 @@ def stream_market_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first tick per coin, day and direction that is ten percent or more off the last daily close."""
-    job = partial(monitors.price_alerts, history=Extract(spark, data_dir).history())
+    job = partial(monitors.price_alerts, history=open_extract(spark, data_dir).history())
     stored = _replayed(spark, data_dir, job).price_alerts.read()
     return stored.select("coin_id", "alert_date", "direction", "tick_id", "quoted_at", "price_usd", "base_price")
 
@@ -87,5 +87,5 @@ def stream_stale_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, data_dir: str, *jobs: feed.TickJob) -> Lake:
     lake = Lake.temporary(spark)
-    feed.replay(lake, Extract(spark, data_dir).path("price_ticks"), *jobs)
+    feed.replay(lake, open_extract(spark, data_dir).path("price_ticks"), *jobs)
     return lake

@@ -45,6 +45,9 @@ TREND_SUMMARIES = (
     "price_sum double, price_count bigint, row_count bigint"
 )
 
+# Models
+OUTLOOK = "coin_id string, close_usd double, predicted_return double, predicted_price double, up_probability double"
+
 # Quarantine and monitoring
 REJECTED_RECORDS = "path string, record_no int, reason string, coin_id string, content string"
 REJECTED_REVISIONS = f"{PRICE_REVISIONS}, reason string"

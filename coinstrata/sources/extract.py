@@ -1,9 +1,14 @@
-"""An extract: a folder with one Parquet table for each input of the lake."""
+"""The input of the ready-made queries: a folder with one Parquet table for each input of a lake, or a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata import schemas
+from coinstrata.operators.layout import spread
+from coinstrata.sources.lake import Lake
+from coinstrata.sources.storage import Folder
+
+_STORED_HISTORY = f"{schemas.PRICES}, year int, month int, day int"
 
 
 class Extract:
@@ -22,13 +27,11 @@ class Extract:
 
     def raw_files(self) -> DataFrame:
         """Landed raw files, one row per file."""
-        return self._read("bronze_files", schemas.RAW_FILES)
+        return spread(self._read("bronze_files", schemas.RAW_FILES), "path")
 
     def history(self) -> DataFrame:
         """The silver history as loads appended it, with year, month and day as one ``snapshot_date``."""
-        rows = self._read("silver_prices", f"{schemas.PRICES}, year int, month int, day int")
-        date_parts = ("year", "month", "day")
-        return rows.withColumn("snapshot_date", F.make_date(*date_parts)).drop(*date_parts)
+        return _with_snapshot_date(self._read("silver_prices", _STORED_HISTORY))
 
     def revisions(self) -> DataFrame:
         """Corrected daily records."""
@@ -48,3 +51,48 @@ class Extract:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
+
+
+class LakeExtract(Extract):
+    """A lake's own tables in the shape of an extract, so that reports run on them without a copy."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._lake = Lake(spark, self.folder)
+
+    def raw_files(self) -> DataFrame:
+        return self._lake.raw.read_all()
+
+    def history(self) -> DataFrame:
+        return self._lake.prices.read()
+
+    def ticks(self) -> DataFrame:
+        return self._lake.ticks.read().drop("tick_date")
+
+    def store_objects(self) -> DataFrame:
+        return self._lake.list_objects()
+
+
+def open_extract(spark: SparkSession, folder: str) -> Extract:
+    """The tables in a folder, which is taken for the root of a lake if it holds a silver layer."""
+    is_lake = Folder(spark, f"{folder}/silver").exists()
+    return LakeExtract(spark, folder) if is_lake else Extract(spark, folder)
+
+
+def read_foreign_history(spark: SparkSession, path: str) -> DataFrame:
+    """A silver table that another loader wrote, with year, month and day as folders or columns.
+
+    Rows that do not name their raw file get their place in the Parquet file instead. That keeps the
+    order in which they were stored, and makes "first" and "last" the same in every later run.
+    """
+    rows = spark.read.schema(_STORED_HISTORY).parquet(path)
+    origin = {
+        "source_file": F.coalesce("source_file", "_metadata.file_name"),
+        "record_no": F.coalesce("record_no", (F.col("_metadata.row_index") + 1).cast("int")),
+    }
+    return _with_snapshot_date(rows.withColumns(origin))
+
+
+def _with_snapshot_date(rows: DataFrame) -> DataFrame:
+    date_parts = ("year", "month", "day")
+    return rows.withColumn("snapshot_date", F.make_date(*date_parts)).drop(*date_parts)

@@ -10,8 +10,9 @@ from coinstrata.functions.paths import relative_path
 from coinstrata.sources.catalog import GoldCatalog
 from coinstrata.sources.raw import RawFiles
 from coinstrata.sources.scratch import scratch_folder
+from coinstrata.sources.snapshots import SnapshotTable, VersionedFolder
 from coinstrata.sources.storage import Folder
-from coinstrata.sources.tables import CalendarTable, DatedTable, SnapshotTable
+from coinstrata.sources.tables import CalendarTable, DatedTable
 
 GOLD_DATABASE = "gold_layer"
 
@@ -45,6 +46,10 @@ class Lake:
         self.catalog = GoldCatalog(spark, database, self.path("gold"), self.gold)
         self.trend_state = self._snapshot("state/coin_trends", schemas.TREND_SUMMARIES)
 
+        self.return_model = VersionedFolder(spark, self.path("models/next_day_return"))
+        self.direction_model = VersionedFolder(spark, self.path("models/price_direction"))
+        self.outlook = self._dated("models/outlook", schemas.OUTLOOK, "target_date")
+
         self.rejected_records = self._dated("quarantine/records", schemas.REJECTED_RECORDS, "file_date")
         self.rejected_revisions = self._dated(
             "quarantine/revisions", schemas.REJECTED_REVISIONS, "revised_date"

@@ -25,7 +25,7 @@ def scratch_root(spark: SparkSession) -> Folder:
     return Folder(spark, f"{path}/coinstrata")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder that lasts until the application ends."""
     folder = OwnFolder(scratch_root(spark), label)
     folder.remove_at_exit()

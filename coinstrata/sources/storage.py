@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._filesystem.makeQualified(given)
@@ -24,8 +25,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths of the entries that match."""
-        found = self._filesystem.globStatus(self._hadoop_path(self._location, pattern)) or []
-        return sorted(status.getPath().toString().removeprefix(self.path).lstrip("/") for status in found)
+        found = self._filesystem.globStatus(self._hadoop_path(self._location, pattern))
+        if not found:
+            return []
+        # As one text, "{first,second}", years of date folders take one call instead of several each.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.path.rstrip('/')}/")[1:])
 
     def read_text(self, name: str) -> str:
         stream = self._filesystem.open(self._hadoop_path(self._location, name))
@@ -42,17 +48,26 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._filesystem.rename(draft, self._hadoop_path(self._location, name)):
-            raise OSError(f"Could not create {self.path}/{name}")
+        self._rename(draft, self._hadoop_path(self._location, name))
+
+    def _rename(self, source: object, target: object) -> None:
+        if not self._filesystem.rename(source, target):
+            raise OSError(f"Could not create {target}")
+
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
 
 
 class OwnFolder(Folder):
-    """A new folder that this run makes below ``parent``. No other kind of folder can be removed."""
+    """A new folder that this run makes below ``parent``. No other kind of folder can be removed or rearranged."""
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
         self._filesystem.mkdirs(self._location)
 
+    def rename_entry(self, name: str, new_name: str) -> None:
+        self._rename(self._hadoop_path(self._location, name), self._hadoop_path(self._location, new_name))
+
     def remove(self) -> None:
         self._filesystem.delete(self._location, True)
 

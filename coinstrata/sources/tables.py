@@ -1,4 +1,4 @@
-"""Plain Parquet tables that can be rewritten again and again without doubling or losing rows.
+"""Date-partitioned Parquet tables that can be rewritten again and again without doubling or losing rows.
 
 A table has one writer at a time. Any Parquet reader can read it.
 """
@@ -6,6 +6,7 @@ A table has one writer at a time. Any Parquet reader can read it.
 import re
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,16 @@ class DatedTable:
         self.date_column = date_column
         self.few_rows = few_rows
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return [*StructType.fromDDL(self.schema).names, self.date_column]
 
-    def dates(self) -> list[date]:
-        """The dates that have a folder."""
-        pattern = "/".join(f"{name}=[0-9]*" for name in self._partition_values())
+    def dates(self, start: date | None = None, end: date | None = None) -> list[date]:
+        """The dates that have a folder, from ``start`` to ``end``, both inclusive and both optional."""
+        pattern = "/".join(f"{name}=[0-9]*" for name in self._partition_types())
         folders = Folder(self.spark, self.path).glob(pattern)
-        return sorted(date(*map(int, re.findall(r"[=-](\d+)", folder))) for folder in folders)
+        stored = (date(*map(int, re.findall(r"[=-](\d+)", folder))) for folder in folders)
+        return sorted(day for day in stored if (start or date.min) <= day <= (end or date.max))
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written. Filters on the date prune partitions."""
@@ -52,16 +54,21 @@ class DatedTable:
         """The rows of some dates, without listing the files of the others."""
         return self._scan(self._stored_folders(dates))
 
+    def read_between(self, start: date | None, end: date | None) -> DataFrame:
+        """The rows from ``start`` to ``end``, both inclusive and both optional, without listing other files."""
+        return self._scan(self._folders(self.dates(start, end)))
+
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
         self.recover()
-        return self._write(rows, "append")[0]
+        return self._write(rows, "append")["rows"]
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], dates: Collection[date]) -> int:
         """Add those rows of the given dates whose key is not stored yet, so that a repeat adds nothing."""
         self.recover()
-        stored = self.read_dates(dates).select(*keys).distinct()
-        return self._write(rows.join(stored, list(keys), "left_anti"), "append")[0]
+        if folders := self._stored_folders(dates):
+            rows = rows.join(self._scan(folders).select(*keys).distinct(), list(keys), "left_anti")
+        return self._write(rows, "append")["rows"]
 
     def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> int:
         """Replace the dates that occur in ``rows`` and return the number of rows.
@@ -129,47 +136,57 @@ class DatedTable:
         return written
 
     def _overwrite(self, rows: DataFrame, dates: Collection[date]) -> int:
-        count, written_dates = self._write(rows, "overwrite")
-        for folder in self._stored_folders(set(dates) - written_dates):
+        stored = self._stored_dates(dates)
+        if not stored:
+            return self._write(rows, "overwrite")["rows"]
+        written = self._write(rows, "overwrite", F.collect_set(self.date_column).alias("dates"))
+        for folder in self._folders(stored.difference(written["dates"])):
             small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(folder)
-        return count
+        return written["rows"]
 
-    def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[date]]:
+    def _write(self, rows: DataFrame, mode: str, *metrics: Column) -> dict:
+        """Write rows into their date folders; return their number as ``rows``, and any further ``metrics``."""
         rows = rows.select(*self.columns)
         if self.few_rows:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
+            # Adaptive execution would hand so few bytes to one task, which then writes every date's file.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(self.date_column))
         else:
             rows = rows.hint("rebalance", self.date_column)
         seen = Observation()
-        rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self.date_column).alias("dates"))
         partitions = self._partition_values()
         (
-            rows.select(*self.columns[:-1], *(value.alias(name) for name, value in partitions.items()))
+            rows.observe(seen, F.count("*").alias("rows"), *metrics)
+            .select(*self.columns[:-1], *(value.alias(name) for name, value in partitions.items()))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partitions)
             .parquet(self.path)
         )
-        return seen.get["rows"], set(seen.get["dates"])
+        return seen.get
+
+    def _stored_dates(self, dates: Collection[date]) -> set[date]:
+        return set(dates).intersection(self.dates()) if dates else set()
 
     def _stored_folders(self, dates: Collection[date]) -> list[str]:
-        stored = set(dates).intersection(self.dates()) if dates else ()
-        return [f"{self.path}/{self._folder_name(day)}" for day in sorted(stored)]
+        return self._folders(self._stored_dates(dates))
+
+    def _folders(self, dates: Collection[date]) -> list[str]:
+        return [f"{self.path}/{self._folder_name(day)}" for day in sorted(dates)]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], f"{self.schema}, {self.date_column} date")
-        reader = self.spark.read.schema(f"{self.schema}, {self._partition_schema()}")
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        return rows.withColumn(self.date_column, self._date_of_partition()).select(*self.columns)
+        partitions = ", ".join(f"{name} {data_type}" for name, data_type in self._partition_types().items())
+        rows = self.spark.read.schema(f"{self.schema}, {partitions}").option("basePath", self.path).parquet(*folders)
+        return rows.select(*self.columns[:-1], self._date_of_partition().alias(self.date_column))
 
     # How dates map to folders
 
     def _folder_name(self, day: date) -> str:
         return f"{self.date_column}={day.isoformat()}"
 
-    def _partition_schema(self) -> str:
-        return f"{self.date_column} date"
+    def _partition_types(self) -> dict[str, str]:
+        return {self.date_column: "date"}
 
     def _partition_values(self) -> dict[str, Column]:
         return {self.date_column: F.col(self.date_column)}
@@ -184,8 +201,8 @@ class CalendarTable(DatedTable):
     def _folder_name(self, day: date) -> str:
         return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
-    def _partition_schema(self) -> str:
-        return "year int, month int, day int"
+    def _partition_types(self) -> dict[str, str]:
+        return {"year": "int", "month": "int", "day": "int"}
 
     def _partition_values(self) -> dict[str, Column]:
         patterns = {"year": "yyyy", "month": "MM", "day": "dd"}
@@ -193,40 +210,3 @@ class CalendarTable(DatedTable):
 
     def _date_of_partition(self) -> Column:
         return F.make_date("year", "month", "day")
-
-
-class SnapshotTable:
-    """A table that is replaced as a whole: each version is a folder, and the newest complete one counts."""
-
-    _VERSIONS_KEPT = 3
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._written: list[OwnFolder] = []
-
-    def version(self) -> int | None:
-        """The number of the newest complete version, if there is one."""
-        return max(self._complete_versions(), default=None)
-
-    def read(self) -> DataFrame:
-        versions = self._complete_versions()
-        if not versions:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{versions[max(versions)]}")
-
-    def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write a version, by default the next one. A long run prunes the old versions that it wrote."""
-        if version is None:
-            version = (self.version() or 0) + 1
-        folder = OwnFolder(Folder(self.spark, self.path), f"v{version}")
-        rows.select(*StructType.fromDDL(self.schema).names).write.mode("append").parquet(folder.path)
-        folder.create_text(_READY, "")
-        self._written.append(folder)
-        if len(self._written) > self._VERSIONS_KEPT:
-            self._written.pop(0).remove()
-
-    def _complete_versions(self) -> dict[int, str]:
-        names = [marker.partition("/")[0] for marker in Folder(self.spark, self.path).glob(f"v*/{_READY}")]
-        return {int(name[1:].rpartition("-")[0]): name for name in names}

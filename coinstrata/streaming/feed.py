@@ -8,8 +8,8 @@ tell Spark when it may forget state.
 import math
 import re
 from collections.abc import Callable
-from itertools import pairwise
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,8 +79,8 @@ def once(ticks: DataFrame, time_column: str = "quoted_at") -> DataFrame:
 def replay(lake: Lake, archive: str, *jobs: TickJob, ticks_per_delivery: int | None = None) -> None:
     """Run jobs to the end of an archive of ticks, which may be stored in any order.
 
-    An archive that fits one micro-batch is streamed as it lies. A larger one is handed over in
-    deliveries in broker order, and the jobs resume from their checkpoints for each.
+    An archive that fits one micro-batch is streamed as it lies. A larger one is cut, in one pass, into
+    deliveries in broker order. These arrive one by one, and the jobs resume from their checkpoints for each.
     """
     spark = lake.spark
     ticks = spark.read.schema(schemas.PRICE_TICKS).parquet(archive)
@@ -90,10 +90,18 @@ def replay(lake: Lake, archive: str, *jobs: TickJob, ticks_per_delivery: int | N
         await_all(*(job(lake, read_ticks(spark, archive)) for job in jobs))
         return
 
-    shares = [step / delivery_count for step in range(1, delivery_count)]
-    cuts = sorted(set(ticks.agg(F.percentile_approx(F.unix_micros("received_at"), shares)).first()[0]))
-    is_before = [F.lit(False), *(F.col("received_at") < F.timestamp_micros(F.lit(cut)) for cut in cuts)]
-    inbox = scratch_folder(spark, "inbox").path
-    for delivered, due in pairwise([*is_before, F.lit(True)]):
-        ticks.where(due & ~delivered).write.mode("append").parquet(inbox)
-        await_all(*(job(lake, read_ticks(spark, inbox)) for job in jobs))
+    folder = scratch_folder(spark, "deliveries")
+    _numbered_by_arrival(ticks, delivery_count).write.mode("append").partitionBy("delivery").parquet(folder.path)
+    for number in sorted(int(name.removeprefix("delivery=")) for name in folder.glob("delivery=*")):
+        folder.rename_entry(f"delivery={number}", f"arrived-{number}")
+        await_all(*(job(lake, read_ticks(spark, f"{folder.path}/arrived-*")) for job in jobs))
+
+
+def _numbered_by_arrival(ticks: DataFrame, delivery_count: int) -> DataFrame:
+    """Ticks in deliveries of about equal size. Those that arrived at the same moment share one."""
+    timed = ticks.withColumn("arrival", F.unix_micros("received_at").cast("double"))
+    cutter = QuantileDiscretizer(
+        numBuckets=delivery_count, inputCol="arrival", outputCol="delivery", relativeError=0.1 / delivery_count
+    )
+    numbered = cutter.fit(timed).transform(timed).withColumn("delivery", F.col("delivery").cast("int"))
+    return numbered.drop("arrival").hint("rebalance", "delivery")

@@ -4,8 +4,8 @@ import shlex
 
 import pytest
 
-from coinstrata import cli
-from tests.builders import at, quote, quotes, raw_files, raw_path, revision, revisions, tick, ticks
+from coinstrata import cli, queries
+from tests.builders import at, day, history, price, quote, quotes, raw_files, raw_path, revision, revisions, tick, ticks
 from tests.compare import rows_of
 
 
@@ -71,3 +71,29 @@ def test_streams(spark, lake, run, tmp_path):
 def test_query_writes_its_result(spark, sample_market, tmp_path):
     assert cli.main(["query", "top_gainers_losers", "--data", sample_market, "--output", f"{tmp_path}/out"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 20
+
+
+def test_a_history_without_origins_is_imported_in_its_stored_order(spark, lake, run, tmp_path):
+    rows = history(spark, price("a", 1, 3.0), price("a", 1, 1.0), price("a", 1, 2.0))
+    plain = rows.drop("source_file", "record_no", "snapshot_date").coalesce(1)
+    plain.write.parquet(f"{tmp_path}/prices/year=2026/month=03/day=01")
+    for _ in range(2):
+        assert run(f"import-history --history {tmp_path}/prices") == "3\n"
+    run("gold --date 2026-03-01")
+    assert rows_of(lake.coin_trends.read().select("initial_price", "current_price", "report_date")) == [
+        (3.0, 2.0, day(1))
+    ]
+
+
+def test_reports_and_models_run_on_a_lake(spark, lake, run, capsys):
+    lake.prices.append(history(spark, *(price("a", number, 1.0 + number % 2) for number in range(1, 21))))
+    assert cli.main(["query", "coin_max_drawdown", "--data", lake.root], spark) == 0
+    assert "0.5" in capsys.readouterr().out
+    assert "not been trained" in run("outlook --date 2026-03-20", status=1)
+    assert "no_change_rmse" in run("train")
+    assert "2026-03-21" in run("outlook --date 2026-03-20")
+
+
+def test_every_query_is_listed_with_what_it_returns(capsys):
+    assert cli.main(["queries"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(queries.by_name())

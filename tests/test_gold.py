@@ -5,7 +5,7 @@ from coinstrata import Lake
 from coinstrata.errors import CatalogError, NoDataError
 from coinstrata.operators import leaders, trends
 from coinstrata.plans import dashboard, gold
-from tests.builders import NAN, at, data_files, day, history, price
+from tests.builders import NAN, at, data_files, day, fail_after, history, price
 from tests.compare import assert_same_rows, rows_of
 
 HISTORY = [
@@ -130,3 +130,11 @@ def test_trend_series_comes_in_date_order(loaded):
     loaded.catalog.repair(["coin_trends"])
     dates = [row.report_date for row in dashboard.trend_series(loaded.catalog).collect()]
     assert len(dates) == 12 and dates == sorted(dates)
+
+
+def test_a_failed_table_fails_the_job_once_the_others_are_written(loaded, monkeypatch):
+    leaders_table = loaded.market_leaders
+    monkeypatch.setattr(leaders_table, "replace", fail_after(leaders_table.replace, OSError("storage timed out")))
+    with pytest.raises(OSError, match="timed out"):
+        gold.publish_day(loaded, day(1))
+    assert loaded.coin_trends.dates() == [day(1)]

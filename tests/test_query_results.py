@@ -34,6 +34,7 @@ def test_only_queries_with_an_open_result_lack_sql():
         "approx_similar_coins",
         "coin_segments",
         "market_factor",
+        "next_day_outlook",
         "next_day_price_model",
         "price_direction_model",
         "quote_anomaly_model",

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstrata.operators import components, leaders, movement, polls, symbols, trends, versions
+from coinstrata.operators import cleaning, components, leaders, market, movement, polls, symbols, trends, versions
 from coinstrata.operators.joins import salted_join
+from coinstrata.operators.layout import spread
 from coinstrata.operators.selection import rank_within, top_per_group
 from coinstrata.plans import corrections
 from coinstrata.sources.extract import Extract
 from coinstrata.sources.scratch import small_frame
-from tests.builders import at, configured, day, history, price
+from coinstrata.streaming import feed
+from tests.builders import at, configured, day, history, price, tick, ticks
 from tests.compare import assert_same_rows, rows_of
 
 # Tiny inputs would otherwise be broadcast or merged into one task.
@@ -108,3 +110,45 @@ def test_date_filters_prune_partitions(spark, lake, plan_of):
     one_day = lake.prices.read().where(F.col("snapshot_date") == day(1))
     for pruned in (leaders.market_leaders(one_day), corrections.read_as_of(lake, at(1))):
         assert "2026-03-01" in plan_of(pruned, "formatted").partition("PartitionFilters:")[2].splitlines()[0]
+
+
+@pytest.mark.parametrize("report", [leaders.both_lists, market.daily_overview])
+def test_reports_that_use_the_snapshots_twice_shuffle_the_history_once(spark, sample_market, plan_of, report):
+    rows = report(Extract(spark, sample_market).history())
+    rows.collect()
+    assert plan_of(rows).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_a_job_for_one_date_lists_no_other_dates_files(spark, lake):
+    lake.prices.append(history(spark, *(price("a", number) for number in (1, 2, 3))))
+    (only_file,) = lake.prices.read_between(day(2), day(2)).inputFiles()
+    assert "day=02" in only_file
+
+
+def test_filling_volumes_filters_the_history_before_any_shuffle_or_does_not_read_it(spark, sample_market, plan_of):
+    known = Extract(spark, sample_market).history()
+    plan = plan_of(cleaning.fill_new_day(history(spark, price("a", 9, volume_24h=None)), known))
+    assert "LeftSemi" in plan.rpartition("Exchange hashpartitioning")[2]
+    assert not cleaning.fill_new_day(history(spark, price("a", 9)), known).inputFiles()
+
+
+def test_only_a_scan_with_too_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    wide = spark.range(100, numPartitions=cores + 1)
+    assert spread(wide, "id") is wide
+
+
+def test_a_replay_delivers_every_tick_once_in_order_of_arrival(spark, lake, tmp_path):
+    moments = [at(1, f"{hour:02d}:00") for hour in range(12)] + [at(1, "05:00")] * 6
+    ticks(spark, *(tick("a", moment) for moment in reversed(moments))).write.parquet(f"{tmp_path}/archive")
+    deliveries = []
+
+    def record(_lake, stream: DataFrame):
+        writer = stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
+        return writer.foreachBatch(lambda batch, _: deliveries.append(rows_of(batch.select("received_at")))).start()
+
+    feed.replay(lake, f"{tmp_path}/archive", record, ticks_per_delivery=4)
+    assert len(deliveries) >= 3
+    assert [moment for delivery in deliveries for (moment,) in delivery] == sorted(moments)
+    assert sum((at(1, "05:00"),) in delivery for delivery in deliveries) == 1

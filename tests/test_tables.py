@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from coinstrata.errors import LakeError, VerificationError
 from coinstrata.sources.scratch import materialize, materialized, scratch_root, small_frame
-from coinstrata.sources.tables import CalendarTable, DatedTable, SnapshotTable
+from coinstrata.sources.snapshots import SnapshotTable
+from coinstrata.sources.tables import CalendarTable, DatedTable
 from tests.builders import data_files, day
 from tests.compare import rows_of
 
@@ -120,3 +121,10 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(LakeError, match="spark.checkpoint.dir"):
         scratch_root(spark)
+
+
+def test_dates_are_found_under_a_path_with_commas_and_spaces(spark, tmp_path):
+    table = CalendarTable(spark, f"{tmp_path}/prices, old", "value int", "row_date")
+    table.append(values(spark, (1, 1), (2, 2), (3, 4)))
+    assert table.dates() == [day(1), day(2), day(4)]
+    assert rows_of(table.read_between(day(2), None)) == [(2, day(2)), (3, day(4))]
