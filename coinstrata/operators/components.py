@@ -1,5 +1,10 @@
 """Connected components of a graph that is given as a table of links."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     whichever of its neighbours, or itself, comes first in a fresh pseudo-random order. That shrinks
     any graph by a constant share, so even a long chain takes a logarithmic number of passes. A hub
     costs nothing special: its choice is a partial aggregate, and adaptive execution splits its joins.
+
+    Nodes that one batch of links connects count as neighbours. That saves the many last passes, in which
+    few links are left.
     """
     links = materialize(links.select("a", "b"))
     choices = []
@@ -30,14 +38,30 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("node")) for end in "ab"]
+    node_type = links.schema["a"].dataType.simpleString()
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first_end"))
+        links.withColumns({f"{end}_place": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(_first_connected, f"node {node_type}, place bigint, component {node_type}")
         .groupBy("node")
-        .agg(F.min("first_end")["node"].alias("component"))
+        .agg(F.min(F.struct("place", "component"))["component"].alias("component"))
     )
 
 
+def _first_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch, the node with the first place among those that the batch connects it to."""
+    for links in batches:
+        ends = pa.concat_tables(pa.table({"place": links[f"{end}_place"], "node": links[end]}) for end in "ab")
+        nodes = ends.group_by(["place", "node"], use_threads=False).aggregate([]).sort_by("place")
+        a, b = (pc.index_in(links[end], nodes["node"]).to_numpy() for end in "ab")
+        first = np.arange(len(nodes))
+        while (first[a] != first[b]).any():
+            np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+            while (first != first[first]).any():
+                first = first[first]
+        chosen = nodes.take(first)
+        yield from pa.table({"node": nodes["node"], "place": chosen["place"], "component": chosen["node"]}).to_batches()
+
+
 def _contract(links: DataFrame, choice: DataFrame) -> DataFrame:
     return (
         links.join(choice.toDF("a", "new_a"), "a")

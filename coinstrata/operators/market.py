@@ -1,11 +1,13 @@
 """The market as a whole, date by date."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import positive
 from coinstrata.operators.calendar import along_dates, date_at, distinct_dates, numbered_dates
-from coinstrata.operators.history import coin_timeline, daily_snapshots, day_before, with_coin
+from coinstrata.operators.history import DAILY_KEY, daily_closes, daily_snapshots, day_before, with_coin
 from coinstrata.operators.leaders import by_market_cap, largest
 from coinstrata.operators.selection import rank_within
 from coinstrata.schemas import FIGURES
@@ -99,28 +101,30 @@ def rank_changes(history: DataFrame, top: int = TOP_COINS) -> DataFrame:
 
 
 def price_index(history: DataFrame, top: int = TOP_COINS) -> DataFrame:
-    """A chained index of the largest coins: each step is their cap-weighted geometric mean price ratio."""
-    spark = history.sparkSession
+    """A chained index of the largest coins: each step is their cap-weighted geometric mean price ratio.
+
+    Only choosing the members takes a shuffle of the market. Their next prices are picked out of a scan.
+    """
     dates = distinct_dates(with_coin(history))
-    steps = small_frame(spark, list(zip([None, *dates], dates)), "snapshot_date date, next_date date")
+    steps = small_frame(history.sparkSession, list(pairwise([None, *dates])), "previous_date date, snapshot_date date")
 
-    following = F.lead(F.struct("snapshot_date", "price_usd")).over(coin_timeline())
-    snapshots = (
-        daily_snapshots(history, "price_usd", "market_cap_usd")
-        .withColumns({name: positive(name) for name in ("price_usd", "market_cap_usd")})
-        .withColumn("following", following)
-    )
-    next_price = F.when(F.col("following.snapshot_date") == F.col("next_date"), F.col("following.price_usd"))
-    log_ratio = F.log(next_price / F.col("price_usd"))
-    weight = F.when(log_ratio.isNotNull(), F.col("market_cap_usd"))
-    growth = (
-        steps.join(largest(snapshots, top, "snapshot_date"), "snapshot_date", "left")
-        .groupBy(F.col("next_date").alias("snapshot_date"))
-        .agg(
-            F.count(weight).cast("int").alias("member_count"),
-            F.coalesce(F.sum(weight * log_ratio) / F.sum(weight), F.lit(0.0)).alias("log_growth"),
-        )
+    sized = daily_snapshots(history, "price_usd", "market_cap_usd").where(F.col("market_cap_usd") > 0)
+    chosen = largest(sized, top, "snapshot_date").where(F.col("price_usd") > 0)
+    # At most ``top`` coins per date.
+    members = chosen.select(
+        "coin_id",
+        F.col("snapshot_date").alias("previous_date"),
+        F.col("price_usd").alias("previous_price"),
+        F.col("market_cap_usd").alias("weight"),
+    ).join(steps, "previous_date")
+    moves = daily_closes(history.join(F.broadcast(members), list(DAILY_KEY)), "previous_price", "weight")
+
+    log_ratio = F.log(F.col("close_usd") / F.col("previous_price"))
+    totals = moves.groupBy("snapshot_date").agg(
+        F.count("*").cast("int").alias("member_count"),
+        (F.sum(F.col("weight") * log_ratio) / F.sum("weight")).alias("log_growth"),
     )
+    growth = steps.join(totals, "snapshot_date", "left").fillna(0)
     return growth.select(
         "snapshot_date",
         "member_count",

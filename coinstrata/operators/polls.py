@@ -43,12 +43,13 @@ def paginate(quotes: DataFrame, page_size: int = PAGE_SIZE, pages: int | None =
 
 
 def page_files(paged: DataFrame) -> DataFrame:
-    """One raw file per page: its ``path`` and, as ``body``, a JSON array of the feed's own fields."""
+    """One raw file per page: its ``path``, ``record_count`` and, as ``body``, a JSON array of the feed's fields."""
     feed_columns = [name for name in paged.columns if name not in _POLLER_COLUMNS]
     record = F.struct("record_no", F.to_json(F.struct(*feed_columns), _LOSSLESS_JSON).alias("json"))
     texts = F.sort_array(F.collect_list(record))["json"]
     return paged.groupBy(raw_file_path("polled_at", F.col("page")).alias("path")).agg(
-        F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("body")
+        F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("body"),
+        F.count("*").alias("record_count"),
     )
 
 

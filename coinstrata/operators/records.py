@@ -48,10 +48,12 @@ def validate(files: DataFrame, tolerated: Collection[str] = ()) -> DataFrame:
     ``file_date`` is the date in the path or, for a bad path, the date of landing.
     """
     is_dated = F.col("snapshot_date").isNotNull()
+    # The records' own texts take a second parse, and only rejected records need them.
+    may_reject = any(reason not in tolerated for reason in RECORD_REASONS)
     parsed = files.withColumn("snapshot_date", raw_file_date("path")).withColumns(
         {
             "fields": F.when(is_dated, json_array("body", _RECORD_TYPE)),
-            "text": F.from_json("body", "array<string>"),
+            "text": F.from_json("body", "array<string>") if may_reject else F.array().cast("array<string>"),
         }
     )
     file_reason = (

@@ -81,7 +81,8 @@ def time_weighted_prices(ticks: DataFrame) -> DataFrame:
     Ticks are put in order only within a minute. Each minute is then one row, and its last price holds
     until the next minute that has a tick.
     """
-    quotes = latest_per_key(believable(ticks), ["coin_id", "quoted_at"], ["tick_id"], ["price_usd"]).select(
+    kept = believable(ticks).groupBy("coin_id", "quoted_at").agg(F.max_by("price_usd", "tick_id").alias("price_usd"))
+    quotes = kept.select(
         "coin_id",
         "price_usd",
         slot_number("quoted_at", MINUTE).alias("minute"),

@@ -7,7 +7,7 @@ dates in one pass, and incremental updates alike.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import finite, percent_change
@@ -36,7 +36,11 @@ def summarise(history: DataFrame, *by: str) -> DataFrame:
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine summaries of disjoint rows into one per series."""
-    return summaries.groupBy(*SERIES).agg(*(merged.alias(name) for name, merged in _merge_rules().items()))
+    return summaries.groupBy(*SERIES).agg(
+        F.min("first_quote").alias("first_quote"),
+        F.max("last_quote").alias("last_quote"),
+        *(F.sum(name).alias(name) for name in ("price_sum", "price_count", "row_count")),
+    )
 
 
 def with_figures(summaries: DataFrame) -> DataFrame:
@@ -64,12 +68,19 @@ def coin_trends(history: DataFrame, report_dates: Sequence[date]) -> DataFrame:
 
     first_reported = known.withColumn("report_date", F.greatest("snapshot_date", F.lit(report_dates[0])))
     calendar = numbered_dates(history.sparkSession, report_dates, "report_date")
-    news = summarise(first_reported.join(calendar, "report_date"), "date_no")
+    # From here on the date orders a series, so the next shuffle need not carry file names and load times.
+    news = summarise(first_reported.join(calendar, "report_date"), "date_no").withColumns(
+        {name: F.struct(f"{name}.price") for name in ("first_quote", "last_quote")}
+    )
 
     so_far = Window.partitionBy(*SERIES).orderBy("date_no")
     running = news.withColumns(
-        {name: merged.over(so_far) for name, merged in _merge_rules().items()}
-        | {"next_news": F.lead("date_no", default=len(report_dates)).over(so_far)}
+        {
+            "first_quote": F.first("first_quote").over(so_far),
+            "price_sum": F.sum("price_sum").over(so_far),
+            "price_count": F.sum("price_count").over(so_far),
+            "next_news": F.lead("date_no", default=len(report_dates)).over(so_far),
+        }
     )
     return (
         with_figures(running)
@@ -125,8 +136,3 @@ def leader_price_matrix(history: DataFrame, leader_count: int = 5) -> DataFrame:
             *(F.last(name, ignorenulls=True).over(so_far)["price"].alias(name) for name in columns.values()),
         )
     )
-
-
-def _merge_rules() -> dict[str, Column]:
-    totals = {name: F.sum(name) for name in ("price_sum", "price_count", "row_count")}
-    return {"first_quote": F.min("first_quote"), "last_quote": F.max("last_quote"), **totals}

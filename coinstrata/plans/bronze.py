@@ -10,7 +10,6 @@ from coinstrata.errors import NoDataError
 from coinstrata.functions.times import utc_date
 from coinstrata.operators import polls, records
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +30,12 @@ def ingest(
     """
     if run_date:
         quotes = quotes.where(utc_date("polled_at") == run_date)
-    with cached(polls.paginate(quotes, page_size, pages)) as paged:
-        record_count = paged.count()
-        if not record_count:
-            raise NoDataError(f"The feed has no quotes to land for {run_date or 'any date'}")
-        file_count = lake.raw.write(polls.page_files(paged))
+    seen = Observation()
+    files = polls.page_files(polls.paginate(quotes, page_size, pages))
+    file_count = lake.raw.write(files.observe(seen, F.sum("record_count").alias("records")))
+    if not file_count:
+        raise NoDataError(f"The feed has no quotes to land for {run_date or 'any date'}")
+    record_count = seen.get["records"]
     log.info("Landed %d records in %d files", record_count, file_count)
     return record_count
 

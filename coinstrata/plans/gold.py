@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,10 @@ _TOP_LISTS = {"market_leaders": leaders.market_leaders, "liquidity_analysis": le
 def publish_day(
     lake: Lake, run_date: date, tables: Sequence[str] = GOLD_TABLES, history: DataFrame | None = None
 ) -> dict[str, int]:
-    """Replace one date's partition of the gold tables and return their row counts. Other dates stay."""
+    """Replace one date's partition of the gold tables and return their row counts. Other dates stay.
+
+    Run day after day on the lake's own silver table, it reads only the new date, however long the history.
+    """
     if read_history(lake, history, run_date, run_date).isEmpty():
         raise NoDataError(f"No silver rows for {run_date}")
     counts = _replace(lake, _build(lake, history, tables, [run_date]), run_date, run_date)
@@ -108,10 +111,34 @@ def _build(
             lists = materialize(leaders.both_lists(rows))
             built |= {name: lists.where(F.col("table_name") == name) for name in names}
     if "coin_trends" in tables:
-        built["coin_trends"] = trends.coin_trends(read_history(lake, history, end=dates[-1]), dates)
+        if history is None and len(dates) == 1:
+            built["coin_trends"] = trends.with_figures(_summaries_through(lake, dates[0]))
+        else:
+            built["coin_trends"] = trends.coin_trends(read_history(lake, history, end=dates[-1]), dates)
     return {name: built[name] for name in tables}
 
 
+def _summaries_through(lake: Lake, report_date: date) -> DataFrame:
+    """The trend summaries of all silver rows up to a date, saved so that the next date can build on them.
+
+    Saved summaries are labelled with the fingerprint of the silver files behind them. A late load or a
+    rewrite changes that fingerprint, and the work then starts from the newest summaries that still hold.
+    """
+    saved = lake.trend_summaries
+    fingerprints = lake.prices.fingerprints()
+    still_valid = [day for day, label in saved.labels().items() if label == fingerprints.get(day)]
+    base = max((day for day in still_valid if day <= report_date), default=None)
+    if base != report_date:
+        news = lake.prices.read_between(base + timedelta(days=1) if base else None, report_date)
+        summaries = trends.summarise(with_coin(news))
+        if base:
+            summaries = trends.merge_summaries(saved.read_dates([base]).drop("report_date").unionByName(summaries))
+        saved.replace(summaries.withColumn("report_date", F.lit(report_date)), [report_date])
+        saved.label(report_date, fingerprints[report_date])
+        log.info("Summarised the trends of %s from %s", report_date, f"those of {base}" if base else "all history")
+    return saved.read_dates([report_date])
+
+
 def _replace(lake: Lake, built: dict[str, DataFrame], start: date | None, end: date | None) -> dict[str, int]:
     """Make the built rows all that their tables hold from ``start`` to ``end``."""
     writes = {

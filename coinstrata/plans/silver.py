@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coinstrata.errors import NoDataError
@@ -134,15 +134,17 @@ def _screened(
 ) -> Iterator[tuple[DataFrame, LoadReport]]:
     """Parse files once, quarantine the rejects, and offer the accepted records with a report to complete."""
     lake.prices.recover()
-    with materialized(records.validate(files, tolerated), lake.spark) as validated:
-        is_rejected, is_file = F.col("reason").isNotNull(), F.col("record_no") == 0
-        tally = validated.agg(
-            F.sort_array(F.collect_set("file_date")).alias("dates"),
-            F.count_if(is_file).alias("files_rejected"),
-            F.count_if(~is_rejected).alias("records_accepted"),
-            F.count_if(is_rejected & ~is_file).alias("records_rejected"),
-        )
-        report = LoadReport(**tally.first().asDict())
+    is_rejected, is_file = F.col("reason").isNotNull(), F.col("record_no") == 0
+    tally = Observation()
+    parsed = records.validate(files, tolerated).observe(
+        tally,
+        F.sort_array(F.collect_set("file_date")).alias("dates"),
+        F.count_if(is_file).alias("files_rejected"),
+        F.count_if(~is_rejected).alias("records_accepted"),
+        F.count_if(is_rejected & ~is_file).alias("records_rejected"),
+    )
+    with materialized(parsed, lake.spark) as validated:
+        report = LoadReport(**tally.get)
         if report.files_rejected or report.records_rejected:
             lake.rejected_records.append_new(records.rejected(validated), ["path", "record_no"], report.dates)
         yield records.accepted(validated), report

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata import schemas
-from coinstrata.functions.paths import relative_path
 from coinstrata.sources.catalog import GoldCatalog
+from coinstrata.sources.files import list_files
 from coinstrata.sources.raw import RawFiles
 from coinstrata.sources.scratch import scratch_folder
 from coinstrata.sources.snapshots import SnapshotTable, VersionedFolder
@@ -16,6 +16,9 @@ from coinstrata.sources.tables import CalendarTable, DatedTable
 
 GOLD_DATABASE = "gold_layer"
 
+# The deepest date folders are those of silver/prices/year=/month=/day=.
+_LEVELS_ABOVE_DATES = 5
+
 
 class Lake:
     """The tables under ``root``, which may be any location that Spark can write to.
@@ -45,6 +48,7 @@ class Lake:
         }
         self.catalog = GoldCatalog(spark, database, self.path("gold"), self.gold)
         self.trend_state = self._snapshot("state/coin_trends", schemas.TREND_SUMMARIES)
+        self.trend_summaries = self._dated("state/trend_summaries", schemas.TREND_SUMMARIES, "report_date")
 
         self.return_model = VersionedFolder(spark, self.path("models/next_day_return"))
         self.direction_model = VersionedFolder(spark, self.path("models/price_direction"))
@@ -83,12 +87,13 @@ class Lake:
         return f"{self.root}/{relative}"
 
     def list_objects(self) -> DataFrame:
-        """The lake's data files in the shape of a store listing. Only their metadata is read."""
-        files = self.spark.read.format("binaryFile").load(self.root, recursiveFileLookup="true")
-        return files.select(
-            relative_path("path", self.root).alias("object_key"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
+        """All the lake's files in the shape of a store listing, markers and leftovers of writes included."""
+        files = list_files(self.spark, self.root, [""], _LEVELS_ABOVE_DATES)
+        # On a local disk Hadoop keeps a checksum beside each file, which an object store would not show.
+        return files.where(~F.col("path").rlike(r"(^|/)\.[^/]*\.crc\z")).select(
+            F.col("path").alias("object_key"),
+            "size_bytes",
+            "modified_at",
             F.lit(None).cast("string").alias("storage_class"),
         )
 

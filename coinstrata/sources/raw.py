@@ -1,30 +1,20 @@
-"""The bronze layer: whole JSON files under ``raw/YYYY/MM/DD/``, as rows of path, landing time and body.
+"""The bronze layer: whole JSON files under ``raw/YYYY/MM/DD/``, as rows of path, landing time and body."""
 
-Spark's file sources read the files. Two things they cannot do are done by tasks through Arrow's file
-systems: writing a file under a given name, and finding the files that a scan passes over.
-"""
-
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from contextlib import suppress
 from datetime import date
-from functools import partial
-from urllib.parse import quote
-from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata import schemas
 from coinstrata.functions.paths import relative_path
+from coinstrata.sources.files import list_files, read_texts, write_texts
 from coinstrata.sources.scratch import small_frame
 from coinstrata.sources.storage import Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DATE_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
-# On these stores an upload becomes visible only once it is complete.
-_ATOMIC_UPLOADS = ("s3", "gcs")
 
 
 class RawFiles:
@@ -48,7 +38,7 @@ class RawFiles:
 
     def read_all(self) -> DataFrame:
         """Every file under ``raw/``, strays included."""
-        return self._read(Folder(self.spark, self.root).glob("raw"), "")
+        return self._read(Folder(self.spark, self.root).glob("raw"), "", levels_above_dates=3)
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The ``.json`` files of all date folders as they land. Files of zero bytes give no row."""
@@ -62,19 +52,23 @@ class RawFiles:
 
         Each file appears whole, and a retried task writes the same files again.
         """
-        written = files.select("path", "body").mapInArrow(partial(_write_files, self.root), "files bigint")
-        return written.agg(F.sum("files")).first()[0] or 0
+        path = F.col("path")
+        is_inside = path.startswith("raw/") & ~F.array_contains(F.split(path, "/"), "..")
+        refusal = F.raise_error(F.concat(F.lit("Refusing to write outside the raw folder: "), path))
+        return write_texts(self.root, files.withColumn("path", F.when(is_inside, path).otherwise(refusal)))
 
-    def _read(self, folders: list[str], suffix: str) -> DataFrame:
+    def _read(self, folders: list[str], suffix: str, levels_above_dates: int = 0) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schemas.RAW_FILES)
         scanned = self.spark.read.format("binaryFile").load(
             [f"{self.root}/{folder}" for folder in folders], recursiveFileLookup="true", pathGlobFilter=f"*{suffix}"
         )
-        passed_over = small_frame(self.spark, [(folder,) for folder in folders], "folder string").mapInArrow(
-            partial(_read_passed_over_files, self.root), schemas.RAW_FILES
-        )
-        return self._as_raw_files(scanned).unionByName(passed_over.where(F.col("path").endswith(suffix)))
+        # The scan passes over files of zero bytes, which are failed uploads to report, and over hidden names.
+        name = F.substring_index("path", "/", -1)
+        is_hidden_json = F.substring(name, 1, 1).isin("_", ".") & name.endswith(".json")
+        listed = list_files(self.spark, self.root, folders, levels_above_dates).where(name.endswith(suffix))
+        passed_over = read_texts(self.root, listed.where((F.col("size_bytes") == 0) | is_hidden_json))
+        return self._as_raw_files(scanned).unionByName(passed_over)
 
     def _as_raw_files(self, files: DataFrame) -> DataFrame:
         return files.select(
@@ -82,42 +76,3 @@ class RawFiles:
             F.col("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("body"),
         )
-
-
-def _open_filesystem(root: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(root, safe=":/@").replace("s3a://", "s3://", 1))
-
-
-def _read_passed_over_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Files of zero bytes, which are failed uploads to report, and JSON files with a hidden name."""
-    filesystem, base = _open_filesystem(root)
-    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-        for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}", recursive=True)):
-            is_hidden_json = entry.base_name.startswith(("_", ".")) and entry.base_name.endswith(".json")
-            if entry.is_file and (entry.size == 0 or is_hidden_json):
-                with filesystem.open_input_stream(entry.path, compression=None) as stream:
-                    body = stream.readall().decode(errors="replace")
-                path = entry.path.removeprefix(f"{base}/")
-                yield pa.record_batch({"path": [path], "landed_at": [entry.mtime], "body": [body]})
-
-
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _open_filesystem(root)
-    for batch in batches:
-        for path, body in zip(batch["path"].to_pylist(), batch["body"].to_pylist(), strict=True):
-            if not path.startswith("raw/") or ".." in path.split("/"):
-                raise ValueError(f"Refusing to write outside the raw folder: {path}")
-            _write_file(filesystem, f"{base}/{path}", body.encode())
-        yield pa.record_batch({"files": [batch.num_rows]})
-
-
-def _write_file(filesystem: FileSystem, path: str, content: bytes) -> None:
-    draft = path
-    if filesystem.type_name not in _ATOMIC_UPLOADS:
-        folder = path.rpartition("/")[0]
-        filesystem.create_dir(folder)
-        draft = f"{folder}/.{uuid4().hex}.draft"
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if draft != path:
-        filesystem.move(draft, path)

@@ -52,16 +52,6 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the block. Their lineage stays, so lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a local relation, whose size the optimizer knows and which needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -3,6 +3,8 @@
 A table has one writer at a time. Any Parquet reader can read it.
 """
 
+import hashlib
+import posixpath
 import re
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -19,6 +21,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_LABEL = "_LABEL-"
 
 
 class DatedTable:
@@ -41,11 +44,27 @@ class DatedTable:
 
     def dates(self, start: date | None = None, end: date | None = None) -> list[date]:
         """The dates that have a folder, from ``start`` to ``end``, both inclusive and both optional."""
-        pattern = "/".join(f"{name}=[0-9]*" for name in self._partition_types())
-        folders = Folder(self.spark, self.path).glob(pattern)
-        stored = (date(*map(int, re.findall(r"[=-](\d+)", folder))) for folder in folders)
+        stored = map(_date_of_folder, Folder(self.spark, self.path).glob(self._folder_pattern()))
         return sorted(day for day in stored if (start or date.min) <= day <= (end or date.max))
 
+    def fingerprints(self) -> dict[date, str]:
+        """Per date, a digest of the names of all data files up to that date.
+
+        Every write gives its files new names, so a change by any writer alters the digests from its date on.
+        """
+        digest, digests = hashlib.blake2b(digest_size=16), {}
+        for day, name in self._files("*.parquet"):
+            digest.update(f"{day}/{name}\n".encode())
+            digests[day] = digest.hexdigest()
+        return digests
+
+    def label(self, day: date, text: str) -> None:
+        """Attach a word to a date's rows. It goes with them when the date is replaced."""
+        Folder(self.spark, f"{self.path}/{self._folder_name(day)}").create_text(f"{_LABEL}{text}", "")
+
+    def labels(self) -> dict[date, str]:
+        return {day: name.removeprefix(_LABEL) for day, name in self._files(f"{_LABEL}*")}
+
     def read(self) -> DataFrame:
         """All rows; none if the table was never written. Filters on the date prune partitions."""
         return self._scan([self.path] if Folder(self.spark, self.path).exists() else [])
@@ -111,7 +130,12 @@ class DatedTable:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
         """Rewrite the dates that ``changes`` names as ``combine(stored, changes)`` and return them."""
-        dates = sorted(changes.agg(F.collect_set(self.date_column)).first()[0])
+        self.recover()
+        if not self.dates():
+            # With no stored rows to look up, the write can report the dates and save a pass over the changes.
+            rows = combine(self._scan([]), changes)
+            return sorted(self._write(rows, "overwrite", self._date_set())["dates"])
+        dates = sorted(changes.agg(self._date_set()).first().dates)
         if dates:
             self.rewrite(dates, lambda stored: combine(stored, changes))
         return dates
@@ -139,7 +163,7 @@ class DatedTable:
         stored = self._stored_dates(dates)
         if not stored:
             return self._write(rows, "overwrite")["rows"]
-        written = self._write(rows, "overwrite", F.collect_set(self.date_column).alias("dates"))
+        written = self._write(rows, "overwrite", self._date_set())
         for folder in self._folders(stored.difference(written["dates"])):
             small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(folder)
         return written["rows"]
@@ -164,6 +188,17 @@ class DatedTable:
         )
         return seen.get
 
+    def _date_set(self) -> Column:
+        return F.collect_set(self.date_column).alias("dates")
+
+    def _folder_pattern(self) -> str:
+        return "/".join(f"{name}=[0-9]*" for name in self._partition_types())
+
+    def _files(self, pattern: str) -> list[tuple[date, str]]:
+        """The sorted dates and names of the matching files in all date folders."""
+        paths = Folder(self.spark, self.path).glob(f"{self._folder_pattern()}/{pattern}")
+        return sorted((_date_of_folder(folder), name) for folder, name in map(posixpath.split, paths))
+
     def _stored_dates(self, dates: Collection[date]) -> set[date]:
         return set(dates).intersection(self.dates()) if dates else set()
 
@@ -210,3 +245,7 @@ class CalendarTable(DatedTable):
 
     def _date_of_partition(self) -> Column:
         return F.make_date("year", "month", "day")
+
+
+def _date_of_folder(folder: str) -> date:
+    return date(*map(int, re.findall(r"[=-](\d+)", folder)))

@@ -5,7 +5,8 @@ stored table is all the state there is, and no watermark is needed.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coinstrata.functions.times import HOUR, micros_between, slot_number, utc_date
 from coinstrata.operators.calendar import distinct_dates
-from coinstrata.operators.history import coin_timeline, daily_closes, finite_figures
+from coinstrata.operators.history import daily_closes, finite_figures
 from coinstrata.operators.joins import salted_join
 from coinstrata.operators.leaders import largest
 from coinstrata.operators.quality import FRESHNESS_LIMIT
 from coinstrata.operators.selection import earliest_per_key, latest_per_key
 from coinstrata.operators.ticks import TICK_ORDER
+from coinstrata.plans.silver import read_history
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import materialize
 from coinstrata.streaming import feed
@@ -51,22 +53,29 @@ def price_alerts(
 ) -> StreamingQuery:
     """Record per coin, day and direction the first tick that is ten percent or more off the last close.
 
-    Closes come from ``history``, by default the lake's silver table, as it is when the query starts.
-    Restart a long-running query after each silver load.
+    Closes come from ``history``, by default the lake's silver table. They are looked up again whenever the
+    ticks reach another date or silver gains one, so a running query follows the daily loads.
     """
-    closes = daily_closes(lake.prices.read() if history is None else history)
-    closes = materialize(closes.withColumn("next_date", F.lead("snapshot_date").over(coin_timeline())))
     ratio = F.col("price_usd") / F.col("base_price")
     direction = F.when(ratio >= ALERT_UP, "up").when(ratio <= ALERT_DOWN, "down")
 
-    def keep_first(stored: DataFrame, quotes: DataFrame) -> DataFrame:
-        bases = _base_prices(closes, distinct_dates(quotes, "alert_date"))
-        moves = salted_join(quotes, bases, ["coin_id", "alert_date"]).withColumn("direction", direction)
-        alerts = stored.unionByName(moves.dropna(subset="direction"))
-        return earliest_per_key(alerts, ["coin_id", "alert_date", "direction"], TICK_ORDER)
+    @lru_cache(maxsize=1)
+    def base_prices(alert_dates: tuple[date, ...], _loaded_dates: tuple[date, ...]) -> DataFrame:
+        known = read_history(lake, history, end=alert_dates[-1] - timedelta(days=1))
+        return materialize(_base_prices(daily_closes(known), alert_dates))
 
     def merge(quotes: DataFrame) -> None:
-        lake.price_alerts.merge(quotes, keep_first)
+        dates = distinct_dates(quotes, "alert_date")
+        if not dates:
+            return
+        bases = base_prices(tuple(dates), tuple(lake.prices.dates()))
+        moves = salted_join(quotes, bases, ["coin_id", "alert_date"]).withColumn("direction", direction)
+
+        def keep_first(stored: DataFrame) -> DataFrame:
+            alerts = stored.unionByName(moves.dropna(subset="direction"))
+            return earliest_per_key(alerts, ["coin_id", "alert_date", "direction"], TICK_ORDER)
+
+        lake.price_alerts.rewrite(dates, keep_first)
 
     dated = feed.valid(ticks).select("coin_id", "price_usd", *TICK_ORDER, utc_date("quoted_at").alias("alert_date"))
     return start_merging(lake, "price_alerts", dated, merge, interval)
@@ -92,10 +101,13 @@ def stale_coins(lake: Lake, ticks: DataFrame, interval: str | None = None) -> St
 
 def _base_prices(closes: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each coin's latest close before each of the sorted dates."""
-    next_date = F.coalesce("next_date", F.lit(dates[-1]))
-    covered = F.filter(F.lit(list(dates)), lambda day: (day > F.col("snapshot_date")) & (day <= next_date))
-    return closes.where(F.col("next_date").isNull() | (F.col("next_date") >= dates[0])).select(
-        "coin_id", F.explode(covered).alias("alert_date"), F.col("close_usd").alias("base_price")
+    # Of the closes before the first date only the newest matters, so they collapse before the shuffle.
+    valid_from = F.greatest(F.date_add("snapshot_date", 1), F.lit(dates[0])).alias("valid_from")
+    bases = closes.groupBy("coin_id", valid_from).agg(F.max_by("close_usd", "snapshot_date").alias("base_price"))
+    replaced_on = F.lead("valid_from").over(Window.partitionBy("coin_id").orderBy("valid_from"))
+    covered = F.filter(F.lit(list(dates)), lambda day: day.between(F.col("valid_from"), F.col("valid_through")))
+    return bases.withColumn("valid_through", F.coalesce(F.date_sub(replaced_on, 1), F.lit(dates[-1]))).select(
+        "coin_id", F.explode(covered).alias("alert_date"), "base_price"
     )
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinstrata.errors import DeliveryOrderError
@@ -23,11 +24,14 @@ def start_updating(lake: Lake, name: str, rows: DataFrame, merge: Merge, interva
     """Like ``start_merging``, for the changed rows of a streaming aggregate.
 
     They are written out first, so that the state is updated once however often ``merge`` uses them.
+    A batch that only expires state changes no row and is not merged.
     """
 
     def merge_written(batch: DataFrame) -> None:
-        with materialized(batch, lake.spark) as changes:
-            merge(changes)
+        seen = Observation()
+        with materialized(batch.observe(seen, F.count("*").alias("rows")), lake.spark) as changes:
+            if seen.get["rows"]:
+                merge(changes)
 
     return start_merging(lake, name, rows, merge_written, interval)
 

@@ -104,3 +104,10 @@ def test_repacking_again_replaces_its_dates_and_reports_skipped_files(spark, lak
     second = raw_files(spark, {raw_path(2): [{"id": "new"}], raw_path(2, "090000"): "not json"})
     assert [bronze.repack_as_json_lines(lake, files) for files in (first, second, second.limit(0))] == [0, 1, 0]
     assert rows_of(bronze.read_json_lines(lake).select("coin_id")) == [("a",), ("new",)]
+
+
+def test_the_listing_of_a_lake_shows_empty_and_hidden_files(spark, lake):
+    bodies = {raw_path(1): "", "raw/.a.draft": "[", "raw/2026/03/01/_temporary/0/deep/down/a.json": "[]"}
+    lake.raw.write(raw_files(spark, bodies))
+    listed = dict(lake.list_objects().select("object_key", "size_bytes").collect())
+    assert listed == {path: len(body) for path, body in bodies.items()}

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +140,39 @@ def test_a_failed_table_fails_the_job_once_the_others_are_written(loaded, monkey
     with pytest.raises(OSError, match="timed out"):
         gold.publish_day(loaded, day(1))
     assert loaded.coin_trends.dates() == [day(1)]
+
+
+def test_daily_trends_read_only_what_is_new_and_notice_changed_history(spark, loaded, monkeypatch):
+    read_between, first_dates = loaded.prices.read_between, []
+
+    def recording(start, end):
+        first_dates.append(start)
+        return read_between(start, end)
+
+    def first_date_read_for(number: int) -> date | None:
+        gold.publish_day(loaded, day(number), ["coin_trends"])
+        recomputed = trends.coin_trends(loaded.prices.read(), [day(number)])
+        assert_same_rows(loaded.coin_trends.read_dates([day(number)]).select(*recomputed.columns), recomputed)
+        return first_dates[-1]
+
+    monkeypatch.setattr(loaded.prices, "read_between", recording)
+    assert [first_date_read_for(number) for number in (1, 2, 4)] == [None, day(2), day(3)]
+    loaded.prices.append(history(spark, price("a", 2, 9.0, processed_at=at(6))))
+    assert first_date_read_for(5) == day(2)
+    loaded.prices.replace(history(spark, price("a", 1, 7.0)))
+    assert first_date_read_for(5) is None
+
+
+def test_trend_summaries_of_a_stopped_run_are_not_trusted(spark, loaded, monkeypatch):
+    saved = loaded.trend_summaries
+    monkeypatch.setattr(saved, "replace", fail_after(saved.replace, KeyboardInterrupt()))
+    with pytest.raises(KeyboardInterrupt):
+        gold.publish_day(loaded, day(1), ["coin_trends"])
+    assert (saved.dates(), saved.labels()) == ([day(1)], {})
+    assert gold.publish_day(loaded, day(1), ["coin_trends"]) == {"coin_trends": 2}
+
+
+def test_a_date_without_any_coin_publishes_no_trend(spark, lake):
+    for _ in range(2):
+        lake.prices.append(history(spark, price(None, 1)))
+        assert gold.publish_day(lake, day(1), ["coin_trends"]) == {"coin_trends": 0}

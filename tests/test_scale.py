@@ -19,6 +19,7 @@ from tests.compare import assert_same_rows, rows_of
 
 # Tiny inputs would otherwise be broadcast or merged into one task.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.fixture
@@ -56,14 +57,16 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed):
     assert max(task_sizes) < 0.3 * sum(task_sizes)
 
 
-def test_components_equal_union_find(spark):
+@pytest.mark.parametrize("batch_size", ["3", "10000"])
+def test_components_equal_union_find(spark, batch_size):
     random = Random(0)
     links = [tuple(random.sample(range(400), 2)) for _ in range(220)] + [(0, spoke) for spoke in range(400, 510)]
     groups = {node: frozenset([node]) for link in links for node in link}
     for a, b in links:
         merged = groups[a] | groups[b]
         groups |= dict.fromkeys(merged, merged)
-    found = components.connected_components(small_frame(spark, links, "a int, b int"))
+    with configured(spark, {ARROW_BATCH_SIZE: batch_size}):
+        found = components.connected_components(small_frame(spark, links, "a int, b int"))
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, set(groups.values())))
 
@@ -72,7 +75,8 @@ def test_a_long_chain_of_handed_over_symbols_takes_few_passes(spark, monkeypatch
     passes, contract = [], components._contract
     monkeypatch.setattr(components, "_contract", lambda *frames: passes.append(1) or contract(*frames))
     chain = [price(f"coin-{n:04d}", step, symbol=f"s{n + step:04d}") for n in range(1000) for step in (0, 1)]
-    families = symbols.symbol_families(history(spark, *chain))
+    with configured(spark, {ARROW_BATCH_SIZE: "1"}):
+        families = symbols.symbol_families(history(spark, *chain))
     assert rows_of(families.drop("coin_id").distinct()) == [("coin-0000", 1000, 1001)]
     assert len(passes) <= 15
 

@@ -98,6 +98,21 @@ def test_an_alert_moves_to_an_earlier_tick_that_arrives_later(spark, lake):
     assert rows_of(lake.price_alerts.read().select("direction", "price_usd", "base_price")) == [("up", 11.0, 10.0)]
 
 
+def test_running_alerts_follow_a_date_that_is_loaded_meanwhile(spark, lake):
+    inbox = lake.path("inbox")
+    lake.prices.append(history(spark, price("a", 1, 10.0)))
+    ticks(spark, tick("a", at(3), 10.0)).write.parquet(inbox)
+    query = monitors.price_alerts(lake, feed.read_ticks(spark, inbox), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        lake.prices.append(history(spark, price("a", 2, 20.0)))
+        ticks(spark, tick("a", at(3, "09:00"), 10.0)).write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(lake.price_alerts.read().select("direction", "base_price")) == [("down", 20.0)]
+
+
 def test_tick_upserts_leave_dates_without_ticks_untouched(spark, lake):
     corrections.upsert_loads(lake, history(spark, price("a", 1), price("a", 2)))
     untouched = lake.daily_prices.read_dates([day(1)]).inputFiles()
