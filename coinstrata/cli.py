@@ -15,8 +15,8 @@ from coinstrata.errors import LakeError
 from coinstrata.operators import polls, storage_audit, versions
 from coinstrata.operators.calendar import dates_between
 from coinstrata.plans import bronze, corrections, daily, dashboard, forecasting, gold, maintenance, silver
-from coinstrata.session import build_session
-from coinstrata.sources.extract import read_foreign_history
+from coinstrata.session import STATE_ON_DISK, build_session, local_settings
+from coinstrata.sources.extract import read_foreign_history, read_quotes
 from coinstrata.sources.lake import GOLD_DATABASE, Lake
 from coinstrata.streaming import aggregates, feed, landing, monitors
 from coinstrata.streaming.runner import await_all
@@ -52,7 +52,14 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _ARGUMENTS = {
+    "--local": {"action": "store_true", "help": "run on this machine alone, with settings for a local disk"},
+    "--conf": {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE", "help": "Spark setting"},
     "--root": {"required": True, "help": "location of the lake"},
     "--database": {"default": GOLD_DATABASE, "help": "catalog database of the gold tables"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "run date, YYYY-MM-DD in UTC"},
@@ -63,6 +70,7 @@ _ARGUMENTS = {
     "--quotes": {"required": True, "help": "Parquet table of polled quotes"},
     "--revisions": {"required": True, "help": "Parquet table of corrected records"},
     "--ticks": {"required": True, "help": "folder into which Parquet files of ticks arrive"},
+    "--archive": {"required": True, "help": "Parquet table of stored ticks"},
     "--history": {"required": True, "help": "Parquet silver table, partitioned by year, month and day"},
     "--data": {"required": True, "help": "folder of an extract, or root of a lake"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
@@ -97,7 +105,7 @@ def _daily(lake: Lake, given: Namespace) -> object:
     """Run ingest, silver, gold and catalog repair for a date."""
     return daily.run_daily(
         lake,
-        _read(lake, given.quotes, schemas.MARKET_QUOTES),
+        read_quotes(lake.spark, given.quotes),
         given.date,
         resume=not given.fresh,
         stop_after=given.stop_after,
@@ -105,10 +113,16 @@ def _daily(lake: Lake, given: Namespace) -> object:
     )
 
 
+@_command("status", "--date")
+def _status(lake: Lake, given: Namespace) -> object:
+    """Show every attempt at the stages of a date's daily run."""
+    return daily.RunJournal(lake, given.date).attempts()
+
+
 @_command("ingest", "--quotes", "--date", "--page-size", "--all-pages")
 def _ingest(lake: Lake, given: Namespace) -> object:
     """Land a date's polls as raw JSON files."""
-    quotes = _read(lake, given.quotes, schemas.MARKET_QUOTES)
+    quotes = read_quotes(lake.spark, given.quotes)
     return bronze.ingest(lake, quotes, given.date, given.page_size, None if given.all_pages else 1)
 
 
@@ -160,6 +174,12 @@ def _compact(lake: Lake, given: Namespace) -> object:
     return maintenance.compact_prices(lake, given.start, given.end)
 
 
+@_command("check", "--date")
+def _check(lake: Lake, given: Namespace) -> None:
+    """Fail if a date's silver rows are much worse than those of the dates before."""
+    maintenance.check_quality(lake, given.date)
+
+
 @_command("derive", "--start", "--end")
 def _derive(lake: Lake, given: Namespace) -> object:
     """Carry loaded dates into the daily tables, the version log and the quality metrics."""
@@ -172,11 +192,9 @@ def _derive(lake: Lake, given: Namespace) -> object:
 
 @_command("correct", "--revisions", "--output")
 def _correct(lake: Lake, given: Namespace) -> object:
-    """Apply corrected records to the daily table and restate the market leaders."""
-    revisions = _read(lake, given.revisions, schemas.PRICE_REVISIONS)
-    corrections.record_versions(lake, versions.from_revisions(revisions))
-    dates = corrections.upsert_revisions(lake, revisions)
-    return gold.restate_leaders(lake, lake.daily_prices.read_dates(dates))
+    """Apply corrected records to the daily table and restate both top lists; show the new leaders."""
+    revisions = lake.spark.read.schema(schemas.PRICE_REVISIONS).parquet(given.revisions)
+    return corrections.apply_revisions(lake, revisions)
 
 
 @_command("as-of", "--moment", "--output")
@@ -261,8 +279,16 @@ def _stream_ticks(lake: Lake, given: Namespace) -> None:
     await_all(*(TICK_JOBS[job](lake, ticks, given.interval) for job in given.jobs))
 
 
-def _read(lake: Lake, path: str, schema: str) -> DataFrame:
-    return lake.spark.read.schema(schema).parquet(path)
+@_command("replay-ticks", "jobs", "--archive")
+def _replay_ticks(lake: Lake, given: Namespace) -> None:
+    """Build the streaming tables of a new lake from stored ticks, whatever their order."""
+    feed.replay(lake, given.archive, *(TICK_JOBS[job] for job in given.jobs))
+
+
+@_command("sessions", "--output")
+def _sessions(lake: Lake, _given: Namespace) -> object:
+    """List each coin's bursts of ticks, as far as the streaming job 'sessions' has seen them."""
+    return aggregates.read_sessions(lake)
 
 
 def _raw_files(lake: Lake, given: Namespace) -> DataFrame:
@@ -277,11 +303,16 @@ def _parser() -> argparse.ArgumentParser:
     described["query"] = ("Run a ready-made query over an extract or a lake.", ("name", "--data", "--output"))
     for name, (summary, arguments) in described.items():
         command = commands.add_parser(name, help=summary, description=summary)
-        for argument in arguments:
+        for argument in (*arguments, "--local", "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
+def _session(given: Namespace) -> SparkSession:
+    settings = local_settings() if given.local else {}
+    return build_session(f"coinstrata {given.command}", STATE_ON_DISK | settings | dict(given.conf))
+
+
 def _run(spark: SparkSession, given: Namespace) -> None:
     if given.command == "query":
         result = queries.by_name()[given.name](spark, given.data)
@@ -306,7 +337,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coinstrata").setLevel(logging.INFO)
     try:
-        _run(spark or build_session(f"coinstrata {given.command}"), given)
+        _run(spark or _session(given), given)
     except LakeError as error:
         print(f"coinstrata {given.command}: {error}", file=sys.stderr)
         return 1

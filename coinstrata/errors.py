@@ -13,6 +13,10 @@ class VerificationError(LakeError):
     """Rewritten rows do not match the rows that they were about to replace."""
 
 
+class QualityError(LakeError):
+    """A date's silver rows fail a quality check far more often than those of the dates before."""
+
+
 class CatalogError(LakeError):
     """A gold table could not be registered or repaired."""
 

@@ -15,6 +15,8 @@ from coinstrata.sources.scratch import small_frame
 
 # Data is promised to be younger than this.
 FRESHNESS_LIMIT = DAY
+# What is usual for a quality check is learned from this many loaded dates, at most and at least.
+BASELINE_DATES, MIN_BASELINE_DATES = 14, 3
 
 
 def quality_metrics(history: DataFrame) -> DataFrame:
@@ -39,6 +41,22 @@ def quality_metrics(history: DataFrame) -> DataFrame:
     )
 
 
+def quality_alerts(metrics: DataFrame, factor: float = 2.0, margin: float = 0.01) -> DataFrame:
+    """Those ``quality_metrics`` whose failed share is above ``factor`` times the usual one, plus ``margin``.
+
+    The feed is never clean, so a fixed limit would fire always or never. The usual share is the median of
+    the loaded dates before, which one bad date does not move.
+    """
+    before = Window.partitionBy("check_name").orderBy("snapshot_date").rowsBetween(-BASELINE_DATES, -1)
+    return (
+        metrics.withColumn("earlier", F.sort_array(F.collect_list("failed_share").over(before)))
+        .where(F.size("earlier") >= MIN_BASELINE_DATES)
+        .withColumn("usual_share", sorted_median("earlier"))
+        .where(F.col("failed_share") > factor * F.col("usual_share") + margin)
+        .select("snapshot_date", "check_name", "failed_rows", "failed_share", "usual_share")
+    )
+
+
 def coverage_gaps(history: DataFrame) -> DataFrame:
     """The runs of loaded dates on which a coin was absent after it had first appeared."""
     rows = with_coin(history).select(*DAILY_KEY)

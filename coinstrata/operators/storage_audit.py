@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coinstrata.functions.paths import GOLD_DATE_FOLDER, RAW_DATE_FOLDERS, SILVER_DATE_FOLDERS, date_in_path
-from coinstrata.functions.times import DAY, micros_between
+from coinstrata.functions.times import DAY, MINUTE, micros_between
 from coinstrata.operators.calendar import along_dates
 from coinstrata.operators.history import with_coin
 from coinstrata.schemas import GOLD_TABLES
@@ -18,6 +18,11 @@ _DATASETS = {
     **{table: (f"gold/{table}/", GOLD_DATE_FOLDER) for table in GOLD_TABLES},
 }
 _LAYERS = {"bronze": "raw/", "silver": "silver/", "gold": "gold/"}
+# The folders in which Spark drafts a write, and the endings under which files are uploaded.
+_LEFTOVERS = {
+    "stopped_write": r"(^|/)(_temporary|\.(spark-)?staging-[^/]*)/",
+    "stopped_upload": r"\.(tmp|draft)\z",
+}
 
 
 def usage_by_partition(objects: DataFrame) -> DataFrame:
@@ -85,17 +90,23 @@ def file_lineage(objects: DataFrame, history: DataFrame) -> DataFrame:
 def archive_plan(objects: DataFrame, min_age_days: int = 30) -> DataFrame:
     """Data files that are old enough for cold storage, by the newest time in the listing. Moves nothing."""
     key = F.col("object_key")
-    now = objects.agg(F.max("modified_at")).scalar()
     layer = F.coalesce(*(F.when(key.startswith(prefix), name) for name, prefix in _LAYERS.items()))
     is_data_file = _is_data_file(".json") | _is_data_file(".parquet")
-    age_days = F.call_function("div", micros_between("modified_at", now), F.lit(DAY)).cast("int")
     return (
         objects.where(is_data_file & ~F.col("storage_class").eqNullSafe("archive"))
-        .select("object_key", layer.alias("layer"), "size_bytes", age_days.alias("age_days"))
+        .select("object_key", layer.alias("layer"), "size_bytes", _age_days(objects))
         .where(F.col("layer").isNotNull() & (F.col("age_days") >= min_age_days))
     )
 
 
+def leftovers(objects: DataFrame, min_age_days: int = 1) -> DataFrame:
+    """What stopped writes and uploads left behind, unless it is young enough to be in use. Deletes nothing."""
+    kind = F.coalesce(*(F.when(F.col("object_key").rlike(pattern), name) for name, pattern in _LEFTOVERS.items()))
+    return objects.select("object_key", kind.alias("kind"), "size_bytes", _age_days(objects)).where(
+        F.col("kind").isNotNull() & (F.col("age_days") >= min_age_days)
+    )
+
+
 def compaction_plan(objects: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """The silver and gold partitions that have at least twice as many files as their bytes call for."""
     return (
@@ -135,6 +146,35 @@ def rebuild_plan(objects: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def stage_lags(objects: DataFrame) -> DataFrame:
+    """Per date, when its data first reached bronze and silver and when it was in all gold tables, and the waits.
+
+    A stage that the date has not reached gives nulls. Gold files are replaced, so their time is that of the
+    last publication.
+    """
+    written = _by_partition(objects.where(_is_data_file(".json") | _is_data_file(".parquet"))).agg(
+        F.min("modified_at").alias("first_at"), F.max("modified_at").alias("last_at")
+    )
+    dataset = F.col("dataset")
+    gold_at = F.when(dataset.isin(*GOLD_TABLES), F.col("last_at"))
+    return (
+        written.dropna(subset="partition_date")
+        .groupBy(F.col("partition_date").alias("snapshot_date"))
+        .agg(
+            F.min(F.when(dataset == "bronze", F.col("first_at"))).alias("landed_at"),
+            F.min(F.when(dataset == "silver", F.col("first_at"))).alias("loaded_at"),
+            F.when(F.count(gold_at) == len(GOLD_TABLES), F.max(gold_at)).alias("published_at"),
+        )
+        .withColumn("minutes_to_load", micros_between("landed_at", "loaded_at") / MINUTE)
+        .withColumn("minutes_to_publish", micros_between("loaded_at", "published_at") / MINUTE)
+    )
+
+
+def _age_days(objects: DataFrame) -> Column:
+    now = objects.agg(F.max("modified_at")).scalar()
+    return F.call_function("div", micros_between("modified_at", now), F.lit(DAY)).cast("int").alias("age_days")
+
+
 def _is_data_file(extension: str) -> Column:
     key = F.col("object_key")
     return key.endswith(extension) & ~key.contains("/_") & ~key.contains("/.")

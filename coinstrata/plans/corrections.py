@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 from coinstrata.functions.times import utc_date
 from coinstrata.operators import versions
 from coinstrata.operators.calendar import distinct_dates
+from coinstrata.plans import gold
 from coinstrata.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 
+def apply_revisions(lake: Lake, revisions: DataFrame) -> DataFrame:
+    """Carry corrections into the version log, the daily table and both top lists; return the restated leaders.
+
+    The loads of their dates are upserted first. A date that the daily table did not hold yet would
+    otherwise be ranked among its corrected coins alone.
+    """
+    record_versions(lake, versions.from_revisions(revisions))
+    upsert_loads(lake, lake.prices.read_dates(distinct_dates(revisions)))
+    corrected = lake.daily_prices.read_dates(upsert_revisions(lake, revisions))
+    gold.restate_liquidity(lake, corrected)
+    return gold.restate_leaders(lake, corrected)
+
+
 def upsert_loads(lake: Lake, history: DataFrame) -> list[date]:
     """Bring loaded silver rows into the daily table, without undoing newer corrections; return their dates."""
     return lake.daily_prices.merge(versions.from_loads(history), versions.upsert)

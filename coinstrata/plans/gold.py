@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinstrata.errors import NoDataError
+from coinstrata.functions.numbers import rounded_liquidity
 from coinstrata.functions.times import from_micros, to_micros
 from coinstrata.operators import leaders, trends, versions
 from coinstrata.operators.calendar import distinct_dates
 from coinstrata.operators.history import finite_figures, with_coin
+from coinstrata.operators.layout import stack
 from coinstrata.plans.concurrency import side_by_side
 from coinstrata.plans.silver import read_history
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.scratch import materialize, materialized
+from coinstrata.sources.scratch import materialize
+from coinstrata.sources.tables import DatedTable, Transform
 
 log = logging.getLogger(__name__)
 
@@ -86,14 +89,26 @@ def restate_leaders(lake: Lake, daily_prices: DataFrame) -> DataFrame:
 
     Returns the new leaders with their ``rank`` and the ``previous_rank`` under which they were published.
     """
-    table = lake.market_leaders
-    rows = daily_prices.withColumnRenamed("snapshot_date", "report_date").select(*table.columns, "origin")
-    with materialized(finite_figures(rows), lake.spark) as corrected:
-        dates = distinct_dates(corrected.where(F.col("origin") == versions.REVISION), "report_date")
-        rebuilt = leaders.largest(corrected.where(F.col("report_date").isin(dates)).drop("origin"))
-        published = leaders.largest(table.read_dates(dates))
-        places = published.select("report_date", "coin_id", F.col("rank").alias("previous_rank"))
-        restated = materialize(rebuilt.join(places, ["report_date", "coin_id"], "left"))
+    return _restate(lake.market_leaders, leaders.largest, daily_prices)
+
+
+def restate_liquidity(lake: Lake, daily_prices: DataFrame) -> DataFrame:
+    """Like ``restate_leaders``, for the most liquid coins."""
+    return _restate(lake.liquidity_analysis, leaders.most_liquid, daily_prices)
+
+
+def _restate(table: DatedTable, rank: Transform, daily_prices: DataFrame) -> DataFrame:
+    rows = finite_figures(daily_prices).withColumns(
+        {"report_date": F.col("snapshot_date"), "liquidity_ratio": rounded_liquidity()}
+    )
+    # As parts of one query, the lists and the touched dates share any shuffle behind ``daily_prices``.
+    touched = rows.where(F.col("origin") == versions.REVISION).select("report_date").distinct()
+    found = materialize(stack({"lists": rank(rows.select(*table.columns)), "touched": touched}, "part"))
+    dates = distinct_dates(found.where(F.col("part") == "touched"), "report_date")
+    rebuilt = found.where((F.col("part") == "lists") & F.col("report_date").isin(dates)).drop("part")
+
+    places = rank(table.read_dates(dates)).select("report_date", "coin_id", F.col("rank").alias("previous_rank"))
+    restated = materialize(rebuilt.join(places, ["report_date", "coin_id"], "left"))
     table.replace(restated, dates)
     return restated
 

@@ -36,6 +36,16 @@ def storage_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_audit.compaction_plan(open_extract(spark, data_dir).store_objects())
 
 
+def storage_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects that stopped writes and uploads left behind at least a day ago, which only cost money."""
+    return storage_audit.leftovers(open_extract(spark, data_dir).store_objects())
+
+
+def layer_stage_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each date took from landing to silver and from there to gold, to find slow and stuck runs."""
+    return storage_audit.stage_lags(open_extract(spark, data_dir).store_objects())
+
+
 def gold_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold partitions that are missing or older than the silver rows that they depend on."""
     extract = open_extract(spark, data_dir)
@@ -80,6 +90,11 @@ def silver_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("snapshot_date", "check_name", "failed_rows", "total_rows", "failed_share")
 
 
+def silver_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which a quality check failed far more often than on the dates before."""
+    return quality.quality_alerts(quality.quality_metrics(open_extract(spark, data_dir).history()))
+
+
 def coin_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a coin was missing from the snapshots."""
     return quality.coverage_gaps(open_extract(spark, data_dir).history())

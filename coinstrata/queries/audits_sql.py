@@ -85,6 +85,32 @@ SELECT dataset, partition_date, count(*) AS file_count, sum(size_bytes)::BIGINT
        greatest(ceil(total_bytes / 134217728), 1)::BIGINT AS target_file_count
 FROM table_files GROUP BY 1, 2 HAVING file_count >= 2 * target_file_count"""
 
+STORAGE_LEFTOVERS = """
+SELECT object_key,
+       CASE WHEN len([folder FOR folder IN split(object_key, '/')[:-2]
+                      IF folder = '_temporary' OR folder LIKE '.staging-%' OR folder LIKE '.spark-staging-%']) > 0
+                THEN 'stopped_write'
+            WHEN object_key LIKE '%.tmp' OR object_key LIKE '%.draft' THEN 'stopped_upload' END AS kind,
+       size_bytes, ((epoch_us(now) - epoch_us(modified_at)) // 86400000000)::INT AS age_days
+FROM (SELECT *, max(modified_at) OVER () AS now FROM store_objects)
+WHERE kind IS NOT NULL AND age_days >= 1"""
+
+LAYER_STAGE_LAGS = f"""
+WITH data_files AS (
+    SELECT split_part(object_key, '/', 1) AS layer, split_part(object_key, '/', 2) AS table_name, modified_at,
+           coalesce({_BRONZE_DATE}, {_SILVER_DATE}, {_GOLD_DATE}) AS snapshot_date
+    FROM store_objects
+    WHERE (object_key LIKE '%.json' OR object_key LIKE '%.parquet') AND NOT regexp_matches(object_key, '/[_.]')
+      AND (layer != 'gold' OR table_name IN ('market_leaders', 'liquidity_analysis', 'coin_trends'))
+)
+SELECT snapshot_date, min(modified_at) FILTER (layer = 'raw') AS landed_at,
+       min(modified_at) FILTER (layer = 'silver') AS loaded_at,
+       if(count(DISTINCT table_name) FILTER (layer = 'gold') = 3, max(modified_at) FILTER (layer = 'gold'), NULL)
+           AS published_at,
+       (epoch_us(loaded_at) - epoch_us(landed_at)) / 6e7 AS minutes_to_load,
+       (epoch_us(published_at) - epoch_us(loaded_at)) / 6e7 AS minutes_to_publish
+FROM data_files WHERE snapshot_date IS NOT NULL GROUP BY snapshot_date"""
+
 GOLD_REBUILD_PLAN = f"""
 WITH {HISTORY}, {_TABLE_FILES},
 loads AS (SELECT DISTINCT snapshot_date, processed_at FROM coin_rows),
@@ -172,6 +198,12 @@ checks AS (
 SELECT snapshot_date, check_name, failed_rows, total_rows, failed_rows / total_rows AS failed_share
 FROM (UNPIVOT checks ON COLUMNS(* EXCLUDE (snapshot_date, total_rows)) INTO NAME check_name VALUE failed_rows)"""
 
+SILVER_QUALITY_ALERTS = f"""
+SELECT snapshot_date, check_name, failed_rows, failed_share, median(failed_share) OVER earlier AS usual_share
+FROM ({SILVER_QUALITY_METRICS})
+WINDOW earlier AS (PARTITION BY check_name ORDER BY snapshot_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER earlier >= 3 AND failed_share > 2 * usual_share + 0.01"""
+
 COIN_COVERAGE_GAPS = f"""
 WITH {HISTORY},
 attendance AS (

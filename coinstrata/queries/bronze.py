@@ -47,7 +47,7 @@ def _landed(spark: SparkSession, data_dir: str, pages: int | None) -> DataFrame:
     lake = Lake.temporary(spark)
     bronze.ingest(lake, open_extract(spark, data_dir).quotes(), pages=pages)
     fields = records.TEXT_FIELDS | records.FIGURE_FIELDS
-    return records.all_records(lake.raw.read_all()).select(
+    return records.all_records(lake.raw.read_dates(lake.raw.dates())).select(
         F.col("source_file").alias("path"),
         "record_no",
         *(F.col(column).alias(field) for field, column in fields.items()),

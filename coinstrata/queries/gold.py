@@ -75,13 +75,22 @@ def gold_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_trends_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trends of the date before the newest, then the newest's from those and its own rows alone."""
+    lake = lake_with_history(open_extract(spark, data_dir).history())
+    for run_date in lake.prices.dates()[-2:]:
+        gold.publish_day(lake, run_date, ["coin_trends"])
+    return lake.coin_trends.read().select("report_date", *SERIES, *TREND_FIGURES)
+
+
 def gold_restate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the leaders, then rebuild the dates that corrections touch and show how places changed."""
-    extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
-    history = extract.history()
-    gold.backfill(lake, tables=["market_leaders"], history=history)
-    corrected = versions.upsert(versions.from_loads(history), versions.from_revisions(extract.revisions()))
-    return gold.restate_leaders(lake, corrected)
+    return gold.restate_leaders(*_before_restating(spark, data_dir, "market_leaders"))
+
+
+def gold_restate_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the most liquid coins, then rebuild the dates that corrections touch and show how places changed."""
+    return gold.restate_liquidity(*_before_restating(spark, data_dir, "liquidity_analysis"))
 
 
 def gold_catalog_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +149,14 @@ def _before_daily_run(spark: SparkSession, data_dir: str) -> tuple[Lake, DataFra
     return lake_with_history(extract.history()), quotes, latest_date(quotes, utc_date("polled_at"))
 
 
+def _before_restating(spark: SparkSession, data_dir: str, table: str) -> tuple[Lake, DataFrame]:
+    """A lake in which a top list is published from the loads alone, and the daily table with all corrections."""
+    extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
+    history = extract.history()
+    gold.backfill(lake, tables=[table], history=history)
+    return lake, versions.upsert(versions.from_loads(history), versions.from_revisions(extract.revisions()))
+
+
 def _rebuilt(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     lake = Lake.temporary(spark)
     gold.backfill(lake, tables=[table], history=open_extract(spark, data_dir).history())

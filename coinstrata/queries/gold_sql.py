@@ -10,6 +10,7 @@ from coinstrata.queries.shared_sql import (
     REVISED,
     TREND_FIGURES,
     finite,
+    rounded,
     utc_date,
 )
 
@@ -60,6 +61,13 @@ SELECT coin_id, symbol, (SELECT max(snapshot_date) FROM history) AS report_date,
        initial_price, current_price, avg_price_period, price_count, price_change_pct
 FROM trends"""
 
+GOLD_TRENDS_DAY_BY_DAY = f"""
+WITH {HISTORY},
+runs AS (SELECT DISTINCT snapshot_date AS report_date FROM history ORDER BY 1 DESC LIMIT 2)
+SELECT report_date, coin_id, symbol, {TREND_FIGURES}
+FROM runs JOIN coin_rows ON snapshot_date <= report_date
+GROUP BY report_date, coin_id, symbol"""
+
 GOLD_RESTATE_LEADERS = f"""
 WITH {LEADERS}, {REVISED},
 corrected AS (SELECT * REPLACE ({FINITE_FIGURES}) FROM revised SEMI JOIN applied USING (snapshot_date)),
@@ -70,6 +78,18 @@ restated AS (
 )
 SELECT r.*, l.rank AS previous_rank FROM restated r LEFT JOIN leaders l USING (report_date, coin_id)"""
 
+GOLD_RESTATE_LIQUIDITY = f"""
+WITH {LEADERS}, {REVISED},
+corrected AS (SELECT * REPLACE ({FINITE_FIGURES}) FROM revised SEMI JOIN applied USING (snapshot_date)),
+restated AS (
+    SELECT snapshot_date AS report_date, coin_id, symbol,
+           {rounded("volume_24h / nullif(market_cap_usd, 0)", 4)} AS liquidity_ratio,
+           row_number() OVER (
+               PARTITION BY snapshot_date ORDER BY liquidity_ratio DESC NULLS LAST, coin_id)::INT AS rank
+    FROM corrected QUALIFY rank <= 10
+)
+SELECT r.*, l.rank AS previous_rank FROM restated r LEFT JOIN liquidity l USING (report_date, coin_id)"""
+
 GOLD_CATALOG_REPAIR = f"""
 WITH {GOLD},
 written AS (

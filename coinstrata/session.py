@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -12,10 +14,34 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression costs more than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each streaming query has a session of its own. Isolated, they would all compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The micro-batches of a few streams run more distinct plans than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A busy feed has hours of tick ids in state, which need not fit the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def local_settings(cores: int | str = "*") -> dict[str, str]:
+    """Settings for one machine with a local disk."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        # Without Hadoop's native library, checksum files and renames each start a child process.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
 
 def build_session(app_name: str = "coinstrata", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with ``DEFAULTS`` and ``settings``; master and credentials come from the launcher."""

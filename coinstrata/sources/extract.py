@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coinstrata import schemas
+from coinstrata.errors import NoDataError
 from coinstrata.operators.layout import spread
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.storage import Folder
@@ -60,6 +62,9 @@ class LakeExtract(Extract):
         super().__init__(spark, root)
         self._lake = Lake(spark, self.folder)
 
+    def path(self, table: str) -> str:
+        raise NoDataError(f"This query needs the table {table} of an extract, but {self.folder} is a lake")
+
     def raw_files(self) -> DataFrame:
         return self._lake.raw.read_all()
 
@@ -79,6 +84,13 @@ def open_extract(spark: SparkSession, folder: str) -> Extract:
     return LakeExtract(spark, folder) if is_lake else Extract(spark, folder)
 
 
+def read_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """A table of polled quotes. Fields beyond the declared ones are kept, so that raw files hold them too."""
+    declared = StructType.fromDDL(schemas.MARKET_QUOTES)
+    further = [field for field in spark.read.parquet(path).schema if field.name not in declared.names]
+    return spark.read.schema(StructType([*declared, *further])).parquet(path)
+
+
 def read_foreign_history(spark: SparkSession, path: str) -> DataFrame:
     """A silver table that another loader wrote, with year, month and day as folders or columns.
 

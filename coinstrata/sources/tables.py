@@ -86,7 +86,9 @@ class DatedTable:
         """Add those rows of the given dates whose key is not stored yet, so that a repeat adds nothing."""
         self.recover()
         if folders := self._stored_folders(dates):
-            rows = rows.join(self._scan(folders).select(*keys).distinct(), list(keys), "left_anti")
+            # For a few rows Spark broadcasts their keys here, so that a large date is scanned but not shuffled.
+            repeats = self._scan(folders).select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+            rows = rows.join(repeats.distinct(), list(keys), "left_anti")
         return self._write(rows, "append")["rows"]
 
     def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> int:

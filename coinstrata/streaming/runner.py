@@ -13,6 +13,8 @@ from coinstrata.sources.tables import DatedTable
 
 Merge = Callable[[DataFrame], object]
 
+_WATCH_SECONDS = 15
+
 
 def start_merging(lake: Lake, name: str, rows: DataFrame, merge: Merge, interval: str | None) -> StreamingQuery:
     """Hand each micro-batch to ``merge``, which must be idempotent: a stopped batch is delivered again."""
@@ -45,17 +47,25 @@ def start_appending(
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the queries have ended. Raises if one failed or if its watermark discarded rows."""
+    """Wait until the queries have ended. If one fails, or its watermark discards rows, stop them all and raise.
+
+    The queries are looked at in turn, so one that runs for ever does not hide the trouble of another.
+    """
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not _has_ended(query)]
     finally:
         for query in queries:
             query.stop()
-    for query in queries:
-        operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            raise DeliveryOrderError(f"{dropped} rows arrived behind the watermark; replay them in order")
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    has_ended = query.awaitTermination(_WATCH_SECONDS)
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        raise DeliveryOrderError(f"{dropped} rows arrived behind the watermark; replay them in order")
+    return has_ended
 
 
 def _writer(lake: Lake, name: str, rows: DataFrame, interval: str | None) -> DataStreamWriter:

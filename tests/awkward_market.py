@@ -131,7 +131,8 @@ def _raw_record(random: Random) -> dict:
 
 def _raw_files(random: Random) -> list[dict]:
     good = '[{"id": "a"}]'
-    odd_bodies = ["", " ", "[]", " [ ]\n", "[{}]", "null", "7", '{"id": "a"}', "<html></html>", '[{"id": "a"}, {"id'] + [
+    odd_bodies = ["", " ", "[]", " [ ]\n", "[{}]", "null", "7", '{"id": "a"}', "<html></html>"] + [
+        '[{"id": "a"}, {"id',
         f"{good} trailing",
         f"{good}{good}",
         f"{good},{good}",
@@ -153,12 +154,16 @@ def _raw_files(random: Random) -> list[dict]:
         bodies[f"raw/2026/03/08/{name}"] = json.dumps([{"id": f"from {name}"}])
     for path in ("2026/02/30/a.json", "2026/03/09/a.json.tmp", "2026/03/09/b/a.json", "2026/3/9/a.json", "a.json"):
         bodies[f"raw/{path}"] = good
-    return [{"path": path, "landed_at": at(9, f"08:00:{random.randrange(60):02d}"), "body": bodies[path]} for path in bodies]
+    return [
+        {"path": path, "landed_at": at(9, f"08:00:{random.randrange(60):02d}"), "body": body}
+        for path, body in bodies.items()
+    ]
 
 
 def _objects(random: Random) -> list[dict]:
     folders = ["", "raw/", "Raw/2026/03/01/", "raw/2026/02/30/", "raw/2026/03/01/b/", "silver/other/"]
-    folders += [f"silver/prices/{inner}year=2026/month={month}/day=01/" for inner in ("", "_t/") for month in ("03", "3")]
+    for inner in ("", "_t/"):
+        folders += [f"silver/prices/{inner}year=2026/month={month}/day=01/" for month in ("03", "3")]
     for table in (*schemas.GOLD_TABLES, "another"):
         dates = ["2026-03-01", "2026-03-03", "2026-03-03/nested", "2026-13-01"]
         folders += [f"gold/{table}/{inner}report_date={text}/" for inner in ("", ".staging-1/") for text in dates]

@@ -6,21 +6,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coinstrata import Lake
-from coinstrata.session import build_session
+from coinstrata.session import build_session, local_settings
 from tests.awkward_market import write_awkward_market
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session whose time zone is not UTC, and changes to summer time within the test dates."""
-    settings = {
-        "spark.master": "local[*]",
+    settings = local_settings() | {
         "spark.driver.memory": "4g",
         # On inputs this small, the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("coinstrata tests", settings)
     session.sparkContext.setLogLevel("ERROR")

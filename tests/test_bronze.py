@@ -1,7 +1,10 @@
+"""The raw files here are made up for the tests, and some are corrupted on purpose."""
+
 import json
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from coinstrata import Lake
 from coinstrata.errors import NoDataError
@@ -9,6 +12,7 @@ from coinstrata.operators import records
 from coinstrata.plans import bronze, silver
 from coinstrata.queries.bronze import bronze_to_json_lines
 from coinstrata.queries.shared_sql import RECORDS
+from coinstrata.sources.extract import read_quotes
 from tests.builders import NAN, at, day, local_path, quote, quotes, raw_files, raw_path
 from tests.compare import rows_of, run_sql
 
@@ -45,6 +49,12 @@ def test_ingest_again_leaves_the_same_files_and_touches_no_other_poll(spark, lak
     assert (landed(lake), other.stat().st_mtime_ns) == (before, written_at)
 
 
+def test_ingest_lands_fields_that_the_feed_has_added(spark, lake, tmp_path):
+    quotes(spark, quote("a", at(1), 1.0)).withColumn("max_supply", F.lit(21)).write.parquet(f"{tmp_path}/quotes")
+    bronze.ingest(lake, read_quotes(spark, f"{tmp_path}/quotes"))
+    assert landed(lake)[raw_path(1)][0]["max_supply"] == 21
+
+
 def test_ingest_fails_without_quotes(spark, lake):
     with pytest.raises(NoDataError):
         bronze.ingest(lake, quotes(spark, quote("a", at(1), 1.0)), day(2))
@@ -70,7 +80,6 @@ def test_raw_files_round_trip_under_an_unusual_root(spark, tmp_path):
 
 
 def test_validation_quarantines_rejects_with_their_content_once(spark, lake):
-    # These files are corrupted on purpose.
     mixed = [{"id": "ok", "current_price": "1.5"}, {"id": "x", "market_cap": "1,2", "total_volume": True}, {"n": 1}]
     files = raw_files(spark, {raw_path(1): mixed, raw_path(2): '[{"id": "cut', raw_path(3): [], "raw/a.json": "[]"})
     for _ in range(2):
@@ -108,6 +117,6 @@ def test_repacking_again_replaces_its_dates_and_reports_skipped_files(spark, lak
 
 def test_the_listing_of_a_lake_shows_empty_and_hidden_files(spark, lake):
     bodies = {raw_path(1): "", "raw/.a.draft": "[", "raw/2026/03/01/_temporary/0/deep/down/a.json": "[]"}
-    lake.raw.write(raw_files(spark, bodies))
+    lake.raw.write(raw_files(spark, bodies | {"raw/.a.json.crc": ""}))
     listed = dict(lake.list_objects().select("object_key", "size_bytes").collect())
     assert listed == {path: len(body) for path, body in bodies.items()}

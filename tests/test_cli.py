@@ -30,6 +30,8 @@ def feed(spark, tmp_path) -> str:
 def test_daily_run_corrections_and_readers(spark, run, feed, tmp_path):
     assert "no quotes" in run(f"daily --quotes {feed} --date 2026-03-05", status=1)
     assert run(f"daily --quotes {feed} --date 2026-03-02").count("succeeded") == 6
+    assert run("status --date 2026-03-02").count("succeeded") == 6
+    run("check --date 2026-03-02")
     assert "Cap: $1,234" in run("dashboard cards")
     assert "market_leaders" in run("usage")
 
@@ -66,6 +68,8 @@ def test_streams(spark, lake, run, tmp_path):
     run(f"stream-ticks alerts landing --ticks {tmp_path}/ticks --batch-bytes 1000000")
     assert rows_of(lake.price_alerts.read().select("coin_id", "direction")) == [("a", "up")]
     assert lake.ticks.read().count() == 1
+    run(f"replay-ticks sessions --archive {tmp_path}/ticks")
+    assert "2.0" in run("sessions")
 
 
 def test_query_writes_its_result(spark, sample_market, tmp_path):
@@ -89,6 +93,8 @@ def test_reports_and_models_run_on_a_lake(spark, lake, run, capsys):
     lake.prices.append(history(spark, *(price("a", number, 1.0 + number % 2) for number in range(1, 21))))
     assert cli.main(["query", "coin_max_drawdown", "--data", lake.root], spark) == 0
     assert "0.5" in capsys.readouterr().out
+    assert cli.main(["query", "poll_quality", "--data", lake.root], spark) == 1
+    assert "needs the table market_quotes" in capsys.readouterr().err
     assert "not been trained" in run("outlook --date 2026-03-20", status=1)
     assert "no_change_rmse" in run("train")
     assert "2026-03-21" in run("outlook --date 2026-03-20")

@@ -89,3 +89,11 @@ def test_restating_replaces_only_dates_on_which_a_revision_took_effect(spark, la
     once = lake.market_leaders.read().toArrow()
     gold.restate_leaders(lake, lake.daily_prices.read())
     assert_same_rows(lake.market_leaders.read(), once)
+
+
+def test_a_correction_is_ranked_among_the_loads_of_a_date_that_the_daily_table_lacked(spark, lake):
+    lake.prices.append(history(spark, price("a", 1), price("b", 1)))
+    gold.backfill(lake, tables=["market_leaders", "liquidity_analysis"])
+    restated = corrections.apply_revisions(lake, revisions(spark, revision("b", 1, 1.0, at(3), market_cap_usd=500.0)))
+    assert rows_of(restated.select("coin_id", "rank", "previous_rank")) == [("a", 2, 1), ("b", 1, 2)]
+    assert rows_of(lake.liquidity_analysis.read().select("coin_id", "liquidity_ratio")) == [("a", 0.1), ("b", 0.02)]

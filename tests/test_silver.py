@@ -1,8 +1,10 @@
+"""The raw files here are made up for the tests, and some are corrupted on purpose."""
+
 import pytest
 from pyspark.sql import functions as F
 
 from coinstrata import Lake
-from coinstrata.errors import NoDataError, VerificationError
+from coinstrata.errors import NoDataError, QualityError, VerificationError
 from coinstrata.operators import cleaning
 from coinstrata.plans import maintenance, silver
 from coinstrata.queries.silver import silver_compaction
@@ -121,3 +123,18 @@ def test_compaction_report_matches_the_input(spark, market):
                count(DISTINCT processed_at) AS load_count, 1::BIGINT AS file_count
         FROM silver_prices GROUP BY 1"""
     assert_same_rows(silver_compaction(spark, market), run_sql(market, statement))
+
+
+def test_the_quality_check_accepts_the_usual_dirt_and_refuses_a_much_worse_date(spark, lake):
+    missing_per_day = {1: 1, 2: 9, 3: 1, 4: 2, 5: 6}
+    rows = [
+        price(f"coin-{coin}", number, None if coin < missing else 1.0)
+        for number, missing in missing_per_day.items()
+        for coin in range(10)
+    ]
+    lake.prices.append(history(spark, *rows))
+    maintenance.check_quality(lake, day(4))
+    with pytest.raises(QualityError, match="has missing_price on 60.0% of rows instead of 15.0%$"):
+        maintenance.check_quality(lake, day(5))
+    with pytest.raises(NoDataError):
+        maintenance.check_quality(lake, day(6))

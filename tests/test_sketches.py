@@ -16,7 +16,8 @@ def assert_quantiles(result, exact, levels: list[float], rank_error: float) -> N
     for (found_date, count, *estimates), (exact_date, values) in zip(rows_of(result), exact, strict=True):
         assert (found_date, count) == (exact_date, len(values))
         for level, estimate in zip(levels, estimates, strict=True):
-            first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), rank_error * count + 1
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            slack = rank_error * count + 1
             assert first <= last and first - slack <= level * count <= last + slack
 
 

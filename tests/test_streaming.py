@@ -7,9 +7,10 @@ from coinstrata import Lake
 from coinstrata.errors import DeliveryOrderError
 from coinstrata.plans import corrections
 from coinstrata.queries import streams, streams_sql
-from coinstrata.streaming import aggregates, feed, landing, monitors
+from coinstrata.session import STATE_ON_DISK
+from coinstrata.streaming import aggregates, feed, landing, monitors, runner
 from coinstrata.streaming.runner import await_all
-from tests.builders import at, day, fail_after, history, price, raw_files, raw_path, tick, ticks
+from tests.builders import at, configured, day, fail_after, history, price, raw_files, raw_path, tick, ticks
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 TICK_QUERIES = [name for name in vars(streams) if name.startswith("stream_") and name != "stream_bronze_to_silver"]
@@ -125,6 +126,7 @@ def test_landed_files_reach_silver_exactly_once_across_a_failure(spark, lake, mo
     lake.raw.write(raw_files(spark, {raw_path(2): [{"id": "a"}, {"id": "a"}]}))
     await_all(landing.load_raw_files(lake, lake.raw.stream()))
 
+    # The second file is made up to be unreadable.
     lake.raw.write(raw_files(spark, {raw_path(1): [{}, {"id": "late"}], raw_path(2, "090000"): "not json"}))
     monkeypatch.setattr(lake.prices, "append_new", fail_after(lake.prices.append_new, OSError("lost")))
     with pytest.raises(StreamingQueryException):
@@ -146,3 +148,22 @@ def test_a_job_with_an_interval_keeps_running(spark, lake):
     finally:
         query.stop()
     assert rows_of(lake.live_trends.read()) == [("a", "a", 1.0, 3.0, 2.0, 2, 200.0)]
+
+
+def test_a_failed_job_is_noticed_while_another_keeps_running(spark, lake, monkeypatch):
+    monkeypatch.setattr(runner, "_WATCH_SECONDS", 1)
+    ticks(spark, tick("a", at(1))).write.parquet(lake.path("inbox"))
+    stream = feed.read_ticks(spark, lake.path("inbox"))
+    healthy = runner.start_merging(lake, "healthy", stream, repr, "1 second")
+    failing = runner.start_merging(lake, "failing", stream, fail_after(repr, OSError("lost")), "1 second")
+    with pytest.raises(StreamingQueryException):
+        await_all(healthy, failing)
+    assert not healthy.isActive
+
+
+def test_state_on_disk_survives_a_restart(spark, lake):
+    first = tick("a", at(1), 1.0)
+    with configured(spark, STATE_ON_DISK):
+        deliver(lake, aggregates.coin_trends, first)
+        deliver(lake, aggregates.coin_trends, first, tick("a", at(1, "08:10"), 3.0))
+    assert rows_of(lake.live_trends.read()) == [("a", "a", 1.0, 3.0, 2.0, 2, 200.0)]
