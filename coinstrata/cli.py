@@ -14,7 +14,7 @@ from coinstrata import queries, schemas
 from coinstrata.errors import LakeError
 from coinstrata.operators import polls, storage_audit, versions
 from coinstrata.operators.calendar import dates_between
-from coinstrata.plans import bronze, corrections, daily, dashboard, forecasting, gold, maintenance, silver
+from coinstrata.plans import bronze, corrections, daily, dashboard, forecasting, gold, maintenance, monitoring, silver
 from coinstrata.session import STATE_ON_DISK, build_session, local_settings
 from coinstrata.sources.extract import read_foreign_history, read_quotes
 from coinstrata.sources.lake import GOLD_DATABASE, Lake
@@ -76,6 +76,8 @@ _ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--page-size": {"type": int, "default": polls.PAGE_SIZE, "help": "records per raw file"},
     "--all-pages": {"action": "store_true", "help": "land the whole market, not just the first page"},
+    "--fill": {"action": "store_true", "help": "set missing prices to 0 and fill missing volumes forward"},
+    "--check": {"action": "store_true", "help": "stop before gold if the load is much worse than those before"},
     "--no-fill": {"action": "store_true", "help": "leave missing prices and volumes null"},
     "--fresh": {"action": "store_true", "help": "start over even if a stopped run could be resumed"},
     "--stop-after": {"choices": daily.STAGES, "default": daily.STAGES[-1], "help": "last stage to run"},
@@ -100,13 +102,16 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("daily", "--quotes", "--date", "--fresh", "--stop-after", "--retry-delay")
+@_command("daily", "--quotes", "--date", "--all-pages", "--fill", "--check", "--fresh", "--stop-after", "--retry-delay")
 def _daily(lake: Lake, given: Namespace) -> object:
     """Run ingest, silver, gold and catalog repair for a date."""
     return daily.run_daily(
         lake,
         read_quotes(lake.spark, given.quotes),
         given.date,
+        pages=None if given.all_pages else 1,
+        fill_missing=given.fill,
+        check_quality=given.check,
         resume=not given.fresh,
         stop_after=given.stop_after,
         retry_delay_seconds=given.retry_delay,
@@ -177,14 +182,14 @@ def _compact(lake: Lake, given: Namespace) -> object:
 @_command("check", "--date")
 def _check(lake: Lake, given: Namespace) -> None:
     """Fail if a date's silver rows are much worse than those of the dates before."""
-    maintenance.check_quality(lake, given.date)
+    monitoring.check_quality(lake, given.date)
 
 
 @_command("derive", "--start", "--end")
 def _derive(lake: Lake, given: Namespace) -> object:
     """Carry loaded dates into the daily tables, the version log and the quality metrics."""
     history = lake.prices.read_between(given.start, given.end)
-    maintenance.write_quality_metrics(lake, history)
+    monitoring.write_quality_metrics(lake, history)
     maintenance.write_daily_latest(lake, history)
     corrections.record_versions(lake, versions.from_loads(history))
     return corrections.upsert_loads(lake, history)
@@ -240,6 +245,19 @@ def _outlook(lake: Lake, given: Namespace) -> object:
     return lake.outlook.read_dates([given.date + timedelta(days=1)])
 
 
+@_command("train-anomalies")
+def _train_anomalies(lake: Lake, _given: Namespace) -> None:
+    """Learn and save what ordinary daily moves look like."""
+    monitoring.train_anomaly_model(lake)
+
+
+@_command("anomalies", "--date", "--output")
+def _anomalies(lake: Lake, given: Namespace) -> object:
+    """Score a date's quotes by the saved model and list those that are probably wrong."""
+    monitoring.score_quotes(lake, given.date)
+    return lake.anomaly_scores.read_dates([given.date]).where("is_anomaly").orderBy("anomaly_score", ascending=False)
+
+
 @_command("repair")
 def _repair(lake: Lake, _given: Namespace) -> object:
     """Make all stored gold partitions known to the SQL catalog."""

@@ -26,6 +26,12 @@ def last_observations(records: DataFrame) -> DataFrame:
     return finite_figures(latest_per_key(records, DAILY_KEY, _OBSERVATION_ORDER))
 
 
+def last_volumes(history: DataFrame) -> DataFrame:
+    """Each coin's last volume that is not missing, with the columns that order it among other rows."""
+    with_volume = history.where(finite("volume_24h").isNotNull())
+    return latest_per_key(with_volume, ["coin_id"], HISTORY_ORDER, ["volume_24h", *HISTORY_ORDER])
+
+
 def fill_new_day(snapshot: DataFrame, known_rows: DataFrame) -> DataFrame:
     """Fill one date's rows: a missing price by 0, a missing volume by the coin's last in ``known_rows``.
 
@@ -36,10 +42,9 @@ def fill_new_day(snapshot: DataFrame, known_rows: DataFrame) -> DataFrame:
     lacking = materialize(snapshot.where(F.col("volume_24h").isNull()).select("coin_id"))
     if lacking.isEmpty():
         return filled
-    with_volume = known_rows.where(finite("volume_24h").isNotNull()).join(lacking, "coin_id", "left_semi")
-    last_volumes = latest_per_key(with_volume, ["coin_id"], HISTORY_ORDER, ["volume_24h"])
+    found = last_volumes(known_rows.join(lacking, "coin_id", "left_semi"))
     return (
-        filled.join(last_volumes.withColumnRenamed("volume_24h", "last_volume"), "coin_id", "left")
+        filled.join(found.select("coin_id", F.col("volume_24h").alias("last_volume")), "coin_id", "left")
         .withColumn("volume_24h", F.coalesce("volume_24h", "last_volume"))
         .select(*snapshot.columns)
     )

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from coinstrata.errors import NoDataError, StageError
-from coinstrata.plans import bronze, gold, silver
+from coinstrata.plans import bronze, gold, monitoring, silver
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.storage import Folder
@@ -65,6 +65,9 @@ def run_daily(
     quotes: DataFrame,
     run_date: date,
     *,
+    pages: int | None = 1,
+    fill_missing: bool = False,
+    check_quality: bool = False,
     resume: bool = True,
     stop_after: str = STAGES[-1],
     retries: int = 1,
@@ -76,10 +79,20 @@ def run_daily(
     picks up the date's newer polls. Every stage replaces its own output, so repeating one adds no
     second copy. A failing stage is retried, with a delay that doubles. If it still fails, or has no
     data, the run ends with a ``StageError``.
+
+    ``pages`` goes to the ingest and ``fill_missing`` to the silver load. With ``check_quality``, a load
+    that is much worse than those before it fails its stage, so that gold is not published from it.
     """
+
+    def load_silver() -> int:
+        report = silver.load_day(lake, run_date, fill_missing=fill_missing)
+        if check_quality:
+            monitoring.check_quality(lake, run_date)
+        return report.rows_written
+
     actions: dict[str, Callable[[], int]] = {
-        "ingest": lambda: bronze.ingest(lake, quotes, run_date),
-        "silver": lambda: silver.load_day(lake, run_date, fill_missing=False).rows_written,
+        "ingest": lambda: bronze.ingest(lake, quotes, run_date, pages=pages),
+        "silver": load_silver,
         **{table: partial(_publish_table, lake, run_date, table) for table in GOLD_TABLES},
         "catalog": lambda: sum(map(len, lake.catalog.repair().values())),
     }

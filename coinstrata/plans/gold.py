@@ -16,6 +16,7 @@ from coinstrata.operators.calendar import distinct_dates
 from coinstrata.operators.history import finite_figures, with_coin
 from coinstrata.operators.layout import stack
 from coinstrata.plans.concurrency import side_by_side
+from coinstrata.plans.running import running_summary
 from coinstrata.plans.silver import read_history
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.lake import Lake
@@ -127,31 +128,17 @@ def _build(
             built |= {name: lists.where(F.col("table_name") == name) for name in names}
     if "coin_trends" in tables:
         if history is None and len(dates) == 1:
-            built["coin_trends"] = trends.with_figures(_summaries_through(lake, dates[0]))
+            built["coin_trends"] = _carried_trends(lake, dates[0])
         else:
             built["coin_trends"] = trends.coin_trends(read_history(lake, history, end=dates[-1]), dates)
     return {name: built[name] for name in tables}
 
 
-def _summaries_through(lake: Lake, report_date: date) -> DataFrame:
-    """The trend summaries of all silver rows up to a date, saved so that the next date can build on them.
-
-    Saved summaries are labelled with the fingerprint of the silver files behind them. A late load or a
-    rewrite changes that fingerprint, and the work then starts from the newest summaries that still hold.
-    """
-    saved = lake.trend_summaries
-    fingerprints = lake.prices.fingerprints()
-    still_valid = [day for day, label in saved.labels().items() if label == fingerprints.get(day)]
-    base = max((day for day in still_valid if day <= report_date), default=None)
-    if base != report_date:
-        news = lake.prices.read_between(base + timedelta(days=1) if base else None, report_date)
-        summaries = trends.summarise(with_coin(news))
-        if base:
-            summaries = trends.merge_summaries(saved.read_dates([base]).drop("report_date").unionByName(summaries))
-        saved.replace(summaries.withColumn("report_date", F.lit(report_date)), [report_date])
-        saved.label(report_date, fingerprints[report_date])
-        log.info("Summarised the trends of %s from %s", report_date, f"those of {base}" if base else "all history")
-    return saved.read_dates([report_date])
+def _carried_trends(lake: Lake, report_date: date) -> DataFrame:
+    summaries = running_summary(
+        lake.prices, lake.trend_summaries, report_date, trends.summarise, trends.merge_summaries
+    )
+    return trends.with_figures(with_coin(summaries)).withColumn("report_date", F.lit(report_date))
 
 
 def _replace(lake: Lake, built: dict[str, DataFrame], start: date | None, end: date | None) -> dict[str, int]:

@@ -1,12 +1,12 @@
-"""Jobs that keep the silver layer small, tidy and monitored."""
+"""Jobs that keep the silver layer small and tidy."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.errors import NoDataError, QualityError, VerificationError
-from coinstrata.operators import cleaning, quality
+from coinstrata.errors import VerificationError
+from coinstrata.operators import cleaning
 from coinstrata.sources.lake import Lake
 
 
@@ -35,33 +35,6 @@ def write_daily_latest(lake: Lake, history: DataFrame) -> int:
     return lake.daily_latest.replace(cleaning.dedupe_by_date(history))
 
 
-def write_quality_metrics(lake: Lake, history: DataFrame) -> int:
-    """Store the results of the quality checks for the dates of the history; return the row count."""
-    return lake.quality_metrics.replace(quality.quality_metrics(history))
-
-
-def check_quality(lake: Lake, run_date: date) -> None:
-    """Store a date's quality metrics, and raise if it fails a check far more often than the dates before it.
-
-    Run between silver and gold, this keeps a bad load from being published. Earlier dates are read only
-    if their metrics are not stored yet.
-    """
-    *earlier, newest = lake.prices.dates(end=run_date) or [None]
-    if newest != run_date:
-        raise NoDataError(f"No silver rows for {run_date}")
-    baseline = set(earlier[-quality.BASELINE_DATES :])
-    unmeasured = baseline.difference(lake.quality_metrics.dates())
-    write_quality_metrics(lake, lake.prices.read_dates({*unmeasured, run_date}))
-
-    alerts = quality.quality_alerts(lake.quality_metrics.read_dates({*baseline, run_date}))
-    findings = [
-        f"{alert.check_name} on {alert.failed_share:.1%} of rows instead of {alert.usual_share:.1%}"
-        for alert in alerts.where(F.col("snapshot_date") == run_date).collect()
-    ]
-    if findings:
-        raise QualityError(f"Silver for {run_date} has {'; '.join(sorted(findings))}")
-
-
 def _fingerprints(rows: DataFrame, columns: list[str], copies: Column) -> dict[date, tuple[int, int]]:
     checksum = F.sum(F.hash(*columns).cast("long") * copies.cast("decimal(18,0)"))
     totals = rows.groupBy("snapshot_date").agg(F.sum(copies), checksum).collect()

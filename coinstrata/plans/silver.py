@@ -17,6 +17,7 @@ from coinstrata.operators import cleaning, records
 from coinstrata.operators.calendar import dates_between, distinct_dates, within_dates
 from coinstrata.operators.history import finite_figures
 from coinstrata.operators.layout import spread
+from coinstrata.plans.running import running_summary
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import materialize, materialized
 
@@ -80,8 +81,8 @@ def load_day(
         rows = _stamped(rows, run_time).select(*lake.prices.columns)
         snapshot = cleaning.last_observations(rows)
         if fill_missing:
-            earlier = read_history(lake, history, end=run_date - timedelta(days=1))
-            snapshot = cleaning.fill_new_day(snapshot, earlier.unionByName(rows))
+            earlier = _earlier_volumes(lake, history, run_date - timedelta(days=1))
+            snapshot = cleaning.fill_new_day(snapshot, earlier.unionByName(rows, allowMissingColumns=True))
         report.rows_written = lake.prices.replace(snapshot)
     return report
 
@@ -151,6 +152,13 @@ def _screened(
     log.info("%s", report)
 
 
+def _earlier_volumes(lake: Lake, history: DataFrame | None, through: date) -> DataFrame:
+    """Rows among which each coin's last volume is found. For the lake's own history, one per coin is carried."""
+    if history is not None:
+        return within_dates(history, None, through)
+    return running_summary(lake.prices, lake.last_volumes, through, cleaning.last_volumes, cleaning.last_volumes)
+
+
 def _loaded_dates(lake: Lake, dates: list[date]) -> list[date]:
     """Those of the dates that have silver rows. A date's folder can be there and hold none."""
     return distinct_dates(lake.prices.read_dates(dates))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinstrata.operators import polls, quality, storage_audit, symbols, ticks, trends, versions
 from coinstrata.operators.history import daily_closes
-from coinstrata.plans import maintenance
+from coinstrata.plans import monitoring
 from coinstrata.sources.extract import open_extract
 from coinstrata.sources.lake import Lake
 
@@ -85,7 +85,7 @@ def revision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the rates of missing values, impossible values and duplicates per date."""
     lake = Lake.temporary(spark)
-    maintenance.write_quality_metrics(lake, open_extract(spark, data_dir).history())
+    monitoring.write_quality_metrics(lake, open_extract(spark, data_dir).history())
     stored = lake.quality_metrics.read()
     return stored.select("snapshot_date", "check_name", "failed_rows", "total_rows", "failed_share")
 

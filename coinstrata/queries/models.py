@@ -4,13 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.models import anomalies, comovement, forecasts, prediction, segments, similarity
+from coinstrata.models import comovement, forecasts, prediction, segments, similarity
 from coinstrata.operators.calendar import latest_date
 from coinstrata.operators.history import clipped_returns, daily_closes
-from coinstrata.plans import forecasting
+from coinstrata.plans import forecasting, monitoring
 from coinstrata.sources.extract import open_extract
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.scratch import materialize
 
 
 def leader_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +75,4 @@ def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the usual daily moves of price, cap and volume, and score every snapshot against them."""
-    moves = materialize(anomalies.daily_moves(open_extract(spark, data_dir).history()))
-    return anomalies.score(moves, anomalies.fit(moves))
+    return monitoring.train_anomaly_model(Lake.temporary(spark), open_extract(spark, data_dir).history())

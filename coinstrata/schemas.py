@@ -29,6 +29,9 @@ DAILY_LATEST = f"{_RECORD}, processed_at timestamp, copies bigint, observations
 _VERSION = f"{_RECORD}, version_at timestamp, origin string, source_file string, sequence_no bigint"
 DAILY_PRICES = f"{_VERSION}, was_loaded boolean"
 PRICE_VERSIONS = f"{_VERSION}, snapshot_date date"
+LAST_VOLUMES = (
+    "coin_id string, volume_24h double, snapshot_date date, processed_at timestamp, source_file string, record_no int"
+)
 
 # Gold
 MARKET_LEADERS = "coin_id string, symbol string, price_usd double, market_cap_usd double"
@@ -47,12 +50,17 @@ TREND_SUMMARIES = (
 
 # Models
 OUTLOOK = "coin_id string, close_usd double, predicted_return double, predicted_price double, up_probability double"
+ANOMALY_MODEL = "move string, centre double, spread double"
 
 # Quarantine and monitoring
 REJECTED_RECORDS = "path string, record_no int, reason string, coin_id string, content string"
 REJECTED_REVISIONS = f"{PRICE_REVISIONS}, reason string"
 REJECTED_TICKS = f"{PRICE_TICKS}, reason string"
 QUALITY_METRICS = "check_name string, failed_rows bigint, total_rows bigint, failed_share double"
+ANOMALY_SCORES = (
+    "coin_id string, price_move double, cap_move double, volume_move double, supply_move double, "
+    "anomaly_score double, main_cause string, is_anomaly boolean"
+)
 
 # Tables that the tick streams keep current
 HOURLY_CANDLES = (

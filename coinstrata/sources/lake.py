@@ -37,6 +37,7 @@ class Lake:
         self.daily_prices = self._silver("daily_prices", schemas.DAILY_PRICES)
         self.price_versions = self._dated("silver/price_versions", schemas.PRICE_VERSIONS, "version_date")
         self.ticks = self._dated("silver/ticks", schemas.PRICE_TICKS, "tick_date")
+        self.last_volumes = self._dated("state/last_volumes", schemas.LAST_VOLUMES, "through_date")
 
         self.market_leaders = self._gold("market_leaders", schemas.MARKET_LEADERS, few_rows=True)
         self.liquidity_analysis = self._gold("liquidity_analysis", schemas.LIQUIDITY_ANALYSIS, few_rows=True)
@@ -48,11 +49,13 @@ class Lake:
         }
         self.catalog = GoldCatalog(spark, database, self.path("gold"), self.gold)
         self.trend_state = self._snapshot("state/coin_trends", schemas.TREND_SUMMARIES)
-        self.trend_summaries = self._dated("state/trend_summaries", schemas.TREND_SUMMARIES, "report_date")
+        self.trend_summaries = self._dated("state/trend_summaries", schemas.TREND_SUMMARIES, "through_date")
 
         self.return_model = VersionedFolder(spark, self.path("models/next_day_return"))
         self.direction_model = VersionedFolder(spark, self.path("models/price_direction"))
         self.outlook = self._dated("models/outlook", schemas.OUTLOOK, "target_date")
+        self.anomaly_model = self._snapshot("models/quote_anomalies", schemas.ANOMALY_MODEL)
+        self.anomaly_scores = self._dated("monitoring/anomaly_scores", schemas.ANOMALY_SCORES, "snapshot_date")
 
         self.rejected_records = self._dated("quarantine/records", schemas.REJECTED_RECORDS, "file_date")
         self.rejected_revisions = self._dated(

@@ -76,16 +76,20 @@ def once(ticks: DataFrame, time_column: str = "quoted_at") -> DataFrame:
     return ticks.withWatermark(time_column, STATE_RETENTION).dropDuplicates(["tick_id", time_column])
 
 
-def replay(lake: Lake, archive: str, *jobs: TickJob, ticks_per_delivery: int | None = None) -> None:
+def replay(
+    lake: Lake, archive: str, *jobs: TickJob, stateful: bool = True, ticks_per_delivery: int | None = None
+) -> None:
     """Run jobs to the end of an archive of ticks, which may be stored in any order.
 
-    An archive that fits one micro-batch is streamed as it lies. A larger one is cut, in one pass, into
-    deliveries in broker order. These arrive one by one, and the jobs resume from their checkpoints for each.
+    An archive that fits one micro-batch is streamed as it lies, as is any archive for jobs that are not
+    ``stateful``. A larger one is cut, in one pass, into deliveries in broker order. These arrive one by
+    one, and the jobs resume from their checkpoints for each.
     """
     spark = lake.spark
     ticks = spark.read.schema(schemas.PRICE_TICKS).parquet(archive)
-    size = ticks_per_delivery or TICKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    delivery_count = math.ceil(ticks.count() / size)
+    if stateful and not ticks_per_delivery:
+        ticks_per_delivery = TICKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    delivery_count = math.ceil(ticks.count() / ticks_per_delivery) if ticks_per_delivery else 1
     if delivery_count <= 1:
         await_all(*(job(lake, read_ticks(spark, archive)) for job in jobs))
         return

@@ -98,6 +98,8 @@ def test_reports_and_models_run_on_a_lake(spark, lake, run, capsys):
     assert "not been trained" in run("outlook --date 2026-03-20", status=1)
     assert "no_change_rmse" in run("train")
     assert "2026-03-21" in run("outlook --date 2026-03-20")
+    run("train-anomalies")
+    assert "anomaly_score" in run("anomalies --date 2026-03-20")
 
 
 def test_every_query_is_listed_with_what_it_returns(capsys):

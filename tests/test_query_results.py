@@ -5,6 +5,7 @@ import importlib
 import pytest
 
 from coinstrata import queries
+from tests.ahead import running_ahead
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = queries.by_name()
@@ -15,11 +16,17 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, market):
+    with running_ahead(request, spark, market) as coming:
+        yield coming
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_sql_states(spark, market, name):
+def test_query_returns_what_its_sql_states(results, market, name):
     expected = run_sql(market, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, market), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_only_queries_with_an_open_result_lack_sql():

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinstrata import Lake
-from coinstrata.errors import NoDataError, QualityError, VerificationError
+from coinstrata.errors import NoDataError, VerificationError
 from coinstrata.operators import cleaning
 from coinstrata.plans import maintenance, silver
 from coinstrata.queries.silver import silver_compaction
@@ -125,16 +125,11 @@ def test_compaction_report_matches_the_input(spark, market):
     assert_same_rows(silver_compaction(spark, market), run_sql(market, statement))
 
 
-def test_the_quality_check_accepts_the_usual_dirt_and_refuses_a_much_worse_date(spark, lake):
-    missing_per_day = {1: 1, 2: 9, 3: 1, 4: 2, 5: 6}
-    rows = [
-        price(f"coin-{coin}", number, None if coin < missing else 1.0)
-        for number, missing in missing_per_day.items()
-        for coin in range(10)
-    ]
-    lake.prices.append(history(spark, *rows))
-    maintenance.check_quality(lake, day(4))
-    with pytest.raises(QualityError, match="has missing_price on 60.0% of rows instead of 15.0%$"):
-        maintenance.check_quality(lake, day(5))
-    with pytest.raises(NoDataError):
-        maintenance.check_quality(lake, day(6))
+def test_volumes_are_filled_from_carried_state_that_follows_a_late_load(spark, lake):
+    lake.prices.append(history(spark, price("a", 1, volume_24h=5.0)))
+    lake.raw.write(raw_files(spark, {raw_path(number): [{"id": "a"}, {"id": "b"}] for number in (3, 4)}))
+    silver.load_day(lake, day(3))
+    lake.prices.append(history(spark, price("b", 2, volume_24h=7.0)))
+    silver.load_day(lake, day(4))
+    assert stored(lake, "volume_24h")[2:] == [(3, "a", 5.0), (3, "b", None), (4, "a", 5.0), (4, "b", 7.0)]
+    assert list(lake.last_volumes.labels()) == [day(1), day(3)]
