@@ -280,7 +280,7 @@ def _sql(lake: Lake, given: Namespace) -> object:
 
 @_command("usage", "--output")
 def _usage(lake: Lake, _given: Namespace) -> object:
-    """Count the lake's data files and bytes per dataset and date."""
+    """Count the lake's files and bytes per dataset and date."""
     return storage_audit.usage_by_partition(lake.list_objects()).orderBy("dataset", "partition_date")
 
 

@@ -1,6 +1,7 @@
 """A lake's life through the command line."""
 
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -105,3 +106,8 @@ def test_reports_and_models_run_on_a_lake(spark, lake, run, capsys):
 def test_every_query_is_listed_with_what_it_returns(capsys):
     assert cli.main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(queries.by_name())
+
+
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli._COMMANDS if f"`{name}`" not in readme] == []
