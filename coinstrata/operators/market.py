@@ -23,7 +23,7 @@ def volume_stats(history: DataFrame) -> DataFrame:
         F.when(F.grouping("coin_id") == 0, "coin").when(F.grouping("snapshot_date") == 0, "date").otherwise("all")
     )
     statistics = {
-        "row_count": F.count("*"),
+        "row_count": F.count("coin_id"),
         "volume_count": F.count("volume_24h"),
         "total_volume": F.sum("volume_24h"),
         "avg_volume": F.avg("volume_24h"),
@@ -31,11 +31,15 @@ def volume_stats(history: DataFrame) -> DataFrame:
         "max_volume": F.max("volume_24h"),
         "stddev_volume": F.stddev_samp("volume_24h"),
     }
+    # Grouping sets give no overall row for an empty input. A blank row, which counts nowhere, secures it.
+    blank = small_frame(history.sparkSession, [(None,)], "coin_id string")
     return (
         daily_snapshots(history, "volume_24h")
+        .unionByName(blank, allowMissingColumns=True)
         .groupingSets([["coin_id"], ["snapshot_date"], []], "coin_id", "snapshot_date")
         .agg(level.alias("stat_level"), *(value.alias(name) for name, value in statistics.items()))
         .select("stat_level", "coin_id", "snapshot_date", *statistics)
+        .where((F.col("row_count") > 0) | (F.col("stat_level") == "all"))
     )
 
 
