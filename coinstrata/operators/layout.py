@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MIN_DATE_BUCKETS = 256
+
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of several frames, with each frame's name in the column ``label``. Missing columns are null."""
@@ -20,3 +22,12 @@ def spread(scanned: DataFrame, key: str) -> DataFrame:
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def rebalance_by_date(rows: DataFrame, date_column: str) -> DataFrame:
+    """Lay rows out for a write into date folders: small dates share a task, and a large one is split by size.
+
+    Hashed into few buckets, dates pile up unevenly. Adaptive execution merges many buckets into even tasks.
+    """
+    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_DATE_BUCKETS)
+    return rows.hint("rebalance", buckets, date_column)

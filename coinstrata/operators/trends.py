@@ -7,7 +7,7 @@ dates in one pass, and incremental updates alike.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import finite, percent_change
@@ -100,14 +100,23 @@ def gainers_and_losers(history: DataFrame) -> DataFrame:
 
 def cleaning_impact(history: DataFrame) -> DataFrame:
     """Trends of the raw history, of its daily snapshots, and of those with missing prices as 0."""
-    prices = F.create_map(
-        F.lit("daily"), F.col("price_usd"), F.lit("zero_filled"), F.coalesce("price_usd", F.lit(0.0))
-    )
-    cleaned = daily_snapshots(history, "symbol", "price_usd", *LOAD_ORDER).select(
-        *SERIES, *HISTORY_ORDER, F.explode(prices).alias("variant", "price_usd")
+    raw = summarise(with_coin(history)).withColumn("variant", F.lit("raw"))
+    daily = summarise(daily_snapshots(history, "symbol", "price_usd", *LOAD_ORDER))
+
+    # Zeros add nothing to a sum, so the filled variant follows from the daily summary.
+    is_filled = F.col("variant") == "zero_filled"
+
+    def filled(price: str) -> Column:
+        return F.coalesce(price, F.when(is_filled, 0.0))
+
+    cleaned = daily.withColumn("variant", F.explode(F.lit(["daily", "zero_filled"]))).withColumns(
+        {name: F.col(name).withField("price", filled(f"{name}.price")) for name in ("first_quote", "last_quote")}
+        | {
+            "price_sum": filled("price_sum"),
+            "price_count": F.when(is_filled, F.col("row_count")).otherwise(F.col("price_count")),
+        }
     )
-    raw = with_coin(history).withColumn("variant", F.lit("raw")).select(*cleaned.columns)
-    trends = with_figures(summarise(raw.unionByName(cleaned), "variant"))
+    trends = with_figures(raw.unionByName(cleaned))
     return trends.select("variant", *SERIES, "row_count", *TREND_FIGURES)
 
 

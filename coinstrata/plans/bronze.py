@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coinstrata.errors import NoDataError
 from coinstrata.functions.times import utc_date
 from coinstrata.operators import polls, records
+from coinstrata.operators.layout import rebalance_by_date
 from coinstrata.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -46,13 +47,10 @@ def repack_as_json_lines(lake: Lake, files: DataFrame) -> int:
     Every record keeps all its fields. Returns the number of files that were skipped for holding none.
     """
     seen = Observation()
-    lines = (
-        records.json_lines(files)
-        .hint("rebalance", "snapshot_date")
-        .observe(seen, F.count_if(F.col("line").isNull()).alias("skipped"))
-    )
+    lines = rebalance_by_date(records.json_lines(files), "snapshot_date")
     (
-        lines.dropna()
+        lines.observe(seen, F.count_if(F.col("line").isNull()).alias("skipped"))
+        .dropna()
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coinstrata.operators.layout import rebalance_by_date
 from coinstrata.sources.scratch import small_frame
 from coinstrata.sources.storage import Folder, OwnFolder
 
@@ -177,7 +178,7 @@ class DatedTable:
             # Adaptive execution would hand so few bytes to one task, which then writes every date's file.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(self.date_column))
         else:
-            rows = rows.hint("rebalance", self.date_column)
+            rows = rebalance_by_date(rows, self.date_column)
         seen = Observation()
         partitions = self._partition_values()
         (
@@ -242,8 +243,8 @@ class CalendarTable(DatedTable):
         return {"year": "int", "month": "int", "day": "int"}
 
     def _partition_values(self) -> dict[str, Column]:
-        patterns = {"year": "yyyy", "month": "MM", "day": "dd"}
-        return {name: F.date_format(self.date_column, pattern) for name, pattern in patterns.items()}
+        parts = {"year": (F.year, 4), "month": (F.month, 2), "day": (F.day, 2)}
+        return {name: F.lpad(part(self.date_column), digits, "0") for name, (part, digits) in parts.items()}
 
     def _date_of_partition(self) -> Column:
         return F.make_date("year", "month", "day")

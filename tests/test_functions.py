@@ -2,7 +2,6 @@ from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from coinstrata.functions import display, json_values, numbers, paths, times
 from coinstrata.sources.scratch import small_frame
