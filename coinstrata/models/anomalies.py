@@ -1,8 +1,9 @@
 """A model of ordinary daily moves, for finding quotes that are probably wrong.
 
 A move is measured against the median of the coin's last few snapshots, so the day after a bad quote is
-not blamed for returning to normal. The model is the median and a robust spread of each kind of move:
-the bad quotes in the training data are too few to shift either.
+not blamed for returning to normal. Where those are lacking, as on a coin's first days, the next ones stand
+in. The model is the median and a robust spread of each kind of move: the bad quotes in the training data
+are too few to shift either.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,22 +25,27 @@ _MIN_SPREAD = 0.05
 
 
 def daily_moves(history: DataFrame) -> DataFrame:
-    """Every daily snapshot with its log ``MOVES``, scaled down by the root of the days since the last one."""
+    """Every daily snapshot with its log ``MOVES``, scaled down by the root of the days to its neighbour."""
     timeline = coin_timeline()
-    recent = timeline.rowsBetween(-_BASELINE_ROWS, -1)
-    days_passed = F.datediff("snapshot_date", F.lag("snapshot_date").over(timeline))
+    steps = range(1, _BASELINE_ROWS + 1)
+    neighbours = F.array(*(shift("levels", step).over(timeline) for shift in (F.lag, F.lead) for step in steps))
+    nearest_date = F.get(F.array_compact("neighbours.snapshot_date"), 0)
     price, cap, volume = (F.log(positive(name)) for name in FIGURES)
-    levels = dict(zip(MOVES, (price, cap, volume, cap - price), strict=True))
+    levels = [level.alias(name) for name, level in zip(MOVES, (price, cap, volume, cap - price), strict=True)]
 
     def move(name: str) -> Column:
-        return ((F.col(name) - sorted_median(f"recent_{name}")) / F.sqrt("days_passed")).alias(name)
+        return ((F.col("levels")[name] - sorted_median(f"usual_{name}")) / F.sqrt("days_apart")).alias(name)
+
+    def baseline(name: str) -> Column:
+        return F.sort_array(F.slice(F.array_compact(f"neighbours.{name}"), 1, _BASELINE_ROWS))
 
     is_impossible = (F.col("price_usd") <= 0) | (F.col("market_cap_usd") < 0) | (F.col("volume_24h") < 0)
     return (
         daily_snapshots(history, *FIGURES)
-        .withColumns(levels)
-        .withColumns({f"recent_{name}": F.sort_array(F.collect_list(name).over(recent)) for name in MOVES})
-        .withColumn("days_passed", days_passed)
+        .withColumn("levels", F.struct("snapshot_date", *levels))
+        .withColumn("neighbours", neighbours)
+        .withColumns({f"usual_{name}": baseline(name) for name in MOVES})
+        .withColumn("days_apart", F.abs(F.datediff("snapshot_date", nearest_date)))
         .select(*DAILY_KEY, *map(move, MOVES), F.coalesce(is_impossible, F.lit(False)).alias("is_impossible"))
     )
 

@@ -45,14 +45,16 @@ def quality_alerts(metrics: DataFrame, factor: float = 2.0, margin: float = 0.01
     """Those ``quality_metrics`` whose failed share is above ``factor`` times the usual one, plus ``margin``.
 
     The feed is never clean, so a fixed limit would fire always or never. The usual share is the median of
-    the loaded dates before, which one bad date does not move.
+    the loaded dates before, which one bad date does not move. On a date with few rows the margin widens
+    to twice the greatest standard error of a share, so that chance alone raises no alert.
     """
+    allowance = F.greatest(F.lit(margin), 1 / F.sqrt("total_rows"))
     before = Window.partitionBy("check_name").orderBy("snapshot_date").rowsBetween(-BASELINE_DATES, -1)
     return (
         metrics.withColumn("earlier", F.sort_array(F.collect_list("failed_share").over(before)))
         .where(F.size("earlier") >= MIN_BASELINE_DATES)
         .withColumn("usual_share", sorted_median("earlier"))
-        .where(F.col("failed_share") > factor * F.col("usual_share") + margin)
+        .where(F.col("failed_share") > factor * F.col("usual_share") + allowance)
         .select("snapshot_date", "check_name", "failed_rows", "failed_share", "usual_share")
     )
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from coinstrata.errors import NoDataError, StageError
+from coinstrata.errors import NoDataError, QualityError, StageError
 from coinstrata.plans import bronze, gold, monitoring, silver
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.lake import Lake
@@ -81,7 +81,7 @@ def run_daily(
     data, the run ends with a ``StageError``.
 
     ``pages`` goes to the ingest and ``fill_missing`` to the silver load. With ``check_quality``, a load
-    that is much worse than those before it fails its stage, so that gold is not published from it.
+    that is much worse than those before it ends the run at once, so that gold is not published from it.
     """
 
     def load_silver() -> int:
@@ -117,7 +117,7 @@ def _run_stage(
         except Exception as error:
             status = EMPTY if isinstance(error, NoDataError) else FAILED
             journal.record(StageResult(stage, status, attempt, error=str(error)))
-            if status == EMPTY or attempt > retries:
+            if isinstance(error, NoDataError | QualityError) or attempt > retries:
                 raise StageError(f"Stage {stage} stopped the run: {error}") from error
             log.warning("Stage %s failed on attempt %d and is retried: %s", stage, attempt, error)
             time.sleep(delay_seconds * 2 ** (attempt - 1))

@@ -35,7 +35,7 @@ def check_quality(lake: Lake, run_date: date) -> None:
     unmeasured = baseline.difference(lake.quality_metrics.dates())
     write_quality_metrics(lake, lake.prices.read_dates({*unmeasured, run_date}))
 
-    alerts = quality.quality_alerts(lake.quality_metrics.read_dates({*baseline, run_date}))
+    alerts = quality.quality_alerts(_pool_price_checks(lake.quality_metrics.read_dates({*baseline, run_date})))
     findings = [
         f"{alert.check_name} on {alert.failed_share:.1%} of rows instead of {alert.usual_share:.1%}"
         for alert in alerts.where(F.col("snapshot_date") == run_date).collect()
@@ -61,3 +61,12 @@ def score_quotes(lake: Lake, run_date: date) -> int:
     moves = anomalies.daily_moves(lake.prices.read_between(run_date - ANOMALY_LOOK_BACK, run_date))
     scores = anomalies.score(moves.where(F.col("snapshot_date") == run_date), model)
     return lake.anomaly_scores.replace(scores, [run_date])
+
+
+def _pool_price_checks(metrics: DataFrame) -> DataFrame:
+    """Count missing and nonpositive prices as one check, since filling turns the first into the second."""
+    name = F.col("check_name")
+    pooled_name = F.when(name.isin("missing_price", "nonpositive_price"), "unusable_price").otherwise(name)
+    return metrics.groupBy("snapshot_date", "total_rows", pooled_name.alias("check_name")).agg(
+        F.sum("failed_rows").alias("failed_rows"), F.sum("failed_share").alias("failed_share")
+    )

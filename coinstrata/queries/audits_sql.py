@@ -202,7 +202,7 @@ SILVER_QUALITY_ALERTS = f"""
 SELECT snapshot_date, check_name, failed_rows, failed_share, median(failed_share) OVER earlier AS usual_share
 FROM ({SILVER_QUALITY_METRICS})
 WINDOW earlier AS (PARTITION BY check_name ORDER BY snapshot_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
-QUALIFY count(*) OVER earlier >= 3 AND failed_share > 2 * usual_share + 0.01"""
+QUALIFY count(*) OVER earlier >= 3 AND failed_share > 2 * usual_share + greatest(0.01, 1 / sqrt(total_rows))"""
 
 COIN_COVERAGE_GAPS = f"""
 WITH {HISTORY},

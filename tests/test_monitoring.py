@@ -8,24 +8,33 @@ from tests.compare import assert_same_rows, rows_of
 
 
 def test_the_quality_check_accepts_the_usual_dirt_and_refuses_a_much_worse_date(spark, lake):
-    missing_per_day = {1: 1, 2: 9, 3: 1, 4: 2, 5: 6}
+    missing_per_day = {1: 10, 2: 90, 3: 10, 4: 20, 5: 60}
     rows = [
         price(f"coin-{coin}", number, None if coin < missing else 1.0)
         for number, missing in missing_per_day.items()
-        for coin in range(10)
+        for coin in range(100)
     ]
     lake.prices.append(history(spark, *rows))
     monitoring.check_quality(lake, day(4))
-    with pytest.raises(QualityError, match="has missing_price on 60.0% of rows instead of 15.0%$"):
+    with pytest.raises(QualityError, match="has unusable_price on 60.0% of rows instead of 15.0%$"):
         monitoring.check_quality(lake, day(5))
     with pytest.raises(NoDataError):
         monitoring.check_quality(lake, day(6))
 
 
+def test_neither_filled_prices_nor_a_few_more_bad_rows_fail_the_quality_check(spark, lake):
+    unfilled = [price(f"coin-{coin}", number, None if coin < 30 else 1.0) for number in (1, 2, 3) for coin in range(99)]
+    filled = [price(f"coin-{coin}", 4, 0.0 if coin < 30 else 1.0) for coin in range(96)]
+    lake.prices.append(history(spark, *unfilled, *filled, *(price(None, 4) for _ in range(3))))
+    monitoring.check_quality(lake, day(4))
+
+
 def test_a_checked_daily_run_publishes_nothing_from_a_bad_load(spark, lake):
     lake.prices.append(history(spark, *(price("a", number) for number in (1, 2, 3))))
+    without_caps = quotes(spark, *(quote(coin, at(4), None) for coin in "abcd"))
     with pytest.raises(StageError, match="missing_market_cap"):
-        daily.run_daily(lake, quotes(spark, quote("a", at(4), None)), day(4), check_quality=True, retries=0)
+        daily.run_daily(lake, without_caps, day(4), check_quality=True)
+    assert [result.status for result in daily.RunJournal(lake, day(4)).attempts()] == ["succeeded", "failed"]
     assert not data_files(lake.path("gold"))
 
 
@@ -39,3 +48,9 @@ def test_the_saved_anomaly_model_scores_one_date_as_the_training_did(spark, lake
     assert monitoring.score_quotes(lake, day(4)) == 20
     assert_same_rows(lake.anomaly_scores.read().select(*trained.columns), trained)
     assert rows_of(lake.anomaly_scores.read().where("is_anomaly").select("coin_id")) == [("coin-0",)]
+
+
+def test_a_bad_first_quote_is_flagged_and_the_days_after_it_are_not(spark, lake):
+    rows = [price(f"coin-{coin}", number) for coin in range(20) for number in range(1, 6)]
+    scored = monitoring.train_anomaly_model(lake, history(spark, *rows, price("coin-0", 1, 100.0), price("once", 1)))
+    assert rows_of(scored.where("is_anomaly").select("coin_id", "snapshot_date")) == [("coin-0", day(1))]
