@@ -1,6 +1,7 @@
 """Jobs that publish the gold tables. ``history`` is the lake's silver table unless another is given."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -37,7 +38,7 @@ def publish_day(
     """
     if read_history(lake, history, run_date, run_date).isEmpty():
         raise NoDataError(f"No silver rows for {run_date}")
-    counts = _replace(lake, _build(lake, history, tables, [run_date]), run_date, run_date)
+    counts = _publish(lake, history, tables, [run_date], run_date, run_date)
     log.info("Published %s: %s", run_date, counts)
     return counts
 
@@ -56,7 +57,7 @@ def backfill(
     dates = distinct_dates(with_coin(read_history(lake, history, start, end)))
     if not dates:
         raise NoDataError(f"No silver rows from {start or 'the start'} to {end or 'the end'}")
-    counts = _replace(lake, _build(lake, history, tables, dates), start, end)
+    counts = _publish(lake, history, tables, dates, start, end)
     log.info("Rebuilt %s to %s: %s", dates[0], dates[-1], counts)
     return counts
 
@@ -114,36 +115,42 @@ def _restate(table: DatedTable, rank: Transform, daily_prices: DataFrame) -> Dat
     return restated
 
 
-def _build(
-    lake: Lake, history: DataFrame | None, tables: Sequence[str], dates: Sequence[date]
-) -> dict[str, DataFrame]:
-    """The rows of some gold tables for the sorted dates. Only the trends read silver before the first of them."""
-    built = {}
+def _publish(
+    lake: Lake,
+    history: DataFrame | None,
+    tables: Sequence[str],
+    dates: Sequence[date],
+    start: date | None,
+    end: date | None,
+) -> dict[str, int]:
+    """Make the rows of the sorted ``dates`` all that some gold tables hold from ``start`` to ``end``."""
+
+    def replace(name: str, rows: DataFrame) -> int:
+        return lake.gold[name].replace(rows, lake.gold[name].dates(start, end))
+
+    def publish_lists(names: Sequence[str]) -> dict[str, int]:
+        lists = _top_lists(read_history(lake, history, dates[0], dates[-1]), names)
+        return side_by_side(lake.spark, {name: partial(replace, name, rows) for name, rows in lists.items()})
+
+    jobs = {}
     if names := [name for name in _TOP_LISTS if name in tables]:
-        rows = read_history(lake, history, dates[0], dates[-1])
-        if len(names) == 1:
-            built[names[0]] = _TOP_LISTS[names[0]](rows)
-        else:
-            lists = materialize(leaders.both_lists(rows))
-            built |= {name: lists.where(F.col("table_name") == name) for name in names}
+        jobs["lists"] = partial(publish_lists, names)
     if "coin_trends" in tables:
-        if history is None and len(dates) == 1:
-            built["coin_trends"] = _carried_trends(lake, dates[0])
-        else:
-            built["coin_trends"] = trends.coin_trends(read_history(lake, history, end=dates[-1]), dates)
-    return {name: built[name] for name in tables}
+        jobs["trends"] = lambda: {"coin_trends": replace("coin_trends", _trends(lake, history, dates))}
+    counts = ChainMap(*side_by_side(lake.spark, jobs).values())
+    return {name: counts[name] for name in tables}
 
 
-def _carried_trends(lake: Lake, report_date: date) -> DataFrame:
-    summaries = running_summary(
-        lake.prices, lake.trend_summaries, report_date, trends.summarise, trends.merge_summaries
-    )
-    return trends.with_figures(with_coin(summaries)).withColumn("report_date", F.lit(report_date))
+def _top_lists(history: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
+    if len(names) == 1:
+        return {name: _TOP_LISTS[name](history) for name in names}
+    lists = materialize(leaders.both_lists(history))
+    return {name: lists.where(F.col("table_name") == name) for name in names}
 
 
-def _replace(lake: Lake, built: dict[str, DataFrame], start: date | None, end: date | None) -> dict[str, int]:
-    """Make the built rows all that their tables hold from ``start`` to ``end``."""
-    writes = {
-        name: partial(lake.gold[name].replace, rows, lake.gold[name].dates(start, end)) for name, rows in built.items()
-    }
-    return side_by_side(lake.spark, writes)
+def _trends(lake: Lake, history: DataFrame | None, dates: Sequence[date]) -> DataFrame:
+    """One date of the lake's own history builds on saved summaries. Anything else takes a pass over it."""
+    if history is not None or len(dates) > 1:
+        return trends.coin_trends(read_history(lake, history, end=dates[-1]), dates)
+    summaries = running_summary(lake.prices, lake.trend_summaries, dates[0], trends.summarise, trends.merge_summaries)
+    return trends.with_figures(with_coin(summaries)).withColumn("report_date", F.lit(dates[0]))
