@@ -1,16 +1,18 @@
 """Listing, reading and writing whole files inside tasks, through Arrow's file systems.
 
 Spark's file sources cannot write a file under a given name, and their scans pass over empty and hidden
-files. Paths here are relative to a fully qualified ``root``.
+files. Paths here are relative to a fully qualified ``root``. The endpoint and keys of an object store are
+those of the session, so raw files and tables share one configuration.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, S3FileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,45 @@ Batches = Iterator[pa.RecordBatch]
 _ENTRIES = "path string, size_bytes bigint, modified_at timestamp"
 # On these stores an upload becomes visible only once it is complete.
 _ATOMIC_UPLOADS = ("s3", "gcs")
+# Hadoop's settings below "fs.s3a.", and Arrow's names for them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "connection.ssl.enabled": "scheme",
+}
+
+
+@dataclass(frozen=True)
+class FileStore:
+    """A root folder and what a task needs in order to reach it."""
+
+    root: str
+    s3_options: dict[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "FileStore":
+        """Take over the session's S3A settings. As in Spark, a bucket's own come first, then those set at run time."""
+        location = urlsplit(root)
+        if location.scheme not in ("s3", "s3a"):
+            return cls(root)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        options = {
+            option: value
+            for name, option in _S3_OPTIONS.items()
+            if (value := settings.get(f"fs.s3a.bucket.{location.netloc}.{name}") or settings.get(f"fs.s3a.{name}"))
+        }
+        if "scheme" in options:
+            options["scheme"] = "http" if options["scheme"].lower() == "false" else "https"
+        return cls(root, {} if options == {"scheme": "https"} else options)
+
+    def open(self) -> tuple[FileSystem, str]:
+        """The file system, and the root's path in it."""
+        if self.s3_options:
+            return S3FileSystem(**self.s3_options), self.root.partition("://")[2]
+        return FileSystem.from_uri(quote(self.root, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def list_files(spark: SparkSession, root: str, folders: Sequence[str], levels: int = 0) -> DataFrame:
@@ -31,17 +72,18 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str], levels: i
     The first ``levels`` of the tree are opened one at a time, and the folders found there are shared out
     anew. With enough levels to reach the date folders, no task has to list more than a date at once.
     """
+    store = FileStore.of(spark, root)
     entries = small_frame(spark, [(folder, None, None) for folder in folders], _ENTRIES)
     for _ in range(levels):
-        entries = entries.mapInArrow(partial(_open_folders, root, False), _ENTRIES)
+        entries = entries.mapInArrow(partial(_open_folders, store, False), _ENTRIES)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    return entries.mapInArrow(partial(_open_folders, root, True), _ENTRIES).dropna(subset="size_bytes")
+    return entries.mapInArrow(partial(_open_folders, store, True), _ENTRIES).dropna(subset="size_bytes")
 
 
 def read_texts(root: str, listed: DataFrame) -> DataFrame:
     """The files of a listing, with their time as ``landed_at`` and their text as ``body``."""
     files = listed.select("path", F.col("modified_at").alias("landed_at"))
-    return files.mapInArrow(partial(_read_files, root), schemas.RAW_FILES)
+    return files.mapInArrow(partial(_read_files, FileStore.of(listed.sparkSession, root)), schemas.RAW_FILES)
 
 
 def write_texts(root: str, files: DataFrame) -> int:
@@ -49,18 +91,14 @@ def write_texts(root: str, files: DataFrame) -> int:
 
     Each file appears whole, and a retried task writes the same files again.
     """
-    seen = Observation()
-    written = files.select("path", "body").mapInArrow(partial(_write_files, root), "path string")
+    seen, store = Observation(), FileStore.of(files.sparkSession, root)
+    written = files.select("path", "body").mapInArrow(partial(_write_files, store), "path string")
     written.observe(seen, F.count("*").alias("files")).write.format("noop").mode("append").save()
     return seen.get["files"]
 
 
-def _open_filesystem(root: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(root, safe=":/@").replace("s3a://", "s3://", 1))
-
-
-def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:
-    filesystem, base = _open_filesystem(root)
+def _open_folders(store: FileStore, recursive: bool, batches: Batches) -> Batches:
+    filesystem, base = store.open()
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid())
         for folder in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
@@ -71,8 +109,8 @@ def _open_folders(root: str, recursive: bool, batches: Batches) -> Batches:
             yield pa.record_batch([paths, sizes, [entry.mtime for entry in found]], schema=batch.schema)
 
 
-def _read_files(root: str, batches: Batches) -> Batches:
-    filesystem, base = _open_filesystem(root)
+def _read_files(store: FileStore, batches: Batches) -> Batches:
+    filesystem, base = store.open()
     for batch in batches:
         for row_no, path in enumerate(batch["path"].to_pylist()):
             with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
@@ -80,8 +118,8 @@ def _read_files(root: str, batches: Batches) -> Batches:
             yield batch.slice(row_no, 1).append_column("body", pa.array([body]))
 
 
-def _write_files(root: str, batches: Batches) -> Batches:
-    filesystem, base = _open_filesystem(root)
+def _write_files(store: FileStore, batches: Batches) -> Batches:
+    filesystem, base = store.open()
     for batch in batches:
         for path, body in zip(batch["path"].to_pylist(), batch["body"], strict=True):
             _write_file(filesystem, f"{base}/{path}", body.as_buffer())
