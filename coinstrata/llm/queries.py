@@ -1,10 +1,31 @@
 """Each operator applied to a whole corpus, with production parameters. All take ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstrata.llm import decontamination, passages, quality, simhash
+from coinstrata.llm import decontamination, licences, mixing, passages, pii, quality, simhash, toxicity, web_archives
 from coinstrata.llm.corpus import Corpus
+from coinstrata.llm.pii_candidates import BASE_KINDS
+from coinstrata.sources.scratch import materialize, scratch_folder
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the counts and a digest of its well-formed personal data, and all spans to redact."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    found = pii.find_personal_data(_texts(spark, data_dir), pii.default_detector(spark))
+    base = F.filter("spans", lambda span: span["base"])
+    counts = {f"n_{kind}": F.size(base) - F.size(F.array_remove(base["kind"], kind)) for kind in BASE_KINDS}
+    return found.select(
+        "doc_id",
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +33,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(_texts(spark, data_dir)).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model trained on the labels, and whether its label was held out of training."""
+    docs = _texts(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, Corpus(spark, data_dir).labels()))
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words ``taken`` from each document for a mix of the corpus's size in which sources weigh 1, 2, 3 in turn."""
+    sized = materialize(Corpus(spark, data_dir).documents().select("doc_id", "source", mixing.word_count().alias("size")))
+    planned = mixing.plan_mix(sized, mixing.weights_in_turn(sized))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has. ``has_repeat`` marks both ends of a repeat."""
     docs = _texts(spark, data_dir)
@@ -23,6 +59,14 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", has_repeat, "n_repeats", "removed_bytes", "source_ids", "text")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a temporary folder, and describe each one's record as it is read back from there."""
+    root = scratch_folder(spark, "archive").path
+    packages = web_archives.write_packages(Corpus(spark, data_dir).pages(), root, datetime.now(UTC))
+    records = web_archives.resolve_revisits(web_archives.read_packages(packages, root, with_payload=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which ones, and the fewest edits to any of them."""
     docs = _texts(spark, data_dir)
@@ -42,5 +86,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, the most restrictive category among them, and the closest match."""
+    scanned = licences.scan_licences(_texts(spark, data_dir))
+    return scanned.select(
+        "doc_id",
+        F.array_join(F.sort_array(F.array_distinct("licences.licence")), ",").alias("licence_ids"),
+        "licence_category",
+        F.array_max("licences.dice").alias("best_dice"),
+        F.to_json("licences").alias("matches"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corpus(spark, data_dir).documents().select("doc_id", "text")
