@@ -14,14 +14,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.llm.transcript_lines import FEATURE_SIZES, HEADING, ROLES, UNKNOWN, Line, observe, speaker_style, split_lines
+from coinstrata.llm.transcript_lines import (
+    FEATURE_SIZES,
+    HEADING,
+    ROLES,
+    UNKNOWN,
+    Line,
+    marker_values,
+    observe,
+    speaker_style,
+    split_lines,
+)
 from coinstrata.llm.words import Batches, per_text, sliced
 
 # State 2r opens a turn of role r, and state 2r + 1 continues it. The row after the states is that of the start.
 _STATES = 2 * len(ROLES)
 # Counts have a row per state, with a column for each next state and then one for each value of each feature.
 _FEATURE_COLUMNS = np.cumsum([_STATES, *FEATURE_SIZES])
-_SMOOTHING = 0.01
+# Every probability gets a floor, so that a value never seen favours no state. That of markers is far lower than that of
+# transitions and other features: a well-known name outweighs an unusual order or length.
+_FLOOR, _MARKER_FLOOR = 1e-3, 1e-15
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 # Invented transcripts that are always counted, so that a corpus without well-known names still gives a model.
@@ -64,10 +76,14 @@ def fit_roles(transcripts: DataFrame) -> RoleModel:
     counts = _count(_PRIOR_TRANSCRIPTS)
     for cell, seen in partial_counts.groupBy("cell").sum("seen").collect():
         counts.flat[cell] += seen
+    for role in range(len(ROLES)):
+        counts[2 * role, _STATES + marker_values(role)] += 1
 
-    shares = [block / np.maximum(block.sum(axis=1, keepdims=True), 1) for block in np.hsplit(counts, _FEATURE_COLUMNS[:-1])]
-    # One floor for all states, so that a value never seen favours none of them.
-    scores = np.log(np.hstack(shares) + _SMOOTHING / counts[:, :_STATES].sum())
+    blocks = np.hsplit(counts, _FEATURE_COLUMNS[:-1])
+    shares = np.hstack([block / np.maximum(block.sum(axis=1, keepdims=True), 1) for block in blocks])
+    floors = np.full(counts.shape[1], _FLOOR)
+    floors[slice(*_FEATURE_COLUMNS[:2])] = _MARKER_FLOOR
+    scores = np.log(shares + floors)
     for role in range(len(ROLES)):
         scores[np.arange(_STATES + 1) // 2 != role, 2 * role + 1] = -np.inf
     return RoleModel(scores)

@@ -76,10 +76,15 @@ def speaker_style(lines: list[Line]) -> int:
     return min(markers, key=lambda line: line.name_class == UNKNOWN).style if markers else 0
 
 
+def marker_values(name_class: int) -> np.ndarray:
+    """The values of the first feature for a speaker's marker with a name of this class."""
+    return 2 * (_SPEAKER + 2 * name_class) + np.arange(4)
+
+
 def observe(lines: list[Line]) -> np.ndarray:
     """Four features for each line.
 
-    1. Its kind of marker, whether that name recurs, and whether a blank line or nothing comes before it.
+    1. Its kind of marker, whether that name recurs or hardly could, and whether a blank line or nothing comes before it.
     2. Which of how many speakers it names, in order of appearance.
     3. The order of magnitude of the text from it to the next speaker, or without speakers to the next blank line.
     4. Whether it ends like a question, like a statement or neither.
@@ -88,6 +93,7 @@ def observe(lines: list[Line]) -> np.ndarray:
     is_speaker = [0 < line.style == style and line.name_class != HEADING for line in lines]
     uses = Counter(line.name for line, speaks in zip(lines, is_speaker, strict=True) if speaks)
     order = {name: 1 + min(number, 3) + 4 * min(len(uses) - 1, 2) for number, name in enumerate(uses)}
+    is_brief = uses.total() < 2 * len(uses)
     features, block_size = [], 0
     for number in reversed(range(len(lines))):
         line = lines[number]
@@ -95,7 +101,7 @@ def observe(lines: list[Line]) -> np.ndarray:
         if not style:
             kind = _UNMARKED_TRANSCRIPT
         elif line.style == style:
-            kind = _SPEAKER + 2 * line.name_class + (uses[line.name] > 1 or uses.total() <= 2 * len(uses) - 1)
+            kind = _SPEAKER + 2 * line.name_class + (uses[line.name] > 1 or is_brief)
         else:
             kind = _STRAY_MARKER if line.style else _NO_MARKER
         block_size += len(line.content)
