@@ -1,11 +1,11 @@
 """UTC calendar arithmetic on epoch microseconds, so that no result depends on the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coinstrata.functions import ColumnOrName
+from coinstrata.functions import ColumnOrName, as_column
 
 # Durations in microseconds.
 SECOND = 1_000_000
@@ -35,6 +35,12 @@ def utc_date(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot_number(moment, DAY).cast("int"))
 
 
+def is_on_utc_date(moment: ColumnOrName, day: date) -> Column:
+    """Whether a moment lies on a date, as a range that scans can push down."""
+    midnight = datetime.combine(day, time.min, UTC)
+    return (as_column(moment) >= midnight) & (as_column(moment) < midnight + timedelta(days=1))
+
+
 def utc_time_digits(moment: ColumnOrName) -> Column:
     """The UTC time of day as ``HHMMSS``."""
     units = ((HOUR, 24), (MINUTE, 60), (SECOND, 60))

@@ -1,5 +1,6 @@
 """The date axis. Tables grow by coins and ticks, not by dates, so a list of dates is always small."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
@@ -11,6 +12,8 @@ from coinstrata.functions import ColumnOrName
 from coinstrata.functions.times import from_micros
 from coinstrata.sources.scratch import small_frame
 
+DATE_PARTS = ("year", "month", "day")
+
 
 def distinct_dates(rows: DataFrame, column: ColumnOrName = "snapshot_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
@@ -37,12 +40,22 @@ def dates_between(dates: Iterable[date], start: date | None, end: date | None) -
 
 
 def within_dates(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """The rows whose snapshot date lies from ``start`` to ``end``, both inclusive and both optional."""
+    """The rows whose snapshot date lies from ``start`` to ``end``, both inclusive and both optional.
+
+    If the rows still have the ``DATE_PARTS`` that the date was made of, those are filtered too, which a scan can
+    push down, and then dropped.
+    """
+    year, month, day = map(F.col, DATE_PARTS)
+    for bound, is_within in ((start, operator.gt), (end, operator.lt)):
+        if bound and set(DATE_PARTS) <= set(rows.columns):
+            by_day = is_within(day, bound.day) | (day == bound.day)
+            by_month = is_within(month, bound.month) | ((month == bound.month) & by_day)
+            rows = rows.where(is_within(year, bound.year) | ((year == bound.year) & by_month))
     if start:
         rows = rows.where(F.col("snapshot_date") >= start)
     if end:
         rows = rows.where(F.col("snapshot_date") <= end)
-    return rows
+    return rows.drop(*DATE_PARTS)
 
 
 def numbered_dates(spark: SparkSession, dates: Sequence[date], column: str = "snapshot_date") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coinstrata.errors import NoDataError
-from coinstrata.functions.times import utc_date
+from coinstrata.functions.times import is_on_utc_date
 from coinstrata.operators import polls, records
 from coinstrata.operators.layout import rebalance_by_date
 from coinstrata.sources.lake import Lake
@@ -30,7 +30,7 @@ def ingest(
     A file is named after its poll, so a rerun writes the same files and touches no others.
     """
     if run_date:
-        quotes = quotes.where(utc_date("polled_at") == run_date)
+        quotes = quotes.where(is_on_utc_date("polled_at", run_date))
     seen = Observation()
     files = polls.page_files(polls.paginate(quotes, page_size, pages))
     file_count = lake.raw.write(files.observe(seen, F.sum("record_count").alias("records")))

@@ -39,7 +39,7 @@ def bronze_to_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and fill the newest date's raw files, and return its new silver partition."""
     extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
     run_date = land_newest_files(lake, extract.raw_files())
-    silver.load_day(lake, run_date, history=extract.history())
+    silver.load_day(lake, run_date, history=extract.prunable_history())
     return lake.prices.read_dates([run_date]).select(*DAILY_KEY, *RECORD_COLUMNS, "source_file")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from coinstrata import schemas
 from coinstrata.errors import NoDataError
+from coinstrata.operators.calendar import DATE_PARTS
 from coinstrata.operators.layout import spread
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.storage import Folder
@@ -33,6 +34,10 @@ class Extract:
 
     def history(self) -> DataFrame:
         """The silver history as loads appended it, with year, month and day as one ``snapshot_date``."""
+        return self.prunable_history().drop(*DATE_PARTS)
+
+    def prunable_history(self) -> DataFrame:
+        """The history with its stored date columns too, for jobs that read only some dates of it."""
         return _with_snapshot_date(self._read("silver_prices", _STORED_HISTORY))
 
     def revisions(self) -> DataFrame:
@@ -68,7 +73,7 @@ class LakeExtract(Extract):
     def raw_files(self) -> DataFrame:
         return self._lake.raw.read_all()
 
-    def history(self) -> DataFrame:
+    def prunable_history(self) -> DataFrame:
         return self._lake.prices.read()
 
     def ticks(self) -> DataFrame:
@@ -102,9 +107,8 @@ def read_foreign_history(spark: SparkSession, path: str) -> DataFrame:
         "source_file": F.coalesce("source_file", "_metadata.file_name"),
         "record_no": F.coalesce("record_no", (F.col("_metadata.row_index") + 1).cast("int")),
     }
-    return _with_snapshot_date(rows.withColumns(origin))
+    return _with_snapshot_date(rows.withColumns(origin)).drop(*DATE_PARTS)
 
 
 def _with_snapshot_date(rows: DataFrame) -> DataFrame:
-    date_parts = ("year", "month", "day")
-    return rows.withColumn("snapshot_date", F.make_date(*date_parts)).drop(*date_parts)
+    return rows.withColumn("snapshot_date", F.make_date(*DATE_PARTS))
