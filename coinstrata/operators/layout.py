@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The size of a data file that compaction aims at and audits expect.
+TARGET_FILE_BYTES = 128 * 2**20
+
 _MIN_DATE_BUCKETS = 256
 
 
@@ -31,3 +34,13 @@ def rebalance_by_date(rows: DataFrame, date_column: str) -> DataFrame:
     """
     buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_DATE_BUCKETS)
     return rows.hint("rebalance", buckets, date_column)
+
+
+def pack_by_date(rows: DataFrame, date_column: str, file_count: float) -> DataFrame:
+    """Lay stored rows out for files that each hold a ``file_count``-th of them or more, or else a whole date."""
+    counts = rows.groupBy(date_column).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    files = counts.select(date_column, F.greatest(F.floor(share * file_count), F.lit(1)).alias("files_of_date"))
+    file_no = F.pmod(F.xxhash64(*rows.columns), F.col("files_of_date"))
+    tasks = int(file_count) + rows.sparkSession.sparkContext.defaultParallelism
+    return rows.join(F.broadcast(files), date_column).repartition(tasks, date_column, file_no).select(*rows.columns)

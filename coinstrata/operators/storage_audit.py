@@ -7,10 +7,9 @@ from coinstrata.functions.paths import GOLD_DATE_FOLDER, RAW_DATE_FOLDERS, SILVE
 from coinstrata.functions.times import DAY, MINUTE, micros_between
 from coinstrata.operators.calendar import along_dates
 from coinstrata.operators.history import with_coin
+from coinstrata.operators.layout import TARGET_FILE_BYTES
 from coinstrata.schemas import GOLD_TABLES
 
-TARGET_FILE_BYTES = 128 * 2**20
-
 # Each dataset's key prefix, and the date folders that follow it.
 _DATASETS = {
     "bronze": ("raw/", RAW_DATE_FOLDERS),
@@ -18,8 +17,10 @@ _DATASETS = {
     **{table: (f"gold/{table}/", GOLD_DATE_FOLDER) for table in GOLD_TABLES},
 }
 _LAYERS = {"bronze": "raw/", "silver": "silver/", "gold": "gold/"}
-# The folders in which Spark drafts a write, and the endings under which files are uploaded.
+_STAGE = r"\A(.*/)?_staging/[^/]+/rewrite-[^/]+/"
+# The folders in which tables stage a rewrite and Spark drafts a write, and the endings under which files are uploaded.
 _LEFTOVERS = {
+    "dead_stage": _STAGE,
     "stopped_write": r"(^|/)(_temporary|\.(spark-)?staging-[^/]*)/",
     "stopped_upload": r"\.(tmp|draft)\z",
 }
@@ -100,9 +101,20 @@ def archive_plan(objects: DataFrame, min_age_days: int = 30) -> DataFrame:
 
 
 def leftovers(objects: DataFrame, min_age_days: int = 1) -> DataFrame:
-    """What stopped writes and uploads left behind, unless it is young enough to be in use. Deletes nothing."""
-    kind = F.coalesce(*(F.when(F.col("object_key").rlike(pattern), name) for name, pattern in _LEFTOVERS.items()))
-    return objects.select("object_key", kind.alias("kind"), "size_bytes", _age_days(objects)).where(
+    """What stopped writes and uploads left behind, unless it is young enough to be in use. Deletes nothing.
+
+    A stage is dead if it was published or never completed. One that awaits recovery may hold the only copy
+    of its rows, and is never listed.
+    """
+    key = F.col("object_key")
+    stage = F.regexp_extract(key, _STAGE, 0)
+    is_ready, is_published = (F.bool_or(key == F.concat(stage, F.lit(marker))) for marker in ("_READY", "_PUBLISHED"))
+    stages = objects.where(stage != "").groupBy(stage.alias("stage")).agg((is_ready & ~is_published).alias("is_needed"))
+    # Only objects in stages are joined, since all others would share one key.
+    dead = objects.where(stage != "").join(stages.where("is_needed"), stage == F.col("stage"), "left_anti")
+    kind = F.coalesce(*(F.when(key.rlike(pattern), name) for name, pattern in _LEFTOVERS.items()))
+    unneeded = objects.where(stage == "").union(dead)
+    return unneeded.select("object_key", kind.alias("kind"), "size_bytes", _age_days(objects)).where(
         F.col("kind").isNotNull() & (F.col("age_days") >= min_age_days)
     )
 

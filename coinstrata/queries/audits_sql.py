@@ -86,13 +86,20 @@ SELECT dataset, partition_date, count(*) AS file_count, sum(size_bytes)::BIGINT
 FROM table_files GROUP BY 1, 2 HAVING file_count >= 2 * target_file_count"""
 
 STORAGE_LEFTOVERS = """
+WITH listed AS (
+    SELECT *, max(modified_at) OVER () AS now, regexp_extract(object_key, '^(.*/)?_staging/[^/]+/rewrite-[^/]+/') AS stage
+    FROM store_objects
+)
 SELECT object_key,
-       CASE WHEN len([folder FOR folder IN split(object_key, '/')[:-2]
+       CASE WHEN stage || '_READY' IN (SELECT object_key FROM listed WHERE stage != '')
+                 AND stage || '_PUBLISHED' NOT IN (SELECT object_key FROM listed) THEN NULL
+            WHEN stage != '' THEN 'dead_stage'
+            WHEN len([folder FOR folder IN split(object_key, '/')[:-2]
                       IF folder = '_temporary' OR folder LIKE '.staging-%' OR folder LIKE '.spark-staging-%']) > 0
                 THEN 'stopped_write'
             WHEN object_key LIKE '%.tmp' OR object_key LIKE '%.draft' THEN 'stopped_upload' END AS kind,
        size_bytes, ((epoch_us(now) - epoch_us(modified_at)) // 86400000000)::INT AS age_days
-FROM (SELECT *, max(modified_at) OVER () AS now FROM store_objects)
+FROM listed
 WHERE kind IS NOT NULL AND age_days >= 1"""
 
 LAYER_STAGE_LAGS = f"""
