@@ -1,130 +1,188 @@
 """For every coin, the coin whose returns point most nearly the same way.
 
-Random hyperplanes hash the coins into buckets, several times over (Charikar, 2002). Within a bucket
-the search is exhaustive, by matrix products that keep only each coin's best partner. A bucket that is
-too large for one task is cut into tiles that together still cover it, so no candidate is dropped.
+Coins share the market's move, so they crowd in a few directions. The cells of the index are therefore drawn from
+the data, by spherical k-means on how each coin differs from the mean one: a crowd gets as many cells as its size
+calls for. Each coin searches the cells nearest to it, all of each, and a brute-force search for a sample of coins
+decides how many cells that must be.
 """
 
-import math
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.models.vectors import lists_to_matrix, matrix_to_lists, return_series, to_matrix
 from coinstrata.operators.selection import latest_per_key
 from coinstrata.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+Batches = Iterator[pa.RecordBatch]
+
 MIN_RETURNS = 20
-# Two coins at least this similar share a bucket with at least this probability.
-TARGET_SIMILARITY, TARGET_RECALL = 0.8, 0.99
-# A coin with a partner this similar cannot do noticeably better and stops searching.
-GOOD_ENOUGH = 0.985
-TILE_SIZE = 2048
-
-_MIN_BITS = 2
-_SEED = 1
+# Of the sampled coins whose best partner is at least this similar, this share must find one within the tolerance.
+TARGET_SIMILARITY, TARGET_RECALL, TOLERANCE = 0.8, 0.95, 0.02
+CELL_SIZE, TILE_SIZE = 32, 2048
+# The centres go to every task. They are fitted on at most eight coins per cell, and tuned on a further sample.
+MAX_CELLS, TUNING_COINS = 16_384, 1000
+
+_FITTING_COINS_PER_CELL = 8
+_FITTING_PASSES = 6
+_MIN_PROBES = 2
+_ROWS_AT_ONCE = 512
 _MATCHES = "coin_id string, similar_coin_id string, similarity double"
 
 
+class _Cells(NamedTuple):
+    origin: np.ndarray
+    centres: np.ndarray
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For each vector its ``count`` nearest cells, the nearest first."""
+        count, parts = min(count, len(self.centres)), []
+        for start in range(0, len(vectors), _ROWS_AT_ONCE):
+            distances = (self.origin - vectors[start : start + _ROWS_AT_ONCE]) @ self.centres.T
+            chosen = distances.argpartition(count - 1, axis=1)[:, :count]
+            order = np.take_along_axis(distances, chosen, axis=1).argsort(axis=1)
+            parts.append(np.take_along_axis(chosen, order, axis=1).astype(np.int32))
+        return np.concatenate(parts)
+
+
 def most_similar_coins(returns: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each coin with enough returns, the most similar such coin found, and the cosine of the two."""
     series, dates = return_series(returns)
     has_moved = F.exists("series.log_return", lambda value: value != 0)
     eligible = series.where((F.size("series") >= MIN_RETURNS) & has_moved)
-
-    planes = _hyperplanes(eligible.count(), len(dates), tile_size // 2)
-    hashed_schema = "coin_id string, vector array<double>, buckets array<bigint>"
-    coins = materialize(eligible.mapInArrow(partial(_hash_coins, dates, planes), hashed_schema))
-
-    twins = materialize(_find_twins(coins, tile_size))
-    searching = coins.join(twins, "coin_id", "left").withColumn("searches", F.col("similarity").isNull())
-    found = _search_buckets(searching, tile_size).unionByName(twins)
-    return latest_per_key(found, ["coin_id"], ["similarity", "similar_coin_id"])
-
-
-def _hyperplanes(coin_count: int, dimensions: int, bucket_size: int) -> np.ndarray:
-    """Planes by hash table, dimension and bit: enough bits for the bucket size, enough tables for the recall."""
-    bits = max(_MIN_BITS, math.ceil(math.log2(max(coin_count, 1) / bucket_size)))
-    same_bucket = (1 - math.acos(TARGET_SIMILARITY) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - same_bucket))
-    return np.random.default_rng(_SEED).standard_normal((tables, dimensions, bits))
+    direction = F.xxhash64(F.transform("vector", lambda value: F.floor(value * 1e7 + 0.5)))
+    vectors = eligible.mapInArrow(partial(_unit_vectors, dates), "coin_id string, vector array<double>")
+    coins = materialize(vectors.withColumn("direction", direction))
+
+    # No cells can divide coins of one direction. They are each other's best partners, and one of them stands for all.
+    points = materialize(
+        coins.groupBy("direction")
+        .agg(F.min("coin_id").alias("first"), F.max("coin_id").alias("last"), F.min_by("vector", "coin_id").alias("vector"))
+        .withColumn("searches", F.col("first") == F.col("last"))
+    )
+    twins = coins.join(points.where(~F.col("searches")).drop("vector"), "direction").select(
+        "coin_id", F.coalesce(F.nullif("first", "coin_id"), "last").alias("similar_coin_id"), F.lit(1.0).alias("similarity")
+    )
+    tiles = search_tiles(points.select(F.col("first").alias("coin_id"), "vector", "searches"), tile_size)
+    found = tiles.groupBy("cell", "query_block", "target_block").applyInArrow(_best_in_tile, _MATCHES)
+    return latest_per_key(found, ["coin_id"], ["similarity", "similar_coin_id"]).unionByName(twins)
 
 
-def _find_twins(coins: DataFrame, tile_size: int) -> DataFrame:
-    """Match the coins of oversized buckets with near copies in their own block of the first hash table.
+def search_tiles(points: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each point as a target in its own cell and, if it ``searches``, as a query in those that it probes.
 
-    Copies share every bucket, so a crowd of them would make the full search quadratic. This pass is
-    linear, and afterwards they are only searched for and no longer search themselves.
+    A cell with more queries or targets than fit a task is cut into tiles that together still cover it.
     """
-    members = coins.select("coin_id", "vector", F.col("buckets")[0].alias("bucket"), F.lit(True).alias("searches"))
-    block = _block_of("target_blocks")
-    tiled = members.join(_oversized_buckets(members, tile_size), "bucket").withColumns(
-        {"query_block": block, "target_block": block, "is_query": F.lit(True), "is_target": F.lit(True)}
+    cells = _fit_cells(points)
+    probes = _probes_needed(points, cells)
+    log.info("Searching %d of %d cells per coin", probes, len(cells.centres))
+    placed = points.mapInArrow(partial(_with_cells, cells, probes), points.withColumn("cells", F.lit([0])).schema)
+    members = (
+        materialize(placed)
+        .select("coin_id", "vector", "searches", F.posexplode("cells").alias("probe", "cell"))
+        .withColumn("is_home", F.col("probe") == 0)
+        .where(F.col("is_home") | F.col("searches"))
     )
-    return _search_tiles(tiled).where(F.col("similarity") >= GOOD_ENOUGH)
-
-
-def _search_buckets(coins: DataFrame, tile_size: int) -> DataFrame:
-    """Compare every searching coin with every coin in its buckets, block of queries by block of targets."""
-    members = coins.select("coin_id", "vector", F.explode("buckets").alias("bucket"), "searches")
-    sized = members.join(materialize(_oversized_buckets(members, tile_size)), "bucket", "left")
-    own_query, own_target = _block_of("query_blocks"), _block_of("target_blocks")
+    block_counts = members.groupBy("cell").agg(
+        *(F.greatest(F.ceil(F.count_if(role) / tile_size), F.lit(1)) for role in ("searches", "is_home"))
+    )
+    own_query, own_target = (F.pmod(F.xxhash64("coin_id"), F.col(name)) for name in ("query_blocks", "target_blocks"))
 
     def tile(query_block: Column, target_block: Column) -> Column:
         return F.struct(query_block.alias("query_block"), target_block.alias("target_block"))
 
-    def blocks(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
+    def blocks(count: str, role: str) -> Column:
+        return F.when(F.col(role), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array())
 
-    as_target = F.transform(blocks("query_blocks"), lambda block: tile(block, own_target))
-    as_query = F.transform(blocks("target_blocks"), lambda block: tile(own_query, block))
-    tiles = F.when(F.col("searches"), F.array_union(as_target, as_query)).otherwise(as_target)
-    return _search_tiles(
-        sized.fillna(1, ["query_blocks", "target_blocks"])
-        .select("*", F.inline(tiles))
+    as_target = F.transform(blocks("query_blocks", "is_home"), lambda block: tile(block, own_target))
+    as_query = F.transform(blocks("target_blocks", "searches"), lambda block: tile(own_query, block))
+    return (
+        members.join(block_counts.toDF("cell", "query_blocks", "target_blocks"), "cell")
+        .select("*", F.inline(F.array_union(as_target, as_query)))
         .withColumn("is_query", F.col("searches") & (F.col("query_block") == own_query))
-        .withColumn("is_target", F.col("target_block") == own_target)
+        .withColumn("is_target", F.col("is_home") & (F.col("target_block") == own_target))
+        .select("cell", "query_block", "target_block", "coin_id", "vector", "is_query", "is_target")
     )
 
 
-def _oversized_buckets(members: DataFrame, tile_size: int) -> DataFrame:
-    return (
-        members.groupBy("bucket")
-        .agg(
-            F.greatest(F.ceil(F.count_if("searches") / tile_size), F.lit(1)).alias("query_blocks"),
-            F.ceil(F.count("*") / tile_size).alias("target_blocks"),
-        )
-        .where(F.col("target_blocks") > 1)
+def _sample(points: DataFrame, count: int, seed: int) -> pa.Table:
+    return points.orderBy(F.xxhash64("coin_id", F.lit(seed))).limit(count).toArrow()
+
+
+def _fit_cells(points: DataFrame) -> _Cells:
+    cell_count = min(points.count() // CELL_SIZE + 1, MAX_CELLS)
+    sample = _sample(points, cell_count * _FITTING_COINS_PER_CELL, seed=1)
+    if not sample.num_rows:
+        return _Cells(np.empty(0), np.empty((0, 0)))
+    vectors = lists_to_matrix(sample["vector"]).astype(np.float32)
+    origin = vectors.mean(axis=0)
+
+    def cells_towards(directions: np.ndarray) -> _Cells:
+        return _Cells(origin, directions / np.linalg.norm(directions, axis=1, keepdims=True).clip(1e-12))
+
+    cells = cells_towards(vectors[:cell_count] - origin)
+    for _ in range(_FITTING_PASSES):
+        # A trace of the old centre keeps a cell without members in place.
+        sums = cells.centres * 1e-3
+        np.add.at(sums, cells.nearest(vectors, 1)[:, 0], vectors - origin)
+        cells = cells_towards(sums)
+    return cells
+
+
+def _probes_needed(points: DataFrame, cells: _Cells) -> int:
+    """How many cells the sampled coins have to search to reach the target recall. One pass over all points."""
+    queries = _sample(points.where("searches"), TUNING_COINS, seed=2)
+    if not queries.num_rows:
+        return 1
+    vectors = lists_to_matrix(queries["vector"])
+    near_best = partial(_near_best, queries["coin_id"].to_pylist(), vectors, cells)
+    found = points.mapInArrow(near_best, "query bigint, probes bigint, similarity double")
+    best = F.max("similarity").over(Window.partitionBy("query"))
+    needs = (
+        found.groupBy("query", "probes")
+        .agg(F.max("similarity").alias("similarity"))
+        .withColumn("suffices", F.col("similarity") >= best - TOLERANCE)
+        .groupBy("query")
+        .agg(F.min(F.when(F.col("suffices"), F.col("probes"))).alias("probes"), F.max("similarity").alias("best"))
+        .where(F.col("best") >= TARGET_SIMILARITY)
     )
+    counts = [row.probes for row in needs.collect()] or [1]
+    return max(int(np.quantile(counts, TARGET_RECALL, method="higher")), _MIN_PROBES)
 
 
-def _block_of(block_count: str) -> Column:
-    return F.pmod(F.xxhash64("coin_id"), F.col(block_count))
-
-
-def _search_tiles(tiled: DataFrame) -> DataFrame:
-    tile = ["bucket", "query_block", "target_block"]
-    rows = tiled.select(*tile, "coin_id", "vector", "is_query", "is_target")
-    return rows.groupBy(*tile).applyInArrow(_best_in_tile, _MATCHES)
+def _near_best(query_ids: list[str], queries: np.ndarray, cells: _Cells, batches: Batches) -> Batches:
+    """The points that may be near a query's best, and after how many probes the query would reach each."""
+    probe_no = cells.nearest(queries, len(cells.centres)).argsort(axis=1).astype(np.int32) + 1
+    for batch in batches:
+        vectors = lists_to_matrix(pa.chunked_array([batch["vector"]]))
+        cosines = queries @ vectors.T
+        _, as_query, as_point = np.intersect1d(query_ids, batch["coin_id"].to_pylist(), return_indices=True)
+        cosines[as_query, as_point] = -np.inf
+        query, point = np.nonzero(cosines >= cosines.max(axis=1, keepdims=True).clip(TARGET_SIMILARITY) - TOLERANCE)
+        probes = probe_no[query, cells.nearest(vectors, 1)[point, 0]].astype(np.int64)
+        yield pa.record_batch({"query": query, "probes": probes, "similarity": cosines[query, point]})
 
 
-def _hash_coins(
-    dates: Sequence[date], planes: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tables, _, bits = planes.shape
+def _unit_vectors(dates: Sequence[date], batches: Batches) -> Batches:
     for batch in batches:
         matrix = to_matrix(batch["series"], dates)
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        signatures = (matrix @ planes > 0) @ (1 << np.arange(bits))
-        buckets = signatures.T + (np.arange(tables) << bits)
-        yield pa.record_batch(
-            {"coin_id": batch["coin_id"], "vector": matrix_to_lists(matrix), "buckets": matrix_to_lists(buckets)}
-        )
+        yield pa.record_batch({"coin_id": batch["coin_id"], "vector": matrix_to_lists(matrix)})
+
+
+def _with_cells(cells: _Cells, probes: int, batches: Batches) -> Batches:
+    for batch in batches:
+        vectors = lists_to_matrix(pa.chunked_array([batch["vector"]]))
+        yield batch.append_column("cells", matrix_to_lists(cells.nearest(vectors, probes)))
 
 
 def _best_in_tile(tile: pa.Table) -> pa.Table:

@@ -89,6 +89,35 @@ def test_similar_coins_are_found_when_a_third_of_all_coins_are_copies(spark):
     assert_partners_are_near_best(similarity.most_similar_coins(returns_frame(spark, matrix), tile_size=32), matrix)
 
 
+@pytest.mark.parametrize(("strongest_beta", "growth"), [(1.0, 25), (1.3, 40)])
+def test_ten_times_the_coins_of_a_correlated_market_take_far_fewer_than_100_times_the_pairs(
+    spark, monkeypatch, strongest_beta, growth
+):
+    """A quarter of the coins mirror each other. With larger betas, chance makes further partners, which cost more."""
+    search_tiles, pairs = similarity.search_tiles, []
+
+    def counting(*given):
+        tiles = search_tiles(*given)
+        sizes = tiles.groupBy("cell", "query_block", "target_block").agg(F.count_if("is_query") * F.count_if("is_target"))
+        pairs.append(sum(row[-1] for row in sizes.collect()))
+        return tiles
+
+    monkeypatch.setattr(similarity, "search_tiles", counting)
+    random = np.random.default_rng(0)
+    market_move = random.normal(size=60)
+    for count in (400, 4000):
+        returns = random.uniform(0.3, strongest_beta, (count, 1)) * market_move + random.normal(size=(count, 60))
+        returns[::8] = returns[1::8] + 0.3 * random.normal(size=(count // 8, 60))
+        matrix = pd.DataFrame(returns, [f"coin-{n}" for n in range(count)])
+        assert_partners_are_near_best(similarity.most_similar_coins(returns_frame(spark, matrix)), matrix)
+    assert pairs[1] < growth * pairs[0] and pairs[1] < 0.05 * 4000**2
+
+
+def test_coins_with_equal_returns_are_each_others_partners(spark):
+    returns = returns_frame(spark, pd.DataFrame(np.outer([1, 2, 1], np.arange(20.0)), ["a", "b", "c"]))
+    assert rows_of(similarity.most_similar_coins(returns)) == [("a", "c", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)]
+
+
 def test_a_lone_coin_has_no_partner(spark):
     returns = returns_frame(spark, pd.DataFrame(np.ones((1, 20)), ["a"]))
     assert rows_of(similarity.most_similar_coins(returns)) == [("a", None, None)]
