@@ -1,5 +1,9 @@
 """Strict reading of the feed's JSON, in which one bad value must spoil no other."""
 
+import re
+from collections.abc import Callable, Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +12,10 @@ from coinstrata.functions import ColumnOrName
 _NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 # Spark hands over the bare forms of these with quotes around them.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity", '"NaN"', '"Infinity"', '"-Infinity"')
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_BRACE = re.compile(rf'(?:[^"{{}}]++|"{_STRING_CONTENT}")*+([{{}}])')
+_STRING_MARK = "$"
+_RFC_3339 = r"(?i)\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
 def json_array(text: ColumnOrName, element_type: str) -> Column:
@@ -39,9 +47,79 @@ def json_number(text: Column) -> Column:
     )
 
 
+def quote_fractions(text: ColumnOrName, fields: Iterable[str]) -> Column:
+    """JSON in which numbers in some fields are strings, where Spark would respell them, as it does 1.50 as 1.5."""
+    key = rf'"(?:{"|".join(fields)})"\s*:\s*'
+    return F.regexp_replace(text, rf"({key})(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}}])", '$1"$2"')
+
+
+def element_texts(array_text: Column) -> Column:
+    """The source text of each element of a well-formed JSON array of objects, on one line. No value is respelled."""
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([text and _cut_objects(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    return cut(array_text)
+
+
+def mark_strings(text: ColumnOrName) -> Column:
+    """JSON with a mark at the start of every string, keys included.
+
+    Read as text, "1" and 1 look the same. Marked values keep their types, and can be taken apart one level at a
+    time, so that nothing deeper down, such as a repeated key, affects them.
+    """
+    return F.regexp_replace(text, f'"({_STRING_CONTENT}")', rf'"\{_STRING_MARK}$1')
+
+
+def unmarked(value: Column) -> Column:
+    """The string that a marked value is; null if it is of another type."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+
+
+def marked_struct(names: Iterable[str]) -> str:
+    """The type by which some fields of a marked object are read."""
+    return f"struct<{', '.join(f'`{_STRING_MARK}{name}`: string' for name in dict.fromkeys(names))}>"
+
+
+def marked_field(record: Column, path: Sequence[str]) -> Column:
+    """The marked value at a path of keys in a ``marked_struct``; null unless all steps before the last are objects."""
+    value = record[_STRING_MARK + path[0]]
+    for name in path[1:]:
+        value = F.from_json(F.when(value.startswith("{"), value), marked_struct([name]))[_STRING_MARK + name]
+    return value
+
+
 def json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant value."""
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+    """The JSON name for the type of a marked value."""
+    names = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
     lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.when(value.isNull(), "null").otherwise(F.coalesce(lookup[sql_type], F.lit("number")))
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(lookup[F.substring(value, 1, 1)], F.lit("number")))
+
+
+def _strings(value: Column) -> Column:
+    strings = F.transform(F.from_json(F.when(value.startswith("["), value), "array<string>"), unmarked)
+    return F.when(F.forall(strings, lambda string: string.isNotNull()), strings)
+
+
+# How a marked value becomes a column of each type. A value of any other JSON type gives null.
+STRICT_CASTS: dict[str, Callable[[Column], Column]] = {
+    "string": unmarked,
+    "double": lambda value: json_number(F.coalesce(unmarked(value), value)),
+    "bigint": lambda value: value.try_cast("bigint"),
+    "boolean": lambda value: F.when(value.isin("true", "false"), value == "true"),
+    "timestamp": lambda value: F.when(unmarked(value).rlike(_RFC_3339), F.upper(unmarked(value)).try_cast("timestamp")),
+    "array<string>": _strings,
+}
+
+
+def _cut_objects(text: str) -> list[str]:
+    objects, depth, start, place = [], 0, 0, 0
+    while brace := _UP_TO_BRACE.match(text, place):
+        place = brace.end()
+        if not depth:
+            start = brace.start(1)
+        depth += 1 if brace[1] == "{" else -1
+        if not depth:
+            objects.append(text[start:place].replace("\n", " ").replace("\r", " "))
+    return objects

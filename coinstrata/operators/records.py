@@ -1,12 +1,24 @@
 """From raw files (``path``, ``landed_at``, ``body``) to their records. Parsing needs no shuffle."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinstrata.functions.json_values import json_array, json_number, json_type
+from coinstrata.functions.json_values import (
+    STRICT_CASTS,
+    element_texts,
+    json_array,
+    json_number,
+    json_type,
+    mark_strings,
+    marked_field,
+    marked_struct,
+    quote_fractions,
+    unmarked,
+)
 from coinstrata.functions.paths import raw_file_date
 from coinstrata.functions.times import utc_date
 from coinstrata.operators.calendar import distinct_dates
@@ -25,6 +37,14 @@ RECORD_REASONS = ("missing_id", *FIGURE_REASONS)
 _RECORD_TYPE = "struct<" + ", ".join(f"{field}: string" for field in DECLARED_FIELDS) + ">"
 
 
+class AddedField(NamedTuple):
+    """A further field of the feed as a column. ``path`` names it, with dots between the keys of nested objects."""
+
+    column: str
+    data_type: str
+    path: str
+
+
 def dated_files(files: DataFrame) -> DataFrame:
     """The files at ``raw/YYYY/MM/DD/*.json`` with a real date, which becomes ``snapshot_date``."""
     return files.withColumn("snapshot_date", raw_file_date("path")).where(F.col("snapshot_date").isNotNull())
@@ -40,20 +60,24 @@ def record_count() -> Column:
     return F.array_size(json_array("body", "struct<id: string>"))
 
 
-def validate(files: DataFrame, tolerated: Collection[str] = ()) -> DataFrame:
+def validate(files: DataFrame, tolerated: Collection[str] = (), added: Sequence[AddedField] = ()) -> DataFrame:
     """One typed row per record, and one with ``record_no`` 0 per file that gives no records.
 
     ``reason`` says why a row is rejected and is null if it is accepted. Rejected rows keep their raw
     ``content``. Record reasons in ``tolerated`` are not checked; a bad figure then just becomes null.
-    ``file_date`` is the date in the path or, for a bad path, the date of landing.
+    ``file_date`` is the date in the path or, for a bad path, the date of landing. An ``added`` field
+    that is absent or of another type is null, and never a reason.
     """
     is_dated = F.col("snapshot_date").isNotNull()
     # The records' own texts take a second parse, and only rejected records need them.
     may_reject = any(reason not in tolerated for reason in RECORD_REASONS)
+    nothing = F.array().cast("array<string>")
+    further_type = f"array<{marked_struct(field.path.partition('.')[0] for field in added)}>"
     parsed = files.withColumn("snapshot_date", raw_file_date("path")).withColumns(
         {
-            "fields": F.when(is_dated, json_array("body", _RECORD_TYPE)),
-            "text": F.from_json("body", "array<string>") if may_reject else F.array().cast("array<string>"),
+            "fields": F.when(is_dated, json_array(quote_fractions("body", TEXT_FIELDS), _RECORD_TYPE)),
+            "text": F.from_json("body", "array<string>") if may_reject else nothing,
+            "further": F.from_json(mark_strings("body"), further_type) if added else nothing,
         }
     )
     file_reason = (
@@ -69,7 +93,7 @@ def validate(files: DataFrame, tolerated: Collection[str] = ()) -> DataFrame:
         "snapshot_date",
         "file_reason",
         "body",
-        F.posexplode_outer(F.arrays_zip("fields", "text")).alias("position", "entry"),
+        F.posexplode_outer(F.arrays_zip("fields", "text", "further")).alias("position", "entry"),
     )
 
     record = F.col("entry.fields")
@@ -90,6 +114,10 @@ def validate(files: DataFrame, tolerated: Collection[str] = ()) -> DataFrame:
         "landed_at",
         *TEXT_FIELDS.values(),
         *FIGURE_FIELDS.values(),
+        *(
+            STRICT_CASTS[field.data_type](marked_field(F.col("entry.further"), field.path.split("."))).alias(field.column)
+            for field in added
+        ),
         "reason",
         F.when(F.col("reason").isNotNull(), F.coalesce("body", "entry.text")).alias("content"),
     )
@@ -110,11 +138,11 @@ def all_records(files: DataFrame) -> DataFrame:
 
 
 def json_lines(files: DataFrame) -> DataFrame:
-    """Each record of the dated files as one ``line`` of JSON that wraps it, whole, with its origin.
+    """Each record of the dated files as one ``line`` of JSON that wraps its source text with its origin.
 
     A file without records gives one row whose line is null.
     """
-    texts = F.when(record_count().isNotNull(), F.from_json("body", "array<string>"))
+    texts = element_texts(F.when(record_count().isNotNull(), F.col("body")))
     entries = dated_files(files).select(
         "path", "snapshot_date", F.posexplode_outer(texts).alias("position", "text")
     )
@@ -130,12 +158,12 @@ def field_profile(files: DataFrame) -> DataFrame:
     """
 
     def typed_field(entry: Column) -> Column:
-        return F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type"))
+        return F.struct(unmarked(entry["key"]).alias("field_name"), json_type(entry["value"]).alias("json_type"))
 
     shape = F.array_distinct(F.transform(F.map_entries("record"), typed_field))
     shapes = materialize(
         dated_files(files)
-        .select("snapshot_date", F.explode(json_array("body", "map<string, variant>")).alias("record"))
+        .select("snapshot_date", F.explode(json_array(mark_strings("body"), "map<string, string>")).alias("record"))
         .groupBy("snapshot_date", shape.alias("shape"))
         .count()
     )

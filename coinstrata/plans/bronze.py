@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coinstrata.errors import NoDataError
+from coinstrata.functions.json_values import quote_fractions
 from coinstrata.functions.times import is_on_utc_date
 from coinstrata.operators import polls, records
 from coinstrata.operators.layout import rebalance_by_date
@@ -69,7 +70,7 @@ def read_json_lines(lake: Lake) -> DataFrame:
         "source_file",
         "record_no",
         "snapshot_date",
-        F.from_json("record", "id string")["id"].alias("coin_id"),
+        F.from_json(quote_fractions("record", ["id"]), "id string")["id"].alias("coin_id"),
         F.size(F.array_distinct(F.json_object_keys("record"))).alias("field_count"),
         F.col("record").alias("record_json"),
     )
