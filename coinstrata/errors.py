@@ -10,7 +10,11 @@ class NoDataError(LakeError):
 
 
 class VerificationError(LakeError):
-    """Rewritten rows do not match the rows that they were about to replace."""
+    """Rewritten or copied data does not match its original."""
+
+
+class SchemaError(LakeError):
+    """A change to a table's columns would alter what its stored rows mean."""
 
 
 class QualityError(LakeError):

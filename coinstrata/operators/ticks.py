@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinstrata.functions.numbers import clip, is_positive
-from coinstrata.functions.times import DAY, MINUTE, SECOND, micros_between, slot_number, utc_date
+from coinstrata.functions.times import DAY, HOUR, MINUTE, SECOND, micros_between, slot_number, utc_date
 from coinstrata.operators.history import DAILY_KEY, HISTORY_ORDER, daily_closes, with_coin
 from coinstrata.operators.joins import salted_join
 from coinstrata.operators.quality import FRESHNESS_LIMIT
@@ -124,3 +124,27 @@ def time_weighted_prices(ticks: DataFrame) -> DataFrame:
             mean_price("price_sum", F.sum("quote_count")).alias("plain_price"),
         )
     )
+
+
+def join_spans(spans: DataFrame) -> DataFrame:
+    """Merge each coin's spans of ticks, overlapping or not, unless a silence of 24 hours lies between them."""
+    in_order = Window.partitionBy("coin_id").orderBy("first_quoted_at", "last_quoted_at")
+    heard_until = F.max("last_quoted_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("follows_silence", micros_between(heard_until, "first_quoted_at") >= FRESHNESS_LIMIT)
+        .withColumn("span_no", F.count_if("follows_silence").over(in_order))
+        .groupBy("coin_id", "span_no")
+        .agg(F.min("first_quoted_at").alias("first_quoted_at"), F.max("last_quoted_at").alias("last_quoted_at"))
+    )
+
+
+def silences(spans: DataFrame) -> DataFrame:
+    """The gaps of 24 hours or more after joined spans. Those that still last end with the last tick of any coin."""
+    now = spans.agg(F.max("last_quoted_at")).scalar()
+    resumed_at = F.lead("first_quoted_at").over(Window.partitionBy("coin_id").orderBy("first_quoted_at"))
+    length = micros_between("silent_from", F.coalesce("resumed_at", now))
+    return (
+        spans.select("coin_id", F.col("last_quoted_at").alias("silent_from"), resumed_at.alias("resumed_at"))
+        .where(length >= FRESHNESS_LIMIT)
+        .withColumn("silent_hours", length / HOUR)
+    )

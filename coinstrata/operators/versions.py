@@ -16,8 +16,8 @@ from coinstrata.operators.selection import latest_per_key
 from coinstrata.schemas import RECORD_COLUMNS
 from coinstrata.sources.scratch import materialize
 
-LOAD, REVISION, TICK = "load", "revision", "tick"
-# At equal times a tick beats a revision and a revision a load, which is also their alphabetical order.
+LOAD, RAW_FILE, REVISION, TICK = "load", "raw_file", "revision", "tick"
+# At equal times each of these origins beats those before it, which is also their alphabetical order.
 VERSION_ORDER = ("version_at", "origin", "source_file", "sequence_no")
 _VERSION_COLUMNS = (*RECORD_COLUMNS, *VERSION_ORDER)
 
@@ -30,6 +30,10 @@ def from_loads(history: DataFrame) -> DataFrame:
     return _as_versions(history, LOAD, "processed_at", "record_no")
 
 
+def from_raw_records(records: DataFrame) -> DataFrame:
+    return _as_versions(records, RAW_FILE, "landed_at", "record_no")
+
+
 def from_revisions(revisions: DataFrame) -> DataFrame:
     rows = revisions.withColumn("source_file", F.lit(None).cast("string"))
     return _as_versions(rows, REVISION, "revised_at", "revision_id")
@@ -52,6 +56,19 @@ def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return newest(stored.unionByName(changes))
 
 
+def upsert_noting_news(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Like ``upsert``, with ``is_news`` where the last version is not the one that was stored."""
+    rivals = stored.withColumn("is_news", F.lit(False)).unionByName(changes.withColumn("is_news", F.lit(True)))
+    order = [*VERSION_ORDER, ~F.col("is_news")]
+    return latest_per_key(rivals, DAILY_KEY, order, [*_VERSION_COLUMNS, "is_news"], was_loaded=F.bool_or("was_loaded"))
+
+
+def as_history(versions: DataFrame) -> DataFrame:
+    """Versions in the shape of silver rows. Those that come from no file have no ``source_file`` and ``record_no``."""
+    record_no = F.when(F.col("source_file").isNotNull(), F.col("sequence_no")).cast("int").alias("record_no")
+    return versions.select(*DAILY_KEY, *RECORD_COLUMNS, F.col("version_at").alias("processed_at"), "source_file", record_no)
+
+
 def outcome() -> Column:
     """What upserts did to a record of ``newest``, compared with the loads alone."""
     return F.when(F.col("origin") == LOAD, "kept").when(F.col("was_loaded"), "updated").otherwise("inserted")

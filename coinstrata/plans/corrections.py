@@ -39,6 +39,12 @@ def upsert_revisions(lake: Lake, revisions: DataFrame) -> list[date]:
     The newest version of a record wins, so stale and repeated corrections change nothing. Corrections
     without a coin or date are quarantined.
     """
+    quarantine_keyless(lake, revisions)
+    return lake.daily_prices.merge(versions.from_revisions(revisions), versions.upsert)
+
+
+def quarantine_keyless(lake: Lake, revisions: DataFrame) -> None:
+    """Set the revisions without a coin or date aside, each once."""
     keyless = (
         revisions.where(~versions.has_key())
         .distinct()
@@ -47,7 +53,6 @@ def upsert_revisions(lake: Lake, revisions: DataFrame) -> list[date]:
     if issue_dates := distinct_dates(keyless, "revised_date"):
         count = lake.rejected_revisions.append_new(keyless, ["revision_id"], issue_dates)
         log.info("Quarantined %d revisions without a key", count)
-    return lake.daily_prices.merge(versions.from_revisions(revisions), versions.upsert)
 
 
 def record_versions(lake: Lake, new_versions: DataFrame) -> int:

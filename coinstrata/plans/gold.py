@@ -1,5 +1,6 @@
-"""Jobs that publish the gold tables. ``history`` is the lake's silver table unless another is given."""
+"""Jobs that publish the gold tables. ``history`` is the lake's, with its corrections, unless another is given."""
 
+import json
 import logging
 from collections import ChainMap
 from collections.abc import Sequence
@@ -13,12 +14,12 @@ from coinstrata.errors import NoDataError
 from coinstrata.functions.numbers import rounded_liquidity
 from coinstrata.functions.times import from_micros, to_micros
 from coinstrata.operators import leaders, trends, versions
-from coinstrata.operators.calendar import distinct_dates
+from coinstrata.operators.calendar import distinct_dates, within_dates
 from coinstrata.operators.history import finite_figures, with_coin
 from coinstrata.operators.layout import stack
 from coinstrata.plans.concurrency import side_by_side
+from coinstrata.plans.corrected import CorrectedHistory
 from coinstrata.plans.running import running_summary
-from coinstrata.plans.silver import read_history
 from coinstrata.schemas import GOLD_TABLES
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import materialize
@@ -29,6 +30,11 @@ log = logging.getLogger(__name__)
 _TOP_LISTS = {"market_leaders": leaders.market_leaders, "liquidity_analysis": leaders.liquidity_analysis}
 
 
+def read_source(lake: Lake, history: DataFrame | None, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The rows from ``start`` to ``end`` that gold is built from."""
+    return CorrectedHistory(lake).read_between(start, end) if history is None else within_dates(history, start, end)
+
+
 def publish_day(
     lake: Lake, run_date: date, tables: Sequence[str] = GOLD_TABLES, history: DataFrame | None = None
 ) -> dict[str, int]:
@@ -36,7 +42,7 @@ def publish_day(
 
     Run day after day on the lake's own silver table, it reads only the new date, however long the history.
     """
-    if read_history(lake, history, run_date, run_date).isEmpty():
+    if read_source(lake, history, run_date, run_date).isEmpty():
         raise NoDataError(f"No silver rows for {run_date}")
     counts = _publish(lake, history, tables, [run_date], run_date, run_date)
     log.info("Published %s: %s", run_date, counts)
@@ -54,7 +60,7 @@ def backfill(
 
     Each date gets the rows that ``publish_day`` would give it. Dates outside the range stay.
     """
-    dates = distinct_dates(with_coin(read_history(lake, history, start, end)))
+    dates = distinct_dates(with_coin(read_source(lake, history, start, end)))
     if not dates:
         raise NoDataError(f"No silver rows from {start or 'the start'} to {end or 'the end'}")
     counts = _publish(lake, history, tables, dates, start, end)
@@ -66,17 +72,24 @@ def advance_trends(lake: Lake, through: datetime, history: DataFrame | None = No
     """Add the loads made since the last call, up to ``through``, to the trends; return the report date.
 
     The saved state is versioned by the moment that it covers, so an increment counts once however often
-    it is applied. The filter on load times reaches the scan, which skips the data of earlier loads.
-    This suits a history that is only appended to, by loads that have finished by ``through``.
+    it is applied. The state also notes the dates that it covers in full, and while their files stay the same
+    they are not opened again. This suits a history that is only appended to, by loads that have finished by
+    ``through``; corrections play no part.
     """
     state = lake.trend_state
     covered = state.version()
     if covered is None or covered < to_micros(through):
-        increment = read_history(lake, history).where(F.col("processed_at") <= through)
+        digests = lake.prices.digests() if history is None else {}
+        if history is None:
+            settled = json.loads(state.note() or "{}")
+            history = lake.prices.read_dates([day for day in digests if settled.get(str(day)) != digests[day]])
+            for day in distinct_dates(history.where(F.col("processed_at") > through)):
+                del digests[day]
+        increment = history.where(F.col("processed_at") <= through)
         if covered is not None:
             increment = increment.where(F.col("processed_at") > from_micros(covered))
-        summaries = state.read().unionByName(trends.summarise(increment))
-        state.publish(trends.merge_summaries(summaries), to_micros(through))
+        summaries = trends.merge_summaries(state.read().unionByName(trends.summarise(increment)))
+        state.publish(summaries, to_micros(through), json.dumps({str(day): digest for day, digest in digests.items()}))
 
     summaries = state.read()
     report_date = summaries.agg(F.max("last_quote.snapshot_date")).first()[0]
@@ -129,7 +142,7 @@ def _publish(
         return lake.gold[name].replace(rows, lake.gold[name].dates(start, end))
 
     def publish_lists(names: Sequence[str]) -> dict[str, int]:
-        lists = _top_lists(read_history(lake, history, dates[0], dates[-1]), names)
+        lists = _top_lists(read_source(lake, history, dates[0], dates[-1]), names)
         return side_by_side(lake.spark, {name: partial(replace, name, rows) for name, rows in lists.items()})
 
     jobs = {}
@@ -151,6 +164,7 @@ def _top_lists(history: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]
 def _trends(lake: Lake, history: DataFrame | None, dates: Sequence[date]) -> DataFrame:
     """One date of the lake's own history builds on saved summaries. Anything else takes a pass over it."""
     if history is not None or len(dates) > 1:
-        return trends.coin_trends(read_history(lake, history, end=dates[-1]), dates)
-    summaries = running_summary(lake.prices, lake.trend_summaries, dates[0], trends.summarise, trends.merge_summaries)
+        return trends.coin_trends(read_source(lake, history, end=dates[-1]), dates)
+    source = CorrectedHistory(lake)
+    summaries = running_summary(source, lake.trend_summaries, dates[0], trends.summarise, trends.merge_summaries)
     return trends.with_figures(with_coin(summaries)).withColumn("report_date", F.lit(dates[0]))

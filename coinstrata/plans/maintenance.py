@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from coinstrata.errors import VerificationError
 from coinstrata.operators import cleaning
+from coinstrata.operators.layout import TARGET_FILE_BYTES
 from coinstrata.sources.lake import Lake
 
 
-def compact_prices(lake: Lake, start: date | None = None, end: date | None = None) -> dict[date, int]:
+def compact_prices(
+    lake: Lake, start: date | None = None, end: date | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+) -> dict[date, int]:
     """Rewrite silver dates as few large files without exact repeats; return the former row count per date.
 
     Before any old file goes, the new rows, each counted as often as it had occurred, must give the
@@ -19,14 +22,14 @@ def compact_prices(lake: Lake, start: date | None = None, end: date | None = Non
     table = lake.prices
     table.recover()
     dates = table.dates(start, end)
-    before = _fingerprints(table.read_dates(dates), table.columns, F.lit(1))
+    before = checksums(table.read_dates(dates), table.columns, F.lit(1))
 
     def verify(staged: DataFrame) -> None:
-        after = _fingerprints(staged, table.columns, F.col("copies"))
+        after = checksums(staged, table.columns, F.col("copies"))
         if differing := sorted(day for day in before | after if before.get(day) != after.get(day)):
             raise VerificationError(f"Compaction would change the rows of {', '.join(map(str, differing))}")
 
-    table.rewrite(dates, cleaning.collapse_repeats, verify)
+    table.rewrite(dates, cleaning.collapse_repeats, verify, target_file_bytes)
     return {day: row_count for day, (row_count, _) in before.items()}
 
 
@@ -35,7 +38,8 @@ def write_daily_latest(lake: Lake, history: DataFrame) -> int:
     return lake.daily_latest.replace(cleaning.dedupe_by_date(history))
 
 
-def _fingerprints(rows: DataFrame, columns: list[str], copies: Column) -> dict[date, tuple[int, int]]:
+def checksums(rows: DataFrame, columns: list[str], copies: Column) -> dict[date, tuple[int, int]]:
+    """Per date, the row count and a checksum that does not depend on order, with each row counted ``copies`` times."""
     checksum = F.sum(F.hash(*columns).cast("long") * copies.cast("decimal(18,0)"))
     totals = rows.groupBy("snapshot_date").agg(F.sum(copies), checksum).collect()
     return {day: (row_count, int(total)) for day, row_count, total in totals}

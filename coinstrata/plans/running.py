@@ -2,17 +2,24 @@
 
 import logging
 from datetime import date, timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.sources.tables import DatedTable, Transform
+from coinstrata.sources.tables import DatedTable, Transform, fingerprints
 
 log = logging.getLogger(__name__)
 
 
+class DatedSource(Protocol):
+    def digests(self, end: date | None = None) -> dict[date, str]: ...
+
+    def read_between(self, start: date | None, end: date | None) -> DataFrame: ...
+
+
 def running_summary(
-    source: DatedTable, saved: DatedTable, through: date, summarise: Transform, merge: Transform
+    source: DatedSource, saved: DatedTable, through: date, summarise: Transform, merge: Transform
 ) -> DataFrame:
     """``summarise`` of all source rows up to a date. ``merge`` must combine the summaries of disjoint rows.
 
@@ -20,18 +27,21 @@ def running_summary(
     later call adds only the dates since. A late load or a rewrite changes the fingerprints from its date
     on, so the work then starts from the newest summary that still holds.
     """
-    fingerprints = {day: digest for day, digest in source.fingerprints().items() if day <= through}
-    last = max(fingerprints, default=None)
-    base = max((day for day, label in saved.labels().items() if label == fingerprints.get(day)), default=None)
+    current = fingerprints(source.digests(through))
+    kept = [day for day in reversed(saved.dates()) if day in current]
+    base = next((day for day in kept if saved.label_of(day) == current[day]), None)
 
     def read_saved(day: date | None) -> DataFrame:
         return saved.read_dates([day] if day else []).drop(saved.date_column)
 
-    if base != last:
-        summary = summarise(source.read_between(base + timedelta(days=1) if base else None, last))
-        if base:
-            summary = merge(read_saved(base).unionByName(summary))
-        saved.replace(summary.withColumn(saved.date_column, F.lit(last)), [last])
-        saved.label(last, fingerprints[last])
-        log.info("Brought %s from %s up to %s", saved.path, base or "nothing", last)
-    return read_saved(last)
+    # Mending the newest outdated summary on the way leaves one that holds, even if every date changes after its run.
+    for last in [*kept[:1], max(current, default=None)]:
+        if base != last:
+            summary = summarise(source.read_between(base + timedelta(days=1) if base else None, last))
+            if base:
+                summary = merge(read_saved(base).unionByName(summary))
+            saved.replace(summary.withColumn(saved.date_column, F.lit(last)), [last])
+            saved.label(last, current[last])
+            log.info("Brought %s from %s up to %s", saved.path, base or "nothing", last)
+            base = last
+    return read_saved(base)

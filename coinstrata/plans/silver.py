@@ -4,7 +4,7 @@ Jobs with a ``files`` argument take raw files as rows, from ``lake.raw`` or from
 """
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
@@ -56,7 +56,7 @@ def append_day(lake: Lake, run_date: date, run_time: datetime | None = None) ->
 
     This keeps a full history of loads, so a second run appends the date again. ``load_day`` does not.
     """
-    with _screened(lake, lake.raw.read_dates([run_date]), records.RECORD_REASONS) as (rows, report):
+    with screened(lake, lake.raw.read_dates([run_date]), records.RECORD_REASONS) as (rows, report):
         if not report.records_accepted:
             raise NoDataError(f"No raw records for {run_date}")
         report.rows_written = lake.prices.append(_stamped(rows, run_time))
@@ -75,7 +75,7 @@ def load_day(
     With ``fill_missing``, a missing price becomes 0 and a missing volume the coin's last known one, from
     this date's records or from earlier dates of ``history``, by default the lake's silver table.
     """
-    with _screened(lake, lake.raw.read_dates([run_date])) as (rows, report):
+    with screened(lake, lake.raw.read_dates([run_date])) as (rows, report):
         if not report.records_accepted:
             raise NoDataError(f"No valid raw records for {run_date}")
         rows = _stamped(rows, run_time).select(*lake.prices.columns)
@@ -95,7 +95,7 @@ def backfill(
     landed = dates_between(lake.raw.dates() if files is None else records.file_dates(files), start, end)
     missing = sorted(set(landed) - set(_loaded_dates(lake, landed)))
     files = lake.raw.read_dates(missing) if files is None else _files_of(files, missing)
-    with _screened(lake, files) as (rows, report):
+    with screened(lake, files) as (rows, report):
         report.rows_written = lake.prices.replace(cleaning.last_observations(_stamped(rows, None)))
     return report
 
@@ -108,7 +108,7 @@ def merge_late_files(lake: Lake, files: DataFrame) -> tuple[DataFrame, LoadRepor
     """
     lake.prices.recover()
     late_files = _files_of(files, _loaded_dates(lake, records.file_dates(files)))
-    with _screened(lake, late_files, records.FIGURE_REASONS) as (rows, report):
+    with screened(lake, late_files, records.FIGURE_REASONS) as (rows, report):
         late = rows.withColumnRenamed("landed_at", "processed_at")
         merged = materialize(cleaning.merge_observations(lake.prices.read_dates(report.dates), late))
         report.rows_written = lake.prices.rewrite(report.dates, lambda _: merged)
@@ -117,27 +117,42 @@ def merge_late_files(lake: Lake, files: DataFrame) -> tuple[DataFrame, LoadRepor
 
 def append_new_records(lake: Lake, files: DataFrame) -> LoadReport:
     """Append the files' valid records, of whatever date, unless silver already holds them."""
-    with _screened(lake, spread(records.dated_files(files), "path")) as (rows, report):
+    with screened(lake, spread(records.dated_files(files), "path")) as (rows, report):
         rows = finite_figures(_stamped(rows, None))
         report.rows_written = lake.prices.append_new(rows, ["source_file", "record_no"], report.dates)
     return report
 
 
+def append_with_fields(lake: Lake, fields: Sequence[records.AddedField], files: DataFrame | None = None) -> LoadReport:
+    """Widen silver by further fields, and append every record of the raw files that it does not name yet.
+
+    No stored file is rewritten, and all later loads fill the new columns too. Rows are stamped with their file's
+    landing time. Unreadable files are quarantined and counted in the report. A rerun adds nothing.
+    """
+    lake.prices.widen(fields)
+    files = lake.raw.read_dates(lake.raw.dates()) if files is None else files
+    loaded = lake.prices.read().select(F.col("source_file").alias("path")).distinct()
+    unloaded = records.dated_files(files).join(loaded, "path", "left_anti")
+    with screened(lake, unloaded, records.RECORD_REASONS) as (rows, report):
+        report.rows_written = lake.prices.append(rows.withColumnRenamed("landed_at", "processed_at"))
+    return report
+
+
 def validate_files(lake: Lake, files: DataFrame) -> LoadReport:
     """Quarantine every bad file and record without loading anything."""
-    with _screened(lake, files) as (_, report):
+    with screened(lake, files) as (_, report):
         return report
 
 
 @contextmanager
-def _screened(
+def screened(
     lake: Lake, files: DataFrame, tolerated: Collection[str] = ()
 ) -> Iterator[tuple[DataFrame, LoadReport]]:
     """Parse files once, quarantine the rejects, and offer the accepted records with a report to complete."""
     lake.prices.recover()
     is_rejected, is_file = F.col("reason").isNotNull(), F.col("record_no") == 0
     tally = Observation()
-    parsed = records.validate(files, tolerated).observe(
+    parsed = records.validate(files, tolerated, lake.prices.added_fields()).observe(
         tally,
         F.sort_array(F.collect_set("file_date")).alias("dates"),
         F.count_if(is_file).alias("files_rejected"),

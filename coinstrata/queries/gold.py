@@ -49,7 +49,7 @@ def gold_trends_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each date's leaders from its first load, then rerun only the newest date with all its loads."""
-    history, lake = with_coin(open_extract(spark, data_dir).history()), Lake.temporary(spark)
+    history, lake = with_coin(open_extract(spark, data_dir).prunable_history()), Lake.temporary(spark)
     first_times = history.groupBy("snapshot_date").agg(F.min("processed_at").alias("processed_at"))
     first_loads = history.join(F.broadcast(first_times), ["snapshot_date", "processed_at"], "left_semi")
     gold.backfill(lake, tables=["market_leaders"], history=first_loads)
@@ -58,12 +58,14 @@ def gold_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the trends up to two weeks ago, then bring them up to date by two weekly increments."""
+    """Load silver and build the trends up to two weeks ago, then bring both up to date by two weekly increments."""
     history, lake = open_extract(spark, data_dir).history(), Lake.temporary(spark)
     last_load = latest_time(history, "processed_at")
-    for weeks_ago in (2, 1):
-        gold.advance_trends(lake, last_load - timedelta(weeks=weeks_ago), history)
-    report_date = gold.advance_trends(lake, last_load, history)
+    for weeks_ago in (2, 1, 0):
+        through = last_load - timedelta(weeks=weeks_ago)
+        lake.prices.append(history.where(F.col("processed_at") <= through))
+        report_date = gold.advance_trends(lake, through)
+        history = history.where(F.col("processed_at") > through)
     return with_figures(with_coin(lake.trend_state.read())).select(
         *SERIES,
         F.lit(report_date).alias("report_date"),

@@ -38,7 +38,7 @@ def stream_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert ticks into the daily table, so that each coin and date holds its newest quote."""
     extract, lake = open_extract(spark, data_dir), Lake.temporary(spark)
     corrections.upsert_loads(lake, extract.history())
-    feed.replay(lake, extract.path("price_ticks"), landing.upsert_daily_prices, stateful=False)
+    feed.replay(lake, extract.path("price_ticks"), landing.upsert_daily_prices)
     return lake.daily_prices.read().select(*DAILY_KEY, "symbol", *FIGURES, "version_at", "origin")
 
 
@@ -69,23 +69,23 @@ def stream_coin_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten market leaders by their last tick."""
-    stored = _replayed(spark, data_dir, monitors.market_leaders, stateful=False).live_leaders.read()
+    stored = _replayed(spark, data_dir, monitors.market_leaders).live_leaders.read()
     return stored.select("report_date", "rank", "coin_id", "symbol", "price_usd", "market_cap_usd")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first tick per coin, day and direction that is ten percent or more off the last daily close."""
     job = partial(monitors.price_alerts, history=open_extract(spark, data_dir).history())
-    stored = _replayed(spark, data_dir, job, stateful=False).price_alerts.read()
+    stored = _replayed(spark, data_dir, job).price_alerts.read()
     return stored.select("coin_id", "alert_date", "direction", "tick_id", "quoted_at", "price_usd", "base_price")
 
 
 def stream_stale_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of 24 hours or more in a coin's ticks, those that still last included."""
-    return _replayed(spark, data_dir, monitors.stale_coins, stateful=False).silences.read()
+    return monitors.read_silences(_replayed(spark, data_dir, monitors.stale_coins))
 
 
-def _replayed(spark: SparkSession, data_dir: str, *jobs: feed.TickJob, stateful: bool = True) -> Lake:
+def _replayed(spark: SparkSession, data_dir: str, *jobs: feed.TickJob) -> Lake:
     lake = Lake.temporary(spark)
-    feed.replay(lake, open_extract(spark, data_dir).path("price_ticks"), *jobs, stateful=stateful)
+    feed.replay(lake, open_extract(spark, data_dir).path("price_ticks"), *jobs)
     return lake

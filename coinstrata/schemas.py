@@ -16,6 +16,7 @@ MARKET_QUOTES = (
     "current_price double, market_cap double, total_volume double, last_updated timestamp"
 )
 RAW_FILES = "path string, landed_at timestamp, body string"
+SWEPT_FILES = "path string, size_bytes bigint"
 PRICE_REVISIONS = f"revision_id bigint, snapshot_date date, {_RECORD}, revised_at timestamp"
 PRICE_TICKS = (
     f"tick_id bigint, coin_id string, symbol string, {_FIGURES}, quoted_at timestamp, received_at timestamp"
@@ -32,6 +33,8 @@ PRICE_VERSIONS = f"{_VERSION}, snapshot_date date"
 LAST_VOLUMES = (
     "coin_id string, volume_24h double, snapshot_date date, processed_at timestamp, source_file string, record_no int"
 )
+LAST_CLOSES = "coin_id string, snapshot_date date, close_usd double"
+RECENT_SNAPSHOTS = f"coin_id string, snapshot_date date, {_FIGURES}"
 
 # Gold
 MARKET_LEADERS = "coin_id string, symbol string, price_usd double, market_cap_usd double"
@@ -57,6 +60,14 @@ REJECTED_RECORDS = "path string, record_no int, reason string, coin_id string, c
 REJECTED_REVISIONS = f"{PRICE_REVISIONS}, reason string"
 REJECTED_TICKS = f"{PRICE_TICKS}, reason string"
 QUALITY_METRICS = "check_name string, failed_rows bigint, total_rows bigint, failed_share double"
+GOLD_LINEAGE = (
+    "table_name string, coin_id string, symbol string, source_file string, row_count bigint, is_latest boolean, "
+    "file_status string"
+)
+COLUMN_STATS = (
+    "column_name string, data_type string, row_count bigint, null_count bigint, nonfinite_count bigint, "
+    "distinct_estimate bigint, min_value double, max_value double"
+)
 ANOMALY_SCORES = (
     "coin_id string, price_move double, cap_move double, volume_move double, supply_move double, "
     "anomaly_score double, main_cause string, is_anomaly boolean"
@@ -80,7 +91,6 @@ FEED_BURSTS = (
     "tick_count bigint, first_price double, last_price double"
 )
 FEED_SPANS = "coin_id string, first_quoted_at timestamp, last_quoted_at timestamp"
-SILENCES = "coin_id string, silent_from timestamp, resumed_at timestamp, silent_hours double"
 STANDINGS = f"{MARKET_LEADERS}, quoted_at timestamp, tick_id bigint"
 LIVE_LEADERS = f"rank int, {MARKET_LEADERS}"
 LIVE_TRENDS = (

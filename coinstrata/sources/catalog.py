@@ -30,12 +30,13 @@ class GoldCatalog:
         table = self.tables[name]
         if not Folder(self.spark, table.path).exists():
             raise CatalogError(f"{table.path} has not been written")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(self.location)}")
-        self._release_name(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} ({table.schema}, report_date date) "
-            f"USING parquet PARTITIONED BY (report_date) LOCATION {_literal(table.path)}"
-        )
+        self._create(name, table.path, table.schema, "report_date date")
+
+    def expose(self, name: str, path: str, schema: str, partition_column: str) -> DataFrame:
+        """List a further partitioned Parquet folder in the database, with all its partitions, and read it from there."""
+        self._create(name, path, schema, partition_column)
+        self.spark.sql(f"MSCK REPAIR TABLE {self._qualified(name)}")
+        return self.spark.table(self._qualified(name))
 
     def partitions(self, name: str) -> list[date]:
         """The report dates that the catalog knows."""
@@ -80,7 +81,15 @@ class GoldCatalog:
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def _release_name(self, name: str) -> None:
+    def _create(self, name: str, path: str, schema: str, partition_column: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(self.location)}")
+        self._release_name(name, path)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} ({schema}) "
+            f"USING parquet PARTITIONED BY ({partition_column}) LOCATION {_literal(path)}"
+        )
+
+    def _release_name(self, name: str, path: str) -> None:
         """Take a table name back from a temporary lake. One that another lake uses is left alone."""
         qualified = self._qualified(name)
         if not self.spark.catalog.tableExists(qualified):
@@ -90,7 +99,7 @@ class GoldCatalog:
         if uri is None:
             raise CatalogError(f"{qualified} exists and is not a stored table")
         location = Folder(self.spark, unquote(uri)).path
-        if location == self.tables[name].path:
+        if location == path:
             return
         if not location.startswith(f"{scratch_root(self.spark).path}/"):
             raise CatalogError(f"{qualified} already points at {location}")

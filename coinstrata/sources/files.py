@@ -5,7 +5,9 @@ files. Paths here are relative to a fully qualified ``root``. The endpoint and k
 those of the session, so raw files and tables share one configuration.
 """
 
+import hashlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import quote, urlsplit
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata import schemas
+from coinstrata.errors import VerificationError
 from coinstrata.sources.scratch import small_frame
 
 Batches = Iterator[pa.RecordBatch]
@@ -25,6 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 _ENTRIES = "path string, size_bytes bigint, modified_at timestamp"
 # On these stores an upload becomes visible only once it is complete.
 _ATOMIC_UPLOADS = ("s3", "gcs")
+_COPY_BYTES = 8 << 20
 # Hadoop's settings below "fs.s3a.", and Arrow's names for them.
 _S3_OPTIONS = {
     "access.key": "access_key",
@@ -80,6 +84,14 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str], levels: i
     return entries.mapInArrow(partial(_open_folders, store, True), _ENTRIES).dropna(subset="size_bytes")
 
 
+def digest_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> dict[str, str]:
+    """For each folder, a digest of the names of its Parquet files. Tasks list them; only the digests come back."""
+    if not folders:
+        return {}
+    listed = small_frame(spark, [(folder,) for folder in folders], "path string")
+    return dict(listed.mapInArrow(partial(_digest_names, FileStore.of(spark, root)), "path string, digest string").collect())
+
+
 def read_texts(root: str, listed: DataFrame) -> DataFrame:
     """The files of a listing, with their time as ``landed_at`` and their text as ``body``."""
     files = listed.select("path", F.col("modified_at").alias("landed_at"))
@@ -97,6 +109,12 @@ def write_texts(root: str, files: DataFrame) -> int:
     return seen.get["files"]
 
 
+def copy_files(source_root: str, target_root: str, listed: DataFrame) -> None:
+    """Copy each listed file to the same ``path`` below another root. Each copy is read back, and appears whole."""
+    stores = (FileStore.of(listed.sparkSession, root) for root in (source_root, target_root))
+    listed.select("path").mapInArrow(partial(_copy_files, *stores), "path string").write.format("noop").mode("append").save()
+
+
 def _open_folders(store: FileStore, recursive: bool, batches: Batches) -> Batches:
     filesystem, base = store.open()
     for batch in batches:
@@ -109,6 +127,17 @@ def _open_folders(store: FileStore, recursive: bool, batches: Batches) -> Batche
             yield pa.record_batch([paths, sizes, [entry.mtime for entry in found]], schema=batch.schema)
 
 
+def _digest_names(store: FileStore, batches: Batches) -> Batches:
+    filesystem, base = store.open()
+    for batch in batches:
+        digests = []
+        for folder in batch["path"].to_pylist():
+            found = filesystem.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
+            names = sorted(entry.base_name for entry in found if entry.extension == "parquet")
+            digests.append(hashlib.blake2b("/".join(names).encode(), digest_size=16).hexdigest())
+        yield batch.append_column("digest", pa.array(digests, pa.string()))
+
+
 def _read_files(store: FileStore, batches: Batches) -> Batches:
     filesystem, base = store.open()
     for batch in batches:
@@ -122,17 +151,43 @@ def _write_files(store: FileStore, batches: Batches) -> Batches:
     filesystem, base = store.open()
     for batch in batches:
         for path, body in zip(batch["path"].to_pylist(), batch["body"], strict=True):
-            _write_file(filesystem, f"{base}/{path}", body.as_buffer())
+            with _drafting(filesystem, f"{base}/{path}") as draft:
+                with filesystem.open_output_stream(draft, compression=None) as stream:
+                    stream.write(body.as_buffer())
         yield batch.select(["path"])
 
 
-def _write_file(filesystem: FileSystem, path: str, content: pa.Buffer) -> None:
-    draft = path
-    if filesystem.type_name not in _ATOMIC_UPLOADS:
-        folder = path.rpartition("/")[0]
+def _copy_files(source: FileStore, target: FileStore, batches: Batches) -> Batches:
+    (source_system, source_base), (target_system, target_base) = source.open(), target.open()
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            sent, stored = hashlib.sha256(), hashlib.sha256()
+            with _drafting(target_system, f"{target_base}/{path}", always=True) as draft:
+                with target_system.open_output_stream(draft, compression=None) as stream:
+                    for chunk in _chunks(source_system, f"{source_base}/{path}"):
+                        sent.update(chunk)
+                        stream.write(chunk)
+                for chunk in _chunks(target_system, draft):
+                    stored.update(chunk)
+                if sent.digest() != stored.digest():
+                    raise VerificationError(f"The copy of {path} differs from its source")
+        yield batch
+
+
+def _chunks(filesystem: FileSystem, path: str) -> Iterator[bytes]:
+    with filesystem.open_input_file(path) as file:
+        for start in range(0, file.size(), _COPY_BYTES):
+            yield file.read(min(_COPY_BYTES, file.size() - start))
+
+
+@contextmanager
+def _drafting(filesystem: FileSystem, path: str, always: bool = False) -> Iterator[str]:
+    """Where to write a file so that it has its name only once the block has succeeded."""
+    folder = path.rpartition("/")[0]
+    has_folders = filesystem.type_name not in _ATOMIC_UPLOADS
+    if has_folders:
         filesystem.create_dir(folder)
-        draft = f"{folder}/.{uuid4().hex}.draft"
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    draft = f"{folder}/.{uuid4().hex}.draft" if has_folders or always else path
+    yield draft
     if draft != path:
         filesystem.move(draft, path)

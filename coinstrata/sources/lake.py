@@ -1,13 +1,19 @@
 """The layout of a lake: every table that a job reads or writes, by its place under one root."""
 
+from collections.abc import Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata import schemas
+from coinstrata.operators import ticks, versions
+from coinstrata.operators.selection import earliest_per_key, latest_per_key
 from coinstrata.sources.catalog import GoldCatalog
+from coinstrata.sources.changes import ChangingCalendarTable, ChangingSnapshot, ChangingTable
 from coinstrata.sources.files import list_files
+from coinstrata.sources.prices import PricesTable
 from coinstrata.sources.raw import RawFiles
 from coinstrata.sources.scratch import scratch_folder
 from coinstrata.sources.snapshots import SnapshotTable, VersionedFolder
@@ -15,6 +21,7 @@ from coinstrata.sources.storage import Folder
 from coinstrata.sources.tables import CalendarTable, DatedTable
 
 GOLD_DATABASE = "gold_layer"
+LANDING_FOLDER = "raw"
 
 # The deepest date folders are those of silver/prices/year=/month=/day=.
 _LEVELS_ABOVE_DATES = 5
@@ -23,21 +30,27 @@ _LEVELS_ABOVE_DATES = 5
 class Lake:
     """The tables under ``root``, which may be any location that Spark can write to.
 
-    ``database`` is where the SQL catalog lists the gold tables.
+    ``database`` is where the SQL catalog lists the gold tables. Raw files lie in ``landing_folder`` below the root.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = GOLD_DATABASE):
+    def __init__(self, spark: SparkSession, root: str, database: str = GOLD_DATABASE, landing_folder: str = LANDING_FOLDER):
         self.spark = spark
         self.root = Folder(spark, root).path.rstrip("/")
+        self.landing_folder = landing_folder
 
-        self.raw = RawFiles(spark, self.root)
+        self.raw = RawFiles(spark, self.path(landing_folder))
+        self.swept_files = self._dated("state/swept_files", schemas.SWEPT_FILES, "landed_date")
 
-        self.prices = self._silver("prices", schemas.PRICES)
-        self.daily_latest = self._silver("daily_latest", schemas.DAILY_LATEST)
-        self.daily_prices = self._silver("daily_prices", schemas.DAILY_PRICES)
+        self.prices = PricesTable(spark, self.path("silver/prices"))
+        self.daily_latest = CalendarTable(spark, self.path("silver/daily_latest"), schemas.DAILY_LATEST, "snapshot_date")
+        self.daily_prices = ChangingCalendarTable(
+            spark, self.path("silver/daily_prices"), schemas.DAILY_PRICES, "snapshot_date", versions.newest
+        )
         self.price_versions = self._dated("silver/price_versions", schemas.PRICE_VERSIONS, "version_date")
         self.ticks = self._dated("silver/ticks", schemas.PRICE_TICKS, "tick_date")
         self.last_volumes = self._dated("state/last_volumes", schemas.LAST_VOLUMES, "through_date")
+        self.last_closes = self._dated("state/last_closes", schemas.LAST_CLOSES, "through_date")
+        self.recent_snapshots = self._dated("state/recent_snapshots", schemas.RECENT_SNAPSHOTS, "through_date")
 
         self.market_leaders = self._gold("market_leaders", schemas.MARKET_LEADERS, few_rows=True)
         self.liquidity_analysis = self._gold("liquidity_analysis", schemas.LIQUIDITY_ANALYSIS, few_rows=True)
@@ -50,6 +63,8 @@ class Lake:
         self.catalog = GoldCatalog(spark, database, self.path("gold"), self.gold)
         self.trend_state = self._snapshot("state/coin_trends", schemas.TREND_SUMMARIES)
         self.trend_summaries = self._dated("state/trend_summaries", schemas.TREND_SUMMARIES, "through_date")
+        self.caught_up = VersionedFolder(spark, self.path("state/caught_up"))
+        self.gold_lineage = self._dated("monitoring/gold_lineage", schemas.GOLD_LINEAGE, "report_date")
 
         self.return_model = VersionedFolder(spark, self.path("models/next_day_return"))
         self.direction_model = VersionedFolder(spark, self.path("models/price_direction"))
@@ -65,21 +80,22 @@ class Lake:
         self.quality_metrics = self._dated(
             "monitoring/quality_metrics", schemas.QUALITY_METRICS, "snapshot_date", few_rows=True
         )
-        self.feed_audit = self._dated(
-            "monitoring/feed_audit", schemas.FEED_AUDIT, "start_date", few_rows=True
-        )
 
-        self.hourly_candles = self._dated("live/hourly_candles", schemas.HOURLY_CANDLES, "start_date")
-        self.sliding_stats = self._dated("live/sliding_stats", schemas.SLIDING_STATS, "start_date")
-        self.feed_bursts = self._dated("live/feed_bursts", schemas.FEED_BURSTS, "start_date")
-        self.standings = self._dated("live/standings", schemas.STANDINGS, "report_date")
-        self.live_leaders = self._dated(
-            "live/market_leaders", schemas.LIVE_LEADERS, "report_date", few_rows=True
+        # Counts only grow, so of two versions of a running aggregate the one with more ticks is the newer.
+        self.feed_audit = self._live("monitoring/feed_audit", schemas.FEED_AUDIT, ["hour_start"], ["delivery_count"])
+        self.hourly_candles = self._live("live/hourly_candles", schemas.HOURLY_CANDLES, ["coin_id", "hour_start"])
+        self.sliding_stats = self._live("live/sliding_stats", schemas.SLIDING_STATS, ["coin_id", "window_start"])
+        self.feed_bursts = self._live("live/feed_bursts", schemas.FEED_BURSTS, ["coin_id", "slot_start"])
+        newest_trends = partial(latest_per_key, keys=["coin_id", "symbol"], order=["tick_count"])
+        self.live_trends = ChangingSnapshot(spark, self.path("live/coin_trends"), schemas.LIVE_TRENDS, newest_trends)
+
+        self.standings = self._live("live/standings", schemas.STANDINGS, ["coin_id"], ticks.TICK_ORDER, "report_date")
+        self.live_leaders = self._dated("live/market_leaders", schemas.LIVE_LEADERS, "report_date", few_rows=True)
+        first_alerts = partial(earliest_per_key, keys=["coin_id", "alert_date", "direction"], order=ticks.TICK_ORDER)
+        self.price_alerts = ChangingTable(
+            spark, self.path("live/price_alerts"), schemas.PRICE_ALERTS, "alert_date", first_alerts
         )
-        self.price_alerts = self._dated("live/price_alerts", schemas.PRICE_ALERTS, "alert_date")
-        self.live_trends = self._snapshot("live/coin_trends", schemas.LIVE_TRENDS)
-        self.feed_spans = self._snapshot("live/feed_spans", schemas.FEED_SPANS)
-        self.silences = self._snapshot("live/silences", schemas.SILENCES)
+        self.feed_spans = ChangingSnapshot(spark, self.path("live/feed_spans"), schemas.FEED_SPANS, ticks.join_spans)
 
     @classmethod
     def temporary(cls, spark: SparkSession, database: str | None = None) -> "Lake":
@@ -94,20 +110,28 @@ class Lake:
         files = list_files(self.spark, self.root, [""], _LEVELS_ABOVE_DATES)
         # On a local disk Hadoop keeps a checksum beside each file, which an object store would not show.
         return files.where(~F.col("path").rlike(r"(^|/)\.[^/]*\.crc\z")).select(
-            F.col("path").alias("object_key"),
+            F.regexp_replace("path", rf"\A\Q{self.landing_folder}\E/", "raw/").alias("object_key"),
             "size_bytes",
             "modified_at",
             F.lit(None).cast("string").alias("storage_class"),
         )
 
-    def _silver(self, name: str, schema: str) -> CalendarTable:
-        return CalendarTable(self.spark, self.path(f"silver/{name}"), schema, "snapshot_date")
-
     def _gold(self, name: str, schema: str, few_rows: bool) -> DatedTable:
         return self._dated(f"gold/{name}", schema, "report_date", few_rows)
 
     def _dated(self, relative: str, schema: str, date_column: str, few_rows: bool = False) -> DatedTable:
         return DatedTable(self.spark, self.path(relative), schema, date_column, few_rows)
 
+    def _live(
+        self,
+        relative: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str] = ("tick_count",),
+        date_column: str = "start_date",
+    ) -> ChangingTable:
+        newest = partial(latest_per_key, keys=[*keys, date_column], order=order)
+        return ChangingTable(self.spark, self.path(relative), schema, date_column, newest)
+
     def _snapshot(self, relative: str, schema: str) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(relative), schema)

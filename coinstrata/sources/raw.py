@@ -13,39 +13,55 @@ from coinstrata.sources.files import list_files, read_texts, write_texts
 from coinstrata.sources.scratch import small_frame
 from coinstrata.sources.storage import Folder
 
+_PREFIX = "raw/"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DATE_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
 class RawFiles:
-    """Reads and writes the raw files of the lake at the fully qualified ``root``."""
+    """Reads and writes the raw files in the fully qualified landing ``folder``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    In rows, a path begins with ``raw/`` whatever the folder is called, so tables stay valid if it is renamed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.root = root
+        self.folder = folder
 
     def dates(self) -> list[date]:
         """The dates that have a folder. Folders named for impossible dates are passed over."""
         dates = []
-        for folder in Folder(self.spark, f"{self.root}/raw").glob(_DATE_FOLDERS):
+        for folder in Folder(self.spark, self.folder).glob(_DATE_FOLDERS):
             with suppress(ValueError):
                 dates.append(date(*map(int, folder.split("/"))))
         return dates
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The ``.json`` files in the folders of some dates."""
-        return self._read([f"raw/{day:%Y/%m/%d}" for day in self.dates() if day in dates], ".json")
+        return self._read([date_folder(day) for day in self.dates() if day in dates], ".json")
 
     def read_all(self) -> DataFrame:
-        """Every file under ``raw/``, strays included."""
-        return self._read(Folder(self.spark, self.root).glob("raw"), "", levels_above_dates=3)
+        """Every file in the landing folder, strays included."""
+        return self._read([""] if Folder(self.spark, self.folder).exists() else [], "", levels_above_dates=3)
+
+    def list_passed_over(self, dates: Collection[date]) -> DataFrame:
+        """A listing of the ``.json`` files of some dates for which ``stream`` gives no row."""
+        return self._list_passed_over([date_folder(day) for day in dates], ".json")
+
+    def read_listed(self, listed: DataFrame) -> DataFrame:
+        return read_texts(self.folder, listed).withColumn("path", F.concat(F.lit(_PREFIX), "path"))
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The ``.json`` files of all date folders as they land. Files of zero bytes give no row."""
+        """The ``.json`` files of all date folders as they land, but for empty and hidden ones.
+
+        A source without rows is added that makes a micro-batch of every trigger, so that a job can look for those.
+        """
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._as_raw_files(reader.load(f"{self.root}/raw/{_DATE_FOLDERS}", pathGlobFilter="*.json"))
+        files = self._as_raw_files(reader.load(f"{self.folder}/{_DATE_FOLDERS}", pathGlobFilter="*.json"))
+        pulse = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return files.unionByName(pulse.where(F.col("value") < 0).select(), allowMissingColumns=True)
 
     def write(self, files: DataFrame) -> int:
         """Write each row's ``body`` to its relative ``path`` and return the number of files.
@@ -53,26 +69,34 @@ class RawFiles:
         Each file appears whole, and a retried task writes the same files again.
         """
         path = F.col("path")
-        is_inside = path.startswith("raw/") & ~F.array_contains(F.split(path, "/"), "..")
+        is_inside = path.startswith(_PREFIX) & ~F.array_contains(F.split(path, "/"), "..")
         refusal = F.raise_error(F.concat(F.lit("Refusing to write outside the raw folder: "), path))
-        return write_texts(self.root, files.withColumn("path", F.when(is_inside, path).otherwise(refusal)))
+        in_folder = F.when(is_inside, F.substr(path, F.lit(len(_PREFIX) + 1))).otherwise(refusal)
+        return write_texts(self.folder, files.withColumn("path", in_folder))
 
     def _read(self, folders: list[str], suffix: str, levels_above_dates: int = 0) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schemas.RAW_FILES)
         scanned = self.spark.read.format("binaryFile").load(
-            [f"{self.root}/{folder}" for folder in folders], recursiveFileLookup="true", pathGlobFilter=f"*{suffix}"
+            [f"{self.folder}/{folder}" for folder in folders], recursiveFileLookup="true", pathGlobFilter=f"*{suffix}"
         )
-        # The scan passes over files of zero bytes, which are failed uploads to report, and over hidden names.
+        passed_over = self.read_listed(self._list_passed_over(folders, suffix, levels_above_dates))
+        return self._as_raw_files(scanned).unionByName(passed_over)
+
+    def _list_passed_over(self, folders: list[str], suffix: str, levels_above_dates: int = 0) -> DataFrame:
+        """Scans pass over files of zero bytes, which are failed uploads to report, and over hidden names."""
         name = F.substring_index("path", "/", -1)
         is_hidden_json = F.substring(name, 1, 1).isin("_", ".") & name.endswith(".json")
-        listed = list_files(self.spark, self.root, folders, levels_above_dates).where(name.endswith(suffix))
-        passed_over = read_texts(self.root, listed.where((F.col("size_bytes") == 0) | is_hidden_json))
-        return self._as_raw_files(scanned).unionByName(passed_over)
+        listed = list_files(self.spark, self.folder, folders, levels_above_dates).where(name.endswith(suffix))
+        return listed.where((F.col("size_bytes") == 0) | is_hidden_json)
 
     def _as_raw_files(self, files: DataFrame) -> DataFrame:
         return files.select(
-            relative_path("path", self.root).alias("path"),
+            F.concat(F.lit(_PREFIX), relative_path("path", self.folder)).alias("path"),
             F.col("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("body"),
         )
+
+
+def date_folder(day: date) -> str:
+    return f"{day:%Y/%m/%d}"

@@ -34,8 +34,13 @@ class VersionedFolder:
         versions = self._complete_versions()
         return f"{self.path}/{versions[max(versions)]}" if versions else None
 
+    def note(self) -> str:
+        """The text that was stored with the newest complete version."""
+        path = self.newest_path()
+        return Folder(self.spark, path).read_text(_COMPLETE) if path else ""
+
     @contextmanager
-    def new_version(self, version: int | None = None) -> Iterator[str]:
+    def new_version(self, version: int | None = None, note: str = "") -> Iterator[str]:
         """An empty folder that becomes a version, by default the next one, when the block succeeds.
 
         A long run prunes the old versions that it wrote itself.
@@ -44,7 +49,7 @@ class VersionedFolder:
             version = (self.version() or 0) + 1
         folder = OwnFolder(Folder(self.spark, self.path), f"v{version}")
         yield folder.path
-        folder.create_text(_COMPLETE, "")
+        folder.create_text(_COMPLETE, note)
         self._written.append(folder)
         if len(self._written) > _VERSIONS_KEPT:
             self._written.pop(0).remove()
@@ -66,6 +71,6 @@ class SnapshotTable(VersionedFolder):
         path = self.newest_path()
         return self.spark.read.schema(self.schema).parquet(path) if path else small_frame(self.spark, [], self.schema)
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        with self.new_version(version) as path:
+    def publish(self, rows: DataFrame, version: int | None = None, note: str = "") -> None:
+        with self.new_version(version, note) as path:
             rows.select(*StructType.fromDDL(self.schema).names).write.mode("append").parquet(path)

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, with the same schemes and credentials as Spark's own reads."""
 
+import time
+from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass
@@ -23,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._filesystem.exists(self._location)
 
+    def size_bytes(self) -> int:
+        return self._filesystem.getContentSummary(self._location).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths of the entries that match."""
         found = self._filesystem.globStatus(self._hadoop_path(self._location, pattern))
@@ -65,8 +70,14 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
         self._filesystem.mkdirs(self._location)
 
-    def rename_entry(self, name: str, new_name: str) -> None:
-        self._rename(self._hadoop_path(self._location, name), self._hadoop_path(self._location, new_name))
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Give files modification times in the order of ``names``."""
+        for millis, name in enumerate(names, time.time_ns() // 1_000_000):
+            file = self._hadoop_path(self._location, name)
+            self._filesystem.setTimes(file, millis, -1)
+            if self._filesystem.getFileStatus(file).getModificationTime() != millis:
+                # An object store cannot set times. There, a file under a new name is a new object with the current time.
+                self._rename(file, self._hadoop_path(self._location, f"{millis}-{name}"))
 
     def remove(self) -> None:
         self._filesystem.delete(self._location, True)

@@ -4,17 +4,17 @@ A table has one writer at a time. Any Parquet reader can read it.
 """
 
 import hashlib
-import posixpath
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coinstrata.operators.layout import rebalance_by_date
+from coinstrata.operators.layout import pack_by_date, rebalance_by_date
+from coinstrata.sources.files import digest_folders, list_files
 from coinstrata.sources.scratch import small_frame
 from coinstrata.sources.storage import Folder, OwnFolder
 
@@ -22,7 +22,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
-_LABEL = "_LABEL-"
+_LABEL = "_LABEL"
 
 
 class DatedTable:
@@ -35,48 +35,60 @@ class DatedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, few_rows: bool = False):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self._schema = schema
         self.date_column = date_column
         self.few_rows = few_rows
 
-    @cached_property
+    @property
+    def schema(self) -> str:
+        return self._schema
+
+    @property
     def columns(self) -> list[str]:
         return [*StructType.fromDDL(self.schema).names, self.date_column]
 
     def dates(self, start: date | None = None, end: date | None = None) -> list[date]:
-        """The dates that have a folder, from ``start`` to ``end``, both inclusive and both optional."""
-        stored = map(_date_of_folder, Folder(self.spark, self.path).glob(self._folder_pattern()))
-        return sorted(day for day in stored if (start or date.min) <= day <= (end or date.max))
+        """The dates that have a folder or await one, from ``start`` to ``end``, both inclusive and both optional."""
+        known = self._dates_with(self._folder_pattern()) | self.unsettled_dates()
+        return sorted(day for day in known if (start or date.min) <= day <= (end or date.max))
 
-    def fingerprints(self) -> dict[date, str]:
-        """Per date, a digest of the names of all data files up to that date.
+    def digests(self, end: date | None = None) -> dict[date, str]:
+        """Per date up to ``end``, a digest of the names of its data files, which executors list.
 
-        Every write gives its files new names, so a change by any writer alters the digests from its date on.
+        Every write gives its files new names, so a change by any writer alters the digest of its date.
         """
-        digest, digests = hashlib.blake2b(digest_size=16), {}
-        for day, name in self._files("*.parquet"):
-            digest.update(f"{day}/{name}\n".encode())
-            digests[day] = digest.hexdigest()
-        return digests
+        folders = [self._folder_name(day) for day in self.dates(end=end)]
+        digests = {_date_of_folder(name): digest for name, digest in digest_folders(self.spark, self.path, folders).items()}
+        return digests | {day: stage for stage, dates in self._pending_stages().items() for day in dates & digests.keys()}
+
+    def list_data_files(self) -> DataFrame:
+        """A listing, made by executors, of the Parquet files in the date folders."""
+        listed = list_files(self.spark, self.path, [self._folder_name(day) for day in self.dates()])
+        return listed.where(F.col("path").rlike(r"/[^/._][^/]*\.parquet\z") & ~F.col("path").contains("/_"))
+
+    def unsettled_dates(self) -> set[date]:
+        """The dates that a stopped or running rewrite is replacing, whose files may be incomplete."""
+        return set().union(*self._pending_stages().values())
 
     def label(self, day: date, text: str) -> None:
-        """Attach a word to a date's rows. It goes with them when the date is replaced."""
-        Folder(self.spark, f"{self.path}/{self._folder_name(day)}").create_text(f"{_LABEL}{text}", "")
+        """Attach a text to a date's new rows. It goes with them when the date is replaced."""
+        self._folder(day).create_text(_LABEL, text)
 
-    def labels(self) -> dict[date, str]:
-        return {day: name.removeprefix(_LABEL) for day, name in self._files(f"{_LABEL}*")}
+    def label_of(self, day: date) -> str | None:
+        folder = self._folder(day)
+        return folder.read_text(_LABEL) if folder.glob(_LABEL) else None
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written. Filters on the date prune partitions."""
-        return self._scan([self.path] if Folder(self.spark, self.path).exists() else [])
+        return self._read(self.dates())
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of some dates, without listing the files of the others."""
-        return self._scan(self._stored_folders(dates))
+        return self._read(self._stored_dates(dates))
 
     def read_between(self, start: date | None, end: date | None) -> DataFrame:
         """The rows from ``start`` to ``end``, both inclusive and both optional, without listing other files."""
-        return self._scan(self._folders(self.dates(start, end)))
+        return self._read(self.dates(start, end))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
@@ -105,17 +117,19 @@ class DatedTable:
         dates: Collection[date],
         transform: Transform,
         verify: Callable[[DataFrame], None] | None = None,
+        file_bytes: int | None = None,
     ) -> int:
         """Replace some dates by a transform of their stored rows and return the number of new rows.
 
         An overwrite drops a folder before it moves the new one in, and here that folder is the only
         source of its rows. So the new rows are first staged in full, and shown to ``verify``, which
-        may raise. If the overwrite is then cut short, ``recover`` repeats it from the staged rows.
+        may raise. If the overwrite is then cut short, ``recover`` repeats it from the staged rows, and
+        until then this class reads those. With ``file_bytes``, a date is split only into files of at least that size.
         """
         self.recover()
-        folders = self._stored_folders(dates)
-        rows = transform(self._scan(folders))
-        if not folders:
+        stored = self._stored_dates(dates)
+        rows = transform(self._read(stored))
+        if not stored:
             return self._overwrite(rows, ())
         stage = OwnFolder(self._staging, "rewrite")
         try:
@@ -127,7 +141,8 @@ class DatedTable:
             stage.remove()
             raise
         stage.create_text(_READY, " ".join(day.isoformat() for day in dates))
-        written = self._publish(stage, staged)
+        packed = file_bytes and partial(pack_by_date, date_column=self.date_column, file_count=stage.size_bytes() / file_bytes)
+        written = self._publish(stage, staged, dates, packed)
         stage.remove()
         return written
 
@@ -145,36 +160,56 @@ class DatedTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Every write does this first."""
-        staging = self._staging
-        for marker in staging.glob(f"*/{_READY}"):
-            stage = staging / marker.removesuffix(f"/{_READY}")
-            if not stage.glob(_PUBLISHED):
-                self._publish(stage, self.spark.read.parquet(stage.path))
+        for name, dates in self._pending_stages().items():
+            stage = self._staging / name
+            self._publish(stage, self._read_stage(stage), dates)
 
     @property
     def _staging(self) -> Folder:
         parent, _, name = self.path.rpartition("/")
         return Folder(self.spark, f"{parent}/_staging/{name}")
 
-    def _publish(self, stage: Folder, staged: DataFrame) -> int:
-        dates = [date.fromisoformat(text) for text in stage.read_text(_READY).split()]
-        written = self._overwrite(staged, dates)
+    def _pending_stages(self) -> dict[str, set[date]]:
+        """The stages that are complete but not yet published, by name, and the dates that they replace."""
+        staging = self._staging
+        return {
+            name: set(map(date.fromisoformat, staging.read_text(f"{name}/{_READY}").split()))
+            for name in (marker.removesuffix(f"/{_READY}") for marker in staging.glob(f"*/{_READY}"))
+            if not staging.glob(f"{name}/{_PUBLISHED}")
+        }
+
+    def _read(self, dates: Collection[date]) -> DataFrame:
+        """The rows of known dates. A date that is being replaced comes from its stage, as its folder may be half gone."""
+        pending = self._pending_stages()
+        rows = self._scan(self._folders(set(dates).difference(*pending.values())))
+        for name, replaced in pending.items():
+            staged = self._read_stage(self._staging / name)
+            rows = rows.union(staged.where(F.col(self.date_column).isin(replaced.intersection(dates))))
+        return rows
+
+    def _read_stage(self, stage: Folder) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {self.date_column} date").parquet(stage.path)
+
+    def _publish(self, stage: Folder, staged: DataFrame, dates: Collection[date], layout: Transform | None = None) -> int:
+        written = self._overwrite(staged, dates, layout)
         stage.create_text(_PUBLISHED, "")
         return written
 
-    def _overwrite(self, rows: DataFrame, dates: Collection[date]) -> int:
-        stored = self._stored_dates(dates)
+    def _overwrite(self, rows: DataFrame, dates: Collection[date], layout: Transform | None = None) -> int:
+        stored = self._dates_with(self._folder_pattern()).intersection(dates) if dates else set()
         if not stored:
-            return self._write(rows, "overwrite")["rows"]
-        written = self._write(rows, "overwrite", self._date_set())
+            return self._write(rows, "overwrite", layout=layout)["rows"]
+        written = self._write(rows, "overwrite", self._date_set(), layout=layout)
         for folder in self._folders(stored.difference(written["dates"])):
             small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(folder)
         return written["rows"]
 
-    def _write(self, rows: DataFrame, mode: str, *metrics: Column) -> dict:
+    def _write(self, rows: DataFrame, mode: str, *metrics: Column, layout: Transform | None = None) -> dict:
         """Write rows into their date folders; return their number as ``rows``, and any further ``metrics``."""
-        rows = rows.select(*self.columns)
-        if self.few_rows:
+        rows = self._conform(rows)
+        if layout:
+            rows = layout(rows)
+        elif self.few_rows:
             # Adaptive execution would hand so few bytes to one task, which then writes every date's file.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(self.date_column))
         else:
@@ -183,7 +218,7 @@ class DatedTable:
         partitions = self._partition_values()
         (
             rows.observe(seen, F.count("*").alias("rows"), *metrics)
-            .select(*self.columns[:-1], *(value.alias(name) for name, value in partitions.items()))
+            .select(*rows.columns[:-1], *(value.alias(name) for name, value in partitions.items()))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partitions)
@@ -191,16 +226,21 @@ class DatedTable:
         )
         return seen.get
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns)
+
     def _date_set(self) -> Column:
         return F.collect_set(self.date_column).alias("dates")
 
     def _folder_pattern(self) -> str:
         return "/".join(f"{name}=[0-9]*" for name in self._partition_types())
 
-    def _files(self, pattern: str) -> list[tuple[date, str]]:
-        """The sorted dates and names of the matching files in all date folders."""
-        paths = Folder(self.spark, self.path).glob(f"{self._folder_pattern()}/{pattern}")
-        return sorted((_date_of_folder(folder), name) for folder, name in map(posixpath.split, paths))
+    def _dates_with(self, pattern: str) -> set[date]:
+        """The dates of the date folders, or of the markers in them, that match."""
+        return set(map(_date_of_folder, Folder(self.spark, self.path).glob(pattern)))
+
+    def _folder(self, day: date) -> Folder:
+        return Folder(self.spark, f"{self.path}/{self._folder_name(day)}")
 
     def _stored_dates(self, dates: Collection[date]) -> set[date]:
         return set(dates).intersection(self.dates()) if dates else set()
@@ -250,5 +290,14 @@ class CalendarTable(DatedTable):
         return F.make_date("year", "month", "day")
 
 
+def fingerprints(digests: Mapping[date, str]) -> dict[date, str]:
+    """Per date, one digest of those of all dates up to it. A change alters the fingerprints from its date on."""
+    chained, result = hashlib.blake2b(digest_size=16), {}
+    for day in sorted(digests):
+        chained.update(f"{day}/{digests[day]}\n".encode())
+        result[day] = chained.hexdigest()
+    return result
+
+
 def _date_of_folder(folder: str) -> date:
     return date(*map(int, re.findall(r"[=-](\d+)", folder)))

@@ -1,13 +1,11 @@
 """Running aggregates of the tick stream.
 
 They run in update mode: a micro-batch emits the full current value of every row that it changed, and
-that value replaces the stored one. Open windows are therefore visible at once, and a batch that is
+only those rows are written. Open windows are therefore visible at once, and a batch that is
 delivered again writes the same values. Aggregates are partial before their shuffle, which takes the
 weight off a coin that dominates the feed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from coinstrata.functions.numbers import percent_change, plausible_liquidity
 from coinstrata.functions.times import MINUTE, SECOND, micros_between, utc_date
 from coinstrata.operators.ticks import TICK_ORDER, delay
+from coinstrata.sources.changes import ChangingTable
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.tables import DatedTable
 from coinstrata.streaming import feed
-from coinstrata.streaming.runner import start_updating
+from coinstrata.streaming.runner import start_changing
 
 SESSION_GAP_MINUTES = 30
 
@@ -36,7 +34,7 @@ def hourly_candles(lake: Lake, ticks: DataFrame, interval: str | None = None) ->
             F.count("*").alias("tick_count"),
         )
     )
-    return _keep_windows(lake, "hourly_candles", candles, lake.hourly_candles, ["coin_id", "hour_start"], interval)
+    return _keep_windows(lake, "hourly_candles", candles, lake.hourly_candles, "hour_start", interval)
 
 
 def sliding_stats(lake: Lake, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -52,7 +50,7 @@ def sliding_stats(lake: Lake, ticks: DataFrame, interval: str | None = None) ->
             F.avg(plausible_liquidity()).alias("avg_liquidity_ratio"),
         )
     )
-    return _keep_windows(lake, "sliding_stats", stats, lake.sliding_stats, ["coin_id", "window_start"], interval)
+    return _keep_windows(lake, "sliding_stats", stats, lake.sliding_stats, "window_start", interval)
 
 
 def feed_bursts(lake: Lake, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -72,7 +70,7 @@ def feed_bursts(lake: Lake, ticks: DataFrame, interval: str | None = None) -> St
             _last_price().alias("last_price"),
         )
     )
-    return _keep_windows(lake, "feed_bursts", bursts, lake.feed_bursts, ["coin_id", "slot_start"], interval)
+    return _keep_windows(lake, "feed_bursts", bursts, lake.feed_bursts, "slot_start", interval)
 
 
 def read_sessions(lake: Lake) -> DataFrame:
@@ -108,11 +106,7 @@ def coin_trends(lake: Lake, ticks: DataFrame, interval: str | None = None) -> St
         )
         .withColumn("price_change_pct", percent_change("current_price", "initial_price"))
     )
-
-    def merge(changes: DataFrame) -> None:
-        lake.live_trends.publish(_overlay(lake.live_trends.read(), changes, ["coin_id", "symbol"]))
-
-    return start_updating(lake, "coin_trends", trends, merge, interval)
+    return start_changing(lake, "coin_trends", trends, lake.live_trends, interval)
 
 
 def feed_audit(lake: Lake, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -134,7 +128,7 @@ def feed_audit(lake: Lake, ticks: DataFrame, interval: str | None = None) -> Str
             (F.max("delay") / SECOND).alias("max_delay_seconds"),
         )
     )
-    return _keep_windows(lake, "feed_audit", audit, lake.feed_audit, ["hour_start"], interval)
+    return _keep_windows(lake, "feed_audit", audit, lake.feed_audit, "hour_start", interval)
 
 
 def _counted(ticks: DataFrame) -> DataFrame:
@@ -150,17 +144,7 @@ def _last_price() -> Column:
 
 
 def _keep_windows(
-    lake: Lake, name: str, windows: DataFrame, table: DatedTable, keys: Sequence[str], interval: str | None
+    lake: Lake, name: str, windows: DataFrame, table: ChangingTable, start_column: str, interval: str | None
 ) -> StreamingQuery:
-    """Upsert windowed rows into a table by ``keys``, of which the last names the window's start."""
-    rows = windows.withColumns({keys[-1]: F.col("window.start"), table.date_column: utc_date("window.start")})
-
-    def merge(changes: DataFrame) -> None:
-        table.merge(changes, lambda stored, changed: _overlay(stored, changed, keys))
-
-    return start_updating(lake, name, rows.select(*table.columns), merge, interval)
-
-
-def _overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-    return stored.join(changes, same_key, "left_anti").unionByName(changes)
+    rows = windows.withColumns({start_column: F.col("window.start"), table.date_column: utc_date("window.start")})
+    return start_changing(lake, name, rows.select(*table.columns), table, interval)

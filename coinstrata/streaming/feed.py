@@ -5,11 +5,9 @@ times, never by a watermark, so no result depends on where micro-batches begin a
 tell Spark when it may forget state.
 """
 
-import math
 import re
 from collections.abc import Callable
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +23,10 @@ from coinstrata.streaming.runner import await_all
 MAX_DELAY = HOUR
 # Longer than ``MAX_DELAY``, so that no tick that counts is ever behind the watermark.
 STATE_RETENTION = "2 hours"
-# A micro-batch keeps all its tick ids in state. Replays deliver this many ticks per state partition.
-TICKS_PER_PARTITION = 500_000
+# A micro-batch keeps all its tick ids in state, so by default it takes this much input per state partition.
+BYTES_PER_PARTITION = 16 * 2**20
+# A file cannot be divided among micro-batches, so a replay keeps its files to about a partition's share.
+TICKS_PER_FILE = 500_000
 
 TickJob = Callable[[Lake, DataFrame], StreamingQuery]
 
@@ -34,10 +34,9 @@ TickJob = Callable[[Lake, DataFrame], StreamingQuery]
 def parquet_stream(
     spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet file or folder at ``path`` as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    """The Parquet file or folder at ``path`` as a stream of bounded micro-batches, oldest file first."""
+    limit = max_bytes_per_batch or BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
     # The file source takes a plain path for a folder. Written as a glob, it may also name a single file.
     return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path))
 
@@ -76,36 +75,20 @@ def once(ticks: DataFrame, time_column: str = "quoted_at") -> DataFrame:
     return ticks.withWatermark(time_column, STATE_RETENTION).dropDuplicates(["tick_id", time_column])
 
 
-def replay(
-    lake: Lake, archive: str, *jobs: TickJob, stateful: bool = True, ticks_per_delivery: int | None = None
-) -> None:
-    """Run jobs to the end of an archive of ticks, which may be stored in any order.
-
-    An archive that fits one micro-batch is streamed as it lies, as is any archive for jobs that are not
-    ``stateful``. A larger one is cut, in one pass, into deliveries in broker order. These arrive one by
-    one, and the jobs resume from their checkpoints for each.
-    """
-    spark = lake.spark
-    ticks = spark.read.schema(schemas.PRICE_TICKS).parquet(archive)
-    if stateful and not ticks_per_delivery:
-        ticks_per_delivery = TICKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    delivery_count = math.ceil(ticks.count() / ticks_per_delivery) if ticks_per_delivery else 1
-    if delivery_count <= 1:
-        await_all(*(job(lake, read_ticks(spark, archive)) for job in jobs))
-        return
-
-    folder = scratch_folder(spark, "deliveries")
-    _numbered_by_arrival(ticks, delivery_count).write.mode("append").partitionBy("delivery").parquet(folder.path)
-    for number in sorted(int(name.removeprefix("delivery=")) for name in folder.glob("delivery=*")):
-        folder.rename_entry(f"delivery={number}", f"arrived-{number}")
-        await_all(*(job(lake, read_ticks(spark, f"{folder.path}/arrived-*")) for job in jobs))
-
-
-def _numbered_by_arrival(ticks: DataFrame, delivery_count: int) -> DataFrame:
-    """Ticks in deliveries of about equal size. Those that arrived at the same moment share one."""
-    timed = ticks.withColumn("arrival", F.unix_micros("received_at").cast("double"))
-    cutter = QuantileDiscretizer(
-        numBuckets=delivery_count, inputCol="arrival", outputCol="delivery", relativeError=0.1 / delivery_count
-    )
-    numbered = cutter.fit(timed).transform(timed).withColumn("delivery", F.col("delivery").cast("int"))
-    return numbered.drop("arrival").hint("rebalance", "delivery")
+def replay(lake: Lake, archive: str, *jobs: TickJob, max_bytes_per_batch: int | None = None) -> None:
+    """Run jobs to the end of an archive of ticks, which may be stored in any order. Each is one streaming query."""
+    ticks = read_ticks(lake.spark, in_broker_order(lake.spark, archive), max_bytes_per_batch)
+    await_all(*(job(lake, ticks) for job in jobs))
+
+
+def in_broker_order(spark: SparkSession, archive: str) -> str:
+    """A scratch folder with the archive's ticks, in which older files hold those that arrived earlier."""
+    folder, order = scratch_folder(spark, "ticks"), ("received_at", "tick_id")
+    ticks = spark.read.schema(schemas.PRICE_TICKS).parquet(archive).repartitionByRange(*order)
+    ticks.sortWithinPartitions(*order).write.mode("append").option("maxRecordsPerFile", TICKS_PER_FILE).parquet(folder.path)
+    folder.date_in_order(sorted(folder.glob("*.parquet"), key=_task_and_file_number))
+    return folder.path
+
+
+def _task_and_file_number(name: str) -> tuple[int, ...]:
+    return tuple(map(int, re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()))

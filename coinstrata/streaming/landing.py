@@ -10,32 +10,56 @@ from coinstrata.operators.history import finite_figures
 from coinstrata.operators.ticks import believable
 from coinstrata.plans import silver
 from coinstrata.sources.lake import Lake
+from coinstrata.sources.scratch import materialized
 from coinstrata.streaming import feed
-from coinstrata.streaming.runner import start_appending, start_merging
+from coinstrata.streaming.runner import FILES_PER_DATE, start_appending, start_changing, start_merging
 
 
 def load_raw_files(lake: Lake, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each valid record of arriving raw files to silver exactly once, and quarantine the rest."""
-    return start_merging(lake, "raw_files", files, lambda batch: silver.append_new_records(lake, batch), interval)
+    """Append each valid record of arriving raw files to silver exactly once, and quarantine the rest.
 
+    Spark's file source passes over empty and hidden files, so each micro-batch also sweeps the lake for those.
+    """
 
-def land_ticks(lake: Lake, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def load(batch: DataFrame) -> None:
+        if not batch.isEmpty():
+            silver.append_new_records(lake, batch)
+        if dates := lake.raw.dates():
+            _load_unless_swept(lake, lake.raw.list_passed_over(dates))
+
+    return start_merging(lake, "raw_files", files, load, interval)
+
+
+def land_ticks(
+    lake: Lake, ticks: DataFrame, interval: str | None = None, files_per_date: int = FILES_PER_DATE
+) -> StreamingQuery:
     """Append each valid, timely tick once to the tick table."""
     rows = finite_figures(feed.once(feed.valid(ticks))).withColumn("tick_date", utc_date("quoted_at"))
-    return start_appending(lake, "ticks", rows, lake.ticks, interval)
+    return start_appending(lake, "ticks", rows, lake.ticks, interval, files_per_date)
 
 
-def quarantine_ticks(lake: Lake, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
+def quarantine_ticks(
+    lake: Lake, ticks: DataFrame, interval: str | None = None, files_per_date: int = FILES_PER_DATE
+) -> StreamingQuery:
     """Append each tick that ``land_ticks`` turns away once to the quarantine, with the reason."""
     rejects = ticks.withColumn("reason", feed.rejection_reason()).where(F.col("reason").isNotNull())
     rows = feed.once(rejects, "received_at").withColumn("received_date", utc_date("received_at"))
-    return start_appending(lake, "rejected_ticks", rows, lake.rejected_ticks, interval)
+    return start_appending(lake, "rejected_ticks", rows, lake.rejected_ticks, interval, files_per_date)
 
 
 def upsert_daily_prices(lake: Lake, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each coin's newest quote per date in the daily table. The table is the state: no tick is too late."""
 
-    def merge(changes: DataFrame) -> None:
-        lake.daily_prices.merge(changes, versions.upsert)
+    def store(changes: DataFrame) -> None:
+        lake.daily_prices.add_changes(versions.newest(changes))
+
+    rows = versions.from_ticks(believable(ticks))
+    return start_changing(lake, "daily_prices", rows, lake.daily_prices, interval, store)
+
 
-    return start_merging(lake, "daily_prices", versions.from_ticks(believable(ticks)), merge, interval)
+def _load_unless_swept(lake: Lake, listed: DataFrame) -> None:
+    unswept = listed.join(lake.swept_files.read(), ["path", "size_bytes"], "left_anti")
+    with materialized(unswept, lake.spark) as files:
+        if not files.isEmpty():
+            silver.append_new_records(lake, lake.raw.read_listed(files))
+            lake.swept_files.append(files.withColumn("landed_date", utc_date("modified_at")))

@@ -5,26 +5,26 @@ stored table is all the state there is, and no watermark is needed.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date, timedelta
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coinstrata.functions.times import HOUR, micros_between, slot_number, utc_date
-from coinstrata.operators.calendar import distinct_dates
+from coinstrata.functions.times import slot_number, utc_date
+from coinstrata.operators.calendar import distinct_dates, within_dates
 from coinstrata.operators.history import daily_closes, finite_figures
 from coinstrata.operators.joins import salted_join
 from coinstrata.operators.leaders import largest
 from coinstrata.operators.quality import FRESHNESS_LIMIT
-from coinstrata.operators.selection import earliest_per_key, latest_per_key
-from coinstrata.operators.ticks import TICK_ORDER
-from coinstrata.plans.silver import read_history
+from coinstrata.operators.selection import latest_per_key
+from coinstrata.operators.ticks import TICK_ORDER, silences
+from coinstrata.plans.running import running_summary
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.scratch import materialize
+from coinstrata.sources.scratch import materialized
 from coinstrata.streaming import feed
-from coinstrata.streaming.runner import start_merging
+from coinstrata.streaming.runner import start_changing
 
 # A live price raises an alert from these multiples of the last close on.
 ALERT_UP, ALERT_DOWN = 1.1, 0.9
@@ -38,14 +38,12 @@ def market_leaders(lake: Lake, ticks: DataFrame, interval: str | None = None) ->
     """
     standings = finite_figures(feed.valid(ticks)).withColumn("report_date", utc_date("quoted_at"))
 
-    def keep_last(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(changes), ["coin_id", "report_date"], TICK_ORDER)
-
-    def merge(changes: DataFrame) -> None:
-        if dates := lake.standings.merge(changes, keep_last):
+    def store(changes: DataFrame) -> None:
+        if dates := lake.standings.add_changes(lake.standings.combine(changes)):
             lake.live_leaders.replace(largest(lake.standings.read_dates(dates)), dates)
 
-    return start_merging(lake, "market_leaders", standings.select(*lake.standings.columns), merge, interval)
+    rows = standings.select(*lake.standings.columns)
+    return start_changing(lake, "market_leaders", rows, lake.standings, interval, store)
 
 
 def price_alerts(
@@ -54,49 +52,72 @@ def price_alerts(
     """Record per coin, day and direction the first tick that is ten percent or more off the last close.
 
     Closes come from ``history``, by default the lake's silver table. They are looked up again whenever the
-    ticks reach another date or silver gains one, so a running query follows the daily loads.
+    ticks reach another date or any of silver's dates changes, so a running query follows every load.
     """
     ratio = F.col("price_usd") / F.col("base_price")
     direction = F.when(ratio >= ALERT_UP, "up").when(ratio <= ALERT_DOWN, "down")
+    base_prices = _BasePrices(lake, history)
 
-    @lru_cache(maxsize=1)
-    def base_prices(alert_dates: tuple[date, ...], _loaded_dates: tuple[date, ...]) -> DataFrame:
-        known = read_history(lake, history, end=alert_dates[-1] - timedelta(days=1))
-        return materialize(_base_prices(daily_closes(known), alert_dates))
-
-    def merge(quotes: DataFrame) -> None:
-        dates = distinct_dates(quotes, "alert_date")
-        if not dates:
-            return
-        bases = base_prices(tuple(dates), tuple(lake.prices.dates()))
-        moves = salted_join(quotes, bases, ["coin_id", "alert_date"]).withColumn("direction", direction)
-
-        def keep_first(stored: DataFrame) -> DataFrame:
-            alerts = stored.unionByName(moves.dropna(subset="direction"))
-            return earliest_per_key(alerts, ["coin_id", "alert_date", "direction"], TICK_ORDER)
-
-        lake.price_alerts.rewrite(dates, keep_first)
+    def store(quotes: DataFrame) -> None:
+        if dates := distinct_dates(quotes, "alert_date"):
+            moves = salted_join(quotes, base_prices.on(dates), ["coin_id", "alert_date"])
+            alerts = moves.withColumn("direction", direction).dropna(subset="direction")
+            lake.price_alerts.add_changes(lake.price_alerts.combine(alerts))
 
     dated = feed.valid(ticks).select("coin_id", "price_usd", *TICK_ORDER, utc_date("quoted_at").alias("alert_date"))
-    return start_merging(lake, "price_alerts", dated, merge, interval)
+    return start_changing(lake, "price_alerts", dated, lake.price_alerts, interval, store)
 
 
 def stale_coins(lake: Lake, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep a list of every silence of 24 hours or more between a coin's ticks, or since its last.
-
-    The list is refreshed with every micro-batch, so a silence shows as soon as other coins' ticks prove
-    that the time has passed. The state is one row per span in which a coin was never that silent.
-    """
+    """Keep the spans in which each coin was never silent for 24 hours, for ``read_silences``."""
 
-    def merge(quotes: DataFrame) -> None:
+    def store(quotes: DataFrame) -> None:
         # No silence fits inside a slot as long as the limit, so a slot's first and last tick say all.
         pieces = quotes.groupBy("coin_id", slot_number("quoted_at", FRESHNESS_LIMIT).alias("slot")).agg(
             F.min("quoted_at").alias("first_quoted_at"), F.max("quoted_at").alias("last_quoted_at")
         )
-        lake.feed_spans.publish(_join_spans(lake.feed_spans.read().unionByName(pieces.drop("slot"))))
-        lake.silences.publish(_silences(lake.feed_spans.read()))
+        lake.feed_spans.add_changes(pieces)
+
+    rows = feed.valid(ticks).select("coin_id", "quoted_at")
+    return start_changing(lake, "stale_coins", rows, lake.feed_spans, interval, store)
+
+
+def read_silences(lake: Lake) -> DataFrame:
+    """Every silence of 24 hours or more between a coin's ticks, or since its last.
+
+    A silence shows as soon as other coins' ticks prove that the time has passed.
+    """
+    return silences(lake.feed_spans.read())
+
 
-    return start_merging(lake, "stale_coins", feed.valid(ticks).select("coin_id", "quoted_at"), merge, interval)
+class _BasePrices:
+    """Each coin's last close before some dates, kept in one scratch table for as long as dates and silver stay."""
+
+    def __init__(self, lake: Lake, history: DataFrame | None):
+        self._lake, self._history = lake, history
+        self._scratch, self._version, self._rows = ExitStack(), None, None
+
+    def on(self, dates: list[date]) -> DataFrame:
+        last = dates[-1] - timedelta(days=1)
+        version = dates, self._lake.prices.digests(last) if self._history is None else None
+        if version != self._version:
+            self._version = None
+            self._scratch.close()
+            prices = _base_prices(self._closes(dates[0], last), dates)
+            self._rows, self._version = self._scratch.enter_context(materialized(prices, self._lake.spark)), version
+        return self._rows
+
+    def _closes(self, first: date, last: date) -> DataFrame:
+        """The closes from ``first`` to ``last``, and at least each coin's newest before."""
+        if self._history is not None:
+            return daily_closes(within_dates(self._history, None, last))
+
+        def newest(closes: DataFrame) -> DataFrame:
+            return latest_per_key(closes, ["coin_id"], ["snapshot_date"])
+
+        prices, before = self._lake.prices, first - timedelta(days=1)
+        earlier = running_summary(prices, self._lake.last_closes, before, lambda rows: newest(daily_closes(rows)), newest)
+        return earlier.unionByName(daily_closes(prices.read_between(first, last)))
 
 
 def _base_prices(closes: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -109,25 +130,3 @@ def _base_prices(closes: DataFrame, dates: Sequence[date]) -> DataFrame:
     return bases.withColumn("valid_through", F.coalesce(F.date_sub(replaced_on, 1), F.lit(dates[-1]))).select(
         "coin_id", F.explode(covered).alias("alert_date"), "base_price"
     )
-
-
-def _join_spans(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("coin_id").orderBy("first_quoted_at", "last_quoted_at")
-    heard_until = F.max("last_quoted_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("follows_silence", micros_between(heard_until, "first_quoted_at") >= FRESHNESS_LIMIT)
-        .withColumn("span_no", F.count_if("follows_silence").over(in_order))
-        .groupBy("coin_id", "span_no")
-        .agg(F.min("first_quoted_at").alias("first_quoted_at"), F.max("last_quoted_at").alias("last_quoted_at"))
-    )
-
-
-def _silences(spans: DataFrame) -> DataFrame:
-    now = spans.agg(F.max("last_quoted_at")).scalar()
-    resumed_at = F.lead("first_quoted_at").over(Window.partitionBy("coin_id").orderBy("first_quoted_at"))
-    length = micros_between("silent_from", F.coalesce("resumed_at", now))
-    return (
-        spans.select("coin_id", F.col("last_quoted_at").alias("silent_from"), resumed_at.alias("resumed_at"))
-        .where(length >= FRESHNESS_LIMIT)
-        .withColumn("silent_hours", length / HOUR)
-    )

@@ -2,17 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinstrata.errors import DeliveryOrderError
+from coinstrata.sources.changes import ChangingSnapshot, ChangingTable
 from coinstrata.sources.lake import Lake
-from coinstrata.sources.scratch import materialized
 from coinstrata.sources.tables import DatedTable
 
 Merge = Callable[[DataFrame], object]
 
+BATCHES_PER_COMPACTION = 100
+FILES_PER_DATE = 4
+
 _WATCH_SECONDS = 15
 
 
@@ -22,27 +25,33 @@ def start_merging(lake: Lake, name: str, rows: DataFrame, merge: Merge, interval
     return writer.foreachBatch(lambda batch, _batch_id: merge(batch)).start()
 
 
-def start_updating(lake: Lake, name: str, rows: DataFrame, merge: Merge, interval: str | None) -> StreamingQuery:
-    """Like ``start_merging``, for the changed rows of a streaming aggregate.
-
-    They are written out first, so that the state is updated once however often ``merge`` uses them.
-    A batch that only expires state changes no row and is not merged.
-    """
+def start_changing(
+    lake: Lake,
+    name: str,
+    rows: DataFrame,
+    table: ChangingTable | ChangingSnapshot,
+    interval: str | None,
+    store: Merge | None = None,
+) -> StreamingQuery:
+    """Add each micro-batch to a table as changes, directly or through ``store``, and compact the table now and then."""
 
-    def merge_written(batch: DataFrame) -> None:
-        seen = Observation()
-        with materialized(batch.observe(seen, F.count("*").alias("rows")), lake.spark) as changes:
-            if seen.get["rows"]:
-                merge(changes)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (store or table.add_changes)(batch)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
 
-    return start_merging(lake, name, rows, merge_written, interval)
+    return _writer(lake, name, rows, interval).outputMode("update").foreachBatch(write).start()
 
 
 def start_appending(
-    lake: Lake, name: str, rows: DataFrame, table: DatedTable, interval: str | None
+    lake: Lake, name: str, rows: DataFrame, table: DatedTable, interval: str | None, files_per_date: int
 ) -> StreamingQuery:
-    """Append a stream to a table, exactly once by the file sink's own commit log."""
-    writer = _writer(lake, name, rows.select(*table.columns), interval)
+    """Append a stream to a table, exactly once by the file sink's own commit log.
+
+    A micro-batch gives a date at most ``files_per_date`` files, however many partitions its state has.
+    """
+    file_no = F.pmod(F.hash(*table.columns), F.lit(files_per_date))
+    writer = _writer(lake, name, rows.select(*table.columns).repartition(table.date_column, file_no), interval)
     return writer.format("parquet").partitionBy(table.date_column).start(table.path)
 
 

@@ -7,11 +7,13 @@ from datetime import UTC, date, datetime, time, timedelta
 from itertools import count
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coinstrata import schemas
 from coinstrata.sources.scratch import small_frame
+from coinstrata.sources.tables import DatedTable
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -127,6 +129,20 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_in_mid_rewrite(table: DatedTable) -> Iterator[None]:
+    """Stop the rewrite in the block when the old rows are gone and the new ones are not yet in their place."""
+    overwrite = table._overwrite
+
+    def drop_old_rows_and_stop(rows: DataFrame, dates: list[date], _layout: object) -> None:
+        overwrite(rows.limit(0), dates)
+        raise KeyboardInterrupt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, "_overwrite", drop_old_rows_and_stop)
+        yield
+
+
 def fail_after(action: Callable, *errors: BaseException) -> Callable:
     """Wrap an action so that its first calls do their work and then raise the given errors."""
     pending = list(errors)

@@ -33,6 +33,8 @@ def lake(spark: SparkSession) -> Lake:
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     """An extract of about 200 coins."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample extracts, such as sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """The raw files here are made up for the tests, and some are corrupted on purpose."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -108,6 +109,40 @@ def test_json_lines_keep_every_record_whole(spark, market):
     assert [(*row, json.loads(text)) for *row, text in actual] == [(*row, json.loads(text)) for *row, text in expected]
 
 
+def test_numbers_keep_their_exact_value_and_an_id_its_spelling(spark, lake):
+    body = """[{"id": 1.50, "current_price": 1e999, "roi": {"times": [120000000.123456789012345678, -0]}},
+               {"id": "b", "name": "} \\" {",\r\n "market_cap": 1e-999}, {}]"""
+    files = raw_files(spark, {raw_path(1): body})
+    bronze.repack_as_json_lines(lake, files)
+    lines = rows_of(bronze.read_json_lines(lake).select("record_no", "coin_id", "record_json"))
+    assert [json.loads(text, parse_float=Decimal) for *_, text in lines] == json.loads(body, parse_float=Decimal)
+    ids = [(1, "1.50"), (2, "b"), (3, None)]
+    assert [line[:2] for line in lines] == rows_of(records.all_records(files).select("record_no", "coin_id")) == ids
+
+
+def test_a_repeated_nested_key_hides_no_field(spark):
+    body = '[{"id":"c","roi":{"x":1,"x":2},"cap":1e999,"":"true"},{"id":"ok","roi":null,"cap":"1","t":[],"":false}]'
+    profile = records.field_profile(raw_files(spark, {raw_path(1): body}))
+    assert rows_of(profile.select("field_name", "json_type", "record_count")) == [
+        ("", "boolean", 1),
+        ("", "string", 1),
+        ("cap", "number", 1),
+        ("cap", "string", 1),
+        ("id", "string", 2),
+        ("roi", "null", 1),
+        ("roi", "object", 1),
+        ("t", "array", 1),
+    ]
+
+
+def test_raw_files_may_land_in_another_folder(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), landing_folder="feeds/incoming")
+    lake.raw.write(raw_files(spark, {raw_path(1): [{"id": "a"}]}))
+    assert len(list(tmp_path.glob("feeds/incoming/2026/03/01/*.json"))) == 1 and not (tmp_path / "raw").exists()
+    assert rows_of(lake.list_objects().select("object_key")) == [(raw_path(1),)]
+    assert silver.load_day(lake, day(1), fill_missing=False).rows_written == 1
+
+
 def test_repacking_again_replaces_its_dates_and_reports_skipped_files(spark, lake):
     first = raw_files(spark, {raw_path(1): [{"id": "a"}], raw_path(2): [{"id": "old"}]})
     second = raw_files(spark, {raw_path(2): [{"id": "new"}], raw_path(2, "090000"): "not json"})

@@ -97,3 +97,22 @@ def test_a_correction_is_ranked_among_the_loads_of_a_date_that_the_daily_table_l
     restated = corrections.apply_revisions(lake, revisions(spark, revision("b", 1, 1.0, at(3), market_cap_usd=500.0)))
     assert rows_of(restated.select("coin_id", "rank", "previous_rank")) == [("a", 2, 1), ("b", 1, 2)]
     assert rows_of(lake.liquidity_analysis.read().select("coin_id", "liquidity_ratio")) == [("a", 0.1), ("b", 0.02)]
+
+
+def test_a_correction_survives_gold_reruns_and_reaches_the_trends_until_a_newer_load(spark, lake):
+    def published() -> tuple[list, list]:
+        caps = lake.market_leaders.read_dates([day(1)]).select("market_cap_usd")
+        return rows_of(caps), rows_of(lake.coin_trends.read_dates([day(2)]).select("initial_price", "avg_price_period"))
+
+    lake.prices.append(history(spark, price("a", 1), price("a", 2, 3.0)))
+    gold.publish_day(lake, day(2))
+    corrections.apply_revisions(lake, revisions(spark, revision("a", 1, 2.0, at(3), market_cap_usd=500.0)))
+    for number in (1, 2):
+        gold.publish_day(lake, day(number))
+    assert published() == ([(500.0,)], [(2.0, 2.5)])
+    gold.backfill(lake)
+    assert published() == ([(500.0,)], [(2.0, 2.5)])
+
+    lake.prices.append(history(spark, price("a", 1, 5.0, processed_at=at(4))))
+    gold.backfill(lake)
+    assert published() == ([(100.0,)], [(5.0, 4.0)])

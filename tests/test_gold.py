@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from coinstrata import Lake
 from coinstrata.errors import CatalogError, NoDataError
 from coinstrata.operators import leaders, trends
-from coinstrata.plans import dashboard, gold
-from tests.builders import NAN, at, data_files, day, fail_after, history, price
+from coinstrata.plans import corrections, dashboard, gold, maintenance
+from coinstrata.sources.storage import Folder
+from tests.builders import NAN, at, data_files, day, fail_after, history, price, stopping_in_mid_rewrite
 from tests.compare import assert_same_rows, rows_of
 
 HISTORY = [
@@ -150,10 +151,11 @@ def test_daily_trends_read_only_what_is_new_and_notice_changed_history(spark, lo
         return read_between(start, end)
 
     def first_date_read_for(number: int) -> date | None:
+        first_dates.clear()
         gold.publish_day(loaded, day(number), ["coin_trends"])
         recomputed = trends.coin_trends(loaded.prices.read(), [day(number)])
         assert_same_rows(loaded.coin_trends.read_dates([day(number)]).select(*recomputed.columns), recomputed)
-        return first_dates[-1]
+        return min(first_dates, key=lambda first: first or date.min)
 
     monkeypatch.setattr(loaded.prices, "read_between", recording)
     assert [first_date_read_for(number) for number in (1, 2, 4)] == [None, day(2), day(3)]
@@ -168,7 +170,7 @@ def test_trend_summaries_of_a_stopped_run_are_not_trusted(spark, loaded, monkeyp
     monkeypatch.setattr(saved, "replace", fail_after(saved.replace, KeyboardInterrupt()))
     with pytest.raises(KeyboardInterrupt):
         gold.publish_day(loaded, day(1), ["coin_trends"])
-    assert (saved.dates(), saved.labels()) == ([day(1)], {})
+    assert (saved.dates(), saved.label_of(day(1))) == ([day(1)], None)
     assert gold.publish_day(loaded, day(1), ["coin_trends"]) == {"coin_trends": 2}
 
 
@@ -176,3 +178,40 @@ def test_a_date_without_any_coin_publishes_no_trend(spark, lake):
     for _ in range(2):
         lake.prices.append(history(spark, price(None, 1)))
         assert gold.publish_day(lake, day(1), ["coin_trends"]) == {"coin_trends": 0}
+
+
+def test_no_list_of_data_files_is_fetched_to_notice_changes(loaded, monkeypatch):
+    glob, fetched = Folder.glob, []
+    monkeypatch.setattr(Folder, "glob", lambda *given: fetched.extend(found := glob(*given)) or found)
+    for number in (4, 5):
+        gold.publish_day(loaded, day(number), ["coin_trends"])
+    assert fetched and not any(path.endswith(".parquet") for path in fetched)
+
+
+def test_trends_stay_incremental_when_each_date_changes_after_its_run(loaded, monkeypatch):
+    for number in (1, 2, 4):
+        gold.publish_day(loaded, day(number), ["coin_trends"])
+        corrections.upsert_loads(loaded, loaded.prices.read_dates([day(number)]))
+    read_between, starts = loaded.prices.read_between, []
+    monkeypatch.setattr(loaded.prices, "read_between", lambda start, end: starts.append(start) or read_between(start, end))
+    gold.publish_day(loaded, day(5), ["coin_trends"])
+    assert min(starts) == day(3)
+
+
+def test_a_trend_increment_opens_only_dates_that_changed_or_were_not_covered(spark, loaded, monkeypatch):
+    read_dates, opened = loaded.prices.read_dates, []
+    monkeypatch.setattr(loaded.prices, "read_dates", lambda dates: opened.append(sorted(dates)) or read_dates(dates))
+    gold.advance_trends(loaded, at(4))
+    loaded.prices.append(history(spark, price("a", 1, 9.0, processed_at=at(6))))
+    gold.advance_trends(loaded, at(6))
+    assert opened[-1] == [day(1), day(5)]
+    recomputed = trends.coin_trends(loaded.prices.read(), [day(5)])
+    assert_same_rows(loaded.coin_trends.read_dates([day(5)]).select(*recomputed.columns), recomputed)
+
+
+def test_gold_is_right_after_a_compaction_was_stopped(loaded):
+    with stopping_in_mid_rewrite(loaded.prices):
+        maintenance.compact_prices(loaded, end=day(1))
+    gold.publish_day(loaded, day(2), ["coin_trends"])
+    published = loaded.coin_trends.read().select("coin_id", "initial_price", "current_price")
+    assert rows_of(published) == [("a", 2.0, 4.0), ("gone", 5.0, 5.0)]

@@ -10,7 +10,7 @@ from coinstrata.operators import cleaning, components, leaders, market, movement
 from coinstrata.operators.joins import salted_join
 from coinstrata.operators.layout import spread
 from coinstrata.operators.selection import rank_within, top_per_group
-from coinstrata.plans import corrections
+from coinstrata.plans import bronze, corrections, gold
 from coinstrata.sources.extract import Extract
 from coinstrata.sources.scratch import small_frame
 from coinstrata.streaming import feed
@@ -116,6 +116,22 @@ def test_date_filters_prune_partitions(spark, lake, plan_of):
         assert "2026-03-01" in plan_of(pruned, "formatted").partition("PartitionFilters:")[2].splitlines()[0]
 
 
+def test_the_ingest_of_a_date_pushes_its_range_of_poll_times_down(spark, lake, sample_market, plan_of, monkeypatch):
+    write, plans = lake.raw.write, []
+    monkeypatch.setattr(lake.raw, "write", lambda files: plans.append(plan_of(files, "formatted")) or write(files))
+    bronze.ingest(lake, Extract(spark, sample_market).quotes(), day(9))
+    pushed = plans[0].partition("PushedFilters:")[2].splitlines()[0]
+    assert "GreaterThanOrEqual(polled_at" in pushed and "LessThan(polled_at" in pushed
+
+
+def test_a_range_of_dates_is_pushed_down_to_a_flat_history(spark, lake, sample_market, plan_of):
+    extract = Extract(spark, sample_market)
+    rows = gold.read_source(lake, extract.prunable_history(), day(-61), day(-26))
+    assert "GreaterThan(year,2025)" in plan_of(rows, "formatted").partition("PushedFilters:")[2].splitlines()[0]
+    assert rows.columns == extract.history().columns
+    assert rows.count() == extract.history().where(F.col("snapshot_date").between(day(-61), day(-26))).count() > 0
+
+
 @pytest.mark.parametrize("report", [leaders.both_lists, market.daily_overview])
 def test_reports_that_use_the_snapshots_twice_shuffle_the_history_once(spark, sample_market, plan_of, report):
     rows = report(Extract(spark, sample_market).history())
@@ -143,16 +159,18 @@ def test_only_a_scan_with_too_few_splits_is_spread(spark):
     assert spread(wide, "id") is wide
 
 
-def test_a_replay_delivers_every_tick_once_in_order_of_arrival(spark, lake, tmp_path):
+def test_a_replay_delivers_every_tick_once_in_order_of_arrival(spark, lake, tmp_path, monkeypatch):
     moments = [at(1, f"{hour:02d}:00") for hour in range(12)] + [at(1, "05:00")] * 6
     ticks(spark, *(tick("a", moment) for moment in reversed(moments))).write.parquet(f"{tmp_path}/archive")
-    deliveries = []
+    deliveries, queries = [], []
 
     def record(_lake, stream: DataFrame):
+        queries.append(stream)
         writer = stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
         return writer.foreachBatch(lambda batch, _: deliveries.append(rows_of(batch.select("received_at")))).start()
 
-    feed.replay(lake, f"{tmp_path}/archive", record, ticks_per_delivery=4)
-    assert len(deliveries) >= 3
+    monkeypatch.setattr(feed, "TICKS_PER_FILE", 2)
+    with configured(spark, AS_IF_LARGE):
+        feed.replay(lake, f"{tmp_path}/archive", record, max_bytes_per_batch=6000)
+    assert len(deliveries) >= 3 and len(queries) == 1
     assert [moment for delivery in deliveries for (moment,) in delivery] == sorted(moments)
-    assert sum((at(1, "05:00"),) in delivery for delivery in deliveries) == 1

@@ -1,21 +1,36 @@
-"""Every tick query, with its ticks cut into several deliveries and its jobs started anew for each."""
+"""Every tick query, with several micro-batches in one streaming query, a restart and compactions in between."""
 
-from functools import partial
+import shutil
 
 import pytest
 
 from coinstrata.queries import streams, streams_sql
-from coinstrata.streaming import feed
+from coinstrata.streaming import feed, runner
 from tests.ahead import running_ahead
+from tests.builders import local_path
 from tests.compare import assert_same_rows, run_sql
 
 TICK_QUERIES = [name for name in vars(streams) if name.startswith("stream_") and name != "stream_bronze_to_silver"]
 
 
+def replay_with_a_restart(lake, archive: str, *jobs: feed.TickJob) -> None:
+    """Each file is a micro-batch, and the last one arrives only after the jobs have ended once."""
+    files = sorted(local_path(feed.in_broker_order(lake.spark, archive)).glob("*.parquet"))
+    assert len(files) >= 3
+    inbox = local_path(lake.path("inbox"))
+    inbox.mkdir()
+    for arriving in (files[:-1], files[-1:]):
+        for file in arriving:
+            shutil.copy2(file, inbox)
+        runner.await_all(*(job(lake, feed.read_ticks(lake.spark, str(inbox), 1)) for job in jobs))
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, awkward_market):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(feed, "replay", partial(feed.replay, ticks_per_delivery=600))
+        patch.setattr(feed, "replay", replay_with_a_restart)
+        patch.setattr(feed, "TICKS_PER_FILE", 600)
+        patch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
         with running_ahead(request, spark, awkward_market) as coming:
             yield coming
 

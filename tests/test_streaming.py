@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -5,9 +6,24 @@ from coinstrata import Lake
 from coinstrata.errors import DeliveryOrderError
 from coinstrata.plans import corrections
 from coinstrata.session import STATE_ON_DISK
+from coinstrata.sources import scratch
+from coinstrata.sources.storage import Folder
 from coinstrata.streaming import aggregates, feed, landing, monitors, runner
 from coinstrata.streaming.runner import await_all
-from tests.builders import at, configured, day, fail_after, history, price, raw_files, raw_path, tick, ticks
+from tests.builders import (
+    at,
+    configured,
+    data_files,
+    day,
+    fail_after,
+    history,
+    local_path,
+    price,
+    raw_files,
+    raw_path,
+    tick,
+    ticks,
+)
 from tests.compare import rows_of
 
 
@@ -21,7 +37,7 @@ def deliver(lake: Lake, job: feed.TickJob, *rows: dict) -> None:
 def test_a_batch_that_was_stored_but_not_committed_counts_once(lake, monkeypatch):
     first = tick("a", at(1, "08:30"), 2.0)
     deliver(lake, aggregates.hourly_candles, first)
-    monkeypatch.setattr(lake.hourly_candles, "merge", fail_after(lake.hourly_candles.merge, OSError("lost")))
+    monkeypatch.setattr(lake.hourly_candles, "append", fail_after(lake.hourly_candles.append, OSError("lost")))
     out_of_order = tick("a", at(1, "08:10"), 1.0, received_at=at(1, "08:40"))
     with pytest.raises(StreamingQueryException):
         deliver(lake, aggregates.hourly_candles, first, out_of_order)
@@ -73,11 +89,11 @@ def test_a_leader_whose_cap_falls_gives_its_place_to_a_coin_that_has_not_ticked(
 
 def test_a_silence_is_reported_before_the_coin_ticks_again(lake):
     deliver(lake, monitors.stale_coins, tick("quiet", at(1)))
-    assert lake.silences.read().isEmpty()
+    assert monitors.read_silences(lake).isEmpty()
     deliver(lake, monitors.stale_coins, tick("other", at(2)))
-    assert rows_of(lake.silences.read()) == [("quiet", at(1), None, 24.0)]
+    assert rows_of(monitors.read_silences(lake)) == [("quiet", at(1), None, 24.0)]
     deliver(lake, monitors.stale_coins, tick("quiet", at(2, "09:00")))
-    assert rows_of(lake.silences.read()) == [("quiet", at(1), at(2, "09:00"), 25.0)]
+    assert rows_of(monitors.read_silences(lake)) == [("quiet", at(1), at(2, "09:00"), 25.0)]
 
 
 def test_an_alert_moves_to_an_earlier_tick_that_arrives_later(spark, lake):
@@ -87,16 +103,20 @@ def test_an_alert_moves_to_an_earlier_tick_that_arrives_later(spark, lake):
     assert rows_of(lake.price_alerts.read().select("direction", "price_usd", "base_price")) == [("up", 11.0, 10.0)]
 
 
-def test_running_alerts_follow_a_date_that_is_loaded_meanwhile(spark, lake):
+@pytest.mark.parametrize("loaded_day", [1, 2])
+def test_running_alerts_follow_a_new_or_reloaded_date(spark, lake, tmp_path, monkeypatch, loaded_day):
+    monkeypatch.setattr(scratch, "scratch_root", lambda _: Folder(spark, str(tmp_path)))
     inbox = lake.path("inbox")
     lake.prices.append(history(spark, price("a", 1, 10.0)))
     ticks(spark, tick("a", at(3), 10.0)).write.parquet(inbox)
     query = monitors.price_alerts(lake, feed.read_ticks(spark, inbox), interval="100 milliseconds")
     try:
         query.processAllAvailable()
-        lake.prices.append(history(spark, price("a", 2, 20.0)))
+        (first_prices,) = tmp_path.iterdir()
+        lake.prices.append(history(spark, price("a", loaded_day, 20.0)))
         ticks(spark, tick("a", at(3, "09:00"), 10.0)).write.mode("append").parquet(inbox)
         query.processAllAvailable()
+        assert not first_prices.exists() and len(list(tmp_path.iterdir())) == 1
     finally:
         query.stop()
     assert rows_of(lake.price_alerts.read().select("direction", "base_price")) == [("down", 20.0)]
@@ -155,3 +175,49 @@ def test_state_on_disk_survives_a_restart(spark, lake):
         deliver(lake, aggregates.coin_trends, first)
         deliver(lake, aggregates.coin_trends, first, tick("a", at(1, "08:10"), 3.0))
     assert rows_of(lake.live_trends.read()) == [("a", "a", 1.0, 3.0, 2.0, 2, 200.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        (aggregates.hourly_candles, "hourly_candles", 1),
+        (aggregates.sliding_stats, "sliding_stats", 4),
+        (aggregates.coin_trends, "live_trends", 1),
+        (landing.upsert_daily_prices, "daily_prices", 1),
+        (monitors.market_leaders, "standings", 1),
+        (monitors.stale_coins, "feed_spans", 1),
+    ],
+)
+def test_one_new_tick_writes_only_its_own_rows_into_a_large_table(lake, job, table, rows):
+    table = getattr(lake, table)
+    deliver(lake, job, *(tick(f"coin-{number}", at(1)) for number in range(500)))
+    before = data_files(table.path)
+    deliver(lake, job, tick("coin-0", at(1, "08:10")))
+    assert before < data_files(table.path)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(table.path) - before) == rows
+    assert table.read().count() == 500 * rows
+
+
+def test_after_a_compaction_any_reader_sees_one_row_per_key(spark, lake, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    stored = []
+    for minute in range(3):
+        deliver(lake, landing.upsert_daily_prices, tick("a", at(1, f"08:0{minute}"), minute + 1.0))
+        stored.append(rows_of(spark.read.parquet(lake.daily_prices.path).select("price_usd")))
+    assert stored == [[(1.0,)], [(1.0,), (2.0,)], [(3.0,)]]
+
+
+def test_files_per_batch_do_not_grow_with_state_partitions(spark, lake):
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        deliver(lake, landing.land_ticks, *(tick("a", at(1)) for _ in range(500)))
+    assert lake.ticks.read().count() == 500 and len(data_files(lake.ticks.path)) <= runner.FILES_PER_DATE
+
+
+def test_the_file_stream_quarantines_an_empty_upload_and_loads_a_hidden_file(spark, lake):
+    lake.raw.write(raw_files(spark, {raw_path(1): [{"id": "a"}], raw_path(1, "090000"): ""}))
+    await_all(landing.load_raw_files(lake, lake.raw.stream()))
+    local_path(lake.path("raw/2026/03/01/_b.json")).write_text('[{"id": "b"}]')
+    for _ in range(2):
+        await_all(landing.load_raw_files(lake, lake.raw.stream()))
+        assert rows_of(lake.prices.read().select("coin_id")) == [("a",), ("b",)]
+    assert rows_of(lake.rejected_records.read().select("path", "reason")) == [(raw_path(1, "090000"), "unreadable")]

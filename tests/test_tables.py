@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinstrata.errors import LakeError, VerificationError
+from coinstrata.sources import files
 from coinstrata.sources.scratch import materialize, materialized, scratch_root, small_frame
 from coinstrata.sources.snapshots import SnapshotTable
 from coinstrata.sources.tables import CalendarTable, DatedTable
-from tests.builders import data_files, day
+from tests.builders import configured, data_files, day, stopping_in_mid_rewrite
 from tests.compare import rows_of
 
 
@@ -64,24 +65,20 @@ def test_rewrite_that_fails_verification_changes_nothing(table, tmp_path):
     def refuse(_staged):
         raise VerificationError("no")
 
-    files = data_files(str(tmp_path))
+    before = data_files(str(tmp_path))
     with pytest.raises(VerificationError):
         table.rewrite([day(2)], add_ten, refuse)
     table.recover()
-    assert data_files(str(tmp_path)) == files
+    assert data_files(str(tmp_path)) == before
 
 
-def test_rewrite_stopped_after_the_old_rows_are_gone_is_finished_by_the_next_write(spark, table, monkeypatch):
-    overwrite = table._overwrite
-
-    def drop_old_rows_and_stop(rows, dates):
-        overwrite(rows.limit(0), dates)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(table, "_overwrite", drop_old_rows_and_stop)
+def test_rewrite_stopped_after_the_old_rows_are_gone_is_read_whole_and_finished_by_the_next_write(table):
+    before = table.digests()
+    with stopping_in_mid_rewrite(table):
         table.rewrite([day(2)], add_ten)
-    assert rows_of(table.read()) == [(1, day(1))]
+    assert rows_of(table.read()) == [(1, day(1)), (12, day(2))]
+    assert rows_of(table.read_dates([day(1)])) == [(1, day(1))]
+    assert [table.digests()[day(number)] == before[day(number)] for number in (1, 2)] == [True, False]
 
     table.rewrite([day(2)], add_ten)
     table.recover()
@@ -128,3 +125,20 @@ def test_dates_are_found_under_a_path_with_commas_and_spaces(spark, tmp_path):
     table.append(values(spark, (1, 1), (2, 2), (3, 4)))
     assert table.dates() == [day(1), day(2), day(4)]
     assert rows_of(table.read_between(day(2), None)) == [(2, day(2)), (3, day(4))]
+
+
+def test_raw_files_are_reached_with_the_sessions_endpoint_and_keys(spark, monkeypatch):
+    # The endpoint and the keys are made up, and nothing connects to them.
+    settings = {
+        "fs.s3a.endpoint": "store.example:9000",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.access.key": "general-key",
+        "fs.s3a.bucket.coins.access.key": "bucket-key",
+        "fs.s3a.secret.key": "made-up-secret",
+    }
+    with configured(spark, settings):
+        store = files.FileStore.of(spark, "s3a://coins/lake")
+    monkeypatch.setattr(files, "S3FileSystem", dict)
+    options = {"endpoint_override": "store.example:9000", "scheme": "http", "access_key": "bucket-key"}
+    assert store.open() == (options | {"secret_key": "made-up-secret"}, "coins/lake")
+    assert "secret" not in repr(store)
