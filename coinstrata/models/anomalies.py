@@ -6,17 +6,22 @@ in. The model is the median and a robust spread of each kind of move: the bad qu
 are too few to shift either.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstrata.functions.numbers import positive, sorted_median
-from coinstrata.operators.history import DAILY_KEY, coin_timeline, daily_snapshots
+from coinstrata.functions.numbers import finite, positive, sorted_median
+from coinstrata.operators.history import DAILY_KEY, LOAD_ORDER, coin_timeline, with_coin
+from coinstrata.operators.selection import latest_per_key, top_per_group
 from coinstrata.schemas import FIGURES
 
 # The supply is what cap and price imply. It exposes a price that jumps while the cap stays.
 MOVES = ("price_move", "cap_move", "volume_move", "supply_move")
 # A row is anomalous from this many spreads away from the usual move.
 THRESHOLD = 10.0
+# What a missing figure scores. Caps and volumes are often absent for days, so those are noted but raise no alarm.
+MISSING_SCORES = {"missing_price": THRESHOLD, "missing_market_cap": THRESHOLD / 2, "missing_volume": THRESHOLD / 4}
 
 _BASELINE_ROWS = 3
 # For a normal distribution, the 5th and the 95th percentile lie this many standard deviations apart.
@@ -24,8 +29,22 @@ _CENTRAL_90_WIDTH = 3.29
 _MIN_SPREAD = 0.05
 
 
-def daily_moves(history: DataFrame) -> DataFrame:
-    """Every daily snapshot with its log ``MOVES``, scaled down by the root of the days to its neighbour."""
+def stored_snapshots(history: DataFrame) -> DataFrame:
+    """Each coin's last figures per date as they are stored, NaN and infinities included."""
+    return latest_per_key(with_coin(history), DAILY_KEY, LOAD_ORDER, FIGURES)
+
+
+def baseline_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Each coin's last few snapshots, however old: all that a later one is compared with."""
+    return top_per_group(snapshots, ["coin_id"], [F.desc("snapshot_date")], _BASELINE_ROWS).drop("rank")
+
+
+def daily_moves(history: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Every daily snapshot with its log ``MOVES``, scaled down by the root of the days to its neighbour.
+
+    ``earlier`` are snapshots from before the history.
+    """
+    snapshots = stored_snapshots(history) if earlier is None else stored_snapshots(history).unionByName(earlier)
     timeline = coin_timeline()
     steps = range(1, _BASELINE_ROWS + 1)
     neighbours = F.array(*(shift("levels", step).over(timeline) for shift in (F.lag, F.lead) for step in steps))
@@ -39,14 +58,12 @@ def daily_moves(history: DataFrame) -> DataFrame:
     def baseline(name: str) -> Column:
         return F.sort_array(F.slice(F.array_compact(f"neighbours.{name}"), 1, _BASELINE_ROWS))
 
-    is_impossible = (F.col("price_usd") <= 0) | (F.col("market_cap_usd") < 0) | (F.col("volume_24h") < 0)
     return (
-        daily_snapshots(history, *FIGURES)
-        .withColumn("levels", F.struct("snapshot_date", *levels))
+        snapshots.withColumn("levels", F.struct("snapshot_date", *levels))
         .withColumn("neighbours", neighbours)
         .withColumns({f"usual_{name}": baseline(name) for name in MOVES})
         .withColumn("days_apart", F.abs(F.datediff("snapshot_date", nearest_date)))
-        .select(*DAILY_KEY, *map(move, MOVES), F.coalesce(is_impossible, F.lit(False)).alias("is_impossible"))
+        .select(*DAILY_KEY, *map(move, MOVES), *FIGURES)
     )
 
 
@@ -63,16 +80,20 @@ def fit(moves: DataFrame) -> dict[str, tuple[float, float]]:
 def score(moves: DataFrame, model: dict[str, tuple[float, float]]) -> DataFrame:
     """Score each row by its most unusual move, in spreads, and name that as its ``main_cause``.
 
-    An impossible value, such as a negative cap, scores at least the threshold. A row with nothing to
-    compare scores 0.
+    An impossible value, such as a negative or infinite one, scores at least the threshold. A null or NaN figure
+    scores at least as ``MISSING_SCORES`` say. Any other row with nothing to compare scores 0.
     """
 
     def cause(name: str | None, distance: Column) -> Column:
         return F.struct(distance.alias("anomaly_score"), F.lit(name).cast("string").alias("main_cause"))
 
+    price, cap, volume = map(F.col, FIGURES)
+    is_infinite = F.exists(F.array(*FIGURES), lambda figure: F.abs(figure) == math.inf)
+    is_missing = [finite(name).isNull() & ~F.abs(name).eqNullSafe(math.inf) for name in FIGURES]
     worst = F.greatest(
         cause(None, F.lit(0.0)),
-        cause("impossible_value", F.when(F.col("is_impossible"), THRESHOLD)),
+        cause("impossible_value", F.when(is_infinite | (price <= 0) | (cap < 0) | (volume < 0), THRESHOLD)),
+        *(cause(name, F.when(lacks, MISSING_SCORES[name])) for name, lacks in zip(MISSING_SCORES, is_missing)),
         *(cause(name, F.abs(F.col(name) - centre) / spread) for name, (centre, spread) in model.items()),
     )
     return (

@@ -9,13 +9,11 @@ from coinstrata import schemas
 from coinstrata.errors import NoDataError, QualityError
 from coinstrata.models import anomalies
 from coinstrata.operators import quality
+from coinstrata.plans.running import running_summary
 from coinstrata.plans.silver import read_history
 from coinstrata.sources.lake import Lake
 from coinstrata.sources.scratch import materialize, small_frame
 
-# When one date is scored, its quotes are compared only with snapshots that are at most this old.
-ANOMALY_LOOK_BACK = timedelta(days=90)
-
 
 def write_quality_metrics(lake: Lake, history: DataFrame) -> int:
     """Store the results of the quality checks for the dates of the history; return the row count."""
@@ -54,11 +52,21 @@ def train_anomaly_model(lake: Lake, history: DataFrame | None = None) -> DataFra
 
 
 def score_quotes(lake: Lake, run_date: date) -> int:
-    """Store how unusual the newest anomaly model finds each coin's snapshot of a date; return the row count."""
+    """Store how unusual the newest anomaly model finds each coin's snapshot of a date; return the row count.
+
+    Each coin's last few snapshots are carried from date to date, so only the new date is read.
+    """
     model = {move: (centre, spread) for move, centre, spread in lake.anomaly_model.read().collect()}
     if not model:
         raise NoDataError("The anomaly model has not been trained")
-    moves = anomalies.daily_moves(lake.prices.read_between(run_date - ANOMALY_LOOK_BACK, run_date))
+    earlier = running_summary(
+        lake.prices,
+        lake.recent_snapshots,
+        run_date - timedelta(days=1),
+        lambda rows: anomalies.baseline_snapshots(anomalies.stored_snapshots(rows)),
+        anomalies.baseline_snapshots,
+    )
+    moves = anomalies.daily_moves(lake.prices.read_dates([run_date]), earlier)
     scores = anomalies.score(moves.where(F.col("snapshot_date") == run_date), model)
     return lake.anomaly_scores.replace(scores, [run_date])
 

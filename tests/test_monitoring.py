@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.errors import NoDataError, QualityError, StageError
 from coinstrata.plans import daily, monitoring
-from tests.builders import at, data_files, day, history, price, quote, quotes
+from tests.builders import INFINITY, NAN, at, data_files, day, history, price, quote, quotes
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -54,3 +54,30 @@ def test_a_bad_first_quote_is_flagged_and_the_days_after_it_are_not(spark, lake)
     rows = [price(f"coin-{coin}", number) for coin in range(20) for number in range(1, 6)]
     scored = monitoring.train_anomaly_model(lake, history(spark, *rows, price("coin-0", 1, 100.0), price("once", 1)))
     assert rows_of(scored.where("is_anomaly").select("coin_id", "snapshot_date")) == [("coin-0", day(1))]
+
+
+def test_a_coin_that_returns_after_a_hundred_days_scores_as_in_training(spark, lake):
+    rows = [price(f"coin-{coin}", number) for coin in range(20) for number in range(1, 6)]
+    lake.prices.append(history(spark, *rows, price("coin-1", 104), price("coin-0", 108, 1000.0)))
+    trained = monitoring.train_anomaly_model(lake).where(F.col("snapshot_date") > day(5))
+    for number in (104, 108):
+        monitoring.score_quotes(lake, day(number))
+    assert_same_rows(lake.anomaly_scores.read().select(*trained.columns), trained)
+    assert rows_of(trained.where("is_anomaly").select("coin_id")) == [("coin-0",)]
+
+
+def test_infinite_figures_are_flagged_and_missing_ones_are_named(spark, lake):
+    expected = {
+        ("price_usd", INFINITY): ("impossible_value", True),
+        ("price_usd", -INFINITY): ("impossible_value", True),
+        ("market_cap_usd", INFINITY): ("impossible_value", True),
+        ("volume_24h", -INFINITY): ("impossible_value", True),
+        ("price_usd", NAN): ("missing_price", True),
+        ("price_usd", None): ("missing_price", True),
+        ("market_cap_usd", NAN): ("missing_market_cap", False),
+        ("volume_24h", None): ("missing_volume", False),
+        ("volume_24h", 0.0): (None, False),
+    }
+    rows = [price(f"coin-{number}", 1) | dict([case]) for number, case in enumerate(expected)]
+    scored = monitoring.train_anomaly_model(lake, history(spark, *rows)).select("coin_id", "main_cause", "is_anomaly")
+    assert [row[1:] for row in rows_of(scored)] == list(expected.values())
