@@ -14,10 +14,24 @@ from coinstrata import queries, schemas
 from coinstrata.errors import LakeError
 from coinstrata.operators import polls, storage_audit, versions
 from coinstrata.operators.calendar import dates_between
-from coinstrata.plans import bronze, corrections, daily, dashboard, forecasting, gold, maintenance, monitoring, silver
+from coinstrata.operators.records import AddedField
+from coinstrata.plans import (
+    bronze,
+    catch_up,
+    corrections,
+    daily,
+    dashboard,
+    forecasting,
+    gold,
+    governance,
+    maintenance,
+    monitoring,
+    replication,
+    silver,
+)
 from coinstrata.session import STATE_ON_DISK, build_session, local_settings
 from coinstrata.sources.extract import read_foreign_history, read_quotes
-from coinstrata.sources.lake import GOLD_DATABASE, Lake
+from coinstrata.sources.lake import GOLD_DATABASE, LANDING_FOLDER, Lake
 from coinstrata.streaming import aggregates, feed, landing, monitors
 from coinstrata.streaming.runner import await_all
 
@@ -57,11 +71,17 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _field(text: str) -> AddedField:
+    column, data_type, *path = text.split(":", 2)
+    return AddedField(column, data_type, *path or [column])
+
+
 _ARGUMENTS = {
     "--local": {"action": "store_true", "help": "run on this machine alone, with settings for a local disk"},
     "--conf": {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE", "help": "Spark setting"},
     "--root": {"required": True, "help": "location of the lake"},
     "--database": {"default": GOLD_DATABASE, "help": "catalog database of the gold tables"},
+    "--landing": {"default": LANDING_FOLDER, "help": "folder of the raw files, below the root"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "run date, YYYY-MM-DD in UTC"},
     "--start": {"type": date.fromisoformat, "help": "first date; by default the earliest"},
     "--end": {"type": date.fromisoformat, "help": "last date; by default the latest"},
@@ -84,6 +104,8 @@ _ARGUMENTS = {
     "--retry-delay": {"type": float, "default": 300.0, "help": "seconds to wait before a stage is retried"},
     "--interval": {"help": 'keep running with this trigger, such as "1 minute"; by default catch up and end'},
     "--batch-bytes": {"type": int, "help": "most input bytes per micro-batch"},
+    "--replica": {"required": True, "help": "root of the replica"},
+    "fields": {"nargs": "+", "type": _field, "metavar": "COLUMN:TYPE[:PATH]", "help": "such as chain:string:platform.id"},
     "jobs": {"nargs": "+", "choices": TICK_JOBS},
     "panel": {"choices": PANELS},
     "statement": {"help": "SQL, such as: SELECT * FROM gold_layer.market_leaders"},
@@ -96,7 +118,7 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     """Register a command that works on a lake. The handler's docstring is its help text."""
 
     def register(handler: Handler) -> Handler:
-        _COMMANDS[name] = handler, ("--root", "--database", *arguments)
+        _COMMANDS[name] = handler, ("--root", "--database", "--landing", *arguments)
         return handler
 
     return register
@@ -284,6 +306,44 @@ def _usage(lake: Lake, _given: Namespace) -> object:
     return storage_audit.usage_by_partition(lake.list_objects()).orderBy("dataset", "partition_date")
 
 
+@_command("catch-up", "--revisions")
+def _catch_up(lake: Lake, given: Namespace) -> object:
+    """Merge all waiting raw files and corrections, then publish and register what gold lacks."""
+    return catch_up.catch_up(lake, lake.spark.read.schema(schemas.PRICE_REVISIONS).parquet(given.revisions))
+
+
+@_command("replicate", "--replica")
+def _replicate(lake: Lake, given: Namespace) -> object:
+    """Copy to a replica what it lacks of bronze and silver, and verify each copy."""
+    return replication.replicate(lake, Lake(lake.spark, given.replica, given.database, given.landing))
+
+
+@_command("add-fields", "fields")
+def _add_fields(lake: Lake, given: Namespace) -> object:
+    """Add further fields of the feed to silver, and append the raw files that it lacks."""
+    return silver.append_with_fields(lake, given.fields)
+
+
+@_command("lineage", "--date", "--output")
+def _lineage(lake: Lake, given: Namespace) -> object:
+    """Trace a date's gold rows to the raw files behind them."""
+    governance.trace_gold(lake, given.date)
+    return lake.gold_lineage.read_dates([given.date])
+
+
+@_command("describe", "--output")
+def _describe(lake: Lake, _given: Namespace) -> object:
+    """Store statistics of every column of the silver and gold tables in the catalog."""
+    tables = {"prices": lake.prices, "daily_prices": lake.daily_prices, "ticks": lake.ticks} | lake.gold
+    return governance.describe_tables(lake, {name: table.read() for name, table in tables.items()})
+
+
+@_command("silences", "--output")
+def _silences(lake: Lake, _given: Namespace) -> object:
+    """List the silences of 24 hours or more, as far as the streaming job 'silences' has seen them."""
+    return monitors.read_silences(lake)
+
+
 @_command("stream-files", "--interval", "--batch-bytes")
 def _stream_files(lake: Lake, given: Namespace) -> None:
     """Load raw files into silver as they land."""
@@ -297,10 +357,10 @@ def _stream_ticks(lake: Lake, given: Namespace) -> None:
     await_all(*(TICK_JOBS[job](lake, ticks, given.interval) for job in given.jobs))
 
 
-@_command("replay-ticks", "jobs", "--archive")
+@_command("replay-ticks", "jobs", "--archive", "--batch-bytes")
 def _replay_ticks(lake: Lake, given: Namespace) -> None:
     """Build the streaming tables of a new lake from stored ticks, whatever their order."""
-    feed.replay(lake, given.archive, *(TICK_JOBS[job] for job in given.jobs))
+    feed.replay(lake, given.archive, *(TICK_JOBS[job] for job in given.jobs), max_bytes_per_batch=given.batch_bytes)
 
 
 @_command("sessions", "--output")
@@ -335,7 +395,7 @@ def _run(spark: SparkSession, given: Namespace) -> None:
     if given.command == "query":
         result = queries.by_name()[given.name](spark, given.data)
     else:
-        result = _COMMANDS[given.command][0](Lake(spark, given.root, given.database), given)
+        result = _COMMANDS[given.command][0](Lake(spark, given.root, given.database, given.landing), given)
 
     if isinstance(result, DataFrame) and given.output:
         result.write.parquet(given.output)

@@ -68,6 +68,17 @@ _LEADERS_WITH_TRENDS = """
     WHERE l.report_date = :report_date
 """
 
+_TRENDS_WITH_RANKS = """
+    WITH ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY market_cap_usd DESC, coin_id) AS leader_rank
+        FROM {market_leaders}
+    )
+    SELECT /*+ BROADCAST(l) */ t.report_date, t.coin_id, t.symbol, t.initial_price, t.current_price,
+           t.avg_price_period, l.leader_rank
+    FROM {coin_trends} t
+    LEFT JOIN ranked l ON t.report_date = l.report_date AND t.coin_id = l.coin_id AND t.symbol <=> l.symbol
+"""
+
 
 def all_time_leaders(catalog: GoldCatalog, count: int = LIST_LENGTH) -> DataFrame:
     """The largest market capitalisations ever published. One coin can take many places, on different dates."""
@@ -117,3 +128,8 @@ def leaders_with_trends(catalog: GoldCatalog, report_date: date) -> DataFrame:
 def rows_per_date(catalog: GoldCatalog, table: str) -> DataFrame:
     """How many rows of a gold table readers see on each report date."""
     return catalog.sql(f"SELECT report_date, count(*) AS row_count FROM {{{table}}} GROUP BY report_date")
+
+
+def trends_with_ranks(catalog: GoldCatalog) -> DataFrame:
+    """The trends of every report date, with the place of those series that are among that date's leaders."""
+    return catalog.sql(_TRENDS_WITH_RANKS)

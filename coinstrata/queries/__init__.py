@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinstrata.queries import audits, bronze, gold, market, models, serving, silver, streams
+from coinstrata.queries import audits, bronze, gold, market, models, serving, silver, streams, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,7 @@ def by_name() -> dict[str, Query]:
     """All queries: the public functions of this package's topic modules."""
     return {
         name: member
-        for module in (bronze, silver, gold, serving, audits, market, streams, models)
+        for module in (bronze, silver, gold, serving, audits, market, streams, models, upkeep)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

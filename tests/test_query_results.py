@@ -45,4 +45,6 @@ def test_only_queries_with_an_open_result_lack_sql():
         "next_day_price_model",
         "price_direction_model",
         "quote_anomaly_model",
+        "lake_replication",
+        "catalog_column_stats",
     }
