@@ -27,7 +27,7 @@ def fixed_width(text: str) -> str:
 
 
 def between(wide: str, start: str, end: str) -> str:
-    """The code points from ``start`` up to ``end``. The byte order mark keeps the decoder from dropping a leading one."""
+    """The code points from ``start`` up to ``end``. An added byte order mark protects one that they begin with."""
     return f"decode(concat(X'0000FEFF', substring({wide}, 4 * ({start}) + 1, 4 * ({end} - ({start})))), 'UTF-32')"
 
 

@@ -29,7 +29,9 @@ class BoostedTrees:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3) -> "BoostedTrees":
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3
+    ) -> "BoostedTrees":
         """Each tree takes a Newton step on the logistic loss of the trees before it."""
         levels = [np.unique(column, return_inverse=True) for column in features.T]
         margins, trees = np.zeros(len(labels)), []
@@ -68,12 +70,15 @@ def best_threshold(probabilities: np.ndarray, labels: np.ndarray, beta: float) -
     """The cut with the best F-score, in which recall counts ``beta`` times as much. Of equal cuts, that nearest 0.5."""
     levels = np.unique(probabilities)
     cuts = np.append(0.5, (levels[1:] + levels[:-1]) / 2)
-    chosen, right = (len(some) - np.searchsorted(np.sort(some), cuts) for some in (probabilities, probabilities[labels]))
+    chosen = len(labels) - np.searchsorted(np.sort(probabilities), cuts)
+    right = labels.sum() - np.searchsorted(np.sort(probabilities[labels]), cuts)
     scores = right / np.maximum(beta**2 * labels.sum() + chosen, 1)
     return float(cuts[np.lexsort((np.abs(cuts - 0.5), -scores))[0]])
 
 
-def _grow(levels: list, rows: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grow(
+    levels: list, rows: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> Split | float:
     slope, curvature = slopes[rows].sum(), curvatures[rows].sum()
     best_worth, best = slope**2 / (curvature + _LEAF_PENALTY) + _MIN_GAIN, None
     for feature, (values, codes) in enumerate(levels if depth and len(rows) else []):
@@ -101,4 +106,5 @@ def _apply(tree: Split | float, features: np.ndarray) -> np.ndarray | float:
 def _tree_sql(tree: Split | float, features: str) -> str:
     if not isinstance(tree, Split):
         return f"{tree}D"
-    return f"if({features}[{tree.feature}] <= {tree.limit}D, {_tree_sql(tree.low, features)}, {_tree_sql(tree.high, features)})"
+    low, high = _tree_sql(tree.low, features), _tree_sql(tree.high, features)
+    return f"if({features}[{tree.feature}] <= {tree.limit}D, {low}, {high})"

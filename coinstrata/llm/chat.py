@@ -39,7 +39,8 @@ _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 # Invented transcripts that are always counted, so that a corpus without well-known names still gives a model.
 _PRIOR_TRANSCRIPTS = (
     "User: Is the shop open today?\n\nAssistant: Yes, until six.\nNote: it is closed at noon.\n\nUser: Thanks",
-    "System: Be brief.\nStay polite.\nUser: I lost my key.\nWhat now?\nAssistant: Call a locksmith.\n\nIt may take an hour.",
+    "System: Be brief.\nStay polite.\nUser: I lost my key.\nWhat now?\n"
+    "Assistant: Call a locksmith.\n\nIt may take an hour.",
     "[system] Help out.\n\n[user] Hi\n\n[assistant] Hello, what can I do?\nTip: ask.\n\n[user] Bye\n\n[assistant] Bye.",
     "Q: Two and two?\nA: Four.\nProof: count them.\nQ: And three more?\nA: Seven.\nQ: Sure?\nA: Yes.",
 )

@@ -66,13 +66,14 @@ _STANDARD_TEXTS = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:",
     ),
     Template(
         "ISC",
         "permissive",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     Template(
         "Apache-2.0",
@@ -87,7 +88,9 @@ _STANDARD_TEXTS = (
         f"{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission.",
     ),
-    Template("MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    Template(
+        "MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    ),
     Template("GPL-2.0", "copyleft", _GNU_HEADER.format("General", "2")),
     Template("GPL-3.0", "copyleft", _GNU_HEADER.format("General", "3")),
     Template("LGPL-2.1", "copyleft", _GNU_HEADER.format("Lesser General", "2.1")),
@@ -99,7 +102,11 @@ _STANDARD_TEXTS = (
 def default_templates() -> list[Template]:
     """The standard texts, each licence's SPDX tag, and a notice for every lead and name."""
     commons = [
-        (f"CC-{short}-{version}", category, (f"CC {short} {version}", f"a Creative Commons {long} {version} {scope} License"))
+        (
+            f"CC-{short}-{version}",
+            category,
+            (f"CC {short} {version}", f"a Creative Commons {long} {version} {scope} License"),
+        )
         for short, long, category in _COMMONS_TERMS
         for version, scope in (("3.0", "Unported"), ("4.0", "International"))
     ]

@@ -25,7 +25,7 @@ from coinstrata.llm.words import HashIndex, Words, ngram_hashes, per_text
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http", "v": "version"}
 _SENTENCE_END = re.compile(rb"\n|[.!?;|]\s")
 _MATCHES = pa.list_(
-    pa.struct({"licence": pa.string(), "category": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+    pa.struct({"licence": "string", "category": "string", "dice": "double", "start": "int64", "end": "int64"})
 )
 
 
@@ -33,9 +33,9 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
     """Add to every row the ``licences`` found anywhere in its ``text``, and the most restrictive ``licence_category``.
 
     A passage is any run of whole lines or sentences. Case, punctuation, comment signs and line breaks do not matter.
-    A match has ``licence``, ``category``, ``dice``, and ``start`` and ``end`` in UTF-8 bytes. Of passages that overlap, the
-    one with the highest coefficient stays; ties go to the longer passage, then to the earlier template. Texts
-    without a match, null ones included, get an empty list and a null category. Nothing is shuffled.
+    A match has ``licence``, ``category``, ``dice``, and ``start`` and ``end`` in UTF-8 bytes. Of passages that
+    overlap, the one with the highest coefficient stays; ties go to the longer passage, then to the earlier template.
+    Texts without a match, null ones included, get an empty list and a null category. Nothing is shuffled.
     """
     matcher = _Matcher(default_templates() if templates is None else templates, threshold)
     scanned = docs.withColumn("licences", per_text(matcher.matches, from_arrow_type(_MATCHES).simpleString()))
@@ -78,7 +78,8 @@ class _Matcher:
         places, known = self._known_index.matches(bigrams)
         rows, known = np.divmod(np.unique(words.rows[places] * len(self._known) + known), max(len(self._known), 1))
         hits, entries = self._entry_index.matches(self._known[known])
-        keys, numbers = np.unique(rows[hits] * len(self._bags) + self._entry_templates[entries].astype(int), return_inverse=True)
+        pairs = rows[hits] * len(self._bags) + self._entry_templates[entries].astype(int)
+        keys, numbers = np.unique(pairs, return_inverse=True)
         rows, templates = np.divmod(keys, max(len(self._bags), 1))
         enough = np.bincount(numbers, self._entry_counts[entries]) >= self._least_ratio * self._sizes[templates]
         return np.stack([rows[enough], templates[enough]], axis=1).tolist()
@@ -86,7 +87,8 @@ class _Matcher:
     def _best_passages(self, words: Words, bigrams: np.ndarray, row: int, templates: list[int]) -> list[tuple]:
         own, offset = slice(*words.bounds[row : row + 2]), words.offsets[row]
         starts, ends = words.starts[own] - offset, words.ends[own] - offset
-        breaks = [match.end() for match in _SENTENCE_END.finditer(words.data[offset : words.offsets[row + 1]].tobytes())]
+        content = words.data[offset : words.offsets[row + 1]].tobytes()
+        breaks = [match.end() for match in _SENTENCE_END.finditer(content)]
         cuts = sorted({0, *np.searchsorted(starts, breaks).tolist(), len(starts)})
         taken, best = np.zeros(len(starts), bool), []
         similar = self._similar_passages(bigrams[own].tolist(), cuts, sorted(templates, key=self._sizes.__getitem__))
@@ -106,7 +108,8 @@ class _Matcher:
             for beyond in cuts[cut_no : bisect_right(cuts, first + 1 + sizes[-1] / self._least_ratio)]:
                 size = beyond - first - 1
                 inside = hits[bisect_left(hits, first) : bisect_left(hits, beyond - 1)]
-                fitting = templates[bisect_left(sizes, size * self._least_ratio) : bisect_right(sizes, len(inside) / self._least_ratio)]
+                smallest, largest = size * self._least_ratio, len(inside) / self._least_ratio
+                fitting = templates[bisect_left(sizes, smallest) : bisect_right(sizes, largest)]
                 if not fitting:
                     continue
                 bag = Counter(bigrams[place] for place in inside)

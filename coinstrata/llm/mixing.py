@@ -61,8 +61,8 @@ def source_targets(sources: DataFrame, share: float = 1.0, max_copies: int = 3)
 def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target``, ``rate`` and whole ``copies`` to rows with ``doc_id``, ``source`` and ``size``.
 
-    ``weights`` has ``source`` and ``weight``; repeats add up, and a source that it lacks weighs 0. Null is a source like
-    any other. Copies are the rate rounded down or up, so that each source's words come near its target. Among
+    ``weights`` has ``source`` and ``weight``; repeats add up, and a source that it lacks weighs 0. Null is a source
+    like any other. Copies are the rate rounded down or up, so that each source's words come near its target. Among
     documents of one source and size, a hash of id and ``seed`` picks those rounded up. Repeated rows count
     separately. A row whose size is null or not positive gets no copies.
     """

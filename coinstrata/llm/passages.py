@@ -109,7 +109,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 @contextmanager
 def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each step's shuffle files once its result is stored, so that the steps' disk needs don't add up."""
+    """Let Spark free each step's shuffle files once its result is stored, so that their disk needs do not add up."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -48,11 +48,12 @@ def train(annotated: DataFrame, max_candidates: int = 100_000, recall_weight: fl
     trees = BoostedTrees.fit(features[~unseen], labels[~unseen]).calibrated(features[unseen], labels[unseen])
     chances = trees.probabilities(features)
     by_kind = {kind: unseen & (kinds == kind) for kind in KINDS if kind in kinds[labels]}
-    return Detector(trees, {kind: best_threshold(chances[own], labels[own], recall_weight) for kind, own in by_kind.items()})
+    thresholds = {kind: best_threshold(chances[own], labels[own], recall_weight) for kind, own in by_kind.items()}
+    return Detector(trees, thresholds)
 
 
 def default_detector(spark: SparkSession) -> Detector:
-    """A detector trained on invented sentences. One trained on annotated texts of the corpus will be better calibrated."""
+    """A detector trained on invented sentences. Annotated texts of the corpus itself will calibrate one better."""
     return train(materialize(invented_examples(spark)))
 
 
@@ -75,7 +76,8 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     pieces = f"array_join(transform(spans, (span, i) -> if(span.start >= reach[i], {piece}, '')), '')"
     rest = between("wide", "element_at(reach, -1)", "length(body)")
     redacted = let(f"concat({pieces}, {rest})", wide=fixed_width("body"), **_REACH)
-    return docs.withColumn("text", F.expr(_on_text(let(f"if(size(spans) = 0, text, {redacted})", spans=_spans(detector)))))
+    if_needed = let(f"if(size(spans) = 0, text, {redacted})", spans=_spans(detector))
+    return docs.withColumn("text", F.expr(_on_text(if_needed)))
 
 
 def _on_text(expression: str) -> str:
@@ -88,12 +90,14 @@ def _spans(detector: Detector) -> str:
         return f"span -> named_struct({place}, 'probability', {probability}, 'base', {base})"
 
     def ordered(spans: str, *keys: str) -> str:
-        return f"transform(sort_array(transform({spans}, span -> struct({', '.join(keys)}, span AS span))), s -> s.span)"
+        keyed = f"transform({spans}, span -> struct({', '.join(keys)}, span AS span))"
+        return f"transform(sort_array({keyed}), s -> s.span)"
 
     thresholds = ", ".join(f"'{kind}', {detector.thresholds.get(kind, 2)}D" for kind in KINDS)
     scored = f"transform({candidates('body')}, {described(detector.trees.sql('span.features'), False)})"
     accepted = f"filter({scored}, span -> span.probability >= map({thresholds})[span.kind])"
     base = f"transform({base_spans('body')}, {described('1D', True)})"
-    outer_first = ordered(f"concat({base}, {accepted})", "span.start", "-span.end", "NOT span.base", "-span.probability")
+    found = f"concat({base}, {accepted})"
+    outer_first = ordered(found, "span.start", "-span.end", "NOT span.base", "-span.probability")
     uncovered = let("filter(spans, (span, i) -> span.base OR span.end > reach[i])", spans=outer_first, **_REACH)
     return ordered(uncovered, "span.start", _KIND_NO)

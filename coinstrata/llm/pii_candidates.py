@@ -57,7 +57,8 @@ _CONTEXT_CHARS = 32
 
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 _LUHN_SUM = (
-    f"aggregate(transform(split(reverse({_DIGITS}), ''), (d, i) -> int(d) * (1 + i % 2)), 0, (n, d) -> n + d - if(d > 9, 9, 0))"
+    f"aggregate(transform(split(reverse({_DIGITS}), ''), (d, i) -> int(d) * (1 + i % 2)), 0,"
+    " (n, d) -> n + d - if(d > 9, 9, 0))"
 )
 _IBAN_REMAINDER = (
     "aggregate(split(replace(concat(substring(span.value, 5), left(span.value, 4)), ' '), ''), 0,"
@@ -115,7 +116,8 @@ def candidates(text: str) -> str:
     before = between("wide", f"greatest(span.start - {_CONTEXT_CHARS}, 0)", "span.start")
     after = between("wide", "span.end", f"span.end + {_CONTEXT_CHARS}")
     place = "'kind', span.kind, 'start', span.start, 'end', span.end"
-    in_context = f"transform(proposed, span -> named_struct({place}, 'value', span.value, 'before', {before}, 'after', {after}))"
+    texts = f"'value', span.value, 'before', {before}, 'after', {after}"
+    in_context = f"transform(proposed, span -> named_struct({place}, {texts}))"
     features = ", ".join(f"int({feature})" for feature in _FEATURES)
     return let(
         f"transform({in_context}, span -> named_struct({place}, 'features', array({features})))",

@@ -22,13 +22,15 @@ _ALPHABETS = {
 }
 _FILLERS = "the a we saw then and of it was not there in for with after some people wrote about und der le de y".split()
 _PLAIN = ("{}", "{}", "({})", "see: {}", "{}.")
-_CODES = ("Order {}", "invoice no. {}", "tracking number {}", "serial: {}", "ISBN {}", "ticket #{}", "SKU {}", "ref. {}")
+_CODES = ("Order {}", "invoice no. {}", "tracking number {}", "serial: {}", "ISBN {}", "ticket #{}", "SKU {}", "ref {}")
 _AMOUNTS = ("total {}", "{} km", "{} bytes", "{} EUR", "{} views", "{}%")
 _CALLS = ("call {}", "Phone: {}", "Tel. {}", "my mobile number is {}", "call us on {}", "Telefon {}", "fax {}")
 _PAYMENTS = ("card {}", "Visa: {}", "my card number is {}", "tarjeta {}")
 _LOGINS = ('token = "{}"', "api_key: {}", "password={}", "Bearer {}", "the secret is {}", "SECRET_KEY = '{}'")
 _DIGESTS = ("commit {}", "sha {}", "checksum: {}", 'md5 = "{}"', "build {}")
-_CARD_SHAPES = ("################", "#### #### #### ####", "4###-####-####-####", "5###.####.####.####", "3### ###### #####")
+_CARD_SHAPES = (
+    "################", "#### #### #### ####", "4###-####-####-####", "5###.####.####.####", "3### ###### #####"
+)
 _IBAN_SHAPES = ("DE## #### #### #### #### ##", "GB##^^^^##############", "ES## #### #### #### #### ####")
 _RANDOM_SHAPES = ("&" * 24, "&" * 32, "&" * 40, "&" * 64, "#" + "*" * 17, "#" + "*" * 31, "#" + "*" * 42 + "=")
 _DATE_SHAPES = ("19##-0!-1#", "1#/0!/19##", "2#.0!.200#", "!/!/19##")
@@ -74,8 +76,12 @@ _FAMILIES = (
     _Family("phone", ("+44 20 #### ####", "+49 ### #######", "+33 # ## ## ## ##", "+!##########"), (*_PLAIN, *_CALLS)),
     _Family("phone", ("0# ## ## ## ##", "0###/#######", "!#########", "555-####", "!## ### ###"), _CALLS),
     _Family(None, ("!##-###-####", "!#########", "###-##-####", "978-#-###-#####-#", "#########"), _CODES),
-    _Family(None, ("!#########", "!########", "! ### ###", "!## ### ###", "!#.###.###", "!###.##"), (*_PLAIN, *_AMOUNTS)),
-    _Family(None, ("#.#", "#.#.#", "19##-20##", "##-##", "#/#", "+#.##", "# # # # #", "#.########"), (*_PLAIN, "page {}")),
+    _Family(
+        None, ("!#########", "!########", "! ### ###", "!## ### ###", "!#.###.###", "!###.##"), (*_PLAIN, *_AMOUNTS)
+    ),
+    _Family(
+        None, ("#.#", "#.#.#", "19##-20##", "##-##", "#/#", "+#.##", "# # # # #", "#.########"), (*_PLAIN, "page {}")
+    ),
     _Family(None, ("#.#", "##-##", "24/7", "#.#.#"), _CALLS),
     _Family("ssn", ("1##-##-####", "5##-##-####"), _PLAIN),
     _Family("ssn", ("4##-##-####", "2## ## ####", "3########"), ("SSN: {}", "social security number {}", "ssn {}")),
@@ -84,10 +90,16 @@ _FAMILIES = (
     _Family("secret", _RANDOM_SHAPES, _LOGINS),
     _Family("secret", ("AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31), (*_PLAIN, *_LOGINS)),
     _Family(None, _RANDOM_SHAPES, (*_PLAIN, *_DIGESTS)),
-    _Family(None, ("~~~/~~~~/20##/~~~~~~", "~~~~-~~~~~-~~~-20##", "~~~~~_~~~~~~_~~~#"), (*_PLAIN, 'path = "{}"', "key points {}")),
+    _Family(
+        None,
+        ("~~~/~~~~/20##/~~~~~~", "~~~~-~~~~~-~~~-20##", "~~~~~_~~~~~~_~~~#"),
+        (*_PLAIN, 'path = "{}"', "key points {}"),
+    ),
     _Family("birthdate", _DATE_SHAPES, ("born on {}", "DOB: {}", "date of birth {}", "geboren am {}")),
     _Family(None, _DATE_SHAPES, (*_PLAIN, "published on {}", "Date: {}")),
-    _Family("address", ("!# ^~~~~ Street", "!### ^~~~ ^~~~~~ Ave", "! ^~~~~~ Road"), (*_PLAIN, "lives at {}", "Address: {}")),
+    _Family(
+        "address", ("!# ^~~~~ Street", "!### ^~~~ ^~~~~~ Ave", "! ^~~~~~ Road"), (*_PLAIN, "lives at {}", "Address: {}")
+    ),
     _Family("name", _NAME_SHAPES, ("Mr. {}", "Dear {},", "my name is {}", "Patient: {}", "Regards,\n{}", "Frau {}")),
     _Family(None, _NAME_SHAPES, (*_PLAIN, "under the {}", "the name of the {}", "a dear friend of {}")),
 )

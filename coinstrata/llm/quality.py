@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coinstrata.llm.words import Words, ngram_hashes, per_text, scramble, segment_sums
 
@@ -90,7 +89,8 @@ def _assess(rules: QualityRules, texts: pa.Array) -> pa.Array:
     chunks = [_chunks(content, rules.chunk_bytes) for content in contents]
     least, most = (float(limit) * rules.chunk_bytes for limit in rules.limits(rules.chunk_bytes))
     n_chunks = np.array([len(own) for own in chunks], np.int64)
-    n_odd_chunks = np.array([sum(not least <= len(compress(chunk)) <= most for chunk in own) for own in chunks], np.int64)
+    packed_sizes = [[len(compress(chunk)) for chunk in own] for own in chunks]
+    n_odd_chunks = np.array([sum(not least <= size <= most for size in own) for own in packed_sizes], np.int64)
 
     n_repeat_words = _repeated_words(words)
     failures = {
@@ -118,7 +118,7 @@ def _assess(rules: QualityRules, texts: pa.Array) -> pa.Array:
 
 
 def _chunks(content: bytes, size: int) -> list[bytes]:
-    """Chunks of exactly ``size`` bytes that cover the text; the last overlaps the one before. None for a shorter text."""
+    """Chunks of exactly ``size`` bytes that cover the text, the last by overlapping. A shorter text has none."""
     last = len(content) - size
     starts = [*range(0, last, size), last] if last >= 0 else []
     return [content[start : start + size] for start in starts]

@@ -15,7 +15,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the counts and a digest of its well-formed personal data, and all spans to redact."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     found = pii.find_personal_data(_texts(spark, data_dir), pii.default_detector(spark))
     base = F.filter("spans", lambda span: span["base"])
@@ -42,7 +43,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document for a mix of the corpus's size in which sources weigh 1, 2, 3 in turn."""
-    sized = materialize(Corpus(spark, data_dir).documents().select("doc_id", "source", mixing.word_count().alias("size")))
+    docs = Corpus(spark, data_dir).documents()
+    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
     planned = mixing.plan_mix(sized, mixing.weights_in_turn(sized))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
@@ -77,7 +79,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.collect_set("item_id")).cast("array<string>"), ",").alias("items"),
         F.min("distance").alias("min_distance"),
     )
-    return docs.select("doc_id").join(leaks, "doc_id", "left").fillna({"contaminated": False, "n_items": 0, "items": ""})
+    clean = {"contaminated": False, "n_items": 0, "items": ""}
+    return docs.select("doc_id").join(leaks, "doc_id", "left").fillna(clean)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

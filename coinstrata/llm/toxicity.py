@@ -41,7 +41,7 @@ class Training:
     """The shape of the network, the schedule, and the bounds of the sample that it learns from.
 
     Each label gives at most ``texts_per_label`` texts and ``bytes_per_label`` bytes of them, picked by hash.
-    ``label_noise`` is the share of labels taken to be wrong, so that a text that nothing explains is not learned by heart.
+    ``label_noise`` is the share of labels taken to be wrong, so that unexplained ones are not learned by heart.
     """
 
     texts_per_label: int = 2500
@@ -93,7 +93,9 @@ class ToxicityModel:
         parts = [np.zeros((len(word_rows), 2)), self.word_vectors[word_rows], (spelled * trigrams.scale).T]
         return np.concatenate(parts, axis=1, dtype=np.float32)
 
-    def window_logits(self, words: Words, windows: "_Windows", word_rows: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    def window_logits(
+        self, words: Words, windows: "_Windows", word_rows: np.ndarray, evidence: np.ndarray
+    ) -> np.ndarray:
         vectors = self.embed(word_rows, _Trigrams(pa.array(words.vocabulary, pa.large_binary())))
         logits = np.empty(len(windows.rows))
         for start in range(0, len(logits), _WINDOWS_AT_ONCE):
@@ -173,7 +175,7 @@ def fit(texts: pa.Array, labels: np.ndarray, odds: float, settings: Training = T
 
 
 class _Windows:
-    """Overlapping windows that cover all words of each text. Only a text shorter than a window leaves one part empty."""
+    """Overlapping windows that cover all words of each text. Only a short text leaves part of one empty."""
 
     def __init__(self, words: Words, settings: Training):
         spare = np.maximum(words.counts - settings.window_words, 0)
@@ -288,7 +290,12 @@ class _Sample:
 
 
 def _learn(
-    model: ToxicityModel, optimiser: recurrent.Adam, examples: _Examples, batch: np.ndarray, labels: np.ndarray, share: float
+    model: ToxicityModel,
+    optimiser: recurrent.Adam,
+    examples: _Examples,
+    batch: np.ndarray,
+    labels: np.ndarray,
+    share: float,
 ) -> None:
     """One step against the logistic loss. Embeddings take plain gradient steps, so a rare word moves little."""
     used, ids = np.unique(examples.ids[:, batch], return_inverse=True)

@@ -39,7 +39,7 @@ FEATURE_SIZES = (2 * (_SPEAKER + 2 * (UNKNOWN + 1)), 13, _LONGEST + 2, 3)
 
 
 class Line(NamedTuple):
-    """A line that is not blank. ``style`` is 0 without a marker, and ``gap`` is the blank text since the line before."""
+    """A line that is not blank. ``style`` is 0 without a marker, and ``gap`` is the blank text before it."""
 
     gap: str
     marker: str
@@ -53,7 +53,7 @@ def split_lines(transcript: str) -> list[Line]:
     """Nothing inside a closed code fence is taken for a marker."""
     raw_lines = transcript.replace("\r\n", "\n").split("\n")
     fences = [number for number, raw in enumerate(raw_lines) if raw.count("```") % 2]
-    fenced = {number for opening, closing in zip(fences[::2], fences[1::2]) for number in range(opening + 1, closing + 1)}
+    fenced = {number + 1 for opening, closing in zip(fences[::2], fences[1::2]) for number in range(opening, closing)}
     lines, gap = [], ""
     for number, raw in enumerate(raw_lines):
         raw = raw.removesuffix("<|im_end|>")
@@ -84,7 +84,7 @@ def marker_values(name_class: int) -> np.ndarray:
 def observe(lines: list[Line]) -> np.ndarray:
     """Four features for each line.
 
-    1. Its kind of marker, whether that name recurs or hardly could, and whether a blank line or nothing comes before it.
+    1. Its kind of marker, whether that name recurs or hardly could, and whether it is first or follows a blank.
     2. Which of how many speakers it names, in order of appearance.
     3. The order of magnitude of the text from it to the next speaker, or without speakers to the next blank line.
     4. Whether it ends like a question, like a statement or neither.

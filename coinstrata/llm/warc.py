@@ -20,7 +20,9 @@ def digest_text(sha1: bytes) -> str:
     return base64.b32encode(sha1).decode()
 
 
-def record_fields(page_id: int | None, url: str | None, digest: str, original_id: int | None, captured_at: str) -> dict[str, str]:
+def record_fields(
+    page_id: int | None, url: str | None, digest: str, original_id: int | None, captured_at: str
+) -> dict[str, str]:
     """The header of a page's record: a revisit if another page is the original of its payload, else a response."""
     is_revisit = original_id not in (None, page_id)
     fields = {

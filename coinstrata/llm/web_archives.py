@@ -63,7 +63,8 @@ def write_packages(pages: DataFrame, root: str, captured_at: datetime, package_b
     counted = payloads.groupBy("sha1").agg(F.max("page_id").alias("original_id"), F.count("*").alias("pages"))
     # Stored, the shared payloads have a known size. If they are few, no page is shuffled.
     shared = materialize(counted.where(F.col("pages") > 1).drop("pages"))
-    write = partial(_write_packages, _store(pages, root), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", package_bytes)
+    warc_date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    write = partial(_write_packages, _store(pages, root), warc_date, package_bytes)
     return materialize(payloads.join(shared, "sha1", "left").mapInArrow(write, "path string, records bigint"))
 
 
@@ -173,11 +174,12 @@ def _index_ranges(store: FileStore, split_bytes: int, schema: pa.Schema, batches
                 if not indexes:
                     raise ValueError("it has no index")
             archives = (member for member in members if member.name.startswith("archive/") and member.method == STORED)
-            package = {"path": path, "archive_starts": [(posixpath.basename(each.name), each.start) for each in archives]}
+            starts = [(posixpath.basename(archive.name), archive.start) for archive in archives]
             for index in indexes:
                 step = split_bytes if _is_plain(index) else index.size + 1
-                ranges = [{"index": index._asdict(), "low": low, "high": low + step} for low in range(0, index.size, step)]
-                yield pa.RecordBatch.from_pylist([package | each for each in ranges], schema)
+                whole = {"path": path, "index": index._asdict(), "archive_starts": starts}
+                ranges = [whole | {"low": low, "high": low + step} for low in range(0, index.size, step)]
+                yield pa.RecordBatch.from_pylist(ranges, schema)
 
 
 def _is_plain(index: Member) -> bool:

@@ -54,7 +54,9 @@ class Words:
     def vocabulary(self) -> list[bytes]:
         """One entry for each spelling that occurs. Spellings that differ in case alone may give equal entries."""
         spellings = self._encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return [word.decode(errors="replace").casefold().encode() for word in spellings] if self.normalise else spellings
+        if not self.normalise:
+            return spellings
+        return [word.decode(errors="replace").casefold().encode() for word in spellings]
 
     @cached_property
     def vocabulary_hashes(self) -> np.ndarray:

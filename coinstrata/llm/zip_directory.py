@@ -52,13 +52,14 @@ def read_members(file: pa.NativeFile) -> list[Member]:
     count, size, offset = _locate_directory(file)
     directory, place, members = file.read_at(size, offset), 0, []
     for _ in range(count):
-        flags, method, packed, unpacked, name_size, extra_size, comment_size, header = _DIRECTORY_ENTRY.parse(directory, place)
+        entry = _DIRECTORY_ENTRY.parse(directory, place)
+        flags, method, packed, unpacked, name_size, extra_size, comment_size, header = entry
         name_start = place + _DIRECTORY_ENTRY.size
         extra_start = name_start + name_size
         place = extra_start + extra_size + comment_size
         name = directory[name_start:extra_start].decode("utf-8" if flags & _UTF8_FLAG else "cp437")
         wide = _zip64_values(directory[extra_start : extra_start + extra_size])
-        _, packed, header = (next(wide, value) if value == _SEE_ZIP64 else value for value in (unpacked, packed, header))
+        _, packed, header = (next(wide, each) if each == _SEE_ZIP64 else each for each in (unpacked, packed, header))
         # The local header has a name and extra fields of its own, which need not equal the directory's.
         local_sizes = _LOCAL_HEADER.parse(file.read_at(_LOCAL_HEADER.size, header))
         members.append(Member(name, method, header + _LOCAL_HEADER.size + sum(local_sizes), packed))

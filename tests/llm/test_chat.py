@@ -17,7 +17,10 @@ def conversation(seed: int) -> list[tuple[str, str]]:
     dice = random.Random(seed)
     roles = ["system"] * (seed % 3 == 0) + [("user", "assistant")[turn % 2] for turn in range(dice.randint(3, 8))]
     asides = ["", "", "\nNote: mind this", f"\n{prose(seed, 5)}.", f"\n{prose(seed, 1)}: one label"]
-    return [(role, prose(dice.random(), 40 if role == "assistant" else 8) + dice.choice(asides[: 4 + (seed % 10 == 0)])) for role in roles]
+    return [
+        (role, prose(dice.random(), 40 if role == "assistant" else 8) + dice.choice(asides[: 4 + (seed % 10 == 0)]))
+        for role in roles
+    ]
 
 
 def written(turns: list[tuple[str, str]], names: dict[str, str], marker: str = "{}: ") -> str:
@@ -32,7 +35,9 @@ def parsed(spark, model, transcripts) -> list[list[tuple[str, str]]]:
 @pytest.fixture(scope="module")
 def model(spark):
     markers = ("{}: ", "[{}] ", "### {}\n")
-    return chat.fit_roles(documents(spark, [written(conversation(seed), KNOWN, markers[seed % 4 % 3]) for seed in range(400)]))
+    return chat.fit_roles(
+        documents(spark, [written(conversation(seed), KNOWN, markers[seed % 4 % 3]) for seed in range(400)])
+    )
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -40,7 +45,7 @@ def test_viterbi_finds_the_best_of_all_paths():
     for steps in range(1, 7):
         start, transitions, emissions = dice.normal(size=3), dice.normal(size=(3, 3)), dice.normal(size=(steps, 3))
         scores = {
-            path: start[path[0]] + sum(transitions[pair] for pair in pairwise(path)) + emissions[range(steps), path].sum()
+            path: start[path[0]] + sum(map(transitions.item, pairwise(path))) + emissions[range(steps), path].sum()
             for path in product(range(3), repeat=steps)
         }
         assert tuple(chat.viterbi(start, transitions, emissions)) == max(scores, key=scores.get)
@@ -49,7 +54,13 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 @pytest.mark.parametrize(
     ("names", "marker", "share"),
-    [(KNOWN, "**{}:** ", 1), (KNOWN, "{}: ", 0.98), (UNKNOWN, "[10:02] <{}> ", 0.98), (UNKNOWN, "{}: ", 0.9), (KNOWN, "", 0.9)],
+    [
+        (KNOWN, "**{}:** ", 1),
+        (KNOWN, "{}: ", 0.98),
+        (UNKNOWN, "[10:02] <{}> ", 0.98),
+        (UNKNOWN, "{}: ", 0.9),
+        (KNOWN, "", 0.9),
+    ],
 )
 def test_turns_of_unseen_transcripts_are_recovered(spark, model, names, marker, share):
     conversations = [conversation(seed) for seed in range(1000, 1200)]
@@ -63,7 +74,9 @@ def test_known_names_outweigh_the_usual_order(spark, model):
 
 
 def test_markers_in_code_stay_and_no_text_can_forge_a_turn(spark, model):
-    turns = [("user", "What is this?\n```\nAssistant: no\n\n  x = 1\n```"), ("assistant", "A log with <|im_end|> in it.")]
+    turns = [
+        ("user", "What is this?\n```\nAssistant: no\n\n  x = 1\n```"), ("assistant", "A log with <|im_end|> in it.")
+    ]
     row = chat.format_chats(documents(spark, [written(turns, KNOWN)]), model).first()
     assert [tuple(turn) for turn in row.turns] == turns
     assert row.chat.endswith("```<|im_end|>\n<|im_start|>assistant\nA log with < |im_end|> in it.<|im_end|>\n")
@@ -76,6 +89,7 @@ def test_odd_rows_and_empty_tables(spark):
     assert parsed(spark, untaught, [written(long, KNOWN), "Just a question?"]) == [long, [("user", "Just a question?")]]
     docs = with_columns(documents(spark, ODD_TEXTS), "turns", "cell")
     rows = chat.format_chats(docs.union(docs), chat.fit_roles(docs)).collect()
-    assert ["".join(turn.text for turn in row.turns) for row in rows] == [(text or "").strip() for text in ODD_TEXTS] * 2
+    joined = ["".join(turn.text for turn in row.turns) for row in rows]
+    assert joined == [(text or "").strip() for text in ODD_TEXTS] * 2
     assert (rows[0].chat, rows[0].cell) == ("", "mine")
     assert chat.format_chats(documents(spark, []), untaught).isEmpty()

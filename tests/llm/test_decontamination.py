@@ -37,7 +37,9 @@ def test_pieces_lose_no_match_in_any_block(spark):
     dice = random.Random(1)
     items = [dice.choices("abc", k=dice.randint(5, 16)) for _ in range(20)]
     texts = [dice.choices("abcd", k=dice.randrange(70)) for _ in range(150)]
-    distances = ((n, m, plain_closest_match(item, text)[0]) for n, text in enumerate(texts) for m, item in enumerate(items))
+    distances = (
+        (n, m, plain_closest_match(item, text)[0]) for n, text in enumerate(texts) for m, item in enumerate(items)
+    )
     expected = [(n, m, distance) for n, m, distance in distances if distance <= len(items[m]) // 5]
     tables = documents(spark, map(" ".join, texts)), benchmark(spark, *enumerate(map(" ".join, items)))
     assert sorted(row[:3] for row in find_contamination(*tables, block_bytes=200).collect()) == expected
@@ -54,7 +56,9 @@ def test_an_item_is_located_despite_case_punctuation_and_edits(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     items = benchmark(spark, (None, QUESTION), (None, QUESTION), (1, None), (2, ""), (3, "one"))
-    docs = with_columns(documents(spark, dict(enumerate(ODD_TEXTS)) | {None: QUESTION, 20: QUESTION}), "item_id", "start")
+    docs = with_columns(
+        documents(spark, dict(enumerate(ODD_TEXTS)) | {None: QUESTION, 20: QUESTION}), "item_id", "start"
+    )
     assert find_contamination(docs.union(docs), items).count() == 4
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and sorted(by_id(kept)) == list(range(len(ODD_TEXTS)))

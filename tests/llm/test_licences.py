@@ -18,7 +18,9 @@ def plain_dice(one: str, other: str) -> float:
 
 def test_size_bounds_lose_no_match(spark):
     dice = random.Random(1)
-    templates = [Template(f"L{n}", "permissive", " ".join(dice.choices("abcd", k=dice.randint(5, 25)))) for n in range(12)]
+    templates = [
+        Template(f"L{n}", "permissive", " ".join(dice.choices("abcd", k=dice.randint(5, 25)))) for n in range(12)
+    ]
     texts = [[" ".join(dice.choices("abcde", k=dice.randrange(9))) for _ in range(6)] for _ in range(200)]
     rows = by_id(scan_licences(documents(spark, map("\n".join, texts)), templates, threshold=0.7))
     for doc_id, lines in enumerate(texts):
@@ -31,12 +33,17 @@ def test_size_bounds_lose_no_match(spark):
 def test_every_template_is_told_from_its_relatives_inside_a_comment(spark):
     templates = default_templates()
     comments = [textwrap.indent(textwrap.fill(template.text.upper(), 30), " * ") for template in templates]
-    rows = by_id(scan_licences(documents(spark, [f"{prose(1, 30)}\n{comment}\n{prose(2, 30)}" for comment in comments])))
-    assert [[match.licence for match in rows[n].licences] for n in range(len(templates))] == [[t.licence] for t in templates]
+    rows = by_id(
+        scan_licences(documents(spark, [f"{prose(1, 30)}\n{comment}\n{prose(2, 30)}" for comment in comments]))
+    )
+    assert [[match.licence for match in rows[n].licences] for n in range(len(templates))] == [
+        [t.licence] for t in templates
+    ]
 
 
 def test_notices_are_located_in_a_long_text_and_the_strictest_counts(spark):
-    text = f"Released under the MIT Licence. {prose(1, 100_000)}\nLicensed under CC BY-NC 4.0.\nReleased under the old bridge."
+    ending = "Licensed under CC BY-NC 4.0.\nReleased under the old bridge."
+    text = f"Released under the MIT Licence. {prose(1, 100_000)}\n{ending}"
     row = scan_licences(documents(spark, [text])).first()
     assert [(match.licence, text.encode()[match.start : match.end].decode()) for match in row.licences] == [
         ("MIT", "Released under the MIT Licence"),
@@ -46,14 +53,19 @@ def test_notices_are_located_in_a_long_text_and_the_strictest_counts(spark):
 
 
 def test_a_tie_goes_to_the_earlier_template(spark):
-    templates = [Template(name, "permissive", text) for name, text in (("B", "use it as you like"), ("A", "use it as you like"), ("C", ""))]
-    assert [match.licence for match in scan_licences(documents(spark, ["Use it as you like"]), templates).first().licences] == ["B"]
+    templates = [
+        Template(name, "permissive", text)
+        for name, text in (("B", "use it as you like"), ("A", "use it as you like"), ("C", ""))
+    ]
+    row = scan_licences(documents(spark, ["Use it as you like"]), templates).first()
+    assert [match.licence for match in row.licences] == ["B"]
 
 
 def test_odd_rows_and_empty_tables(spark):
     docs = with_columns(documents(spark, ODD_TEXTS), "licences", "category")
     rows = scan_licences(docs.union(docs)).collect()
-    assert [(row.licences, row.licence_category, row.category) for row in rows] == [([], None, "mine")] * 2 * len(ODD_TEXTS)
+    found = [(row.licences, row.licence_category, row.category) for row in rows]
+    assert found == [([], None, "mine")] * 2 * len(ODD_TEXTS)
     assert len(scan_licences(documents(spark, {None: "All rights reserved.\n" * 5000})).first().licences) == 5000
     assert scan_licences(documents(spark, [])).isEmpty()
     assert scan_licences(documents(spark, ["All rights reserved."]), []).first().licences == []

@@ -25,7 +25,9 @@ def taken_by_source(rows) -> Counter:
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     sources = [("a", 10, 3.0), ("b", 120, 2.0), ("c", 870, 2.0), ("empty", 0, 1.0), ("unwanted", 0, None)]
     rows = mixing.source_targets(small_frame(spark, sources, "source string, source_size bigint, weight double"))
-    assert {row.source: row.target for row in rows.collect()} == {"a": 30, "b": 360, "c": 610, "empty": 0, "unwanted": 0}
+    assert {row.source: row.target for row in rows.collect()} == {
+        "a": 30, "b": 360, "c": 610, "empty": 0, "unwanted": 0
+    }
 
 
 def test_rates_are_tilted_by_size_and_meet_the_targets(spark):
@@ -64,9 +66,9 @@ def test_an_empty_table(spark):
 
 
 def test_weights_follow_code_points_with_null_last(spark):
-    sources = [None, "😀", "￮", "a", "B", "", "a"]
+    sources = [None, "😀", "\uffee", "a", "B", "", "a"]
     weights = mixing.weights_in_turn(small_frame(spark, [(source,) for source in sources], "source string"))
-    assert dict(weights.collect()) == {"": 1, "B": 2, "a": 3, "￮": 1, "😀": 2, None: 3}
+    assert dict(weights.collect()) == {"": 1, "B": 2, "a": 3, "\uffee": 1, "😀": 2, None: 3}
 
 
 def test_words_are_counted(spark):
@@ -76,7 +78,9 @@ def test_words_are_counted(spark):
 
 def test_the_corpus_query_comes_near_every_target(spark, corpus, corpus_texts):
     rows = by_id(queries.source_mix(spark, corpus))
-    assert {doc_id: row.size for doc_id, row in rows.items()} == {n: len(words_of(text)) for n, text in corpus_texts.items()}
+    assert {doc_id: row.size for doc_id, row in rows.items()} == {
+        n: len(words_of(text)) for n, text in corpus_texts.items()
+    }
     targets = {row.source: row.target for row in rows.values()}
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows.values()))
     assert taken_by_source(rows.values()) == pytest.approx(targets, rel=0.01)

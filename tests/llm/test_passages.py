@@ -71,12 +71,16 @@ def test_a_passage_in_many_documents_makes_one_pair_for_each_in_any_layout(spark
     docs = documents(spark, [SHARED] * 300)
     for layout in (docs.coalesce(1), docs.repartition(7)):
         found = passages.repeated_passages(layout).collect()
-        assert sorted((row.doc_id, row.source_id, row.similarity) for row in found) == [(n, 0, 1) for n in range(1, 300)]
+        assert sorted((row.doc_id, row.source_id, row.similarity) for row in found) == [
+            (n, 0, 1) for n in range(1, 300)
+        ]
 
 
 def test_removal_keeps_the_first_holder_and_handles_odd_rows(spark):
     second = prose(7, 60)
-    texts = dict(enumerate(ODD_TEXTS)) | {20: SHARED, 21: second, 22: f"ü {SHARED} between {second} é", 23: "a " * 60, None: SHARED}
+    texts = dict(enumerate(ODD_TEXTS)) | {
+        20: SHARED, 21: second, 22: f"ü {SHARED} between {second} é", 23: "a " * 60, None: SHARED
+    }
     docs = with_columns(documents(spark, texts), "start", "row", "bytes", "source_ids")
     docs = docs.union(docs.where("doc_id = 22"))
     rows = passages.remove_passages(docs, passages.repeated_passages(docs)).collect()

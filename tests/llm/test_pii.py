@@ -48,7 +48,20 @@ def detector(spark):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, detector):
     dice = random.Random(3)
-    pieces = [*"..@@+- ()a0😀", "1", "25", "255", "256", "007", "4242424242424242", "4242 4242", "x.y", "a@b.c", "1.2.3.4", "+49 30"]
+    pieces = [
+        *"..@@+- ()a0😀",
+        "1",
+        "25",
+        "255",
+        "256",
+        "007",
+        "4242424242424242",
+        "4242 4242",
+        "x.y",
+        "a@b.c",
+        "1.2.3.4",
+        "+49 30",
+    ]
     texts = [*ODD_TEXTS[:-1], "a@b.c_d@e.f", "1.2.3.4@a.b", *("".join(dice.choices(pieces, k=25)) for _ in range(600))]
     found = by_id(pii.find_personal_data(documents(spark, texts), detector))
     for doc_id, text in enumerate(texts):
@@ -82,13 +95,15 @@ def test_context_decides_what_is_redacted(spark, detector):
         "Order 2025550143 left": "Order 2025550143 left",
         'token = "3f9a1c7e5b2d4f6a8c0e1b3d5f7a9c2e4b6d8f0a"': 'token = "[SECRET]"',
         "commit 3f9a1c7e5b2d4f6a8c0e1b3d5f7a9c2e4b6d8f0a": "commit 3f9a1c7e5b2d4f6a8c0e1b3d5f7a9c2e4b6d8f0a",
-        "😀 jo [at] example [dot] org﻿ and 10.0.0.1": "😀 [EMAIL]﻿ and [IP]",
+        "😀 jo [at] example [dot] org\ufeff and 10.0.0.1": "😀 [EMAIL]\ufeff and [IP]",
         "1234567812345678 4242424242424242": "1234567812345678 [CARD]",
         "1.2.3.4@example.com!": "[EMAIL]!",
         "Licensed under the Apache License, Version 2.0.": "Licensed under the Apache License, Version 2.0.",
         **{text: text for text in ODD_TEXTS},
     }
-    rows = by_id(pii.redact(with_columns(documents(spark, list(cases)), "spans", "span", "body", "wide", "i"), detector))
+    rows = by_id(
+        pii.redact(with_columns(documents(spark, list(cases)), "spans", "span", "body", "wide", "i"), detector)
+    )
     assert [rows[doc_id].text for doc_id in range(len(cases))] == list(cases.values())
     assert {row[2:] for row in rows.values()} == {("mine",) * 5}
 
@@ -101,7 +116,8 @@ def test_repeated_rows_and_empty_tables(spark, detector):
 
 def test_without_examples_only_base_spans_are_found(spark):
     untaught = pii.train(small_frame(spark, [], ANNOTATED_TEXTS))
-    assert pii.redact(documents(spark, ["call 2025550143 or a@b.cd"]), untaught).first().text == "call 2025550143 or [EMAIL]"
+    redacted = pii.redact(documents(spark, ["call 2025550143 or a@b.cd"]), untaught)
+    assert redacted.first().text == "call 2025550143 or [EMAIL]"
 
 
 def test_trees_give_the_same_probabilities_in_sql(spark):

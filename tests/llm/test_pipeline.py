@@ -24,7 +24,9 @@ SPECIAL = {
 def folder(spark, tmp_path_factory) -> str:
     texts = TOXIC | CLEAN | SPECIAL
     tables = {
-        "documents": ([(n, text, None, (None, "a", "b")[n % 3], len(text or "")) for n, text in texts.items()], DOCUMENTS),
+        "documents": (
+            [(n, text, None, (None, "a", "b")[n % 3], len(text or "")) for n, text in texts.items()], DOCUMENTS
+        ),
         "labels": ([(doc_id, None, int(doc_id in TOXIC)) for doc_id in texts], LABELS),
         "benchmark": ([(1, ITEM), (2, None)], BENCHMARK),
     }

@@ -23,7 +23,9 @@ def plain_groups(fingerprints: dict[int, int], radius: int) -> dict[int, int]:
         while waiting:
             if (doc_id := waiting.pop()) not in groups:
                 groups[doc_id] = smallest
-                waiting += [n for n, bits in fingerprints.items() if (bits ^ fingerprints[doc_id]).bit_count() <= radius]
+                waiting += [
+                    n for n, bits in fingerprints.items() if (bits ^ fingerprints[doc_id]).bit_count() <= radius
+                ]
     return groups
 
 
@@ -44,7 +46,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, radius, tile_size):
     values = [0, 2**64 - 1, *(dice.getrandbits(64) for _ in range(150))]
     for _ in range(700):
         parent = dice.choice([values[2], dice.choice(values), values[-1]])
-        values.append(parent ^ sum(1 << bit for bit in dice.sample(dice.choice([range(64), range(57, 64)]), dice.randint(0, 5))))
+        values.append(
+            parent ^ sum(1 << bit for bit in dice.sample(dice.choice([range(64), range(57, 64)]), dice.randint(0, 5)))
+        )
     dice.shuffle(values)
     fingerprints = dict(enumerate(values))
     rows = by_id(simhash.group_fingerprints(signed(spark, fingerprints), radius, tile_size))

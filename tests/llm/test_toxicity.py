@@ -26,7 +26,8 @@ def insulting(seed: int) -> str:
 
 def labelled(count: int, first: int = 0) -> tuple[list[str], list[int]]:
     seeds = range(first, first + count)
-    return [insulting(seed) if seed % 4 == 0 else prose(seed, 5 + seed % 200) for seed in seeds], [int(seed % 4 == 0) for seed in seeds]
+    texts = [insulting(seed) if seed % 4 == 0 else prose(seed, 5 + seed % 200) for seed in seeds]
+    return texts, [int(seed % 4 == 0) for seed in seeds]
 
 
 def label_table(spark, labels):
@@ -41,7 +42,9 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     dice = np.random.default_rng(0)
-    weights = {name: dice.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(3, 2, dice).items()}
+    weights = {
+        name: dice.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(3, 2, dice).items()
+    }
     inputs, present, d_logits = dice.normal(size=(4, 2, 3)), np.arange(4)[:, None] < [4, 2], np.array([1.0, -2.0])
     gradients, d_inputs = recurrent.backward(weights, recurrent.forward(weights, inputs, present), d_logits)
     for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)]:
@@ -79,7 +82,9 @@ def test_neither_held_out_labels_nor_the_layout_change_the_model(spark):
     flipped = [1 - label if zlib.crc32(b"%d" % doc_id) % 5 == 0 else label for doc_id, label in enumerate(labels)]
     docs = documents(spark, texts)
     one = toxicity.train(docs, label_table(spark, labels), QUICK)
-    other = toxicity.train(with_columns(docs.union(docs).repartition(3), "toxic", "size"), label_table(spark, flipped), QUICK)
+    other = toxicity.train(
+        with_columns(docs.union(docs).repartition(3), "toxic", "size"), label_table(spark, flipped), QUICK
+    )
     assert one.scores(pa.array(texts)) == other.scores(pa.array(texts))
 
 
@@ -99,8 +104,12 @@ def test_without_a_toxic_example_nothing_is_rejected(spark, labels):
 
 def test_held_out_documents_of_the_corpus(spark, corpus, corpus_texts):
     rows = by_id(queries.toxicity_scores(spark, corpus))
-    assert {doc_id: row.held_out for doc_id, row in rows.items()} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in corpus_texts}
-    labels = [label for label in pq.read_table(f"{corpus}/labels.parquet").to_pylist() if rows[label["doc_id"]].held_out]
+    assert {doc_id: row.held_out for doc_id, row in rows.items()} == {
+        n: zlib.crc32(b"%d" % n) % 5 == 0 for n in corpus_texts
+    }
+    labels = [
+        label for label in pq.read_table(f"{corpus}/labels.parquet").to_pylist() if rows[label["doc_id"]].held_out
+    ]
     clean, toxic = (np.array([rows[each["doc_id"]].score for each in labels if each["toxic"] == n]) for n in (0, 1))
     assert (toxic[:, None] > clean).mean() > 0.85
     assert (toxic >= 0.5).mean() >= 0.5 and (clean >= 0.5).mean() < 0.05

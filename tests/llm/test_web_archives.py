@@ -52,7 +52,9 @@ def test_members_are_located(monkeypatch, zip64):
             package.writestr(name, content)
     data = buffer.getvalue()
     assert (b"PK\x06\x06" in data) == zip64
-    assert {each.name: data[each.start : each.start + each.size] for each in read_members(pa.BufferReader(data))} == contents
+    assert {
+        each.name: data[each.start : each.start + each.size] for each in read_members(pa.BufferReader(data))
+    } == contents
     for damaged in (data[:-70], data[10:], b"PK"):
         with pytest.raises((ValueError, OSError)):
             read_members(pa.BufferReader(damaged))
@@ -61,10 +63,15 @@ def test_members_are_located(monkeypatch, zip64):
 def test_pages_come_back_whole_from_small_packages_and_ranges(spark, tmp_path):
     # The third page is made up to look like a record, and its URL like a header.
     pages = [(1, None, None), (2, "", ""), (3, "http://a.example/é b\r\nPage-ID: 9", "\r\n\r\nWARC/1.1\r\n\r\n😀")]
-    pages += [(4, "http://b.example", prose(1, 200_000)), *((n, f"https://www.c.example/{n}", prose(n % 9, 40)) for n in range(5, 60))]
+    pages += [
+        (4, "http://b.example", prose(1, 200_000)),
+        *((n, f"https://www.c.example/{n}", prose(n % 9, 40)) for n in range(5, 60)),
+    ]
     rows = with_columns(small_frame(spark, [*pages, pages[-1]], PAGES), "payload", "sha1").coalesce(2)
     packages = web_archives.write_packages(rows, str(tmp_path), CAPTURED_AT, package_bytes=5000)
-    records = web_archives.resolve_revisits(web_archives.read_packages(packages, str(tmp_path), split_bytes=300)).collect()
+    records = web_archives.resolve_revisits(
+        web_archives.read_packages(packages, str(tmp_path), split_bytes=300)
+    ).collect()
     assert len(records) == len(pages) + 1 and packages.count() > 2
     assert described(records) == expected_records(pages)
     assert {row.page_id: row.payload.decode() for row in records} == {page_id: html or "" for page_id, _, html in pages}
@@ -75,7 +82,8 @@ def test_pages_come_back_whole_from_small_packages_and_ranges(spark, tmp_path):
 
 
 def test_packages_of_other_writers_with_compressed_indexes(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n http://a.example\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n http://a.example\r\nContent-Length: 5"
+    record = header + b"\r\n\r\nhello\r\n\r\n"
     with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
         for name, index, pack, method in (("a.warc", "a.cdx.gz", gzip.compress, 0), ("b.warc", "b.cdxj", bytes, 8)):
             package.writestr(f"archive/{name}", record * 2)
@@ -83,7 +91,8 @@ def test_packages_of_other_writers_with_compressed_indexes(spark, tmp_path):
             lines = "\n".join(["!meta 0 {}", *(f"example,a)/ 2026 {json.dumps(entry)}" for entry in entries)])
             package.writestr(f"indexes/{index}", pack(lines.encode()), method)
     records = web_archives.read_packages(listing(spark, "other.wacz", "other.wacz", None), str(tmp_path))
-    assert [(row.record_type, row.url, row.payload) for row in records.collect()] == [("resource", "http://a.example", b"hello")] * 4
+    found = [(row.record_type, row.url, row.payload) for row in records.collect()]
+    assert found == [("resource", "http://a.example", b"hello")] * 4
 
 
 def test_damage_is_reported(spark, tmp_path):

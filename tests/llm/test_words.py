@@ -14,13 +14,13 @@ def listed(words: Words) -> list[list[str]]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("ab é😀\t\n\x0b\x0c\r\x08\x0e ")))
+@given(st.lists(st.none() | st.text("ab é😀\t\n\x0b\x0c\r\x08\x0e\u00a0")))
 def test_words_are_runs_between_ascii_white_space(texts):
     assert listed(Words(pa.array(["skipped", *texts], pa.string())[1:])) == [words_of(text) for text in texts]
 
 
 def test_normalised_words_ignore_case_and_punctuation():
-    assert listed(Words(pa.array(["“Él” said—WHY not?!", "a_b、c"]), normalise=True)) == [
+    assert listed(Words(pa.array(["“Él” said—WHY\u00a0not?!", "a_b、c"]), normalise=True)) == [
         ["él", "said", "why", "not"],
         ["a", "b", "c"],
     ]

@@ -13,7 +13,9 @@ _SYLLABLES = "an en in on ra re ri ta te to la le mi mo su sa ke ko ber der ung
 _DICE = random.Random(0)
 _VOCABULARY = sorted({"".join(_DICE.choices(_SYLLABLES, k=_DICE.randint(1, 4))) for _ in range(4000)})
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS", "Ünï cödé 😀 ﻿ İx\x00y z", "a " * 300, "x" * 70_000]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS", "Ünï\u00a0cödé 😀 \ufeff İx\x00y z", "a " * 300, "x" * 70_000
+]
 
 
 def prose(seed: int, words: int) -> str:
