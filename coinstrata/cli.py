@@ -105,7 +105,7 @@ _ARGUMENTS = {
     "--interval": {"help": 'keep running with this trigger, such as "1 minute"; by default catch up and end'},
     "--batch-bytes": {"type": int, "help": "most input bytes per micro-batch"},
     "--replica": {"required": True, "help": "root of the replica"},
-    "fields": {"nargs": "+", "type": _field, "metavar": "COLUMN:TYPE[:PATH]", "help": "such as chain:string:platform.id"},
+    "fields": {"nargs": "+", "type": _field, "metavar": "COLUMN:TYPE[:PATH]", "help": "like chain:string:platform.id"},
     "jobs": {"nargs": "+", "choices": TICK_JOBS},
     "panel": {"choices": PANELS},
     "statement": {"help": "SQL, such as: SELECT * FROM gold_layer.market_leaders"},

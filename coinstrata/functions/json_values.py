@@ -50,7 +50,8 @@ def json_number(text: Column) -> Column:
 def quote_fractions(text: ColumnOrName, fields: Iterable[str]) -> Column:
     """JSON in which numbers in some fields are strings, where Spark would respell them, as it does 1.50 as 1.5."""
     key = rf'"(?:{"|".join(fields)})"\s*:\s*'
-    return F.regexp_replace(text, rf"({key})(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}}])", '$1"$2"')
+    fraction = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0"
+    return F.regexp_replace(text, rf"({key})({fraction})(?=\s*[,}}])", '$1"$2"')
 
 
 def element_texts(array_text: Column) -> Column:

@@ -66,11 +66,17 @@ def most_similar_coins(returns: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
     # No cells can divide coins of one direction. They are each other's best partners, and one of them stands for all.
     points = materialize(
         coins.groupBy("direction")
-        .agg(F.min("coin_id").alias("first"), F.max("coin_id").alias("last"), F.min_by("vector", "coin_id").alias("vector"))
+        .agg(
+            F.min("coin_id").alias("first"),
+            F.max("coin_id").alias("last"),
+            F.min_by("vector", "coin_id").alias("vector"),
+        )
         .withColumn("searches", F.col("first") == F.col("last"))
     )
     twins = coins.join(points.where(~F.col("searches")).drop("vector"), "direction").select(
-        "coin_id", F.coalesce(F.nullif("first", "coin_id"), "last").alias("similar_coin_id"), F.lit(1.0).alias("similarity")
+        "coin_id",
+        F.coalesce(F.nullif("first", "coin_id"), "last").alias("similar_coin_id"),
+        F.lit(1.0).alias("similarity"),
     )
     tiles = search_tiles(points.select(F.col("first").alias("coin_id"), "vector", "searches"), tile_size)
     found = tiles.groupBy("cell", "query_block", "target_block").applyInArrow(_best_in_tile, _MATCHES)

@@ -36,7 +36,9 @@ def gold_lineage(history: DataFrame, objects: DataFrame, report_date: date) -> D
     rows = with_coin(history)
     series = F.struct(*SERIES).alias("series")
     files = materialize(
-        rows.groupBy(series, "source_file").agg(F.count("*").alias("row_count"), F.max(F.struct(*HISTORY_ORDER)).alias("last"))
+        rows.groupBy(series, "source_file").agg(
+            F.count("*").alias("row_count"), F.max(F.struct(*HISTORY_ORDER)).alias("last")
+        )
     )
     ends = materialize(latest_per_key(files, ["series"], ["last"], ["source_file"]).toDF("series", "last_file"))
     trends = files.join(ends, "series").withColumns(

@@ -115,8 +115,8 @@ def validate(files: DataFrame, tolerated: Collection[str] = (), added: Sequence[
         *TEXT_FIELDS.values(),
         *FIGURE_FIELDS.values(),
         *(
-            STRICT_CASTS[field.data_type](marked_field(F.col("entry.further"), field.path.split("."))).alias(field.column)
-            for field in added
+            STRICT_CASTS[data_type](marked_field(F.col("entry.further"), path.split("."))).alias(column)
+            for column, data_type, path in added
         ),
         "reason",
         F.when(F.col("reason").isNotNull(), F.coalesce("body", "entry.text")).alias("content"),

@@ -66,7 +66,8 @@ def upsert_noting_news(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def as_history(versions: DataFrame) -> DataFrame:
     """Versions in the shape of silver rows. Those that come from no file have no ``source_file`` and ``record_no``."""
     record_no = F.when(F.col("source_file").isNotNull(), F.col("sequence_no")).cast("int").alias("record_no")
-    return versions.select(*DAILY_KEY, *RECORD_COLUMNS, F.col("version_at").alias("processed_at"), "source_file", record_no)
+    processed_at = F.col("version_at").alias("processed_at")
+    return versions.select(*DAILY_KEY, *RECORD_COLUMNS, processed_at, "source_file", record_no)
 
 
 def outcome() -> Column:

@@ -61,7 +61,7 @@ def _publish_outdated(lake: Lake) -> list[date]:
 
     def state() -> dict[str, list[str]]:
         stored = {name: set(table.dates()) for name, table in lake.gold.items()}
-        return {str(day): [source, *(name for name in stored if day in stored[name])] for day, source in sources.items()}
+        return {str(day): [sources[day], *(name for name in stored if day in stored[name])] for day in sources}
 
     known, found = json.loads(lake.caught_up.note() or "{}"), state()
     outdated = [day for day in sources if known.get(str(day)) != found[str(day)]]

@@ -21,14 +21,15 @@ def describe_tables(lake: Lake, tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     path = lake.path(f"monitoring/{COLUMN_STATS}")
     described = stack({name: metadata.column_stats(table) for name, table in tables.items()}, "table_name")
-    described.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name").parquet(path)
+    writer = described.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("table_name").parquet(path)
     return lake.catalog.expose(COLUMN_STATS, path, schemas.COLUMN_STATS, "table_name string")
 
 
 def trace_gold(lake: Lake, run_date: date, history: DataFrame | None = None, objects: DataFrame | None = None) -> int:
     """Store which raw files the gold rows of a date stem from, replacing only that date; return the row count.
 
-    ``objects`` is a listing of the store, such as an inventory that knows storage classes. By default the lake is listed.
+    ``objects`` is a listing of the store, by default the lake's own. An inventory also knows storage classes.
     """
     objects = lake.list_objects() if objects is None else objects
     lineage = metadata.gold_lineage(gold.read_source(lake, history, end=run_date), objects, run_date)

@@ -87,7 +87,8 @@ FROM table_files GROUP BY 1, 2 HAVING file_count >= 2 * target_file_count"""
 
 STORAGE_LEFTOVERS = """
 WITH listed AS (
-    SELECT *, max(modified_at) OVER () AS now, regexp_extract(object_key, '^(.*/)?_staging/[^/]+/rewrite-[^/]+/') AS stage
+    SELECT *, max(modified_at) OVER () AS now,
+           regexp_extract(object_key, '^(.*/)?_staging/[^/]+/rewrite-[^/]+/') AS stage
     FROM store_objects
 )
 SELECT object_key,

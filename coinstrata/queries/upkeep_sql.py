@@ -12,7 +12,8 @@ versions AS (
     SELECT coin_id, snapshot_date, symbol, price_usd, market_cap_usd, landed_at, 2, source_file, record_no
     FROM records JOIN bronze_files ON path = source_file
     UNION ALL
-    SELECT coin_id, snapshot_date, symbol, price_usd, market_cap_usd, revised_at, 3, NULL, revision_id FROM price_revisions
+    SELECT coin_id, snapshot_date, symbol, price_usd, market_cap_usd, revised_at, 3, NULL, revision_id
+    FROM price_revisions
 ),
 winners AS (
     SELECT coin_id, snapshot_date, symbol, {finite("price_usd")} AS price, {finite("market_cap_usd")} AS cap
@@ -34,7 +35,8 @@ WITH {HISTORY}, {RECORDS}
 SELECT DISTINCT processed_at, source_file, record_no, snapshot_date, coin_id, price_usd FROM history
 UNION ALL BY NAME
 SELECT landed_at AS processed_at, source_file, record_no, snapshot_date, coin_id, price_usd,
-       CASE WHEN regexp_full_match(record ->> 'circulating_supply', '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|NaN|-?Infinity')
+       CASE WHEN regexp_full_match(
+                record ->> 'circulating_supply', '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|NaN|-?Infinity')
             THEN TRY_CAST(record ->> 'circulating_supply' AS DOUBLE) END AS circulating_supply,
        CASE WHEN json_type(record, 'verified') = 'BOOLEAN' THEN (record ->> 'verified') = 'true' END AS verified,
        CASE WHEN regexp_full_match(upper(record ->> 'last_updated'), '[\d-]{{10}}T[\d:]{{8}}(\.\d+)?(Z|[+-]\d\d:\d\d)')

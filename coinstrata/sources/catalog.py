@@ -33,7 +33,7 @@ class GoldCatalog:
         self._create(name, table.path, table.schema, "report_date date")
 
     def expose(self, name: str, path: str, schema: str, partition_column: str) -> DataFrame:
-        """List a further partitioned Parquet folder in the database, with all its partitions, and read it from there."""
+        """List a further partitioned Parquet folder in the database, with all its partitions, and read it."""
         self._create(name, path, schema, partition_column)
         self.spark.sql(f"MSCK REPAIR TABLE {self._qualified(name)}")
         return self.spark.table(self._qualified(name))

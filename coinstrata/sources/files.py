@@ -89,7 +89,8 @@ def digest_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> di
     if not folders:
         return {}
     listed = small_frame(spark, [(folder,) for folder in folders], "path string")
-    return dict(listed.mapInArrow(partial(_digest_names, FileStore.of(spark, root)), "path string, digest string").collect())
+    digests = listed.mapInArrow(partial(_digest_names, FileStore.of(spark, root)), "path string, digest string")
+    return dict(digests.collect())
 
 
 def read_texts(root: str, listed: DataFrame) -> DataFrame:
@@ -112,7 +113,8 @@ def write_texts(root: str, files: DataFrame) -> int:
 def copy_files(source_root: str, target_root: str, listed: DataFrame) -> None:
     """Copy each listed file to the same ``path`` below another root. Each copy is read back, and appears whole."""
     stores = (FileStore.of(listed.sparkSession, root) for root in (source_root, target_root))
-    listed.select("path").mapInArrow(partial(_copy_files, *stores), "path string").write.format("noop").mode("append").save()
+    copied = listed.select("path").mapInArrow(partial(_copy_files, *stores), "path string")
+    copied.write.format("noop").mode("append").save()
 
 
 def _open_folders(store: FileStore, recursive: bool, batches: Batches) -> Batches:

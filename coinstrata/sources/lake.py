@@ -33,7 +33,9 @@ class Lake:
     ``database`` is where the SQL catalog lists the gold tables. Raw files lie in ``landing_folder`` below the root.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = GOLD_DATABASE, landing_folder: str = LANDING_FOLDER):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = GOLD_DATABASE, landing_folder: str = LANDING_FOLDER
+    ):
         self.spark = spark
         self.root = Folder(spark, root).path.rstrip("/")
         self.landing_folder = landing_folder
@@ -42,7 +44,9 @@ class Lake:
         self.swept_files = self._dated("state/swept_files", schemas.SWEPT_FILES, "landed_date")
 
         self.prices = PricesTable(spark, self.path("silver/prices"))
-        self.daily_latest = CalendarTable(spark, self.path("silver/daily_latest"), schemas.DAILY_LATEST, "snapshot_date")
+        self.daily_latest = CalendarTable(
+            spark, self.path("silver/daily_latest"), schemas.DAILY_LATEST, "snapshot_date"
+        )
         self.daily_prices = ChangingCalendarTable(
             spark, self.path("silver/daily_prices"), schemas.DAILY_PRICES, "snapshot_date", versions.newest
         )

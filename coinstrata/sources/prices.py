@@ -19,7 +19,7 @@ _RESERVED = {"year", "month", "day", "file_date", "landed_at", "reason", "conten
 
 
 class PricesTable(CalendarTable):
-    """Added fields are recorded beside the data. Every read and write looks them up, so none works with a stale list."""
+    """Added fields are recorded beside the data. Every read and write looks them up, so none uses a stale list."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.PRICES, "snapshot_date")
@@ -42,7 +42,7 @@ class PricesTable(CalendarTable):
             if field.column.lower() in taken:
                 raise SchemaError(f"The name {field.column} is taken, and a column's type and source cannot change")
             if field.data_type not in STRICT_CASTS or not re.fullmatch(r"\w+", field.column):
-                raise SchemaError(f"Cannot add {field.column}: it needs a plain name and a type among {list(STRICT_CASTS)}")
+                raise SchemaError(f"{field.column} needs a plain name and a type among {', '.join(STRICT_CASTS)}")
             taken.add(field.column.lower())
         if new:
             self._additions.create_text(f"{len(known):06d}.json", json.dumps(new))

@@ -76,7 +76,7 @@ class OwnFolder(Folder):
             file = self._hadoop_path(self._location, name)
             self._filesystem.setTimes(file, millis, -1)
             if self._filesystem.getFileStatus(file).getModificationTime() != millis:
-                # An object store cannot set times. There, a file under a new name is a new object with the current time.
+                # An object store cannot set times, but a file under a new name gets the current one.
                 self._rename(file, self._hadoop_path(self._location, f"{millis}-{name}"))
 
     def remove(self) -> None:

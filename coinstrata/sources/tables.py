@@ -58,8 +58,9 @@ class DatedTable:
         Every write gives its files new names, so a change by any writer alters the digest of its date.
         """
         folders = [self._folder_name(day) for day in self.dates(end=end)]
-        digests = {_date_of_folder(name): digest for name, digest in digest_folders(self.spark, self.path, folders).items()}
-        return digests | {day: stage for stage, dates in self._pending_stages().items() for day in dates & digests.keys()}
+        listed = digest_folders(self.spark, self.path, folders)
+        staged = {day: stage for stage, dates in self._pending_stages().items() for day in dates}
+        return {day: staged.get(day, listed[folder]) for folder, day in zip(folders, map(_date_of_folder, folders))}
 
     def list_data_files(self) -> DataFrame:
         """A listing, made by executors, of the Parquet files in the date folders."""
@@ -141,7 +142,9 @@ class DatedTable:
             stage.remove()
             raise
         stage.create_text(_READY, " ".join(day.isoformat() for day in dates))
-        packed = file_bytes and partial(pack_by_date, date_column=self.date_column, file_count=stage.size_bytes() / file_bytes)
+        packed = None
+        if file_bytes:
+            packed = partial(pack_by_date, date_column=self.date_column, file_count=stage.size_bytes() / file_bytes)
         written = self._publish(stage, staged, dates, packed)
         stage.remove()
         return written
@@ -179,7 +182,7 @@ class DatedTable:
         }
 
     def _read(self, dates: Collection[date]) -> DataFrame:
-        """The rows of known dates. A date that is being replaced comes from its stage, as its folder may be half gone."""
+        """The rows of known dates. One that is being replaced comes from its stage: its folder may be half gone."""
         pending = self._pending_stages()
         rows = self._scan(self._folders(set(dates).difference(*pending.values())))
         for name, replaced in pending.items():
@@ -190,7 +193,9 @@ class DatedTable:
     def _read_stage(self, stage: Folder) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, {self.date_column} date").parquet(stage.path)
 
-    def _publish(self, stage: Folder, staged: DataFrame, dates: Collection[date], layout: Transform | None = None) -> int:
+    def _publish(
+        self, stage: Folder, staged: DataFrame, dates: Collection[date], layout: Transform | None = None
+    ) -> int:
         written = self._overwrite(staged, dates, layout)
         stage.create_text(_PUBLISHED, "")
         return written

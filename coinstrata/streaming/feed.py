@@ -85,7 +85,8 @@ def in_broker_order(spark: SparkSession, archive: str) -> str:
     """A scratch folder with the archive's ticks, in which older files hold those that arrived earlier."""
     folder, order = scratch_folder(spark, "ticks"), ("received_at", "tick_id")
     ticks = spark.read.schema(schemas.PRICE_TICKS).parquet(archive).repartitionByRange(*order)
-    ticks.sortWithinPartitions(*order).write.mode("append").option("maxRecordsPerFile", TICKS_PER_FILE).parquet(folder.path)
+    writer = ticks.sortWithinPartitions(*order).write.mode("append")
+    writer.option("maxRecordsPerFile", TICKS_PER_FILE).parquet(folder.path)
     folder.date_in_order(sorted(folder.glob("*.parquet"), key=_task_and_file_number))
     return folder.path
 

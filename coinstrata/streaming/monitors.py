@@ -116,7 +116,8 @@ class _BasePrices:
             return latest_per_key(closes, ["coin_id"], ["snapshot_date"])
 
         prices, before = self._lake.prices, first - timedelta(days=1)
-        earlier = running_summary(prices, self._lake.last_closes, before, lambda rows: newest(daily_closes(rows)), newest)
+        saved = self._lake.last_closes
+        earlier = running_summary(prices, saved, before, lambda rows: newest(daily_closes(rows)), newest)
         return earlier.unionByName(daily_closes(prices.read_between(first, last)))
 
 

@@ -193,7 +193,9 @@ def test_trends_stay_incremental_when_each_date_changes_after_its_run(loaded, mo
         gold.publish_day(loaded, day(number), ["coin_trends"])
         corrections.upsert_loads(loaded, loaded.prices.read_dates([day(number)]))
     read_between, starts = loaded.prices.read_between, []
-    monkeypatch.setattr(loaded.prices, "read_between", lambda start, end: starts.append(start) or read_between(start, end))
+    monkeypatch.setattr(
+        loaded.prices, "read_between", lambda start, end: starts.append(start) or read_between(start, end)
+    )
     gold.publish_day(loaded, day(5), ["coin_trends"])
     assert min(starts) == day(3)
 

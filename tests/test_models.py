@@ -98,7 +98,9 @@ def test_ten_times_the_coins_of_a_correlated_market_take_far_fewer_than_100_time
 
     def counting(*given):
         tiles = search_tiles(*given)
-        sizes = tiles.groupBy("cell", "query_block", "target_block").agg(F.count_if("is_query") * F.count_if("is_target"))
+        sizes = tiles.groupBy("cell", "query_block", "target_block").agg(
+            F.count_if("is_query") * F.count_if("is_target")
+        )
         pairs.append(sum(row[-1] for row in sizes.collect()))
         return tiles
 

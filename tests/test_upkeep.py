@@ -1,4 +1,4 @@
-"""Catching up, replicating, widening and describing a lake. The raw files are made up, and some corrupted on purpose."""
+"""Catching up, replicating, widening and describing a lake. The raw files are made up, some of them corrupt."""
 
 from datetime import UTC, datetime
 from pathlib import Path
@@ -41,7 +41,9 @@ def test_catching_up_twice_changes_nothing_and_a_gold_rerun_keeps_the_result(spa
     waiting = raw_files(spark, {raw_path(3): [record, {}], raw_path(4): "["})
     revised = revisions(spark, revision("a", 2, 4.0, at(2)), revision(None, 2, 5.0, at(2)))
     assert catch_up.catch_up(lake, revised, waiting).published == [day(1), day(2), day(3)]
-    expected = [(day(n), "a", "a", 2.0, last, mean, 1) for n, last, mean in ((1, 2.0, 2.0), (2, 4.0, 3.0), (3, 9.0, 5.0))]
+    expected = [
+        (day(n), "a", "a", 2.0, last, mean, 1) for n, last, mean in ((1, 2.0, 2.0), (2, 4.0, 3.0), (3, 9.0, 5.0))
+    ]
     assert rows_of(dashboard.trends_with_ranks(lake.catalog)) == expected
     assert (lake.rejected_records.read().count(), lake.rejected_revisions.read().count()) == (2, 1)
 
@@ -108,7 +110,9 @@ def test_added_fields_are_typed_strictly_and_survive_later_jobs(spark, lake):
     assert stored < data_files(lake.root)
 
     def added() -> list[tuple]:
-        rows = lake.prices.read().orderBy("coin_id").select("coin_id", *(field.column for field in upkeep.FURTHER_FIELDS))
+        rows = lake.prices.read().orderBy("coin_id").select(
+            "coin_id", *(field.column for field in upkeep.FURTHER_FIELDS)
+        )
         return [tuple(row.values()) for row in rows.toArrow().to_pylist()]
 
     expected = [("bad", *[None] * 5), ("good", 1000.0, True, at(1), "chain", ["x", ""]), ("old", *[None] * 5)]

@@ -123,7 +123,9 @@ def test_daily_counts_show_the_dates_in_between(spark):
 
 
 def test_storage_usage_gives_markers_and_impossible_dates_no_date(spark):
-    sizes = {raw_path(1): 5, raw_path(1, "090000"): 5, "raw/2026/02/30/a.json": 7, "gold/coin_trends/_SUCCESS": 0, "x": 1}
+    sizes = {
+        raw_path(1): 5, raw_path(1, "090000"): 5, "raw/2026/02/30/a.json": 7, "gold/coin_trends/_SUCCESS": 0, "x": 1
+    }
     objects = [(key, size, at(number), None) for number, (key, size) in enumerate(sizes.items())]
     assert rows_of(storage_audit.usage_by_partition(small_frame(spark, objects, schemas.STORE_OBJECTS))) == [
         ("bronze", day(1), 2, 10, 5, 0, at(1)),
