@@ -44,8 +44,8 @@ def find_contamination(
     """One row for each row of ``docs`` and each of the ``items`` (``item_id``, ``text``) that it holds.
 
     Columns: ``doc_id``, ``item_id``, the least ``distance`` in word edits, ``item_words``, and ``start`` and ``end`` of
-    the first such occurrence in UTF-8 bytes. Null and empty texts match nothing, on either side, and repeated
-    items count once. The items go to the tasks in blocks of about ``block_bytes``, with one scan for each.
+    the first and shortest such occurrence in UTF-8 bytes. Null and empty texts match nothing, on either side, and
+    repeated items count once. The items go to the tasks in blocks of about ``block_bytes``, with one scan for each.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *_MATCH_COLUMNS))

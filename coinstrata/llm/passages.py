@@ -60,8 +60,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     Columns: ``doc_id``, ``start`` and ``end`` (offsets in UTF-8 bytes, end exclusive), ``n_words``, ``source_id``,
     ``source_start``, ``source_end``, and the ``similarity`` that the passage's weakest run is proven to have.
-    White space does not matter. Repeats within a document do not count. Null and short texts and rows without
-    an id have no passages. Rows that share an id must be copies, and count once.
+    A passage is a chain of matching runs, less any words at its ends that the source lacks. White space does not
+    matter. Repeats within a document do not count. Null and short texts and rows without an id have no passages.
+    Rows that share an id must be copies, and count once.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
@@ -196,9 +197,9 @@ class _Stretches:
         first, beyond = self._words.bounds[row : row + 2]
         return self._hashes[size][first : max(beyond - size + 1, first)]
 
-    def byte_span(self, row: int, runs: np.ndarray) -> tuple[int, int]:
-        """Where in the document the words of some runs lie."""
-        first, last = self._words.bounds[row] + [runs.min(), runs.max() + self._rule.min_words - 1]
+    def byte_span(self, row: int, first: int, last: int) -> tuple[int, int]:
+        """Where in the document the words of the shingles from ``first`` to ``last`` lie."""
+        first, last = self._words.bounds[row] + [first, last + self._rule.shingle_words - 1]
         return self._words.starts[first] + self._shift[row], self._words.ends[last] + self._shift[row]
 
 
@@ -208,21 +209,29 @@ def _verify(rule: PassageRule, batches: Batches) -> Batches:
         source = _Stretches(batch["source_text"], batch["source_start"], rule)
         found = []
         for row, ids in enumerate(batch.select(["doc_id", "source_id"]).to_pylist()):
-            shared, partner = _best_runs(rule, own, source, row)
+            places = _first_places(own.ngrams(row, rule.shingle_words), source.ngrams(row, rule.shingle_words))
+            run_hashes = (side.ngrams(row, rule.min_words) for side in (own, source))
+            shared, partner = _best_runs(rule, places, *run_hashes)
             matched = np.flatnonzero(shared >= rule.needed)
             for runs in filter(len, np.split(matched, np.flatnonzero(np.diff(matched) > rule.min_words) + 1)):
-                passage = ids["doc_id"], *own.byte_span(row, runs), runs[-1] - runs[0] + rule.min_words
-                found.append((*passage, ids["source_id"], *source.byte_span(row, partner[runs]), shared[runs].min()))
+                first, last = runs[0] + np.flatnonzero(places[runs[0] : runs[-1] + rule.width] >= 0)[[0, -1]]
+                passage = ids["doc_id"], *own.byte_span(row, first, last), last - first + rule.shingle_words
+                original = source.byte_span(row, partner[runs].min(), partner[runs].max() + rule.width - 1)
+                found.append((*passage, ids["source_id"], *original, shared[runs].min()))
         if found:
             yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, np.array(found, np.int64).T, strict=True)))
 
 
-def _best_runs(rule: PassageRule, own: _Stretches, source: _Stretches, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of a stretch that matches one of the source: how many shingles they share, and which run it is."""
-    source_runs = source.ngrams(row, rule.min_words)
-    partner = _first_places(own.ngrams(row, rule.min_words), source_runs)
+def _best_runs(
+    rule: PassageRule, places: np.ndarray, own_runs: np.ndarray, source_runs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of a stretch that matches one of the source: how many shingles they share, and which run it is.
+
+    ``places`` says where the source has each shingle. Equal runs are found by their hashes. Another run matches if
+    enough of its different shingles have places within one run of the source.
+    """
+    partner = _first_places(own_runs, source_runs)
     shared = np.where(partner >= 0, rule.width, 0)
-    places = _first_places(own.ngrams(row, rule.shingle_words), source.ngrams(row, rule.shingle_words))
     known = np.concatenate([[0], np.cumsum(places >= 0)])
     doubtful = np.flatnonzero((known[rule.width :] - known[: -rule.width] >= rule.needed) & (partner < 0))
     for start in range(0, len(doubtful), _RUNS_AT_ONCE):

@@ -35,8 +35,8 @@ def test_bit_parallel_distance_equals_the_matrix(pattern, text):
 
 def test_pieces_lose_no_match_in_any_block(spark):
     dice = random.Random(1)
-    items = [dice.choices("abc", k=dice.randint(5, 16)) for _ in range(20)]
-    texts = [dice.choices("abcd", k=dice.randrange(70)) for _ in range(150)]
+    items = [dice.choices("abc", k=5 + number % 12) for number in range(20)]
+    texts = [dice.choices("aabbccd", k=dice.randrange(120)) for _ in range(150)]
     distances = (
         (n, m, plain_closest_match(item, text)[0]) for n, text in enumerate(texts) for m, item in enumerate(items)
     )
@@ -47,7 +47,7 @@ def test_pieces_lose_no_match_in_any_block(spark):
 
 
 def test_an_item_is_located_despite_case_punctuation_and_edits(spark):
-    edited = "WHICH big river flows | through the town of ÉLAN -\nand where does it end"
+    edited = "WHICH river flows | slowly through the town of ÉLAN -\nand where does it end"
     texts = [f"{prose(1, 100_000)} {edited}. More.", edited.replace("where", "how")]
     (match,) = find_contamination(documents(spark, texts), benchmark(spark, (7, QUESTION))).collect()
     assert match[:4] == (0, 7, 2, 14)

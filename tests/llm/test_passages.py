@@ -59,7 +59,7 @@ def test_exact_and_edited_passages_are_found_and_no_others(spark):
     found = passages.repeated_passages(documents(spark, texts)).collect()
     assert {row.doc_id for row in found} == {2, 3, 4, 5}
     longest = {doc_id: max(row.n_words for row in found if row.doc_id == doc_id) for doc_id in (2, 3, 4, 5)}
-    assert longest == {2: 125, 3: 120, 4: 120, 5: 50}
+    assert longest == {2: 120, 3: 120, 4: 120, 5: 50}
     for row in found:
         own = runs(cut(texts[row.doc_id], row.start, row.end))
         source = runs(cut(texts[row.source_id], row.source_start, row.source_end))
