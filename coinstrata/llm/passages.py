@@ -5,6 +5,8 @@
 2. A stretch is paired with that of the first document with the same signature, so a passage that a million
    documents share makes a million pairs and no more.
 3. Both stretches are cut from their texts and verified, shingle by shingle.
+4. A first holder may have a signature by chance and lack the passage. Its followers' runs that it does not have are
+   therefore matched among themselves by their hashes, so that no exact repeat is ever lost.
 """
 
 import math
@@ -25,7 +27,10 @@ from coinstrata.operators.joins import salted_join
 from coinstrata.sources.scratch import materialize, materialized
 
 _STRETCHES = "signature bigint, doc_id bigint, start int, end int, leads boolean, has_followers boolean"
-_PASSAGE_COLUMNS = ("doc_id", "start", "end", "n_words", "source_id", "source_start", "source_end", "least_shared")
+_OWN, _SOURCE = ("doc_id", "start", "end"), ("source_id", "source_start", "source_end")
+_HULL = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
+# Verification gives passages, which have a source, and runs that their source lacks, which have a hash.
+_FINDINGS = (*_OWN, "shared", *_SOURCE, "run_hash")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUNS_AT_ONCE = 20_000
 
@@ -58,7 +63,7 @@ class PassageRule:
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row for each passage of a document and each document with a smaller id that it was found to repeat.
 
-    Columns: ``doc_id``, ``start`` and ``end`` (offsets in UTF-8 bytes, end exclusive), ``n_words``, ``source_id``,
+    Columns: ``doc_id``, ``start`` and ``end`` (offsets in UTF-8 bytes, end exclusive), ``source_id``,
     ``source_start``, ``source_end``, and the ``similarity`` that the passage's weakest run is proven to have.
     A passage is a chain of matching runs, less any words at its ends that the source lacks. White space does not
     matter. Repeats within a document do not count. Null and short texts and rows without an id have no passages.
@@ -70,11 +75,11 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     with _shuffle_files_released(spark):
         with materialized(stretches, spark) as stored:
             pairs = materialize(_candidate_pairs(stored))
-        verified = _with_texts(pairs, texts).mapInArrow(
-            partial(_verify, rule), ", ".join(f"{name} bigint" for name in _PASSAGE_COLUMNS)
-        )
-        similarity = F.col("least_shared") / (2 * rule.width - F.col("least_shared"))
-        return materialize(verified.withColumn("similarity", similarity).drop("least_shared").distinct())
+        schema = ", ".join(f"{name} bigint" for name in _FINDINGS)
+        findings = materialize(_with_texts(pairs, texts).mapInArrow(partial(_verify, rule), schema))
+        similarity = F.col("shared") / (2 * rule.width - F.col("shared"))
+        verified = findings.dropna(subset="source_id").select(*_OWN, *_SOURCE, similarity.alias("similarity"))
+        return materialize(verified.unionByName(_equal_runs(findings.dropna(subset="run_hash"), rule)).distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -161,18 +166,17 @@ def _candidate_pairs(stretches: DataFrame) -> DataFrame:
     adaptive execution can split.
     """
     by_id = Window.partitionBy("signature").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    origin = {"source_id": "doc_id", "source_start": "start", "source_end": "end"}
+    origin = dict(zip(_SOURCE, _OWN, strict=True))
     leaders = stretches.where("leads").withColumns({name: F.first(own).over(by_id) for name, own in origin.items()})
     is_repeat = F.col("doc_id") != F.col("source_id")
     leaders = materialize(leaders.where(is_repeat | F.col("has_followers")))
     sources = materialize(leaders.where("has_followers").select("signature", *origin).distinct())
     followers = stretches.where(~F.col("leads")).join(sources, "signature")
-    hull = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
     return (
         leaders.unionByName(followers)
         .where(is_repeat)
         .groupBy("doc_id", "source_id")
-        .agg(*(extreme(name).alias(name) for name, extreme in hull.items()))
+        .agg(*(extreme(name).alias(name) for name, extreme in _HULL.items()))
     )
 
 
@@ -184,6 +188,22 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_both.withColumn("text", _between("text", F.col("start"), F.col("end")))
 
 
+def _equal_runs(runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Passages made of the unmatched ones among ``runs`` that equal one of an earlier document."""
+    first_holders = runs.groupBy("run_hash").agg(F.min(F.struct(*_OWN)).alias("first")).select("run_hash", "first.*")
+    unmatched = runs.where(F.col("shared") < rule.needed).select("run_hash", *_OWN)
+    in_order = Window.partitionBy("doc_id", "source_id").orderBy("start")
+    return (
+        salted_join(unmatched, first_holders.toDF("run_hash", *_SOURCE), ["run_hash"])
+        .where(F.col("doc_id") != F.col("source_id"))
+        .withColumn("follows_gap", F.col("start") > F.lag("end").over(in_order))
+        .withColumn("passage_no", F.count_if("follows_gap").over(in_order))
+        .groupBy("doc_id", "source_id", "passage_no")
+        .agg(*(extreme(name).alias(name) for name, extreme in _HULL.items()), F.lit(1.0).alias("similarity"))
+        .drop("passage_no")
+    )
+
+
 class _Stretches:
     """One side of some candidate pairs."""
 
@@ -197,40 +217,50 @@ class _Stretches:
         first, beyond = self._words.bounds[row : row + 2]
         return self._hashes[size][first : max(beyond - size + 1, first)]
 
-    def byte_span(self, row: int, first: int, last: int) -> tuple[int, int]:
-        """Where in the document the words of the shingles from ``first`` to ``last`` lie."""
-        first, last = self._words.bounds[row] + [first, last + self._rule.shingle_words - 1]
-        return self._words.starts[first] + self._shift[row], self._words.ends[last] + self._shift[row]
+    def byte_span(self, row: int, first: np.ndarray | int, last: np.ndarray | int) -> tuple:
+        """Where in the document the words of the shingles from ``first`` to ``last`` begin and end."""
+        words, offset = self._words, self._words.bounds[row]
+        start, end = words.starts[offset + first], words.ends[offset + last + self._rule.shingle_words - 1]
+        return start + self._shift[row], end + self._shift[row]
 
 
 def _verify(rule: PassageRule, batches: Batches) -> Batches:
     for batch in sliced(batches, "text", "source_text"):
         own = _Stretches(batch["text"], batch["start"], rule)
         source = _Stretches(batch["source_text"], batch["source_start"], rule)
-        found = []
+        passages, lacking = [], []
         for row, ids in enumerate(batch.select(["doc_id", "source_id"]).to_pylist()):
             places = _first_places(own.ngrams(row, rule.shingle_words), source.ngrams(row, rule.shingle_words))
-            run_hashes = (side.ngrams(row, rule.min_words) for side in (own, source))
-            shared, partner = _best_runs(rule, places, *run_hashes)
+            own_runs, source_runs = own.ngrams(row, rule.min_words), source.ngrams(row, rule.min_words)
+            equal = _first_places(own_runs, source_runs)
+            shared, partner = _best_runs(rule, places, equal, len(source_runs))
+
             matched = np.flatnonzero(shared >= rule.needed)
             for runs in filter(len, np.split(matched, np.flatnonzero(np.diff(matched) > rule.min_words) + 1)):
-                first, last = runs[0] + np.flatnonzero(places[runs[0] : runs[-1] + rule.width] >= 0)[[0, -1]]
-                passage = ids["doc_id"], *own.byte_span(row, first, last), last - first + rule.shingle_words
+                ends = runs[0] + np.flatnonzero(places[runs[0] : runs[-1] + rule.width] >= 0)[[0, -1]]
                 original = source.byte_span(row, partner[runs].min(), partner[runs].max() + rule.width - 1)
-                found.append((*passage, ids["source_id"], *original, shared[runs].min()))
-        if found:
-            yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, np.array(found, np.int64).T, strict=True)))
+                passage = ids["doc_id"], *own.byte_span(row, *ends), shared[runs].min()
+                passages.append((*passage, ids["source_id"], *original))
+
+            runs = np.flatnonzero(equal < 0)
+            located = np.full(len(runs), ids["doc_id"]), *own.byte_span(row, runs, runs + rule.width - 1)
+            lacking.append(np.stack([*located, shared[runs], own_runs[runs].view(np.int64)], axis=1))
+        yield _findings(np.array(passages, np.int64), (*_OWN, "shared", *_SOURCE))
+        yield _findings(np.concatenate(lacking), (*_OWN, "shared", "run_hash"))
+
+
+def _findings(rows: np.ndarray, names: tuple[str, ...]) -> pa.RecordBatch:
+    given = dict(zip(names, rows.reshape(-1, len(names)).T, strict=True))
+    return pa.record_batch({name: given.get(name, pa.nulls(len(rows), pa.int64())) for name in _FINDINGS})
 
 
-def _best_runs(
-    rule: PassageRule, places: np.ndarray, own_runs: np.ndarray, source_runs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _best_runs(rule: PassageRule, places: np.ndarray, equal: np.ndarray, source_runs: int) -> tuple[np.ndarray, ...]:
     """For each run of a stretch that matches one of the source: how many shingles they share, and which run it is.
 
-    ``places`` says where the source has each shingle. Equal runs are found by their hashes. Another run matches if
+    ``places`` and ``equal`` say where the source has each shingle and each whole run. Another run matches if
     enough of its different shingles have places within one run of the source.
     """
-    partner = _first_places(own_runs, source_runs)
+    partner = equal.copy()
     shared = np.where(partner >= 0, rule.width, 0)
     known = np.concatenate([[0], np.cumsum(places >= 0)])
     doubtful = np.flatnonzero((known[rule.width :] - known[: -rule.width] >= rule.needed) & (partner < 0))
@@ -244,7 +274,7 @@ def _best_runs(
             beginning = np.where(highest - lowest < rule.width, lowest, -1).max(axis=1)
             fits = beginning >= 0
             shared[runs[fits]] = count
-            partner[runs[fits]] = np.minimum(beginning[fits], len(source_runs) - 1)
+            partner[runs[fits]] = np.minimum(beginning[fits], source_runs - 1)
     return shared, partner
 
 

@@ -58,7 +58,7 @@ def test_exact_and_edited_passages_are_found_and_no_others(spark):
     }
     found = passages.repeated_passages(documents(spark, texts)).collect()
     assert {row.doc_id for row in found} == {2, 3, 4, 5}
-    longest = {doc_id: max(row.n_words for row in found if row.doc_id == doc_id) for doc_id in (2, 3, 4, 5)}
+    longest = dict(sorted((row.doc_id, len(cut(texts[row.doc_id], row.start, row.end).split())) for row in found))
     assert longest == {2: 120, 3: 120, 4: 120, 5: 50}
     for row in found:
         own = runs(cut(texts[row.doc_id], row.start, row.end))
@@ -67,6 +67,15 @@ def test_exact_and_edited_passages_are_found_and_no_others(spark):
             assert max(len(run & other) / len(run | other) for other in source) >= row.similarity >= 0.8
 
 
+def test_a_repeat_is_found_although_earlier_documents_have_all_its_signatures(spark):
+    # With one hash per band, texts that have a single shingle of the passage each are first to hold its signatures.
+    words = SHARED.split()[:50]
+    decoys = [" ".join(words[start : start + 5] + [filler] * 45) for start in range(46) for filler in "abcdef"]
+    docs = documents(spark, [*decoys, " ".join(words), " ".join(words)])
+    found = passages.repeated_passages(docs, passages.PassageRule(hashes_per_band=1)).where(f"doc_id >= {len(decoys)}")
+    assert [(row.doc_id, row.source_id, row.start) for row in found.collect()] == [(len(decoys) + 1, len(decoys), 0)]
+
+
 def test_a_passage_in_many_documents_makes_one_pair_for_each_in_any_layout(spark):
     docs = documents(spark, [SHARED] * 300)
     for layout in (docs.coalesce(1), docs.repartition(7)):
