@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 benchmark. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstrata.llm import decontamination, mixing, pii, simhash, toxicity
 from coinstrata.llm.corpus import Corpus
+from coinstrata.session import build_session
 from coinstrata.sources.scratch import materialize
 
 
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the training mix")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
