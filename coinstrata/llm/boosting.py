@@ -30,12 +30,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 4, rate: float = 0.3
+        cls, features: np.ndarray, labels: np.ndarray, tree_count: int = 40, depth: int = 4, rate: float = 0.3
     ) -> "BoostedTrees":
         """Each tree takes a Newton step on the logistic loss of the trees before it."""
         levels = [np.unique(column, return_inverse=True) for column in features.T]
         margins, trees = np.zeros(len(labels)), []
-        for _ in range(rounds):
+        for _ in range(tree_count):
             chances = sigmoid(margins)
             trees.append(_grow(levels, np.arange(len(labels)), chances - labels, chances * (1 - chances), depth, rate))
             margins += _apply(trees[-1], features)

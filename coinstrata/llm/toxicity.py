@@ -2,7 +2,7 @@
 
 A word enters the network by its characters (embeddings of its byte trigrams) and as a word (an embedding). Two more
 inputs say how strongly the labelled texts tie the word, and its first characters, to toxicity. Every overlapping
-window of a text is scored, and the text gets the score of its worst. Labels are known for texts only, so each round
+window of a text is scored, and the text gets the score of its worst. Labels are known for texts only, so each pass
 of training first finds every text's worst window and then learns from those.
 """
 
@@ -51,8 +51,8 @@ class Training:
     word_features: int = 7
     character_features: int = 8
     hidden: int = 8
-    rounds: int = 3
-    steps_per_round: int = 70
+    passes: int = 3
+    steps_per_pass: int = 70
     batch_size: int = 96
     rate: float = 0.02
     embedding_rate: float = 0.3
@@ -164,10 +164,10 @@ def fit(texts: pa.Array, labels: np.ndarray, odds: float, settings: Training = T
     if 0 < sample.labels.sum() < len(sample.labels):
         optimiser = recurrent.Adam(model.weights)
         chances = 0.5 / np.bincount(sample.labels)[sample.labels]
-        rates = np.linspace(1, 0.1, settings.rounds * settings.steps_per_round).reshape(settings.rounds, -1)
-        for round_no, round_rates in enumerate(rates):
-            examples = sample.worst_windows(model, by_evidence=round_no == 0)
-            for share in round_rates:
+        rates = np.linspace(1, 0.1, settings.passes * settings.steps_per_pass).reshape(settings.passes, -1)
+        for pass_no, pass_rates in enumerate(rates):
+            examples = sample.worst_windows(model, by_evidence=pass_no == 0)
+            for share in pass_rates:
                 batch = random.choice(len(chances), settings.batch_size, p=chances)
                 _learn(model, optimiser, examples, batch, sample.labels[batch], float(share))
     model.weights["bias"] += np.log(odds)

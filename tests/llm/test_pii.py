@@ -123,7 +123,7 @@ def test_without_examples_only_base_spans_are_found(spark):
 def test_trees_give_the_same_probabilities_in_sql(spark):
     features = np.random.default_rng(0).integers(0, 4, (400, 3))
     labels = (features[:, 0] > 1) ^ (features[:, 1] > 0)
-    trees = BoostedTrees.fit(features[:300], labels[:300], rounds=10).calibrated(features[300:], labels[300:])
+    trees = BoostedTrees.fit(features[:300], labels[:300], tree_count=10).calibrated(features[300:], labels[300:])
     rows = small_frame(spark, [(row,) for row in features.tolist()], "f array<int>").selectExpr(trees.sql("f"))
     assert [row[0] for row in rows.collect()] == pytest.approx(trees.probabilities(features))
     assert ((trees.probabilities(features) > 0.5) == labels).all()

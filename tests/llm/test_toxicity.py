@@ -13,7 +13,7 @@ from coinstrata.sources.scratch import small_frame
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_columns
 
 INSULTS = ("zorblax", "zorblit", "quaxwit", "gnarfy")
-QUICK = toxicity.Training(rounds=1, steps_per_round=3)
+QUICK = toxicity.Training(passes=1, steps_per_pass=3)
 
 
 def insulting(seed: int) -> str:
