@@ -23,6 +23,7 @@ Transform = Callable[[DataFrame], DataFrame]
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _LABEL = "_LABEL"
+_SINK_LOG = "_spark_metadata"
 
 
 class DatedTable:
@@ -81,6 +82,9 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written. Filters on the date prune partitions."""
+        if Folder(self.spark, f"{self.path}/{_SINK_LOG}").exists():
+            # Only a scan from the top follows a stream's commit log, and so skips the files of failed batches.
+            return self._scan([self.path])
         return self._read(self.dates())
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:

@@ -132,4 +132,4 @@ def test_volumes_are_filled_from_carried_state_that_follows_a_late_load(spark, l
     lake.prices.append(history(spark, price("b", 2, volume_24h=7.0)))
     silver.load_day(lake, day(4))
     assert stored(lake, "volume_24h")[2:] == [(3, "a", 5.0), (3, "b", None), (4, "a", 5.0), (4, "b", 7.0)]
-    assert list(lake.last_volumes.labels()) == [day(1), day(3)]
+    assert list(filter(lake.last_volumes.label_of, lake.last_volumes.dates())) == [day(1), day(3)]

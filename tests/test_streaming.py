@@ -52,6 +52,13 @@ def test_a_redelivery_in_a_later_batch_lands_once(lake):
     assert lake.ticks.read().count() == 2
 
 
+def test_a_file_that_the_landing_never_committed_is_not_read(spark, lake):
+    landed = tick("a", at(1))
+    deliver(lake, landing.land_ticks, landed)
+    ticks(spark, landed).write.mode("append").parquet(f"{lake.ticks.path}/tick_date={day(1)}")
+    assert lake.ticks.read().count() == 1
+
+
 def test_state_is_dropped_as_time_passes(lake):
     deliver(lake, aggregates.hourly_candles, *(tick(f"coin-{number}", at(1)) for number in range(50)))
     deliver(lake, aggregates.hourly_candles, tick("a", at(2)))
