@@ -2,12 +2,14 @@
 
 import json
 import logging
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinstrata.errors import NoDataError
 from coinstrata.operators import records, versions
 from coinstrata.operators.calendar import distinct_dates
 from coinstrata.plans import corrections, gold, silver
@@ -66,7 +68,9 @@ def _publish_outdated(lake: Lake) -> list[date]:
     known, found = json.loads(lake.caught_up.note() or "{}"), state()
     outdated = [day for day in sources if known.get(str(day)) != found[str(day)]]
     if outdated:
-        gold.backfill(lake, outdated[0], outdated[-1])
+        # A date whose rows all lack a coin has nothing to publish.
+        with suppress(NoDataError):
+            gold.backfill(lake, outdated[0], outdated[-1])
         with lake.caught_up.new_version(note=json.dumps(state())):
             log.info("Gold is up to date through %s", outdated[-1])
     return outdated
