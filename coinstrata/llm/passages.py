@@ -181,11 +181,14 @@ def _candidate_pairs(stretches: DataFrame) -> DataFrame:
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    contents = texts.select("doc_id", F.col("text").cast("binary"))
-    with_source = salted_join(pairs, contents.toDF("source_id", "source_text"), ["source_id"])
-    source_text = _between("source_text", F.col("source_start"), F.col("source_end"))
-    with_both = materialize(with_source.withColumn("source_text", source_text)).join(contents, "doc_id")
-    return with_both.withColumn("text", _between("text", F.col("start"), F.col("end")))
+    """Add both stretches as ``text`` and ``source_text``. One join cuts them all, so the corpus is shuffled once."""
+    contents = texts.select(F.col("doc_id").alias("holder"), F.col("text").cast("binary"))
+    wanted = pairs.withColumn("holder", F.explode(F.array("doc_id", "source_id")))
+    is_own = F.col("holder") == F.col("doc_id")
+    start, end = (F.when(is_own, F.col(name)).otherwise(F.col(f"source_{name}")) for name in ("start", "end"))
+    cut = materialize(salted_join(wanted, contents, ["holder"]).withColumn("text", _between("text", start, end)))
+    sources = cut.where(~is_own).select("doc_id", "source_id", F.col("text").alias("source_text"))
+    return cut.where(is_own).join(sources, ["doc_id", "source_id"])
 
 
 def _equal_runs(runs: DataFrame, rule: PassageRule) -> DataFrame:

@@ -56,7 +56,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.repeated_passages(docs)
     ends = found.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
     repeats = ends.groupBy("doc_id").agg(F.count("*").alias("n_repeats"))
-    cleaned = passages.remove_passages(docs, found).join(repeats, "doc_id", "left").fillna(0, "n_repeats")
+    cleaned = passages.remove_passages(docs.join(repeats, "doc_id", "left"), found).fillna(0, "n_repeats")
     has_repeat = (F.col("n_repeats") > 0).alias("has_repeat")
     return cleaned.select("doc_id", has_repeat, "n_repeats", "removed_bytes", "source_ids", "text")
 
