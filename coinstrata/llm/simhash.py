@@ -27,6 +27,7 @@ _HASH_SEED = 42
 _MODAL_SHARE = 0.1
 # So many rows of one tile are held against the other at a time, which keeps the result in the CPU's cache.
 _BLOCK_ROWS = 16
+_PART_BITS = 28
 
 
 def fingerprint(text: Column | str = "text", shingle_words: int = 3) -> Column:
@@ -132,7 +133,8 @@ def _tile_pairs(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
 
 
 def _tile(prefix: str, ones: str, part: Column) -> Column:
-    return F.struct(F.col(prefix).alias("prefix"), F.col(ones).alias("ones"), part.alias("part"))
+    """One number for a tile. As a struct, the key would be cast for each join, and its partitioning lost."""
+    return F.shiftleft(F.col(prefix) * 65 + F.col(ones), _PART_BITS) + part
 
 
 def _steps_within(radius: int, prefix_bits: int) -> Column:
