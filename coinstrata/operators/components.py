@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from coinstrata.sources.scratch import materialize
 
+_MIN_LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links (``a``, ``b``; never equal) a ``component``, named after one member.
@@ -24,8 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("a", "b"))
     choices = []
-    while not links.isEmpty():
-        choices.append(materialize(_choose_neighbours(links, seed=len(choices))))
+    while link_count := links.count():
+        # Links that are spread thinly over many tasks would hardly ever meet in a batch.
+        gathered = links.coalesce(link_count // _MIN_LINKS_PER_TASK + 1)
+        choices.append(materialize(_choose_neighbours(gathered, seed=len(choices))))
         links = materialize(_contract(links, choices[-1]))
 
     components = links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
