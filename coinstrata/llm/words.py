@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of bytes for each byte of text, so this bounds the memory of a task.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
