@@ -2,6 +2,7 @@
 
 Repetitive text compresses far better than prose, and encoded or random text far worse. Short texts compress
 less than long ones, so the limits depend on the length. Fixed chunks catch junk that prose around it would hide.
+These bands suit any prose; ``quality_limits`` narrows them to that of a given corpus.
 """
 
 from dataclasses import dataclass
@@ -36,6 +37,7 @@ _MEASURES = {
     "n_repeat_words": "bigint",
     "base_failed": "boolean",
     "kept": "boolean",
+    "n_bytes": "bigint",
     "compression_ratio": "double",
     "n_chunks": "bigint",
     "n_odd_chunks": "bigint",
@@ -68,7 +70,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in runs of five that occur more than once;
     - ``base_failed``: too few words, or too many repeated ones;
-    - ``compression_ratio``, ``n_chunks``, and ``n_odd_chunks`` for those outside the band;
+    - ``n_bytes``, ``compression_ratio``, ``n_chunks``, and ``n_odd_chunks`` for those outside the band;
     - ``kept``, and otherwise the first ``reason`` against it.
 
     A value on a limit passes. Null and empty texts count 0 everywhere, have no ratio and are too short.
@@ -109,6 +111,7 @@ def _assess(rules: QualityRules, texts: pa.Array) -> pa.Array:
         "n_repeat_words": n_repeat_words,
         "base_failed": failures["too_short"] | failures["repeated_words"],
         "kept": reason == "",
+        "n_bytes": sizes,
         "compression_ratio": pa.array(ratio, mask=sizes == 0),
         "n_chunks": n_chunks,
         "n_odd_chunks": n_odd_chunks,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coinstrata.llm import decontamination, licences, mixing, passages, pii, quality, simhash, toxicity, web_archives
 from coinstrata.llm.corpus import Corpus
 from coinstrata.llm.pii_candidates import BASE_KINDS
+from coinstrata.llm.quality_limits import apply_limits, fit_limits
 from coinstrata.sources.scratch import materialize, scratch_folder
 
 
@@ -30,8 +31,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and compression ratios, and whether it is worth keeping."""
-    return quality.assess_quality(_texts(spark, data_dir)).drop("text")
+    """Each document's counts and compression ratios, and whether it is worth keeping for its language and length."""
+    docs = Corpus(spark, data_dir).documents().select("doc_id", "text", "lang")
+    assessed = materialize(quality.assess_quality(docs).drop("text"))
+    return apply_limits(assessed, fit_limits(assessed)).drop("lang")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

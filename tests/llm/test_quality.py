@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 from coinstrata.llm import queries
+from coinstrata.llm.corpus import Corpus
 from coinstrata.llm.quality import assess_quality
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_columns, words_of
 
@@ -55,4 +56,6 @@ def test_the_corpus_query_counts_right_in_one_pass(spark, corpus, corpus_texts):
     result = queries.document_quality(spark, corpus)
     counted = {doc_id: tuple(row[name] for name in COUNTS) for doc_id, row in by_id(result).items()}
     assert counted == {doc_id: plain_counts(text) for doc_id, text in corpus_texts.items()}
-    assert result._jdf.queryExecution().executedPlan().toString().count("in_slices(") == 1
+    measured = assess_quality(Corpus(spark, corpus).documents())
+    assert "in_slices(" not in result._jdf.queryExecution().executedPlan().toString()
+    assert measured._jdf.queryExecution().executedPlan().toString().count("in_slices(") == 1
