@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from coinstrata.llm.words import Batches, Words, per_text, places_in_groups, segment_sums
 from coinstrata.operators.components import connected_components
 from coinstrata.operators.joins import salted_join
+from coinstrata.operators.selection import earliest_per_key
 from coinstrata.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -53,11 +54,23 @@ def near_duplicate_groups(docs: DataFrame, radius: int = 3, shingle_words: int =
 def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int = 3) -> DataFrame:
     """The documents, with all their columns, of which each group keeps the one with the smallest id.
 
-    Rows that share an id are one document and stay or go together. Rows without an id stay.
+    Rows that share an id are each judged by their own text, and of those that also share their fingerprint, one stays.
+    A row without an id stays only if no row of its group has one.
     """
     groups = near_duplicate_groups(docs, radius, shingle_words)
-    dropped = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    verdicts = materialize(groups.withColumn("stays", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    by_id = verdicts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("stays").alias("any_stays"))
+    # The id settles nearly every row. Only those that share one need their fingerprint again.
+    listed = materialize(by_id.where((F.col("rows") > 1) | ~F.col("any_stays")))
+    shared = materialize(listed.where("any_stays"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    settled = _by_keys(rows, listed, ["doc_id"], "left_anti")
+
+    keys = ["doc_id", "fingerprint"]
+    signed = _by_keys(rows, shared, ["doc_id"]).withColumn("fingerprint", fingerprint("row.text", shingle_words))
+    staying = _by_keys(signed, _by_keys(verdicts.where("stays"), shared, ["doc_id"]), keys)
+    picked = earliest_per_key(staying, keys, [F.xxhash64(F.to_json("row"))])
+    return settled.select("row.*").union(picked.select("row.*"))
 
 
 def group_fingerprints(signed: DataFrame, radius: int = 3, tile_size: int = 4096) -> DataFrame:
@@ -73,6 +86,13 @@ def group_fingerprints(signed: DataFrame, radius: int = 3, tile_size: int = 4096
     return salted_join(signed, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
+def _by_keys(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """A semi or anti join in which null keys match each other."""
+    names = [f"other_{key}" for key in keys]
+    equal = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names, strict=True)]
+    return rows.join(others.select(keys).toDF(*names), equal, how)
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words = Words(texts)
     spaced_starts = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])

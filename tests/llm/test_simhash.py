@@ -61,7 +61,16 @@ def test_one_document_of_each_group_stays(spark):
     docs = with_columns(documents(spark, texts), "fingerprint", "component_id")
     kept = simhash.drop_near_duplicates(docs.union(docs.where("doc_id = 6")))
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 3, 6, 6, 7]
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [3, 6, 7]
+
+
+def test_no_group_is_lost_or_doubled_through_a_shared_or_missing_id(spark):
+    first, second, third, fourth = (prose(seed, 200) for seed in range(4))
+    rows = [(1, first), (2, first), (2, second), (3, second), (2, third), (2, f"{third} "), *[(None, fourth)] * 2]
+    docs = with_columns(small_frame(spark, rows, "doc_id bigint, text string"), "row", "stays", "other_doc_id")
+    kept, again = (simhash.drop_near_duplicates(layout).collect() for layout in (docs, docs.repartition(3)))
+    assert len(kept) == 4 and set(kept) == set(again)
+    assert {(row.doc_id, row.text.strip()) for row in kept} == {(1, first), (2, second), (2, third), (None, fourth)}
 
 
 def test_an_empty_table(spark):
