@@ -73,17 +73,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, which ones, and the fewest edits to any of them."""
+    """For each document, whether it holds benchmark items, which ones, and the fewest edits to any of them.
+
+    Rows that share an id, or lack one, get the same answer, in which each item counts once.
+    """
     docs = _texts(spark, data_dir)
     matches = decontamination.find_contamination(docs, Corpus(spark, data_dir).benchmark())
-    leaks = matches.groupBy("doc_id").agg(
+    leaks = matches.groupBy(F.col("doc_id").alias("holder")).agg(
         F.lit(True).alias("contaminated"),
-        F.count("*").alias("n_items"),
+        F.size(F.collect_set(F.struct("item_id"))).cast("bigint").alias("n_items"),
         F.array_join(F.sort_array(F.collect_set("item_id")).cast("array<string>"), ",").alias("items"),
         F.min("distance").alias("min_distance"),
     )
     clean = {"contaminated": False, "n_items": 0, "items": ""}
-    return docs.select("doc_id").join(leaks, "doc_id", "left").fillna(clean)
+    is_holder = F.col("doc_id").eqNullSafe(F.col("holder"))
+    return docs.select("doc_id").join(leaks, is_holder, "left").drop("holder").fillna(clean)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,14 @@ def test_odd_rows_and_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), items).isEmpty()
 
 
+def test_the_report_counts_an_item_once_and_covers_rows_without_an_id(spark, tmp_path):
+    docs = documents(spark, {None: QUESTION, 1: QUESTION, 2: None})
+    docs.union(docs).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, (7, QUESTION)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = queries.benchmark_leaks(spark, str(tmp_path)).collect()
+    assert len(rows) == 6 and set(rows) == {(None, True, 1, "7", 0), (1, True, 1, "7", 0), (2, False, 0, "", None)}
+
+
 def test_the_corpus_query_flags_the_documents_that_quote_an_item(spark, corpus, corpus_texts):
     items = pq.read_table(f"{corpus}/benchmark.parquet")["text"].to_pylist()
     quoting = {doc_id for doc_id, text in corpus_texts.items() if any(item in text for item in items)}
