@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coinstrata.sources.scratch import materialize
 
-# Classes per doubling of the length and of the ratio. They bound a language's histogram at about a million cells.
+# Classes per doubling of the length and of the ratio. A task gets three doublings of one language's lengths.
 _LENGTH_CLASSES = 32
 _RATIO_CLASSES = 256
 # The standard deviation of a normal distribution, in median absolute deviations.
@@ -36,12 +36,14 @@ def fit_limits(assessed: DataFrame, spreads: float = 3.0) -> DataFrame:
     ratio_class = F.round(F.log2("compression_ratio") * _RATIO_CLASSES).alias("ratio_class")
     language = F.col("lang").cast("string").alias("lang")
     cells = assessed.where("kept").groupBy(language, _length_class().alias("length_class"), ratio_class).count()
+    doubling = F.floor(F.col("length_class") / _LENGTH_CLASSES)
+    with_neighbours = cells.withColumn("doubling", F.explode(F.sequence(doubling - 1, doubling + 1)))
     schema = "lang string, length_class bigint, lowest_ratio double"
 
-    def limits_of_language(own: pa.Table) -> pa.Table:
-        return _limits(own, spreads)
+    def limits_of_doubling(near: pa.Table) -> pa.Table:
+        return _limits(near, spreads)
 
-    return materialize(cells.groupBy("lang").applyInArrow(limits_of_language, schema))
+    return materialize(with_neighbours.groupBy("lang", "doubling").applyInArrow(limits_of_doubling, schema))
 
 
 def apply_limits(assessed: DataFrame, limits: DataFrame) -> DataFrame:
@@ -66,15 +68,17 @@ def _length_class() -> Column:
 
 
 def _limits(cells: pa.Table, spreads: float) -> pa.Table:
+    """The limits within one doubling of the length, from its cells and those of the doublings on both sides."""
     cells = cells.sort_by([("length_class", "ascending"), ("ratio_class", "ascending")])
     lengths, ratio_classes, counts = (cells[name].to_numpy() for name in ("length_class", "ratio_class", "count"))
     classes, class_nos = np.unique(lengths, return_inverse=True)
     votes = counts / np.bincount(class_nos, counts)[class_nos]
-    lowest = []
-    for own in classes:
+    classes = classes[classes // _LENGTH_CLASSES == cells["doubling"][0].as_py()]
+    lowest = np.empty(len(classes))
+    for number, own in enumerate(classes):
         near = slice(*np.searchsorted(lengths, [own - _LENGTH_CLASSES, own + _LENGTH_CLASSES + 1]))
         usual, spread = _level_and_spread(lengths[near] - own, ratio_classes[near] / _RATIO_CLASSES, votes[near])
-        lowest.append(2 ** (usual - spreads * spread))
+        lowest[number] = 2 ** (usual - spreads * spread)
     return pa.table({"lang": cells["lang"][: len(classes)], "length_class": classes, "lowest_ratio": lowest})
 
 
