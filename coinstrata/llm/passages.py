@@ -5,21 +5,25 @@
 2. A stretch is paired with that of the first document with the same signature, so a passage that a million
    documents share makes a million pairs and no more.
 3. Both stretches are cut from their texts and verified, shingle by shingle.
-4. A first holder may have a signature by chance and lack the passage. Its followers' runs that it does not have are
-   therefore matched among themselves by their hashes, so that no exact repeat is ever lost.
+4. A first holder may have a signature by chance and lack the passage. The runs that are left unmatched then seek a
+   partner among all other holders. Two similar runs must have one of their rarest shingles in common, so they meet by
+   those and not by the signature, which a frequent line gives to any number of unrelated texts.
+5. A run tries its possible partners in growing waves, until one matches or none is left.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from coinstrata.llm.compact_windows import signature_intervals
 from coinstrata.llm.words import Batches, Words, ngram_hashes, run_starts, sliced
@@ -29,8 +33,15 @@ from coinstrata.sources.scratch import materialize, materialized
 _STRETCHES = "signature bigint, doc_id bigint, start int, end int, leads boolean, has_followers boolean"
 _OWN, _SOURCE = ("doc_id", "start", "end"), ("source_id", "source_start", "source_end")
 _HULL = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
-# Verification gives passages, which have a source, and runs that their source lacks, which have a hash.
-_FINDINGS = (*_OWN, "shared", *_SOURCE, "run_hash")
+# Verification gives passages, which have a source, and the outcome for the runs that begin from ``start`` to ``end``.
+_PASSAGE, _OUTCOME = (*_OWN, *_SOURCE, "similarity"), (*_OWN, "outcome")
+_FINDINGS = pa.schema({**dict.fromkeys((*_OWN, *_SOURCE, "outcome"), pa.int64()), "similarity": pa.float64()})
+_UNTRIED, _UNMATCHED, _SIMILAR, _EQUAL = range(4)
+# A segment is known by its document and the offset at which it begins.
+_SEGMENT = ["doc_id", "segment"]
+_SEGMENTS = "doc_id bigint, segment bigint, text binary, unmatched array<boolean>"
+_KEYS = "doc_id bigint, segment bigint, start bigint, end bigint, shingle bigint, size int, rest int, seeks boolean"
+_WAVE_GROWTH = 16.0
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUNS_AT_ONCE = 20_000
 
@@ -59,6 +70,9 @@ class PassageRule:
         """The number of shared shingles that proves the similarity of two runs."""
         return math.ceil(2 * self.width * self.similarity / (1 + self.similarity) - 1e-9)
 
+    def is_met(self, shared: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
+        return shared >= self.similarity * union - 1e-9
+
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row for each passage of a document and each document with a smaller id that it was found to repeat.
@@ -75,11 +89,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     with _shuffle_files_released(spark):
         with materialized(stretches, spark) as stored:
             pairs = materialize(_candidate_pairs(stored))
-        schema = ", ".join(f"{name} bigint" for name in _FINDINGS)
-        findings = materialize(_with_texts(pairs, texts).mapInArrow(partial(_verify, rule), schema))
-        similarity = F.col("shared") / (2 * rule.width - F.col("shared"))
-        verified = findings.dropna(subset="source_id").select(*_OWN, *_SOURCE, similarity.alias("similarity"))
-        return materialize(verified.unionByName(_equal_runs(findings.dropna(subset="run_hash"), rule)).distinct())
+        findings = _verified(_with_texts(pairs, texts), rule)
+        segments = _unequal_segments(findings, texts, rule)
+        findings = reduce(DataFrame.unionByName, _later_findings(segments, rule), findings)
+        return materialize(findings.dropna(subset="source_id").select(*_PASSAGE).distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -191,20 +204,197 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return cut.where(is_own).join(sources, ["doc_id", "source_id"])
 
 
-def _equal_runs(runs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Passages made of the unmatched ones among ``runs`` that equal one of an earlier document."""
-    first_holders = runs.groupBy("run_hash").agg(F.min(F.struct(*_OWN)).alias("first")).select("run_hash", "first.*")
-    unmatched = runs.where(F.col("shared") < rule.needed).select("run_hash", *_OWN)
-    in_order = Window.partitionBy("doc_id", "source_id").orderBy("start")
-    return (
-        salted_join(unmatched, first_holders.toDF("run_hash", *_SOURCE), ["run_hash"])
-        .where(F.col("doc_id") != F.col("source_id"))
-        .withColumn("follows_gap", F.col("start") > F.lag("end").over(in_order))
-        .withColumn("passage_no", F.count_if("follows_gap").over(in_order))
-        .groupBy("doc_id", "source_id", "passage_no")
-        .agg(*(extreme(name).alias(name) for name, extreme in _HULL.items()), F.lit(1.0).alias("similarity"))
-        .drop("passage_no")
+def _verified(pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    return materialize(pairs.mapInArrow(partial(_verify, rule), from_arrow_schema(_FINDINGS)))
+
+
+def _unequal_segments(findings: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The text of consecutive runs that were compared with first holders and equal none, and which are ``unmatched``.
+
+    No other run is needed as a partner: first holders have met all their followers, and a copy has its original.
+    """
+    outcomes = (
+        findings.dropna(subset="outcome")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.array("outcome", "start", "end")).alias("outcomes"), F.min("outcome").alias("worst"))
+        .where(F.col("worst") < _EQUAL)
+    )
+    return materialize(texts.join(outcomes, "doc_id").mapInArrow(partial(_cut_segments, rule), _SEGMENTS))
+
+
+def _cut_segments(rule: PassageRule, batches: Batches) -> Batches:
+    for batch in sliced(batches, "text"):
+        words, segments = Words(batch["text"]), []
+        for row, doc in enumerate(batch.select(["doc_id", "outcomes"]).to_pylist()):
+            own, offset = slice(*words.bounds[row : row + 2]), words.offsets[row]
+            starts, ends = words.starts[own] - offset, words.ends[own] - offset
+            best = np.full(len(starts), _UNTRIED)
+            for outcome, first, last in sorted(doc["outcomes"]):
+                best[starts.searchsorted(first) : starts.searchsorted(last) + 1] = outcome
+            edges = np.diff((best == _UNMATCHED) | (best == _SIMILAR), prepend=False, append=False)
+            for first, beyond in np.flatnonzero(edges).reshape(-1, 2):
+                text = words.data[offset + starts[first] : offset + ends[beyond + rule.min_words - 2]].tobytes()
+                segments.append((doc["doc_id"], starts[first], text, best[first:beyond] == _UNMATCHED))
+        if segments:
+            yield pa.record_batch(list(map(pa.array, zip(*segments, strict=True))), [*_SEGMENT, "text", "unmatched"])
+
+
+def _later_findings(segments: DataFrame, rule: PassageRule) -> Iterator[DataFrame]:
+    """The findings of each wave. A run that has found a partner takes no part in the later, larger waves."""
+    seekers, holders = _seekers_and_holders(_rare_keys(segments, rule), rule)
+    involved = seekers.select(*_SEGMENT).union(holders.select("source_id", "source_segment")).distinct()
+    texts = materialize(segments.join(involved, _SEGMENT, "semi").select(*_SEGMENT, "text"))
+    source_texts = texts.toDF("source_id", "source_segment", "source_text")
+    stretches = {
+        f"{side}text": _between(f"{side}text", *(F.col(side + at) - F.col(f"{side}segment") for at in ("start", "end")))
+        for side in ("", "source_")
+    }
+    for wave in count():
+        if seekers.isEmpty():
+            return
+        pairs = (
+            seekers.join(holders.where(F.col("wave") == wave), ["shingle", "source_size"])
+            .where(_may_match(rule))
+            .groupBy(*_SEGMENT, "source_id", "source_segment")
+            .agg(F.collect_set("start").alias("runs"), *(extreme(name).alias(name) for name, extreme in _HULL.items()))
+            .join(source_texts, ["source_id", "source_segment"])
+            .join(texts, _SEGMENT)
+        )
+        findings = _verified(pairs.withColumns(stretches), rule)
+        yield findings
+        matched = findings.where(F.col("outcome") > _UNMATCHED).select(*_OWN).toDF("matched_id", "first", "last")
+        is_matched = (F.col("doc_id") == F.col("matched_id")) & F.col("start").between(F.col("first"), F.col("last"))
+        seekers = materialize(seekers.where(F.col("last_wave") > wave).join(matched, is_matched, "anti"))
+
+
+def _may_match(rule: PassageRule) -> Column:
+    """If a key is the rarest shingle that two runs share, they share no more than the ``rest`` of either."""
+    shared = F.least("rest", "source_rest")
+    return (F.col("source_id") < F.col("doc_id")) & rule.is_met(shared, F.col("size") + F.col("source_size") - shared)
+
+
+def _seekers_and_holders(keys: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """The keys under which an unmatched run may find a partner, and all their holders, each with its ``wave``.
+
+    A key's first holder is wave 0. The others are dealt to the waves by a hash, so that no task has to sort them all.
+    """
+
+    def wave(place: Column) -> Column:
+        return 1 + F.floor(F.log(_WAVE_GROWTH, place))
+
+    group = ["shingle", "source_size"]
+    renamed = (F.col(name).alias(f"source_{name}") for name in ("segment", "start", "end", "size", "rest"))
+    held = keys.where(~F.col("seeks")).select("shingle", F.col("doc_id").alias("source_id"), *renamed)
+    bounds = F.min("source_id").alias("source_id"), F.max("source_rest").alias("source_rest")
+    groups = materialize(held.groupBy(*group).agg(*bounds, F.count("*").alias("members")))
+    seekers = materialize(
+        keys.where("seeks")
+        .join(groups, "shingle")
+        .where(_may_match(rule))
+        .select(*_OWN, "segment", "size", "rest", *group, "members", F.col("source_id").alias("first_id"))
+        .withColumn("last_wave", wave(F.col("members")))
+    )
+    place = 1 + F.floor((F.hash("source_id") / 2**32 + 0.5) * F.col("members"))
+    holders = (
+        held.join(materialize(seekers.select(*group, "members", "first_id").distinct()), group)
+        .withColumn("wave", F.when(F.col("source_id") == F.col("first_id"), 0).otherwise(wave(place)))
+        .drop("members", "first_id")
+    )
+    return seekers, materialize(holders)
+
+
+def _rare_keys(segments: DataFrame, rule: PassageRule) -> DataFrame:
+    """The rarest shingles of all runs: for each run one more than a similar run can lack.
+
+    ``size`` counts the different shingles of the run, and ``rest`` those from the key on, in order of rarity.
+    An unmatched run ``seeks`` with rows of its own. The other rows span all runs of a segment with that key and size.
+    """
+    shingles = segments.drop("unmatched").mapInArrow(
+        partial(_segment_shingles, rule), "doc_id bigint, segment bigint, shingle bigint"
+    )
+    shared = materialize(
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("uses"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where(F.col("first_id") < F.col("last_id"))
+        .drop("last_id")
     )
+    listed = F.collect_list(F.struct("shingle", "uses", "first_id")).alias("shared")
+    counted = segments.join(shingles.join(shared, "shingle").groupBy(*_SEGMENT).agg(listed), _SEGMENT)
+    return materialize(counted.mapInArrow(partial(_pick_keys, rule), _KEYS))
+
+
+def _segment_shingles(rule: PassageRule, batches: Batches) -> Batches:
+    for batch in sliced(batches, "text"):
+        words = Words(batch["text"])
+        places = words.ngram_starts(rule.shingle_words)
+        shingles = ngram_hashes(words.hashes, rule.shingle_words)[places].view(np.int64)
+        yield batch.select(_SEGMENT).take(words.rows[places]).append_column("shingle", pa.array(shingles))
+
+
+def _pick_keys(rule: PassageRule, batches: Batches) -> Batches:
+    for batch in sliced(batches, "text"):
+        words, shared = Words(batch["text"]), batch["shared"].flatten()
+        shingles, ids = np.unique(ngram_hashes(words.hashes, rule.shingle_words).view(np.int64), return_inverse=True)
+        places = _first_places(shingles, shared.field("shingle").to_numpy())
+        uses = np.where(places >= 0, shared.field("uses").to_numpy()[places], 0)
+        first_id = np.where(places >= 0, shared.field("first_id").to_numpy()[places], np.iinfo(np.int64).max)
+        by_rarity = np.argsort(uses, kind="stable")
+        ranks = sliding_window_view(np.argsort(by_rarity).astype(np.int32)[ids], rule.width)
+
+        doc_id, segment = (batch[name].to_numpy()[words.rows] for name in _SEGMENT)
+        shift = segment - words.offsets[words.rows]
+        reach = _reach(ids, rule.width)
+        sizes, elsewhere, earlier = (
+            _different_per_run(np.flatnonzero(counts), reach, len(ranks))
+            for counts in (reach, uses[ids], first_id[ids] < doc_id[: len(ids)])
+        )
+        runs, seeks = words.ngram_starts(rule.min_words), rule.is_met(earlier, sizes)
+        seeks[runs] &= batch["unmatched"].flatten().to_numpy(zero_copy_only=False)
+        runs = runs[rule.is_met(elsewhere[runs], sizes[runs])]
+        for start in range(0, len(runs), _RUNS_AT_ONCE):
+            some = runs[start : start + _RUNS_AT_ONCE]
+            ordered = by_rarity[np.sort(ranks[some])]
+            is_new = np.diff(ordered, prepend=-1) != 0
+            rest = sizes[some, None] + 1 - is_new.cumsum(axis=1)
+            is_key = is_new & (uses[ordered] > 0) & rule.is_met(rest, sizes[some, None])
+            run, key = some[np.nonzero(is_key)[0]], ordered[is_key]
+            keys = {
+                "doc_id": doc_id[run],
+                "segment": segment[run],
+                "start": words.starts[run] + shift[run],
+                "end": words.ends[run + rule.min_words - 1] + shift[run],
+                "shingle": shingles[key],
+                "size": sizes[run].astype(np.int32),
+                "rest": rest[is_key].astype(np.int32),
+                "seeks": seeks[run] & (first_id[key] < doc_id[run]),
+            }
+            in_earlier_texts = np.minimum(keys["rest"], earlier[run]).astype(np.int32)
+            yield pa.record_batch(keys | {"rest": in_earlier_texts}).filter(keys["seeks"])
+            yield _held_keys(keys)
+
+
+def _held_keys(keys: dict[str, np.ndarray]) -> pa.RecordBatch:
+    group = [keys[name] for name in ("size", "shingle", "segment", "doc_id")]
+    order = np.lexsort(group)
+    heads = np.flatnonzero(run_starts(*(column[order] for column in group)))
+    firsts = {name: column[order[heads]] for name, column in keys.items()}
+    highest = {name: np.maximum.reduceat(keys[name][order], heads) for name in ("end", "rest")}
+    return pa.record_batch(firsts | highest | {"seeks": np.zeros(len(heads), bool)})
+
+
+def _reach(shingles: np.ndarray, width: int) -> np.ndarray:
+    """For each place, the number of runs in which it is the first with its shingle."""
+    order = np.argsort(shingles, kind="stable")
+    repeats = np.flatnonzero(~run_starts(shingles[order]))
+    reach = np.full(len(shingles), width)
+    reach[order[repeats]] = np.minimum(order[repeats] - order[repeats - 1], width)
+    return reach
+
+
+def _different_per_run(places: np.ndarray, reach: np.ndarray, runs: int) -> np.ndarray:
+    """How many of some shingles each run has, given all ``places`` at which they occur."""
+    enter = np.bincount(np.maximum(places + 1 - reach[places], 0), minlength=runs)
+    return np.cumsum(enter[:runs] - np.bincount(places + 1, minlength=runs)[:runs])
 
 
 class _Stretches:
@@ -228,33 +418,37 @@ class _Stretches:
 
 
 def _verify(rule: PassageRule, batches: Batches) -> Batches:
+    """Match all runs of each stretch, or with a column ``runs`` only those that begin at these offsets."""
     for batch in sliced(batches, "text", "source_text"):
         own = _Stretches(batch["text"], batch["start"], rule)
         source = _Stretches(batch["source_text"], batch["source_start"], rule)
-        passages, lacking = [], []
+        passages, outcomes = [], []
         for row, ids in enumerate(batch.select(["doc_id", "source_id"]).to_pylist()):
             places = _first_places(own.ngrams(row, rule.shingle_words), source.ngrams(row, rule.shingle_words))
             own_runs, source_runs = own.ngrams(row, rule.min_words), source.ngrams(row, rule.min_words)
             equal = _first_places(own_runs, source_runs)
             shared, partner = _best_runs(rule, places, equal, len(source_runs))
+            similarity = np.where(shared >= rule.needed, shared / (2 * rule.width - shared), 0)
+            starts, _ = own.byte_span(row, np.arange(len(own_runs)), 0)
+            if "runs" in batch.schema.names:
+                similarity[~np.isin(starts, batch["runs"][row].values.to_numpy())] = 0
 
-            matched = np.flatnonzero(shared >= rule.needed)
+            matched = np.flatnonzero(similarity)
             for runs in filter(len, np.split(matched, np.flatnonzero(np.diff(matched) > rule.min_words) + 1)):
                 ends = runs[0] + np.flatnonzero(places[runs[0] : runs[-1] + rule.width] >= 0)[[0, -1]]
                 original = source.byte_span(row, partner[runs].min(), partner[runs].max() + rule.width - 1)
-                passage = ids["doc_id"], *own.byte_span(row, *ends), shared[runs].min()
-                passages.append((*passage, ids["source_id"], *original))
+                passage = ids["doc_id"], *own.byte_span(row, *ends)
+                passages.append((*passage, ids["source_id"], *original, similarity[runs].min()))
 
-            runs = np.flatnonzero(equal < 0)
-            located = np.full(len(runs), ids["doc_id"]), *own.byte_span(row, runs, runs + rule.width - 1)
-            lacking.append(np.stack([*located, shared[runs], own_runs[runs].view(np.int64)], axis=1))
-        yield _findings(np.array(passages, np.int64), (*_OWN, "shared", *_SOURCE))
-        yield _findings(np.concatenate(lacking), (*_OWN, "shared", "run_hash"))
+            outcome = np.where(similarity > 0, np.where(equal >= 0, _EQUAL, _SIMILAR), _UNMATCHED)
+            for first, beyond in pairwise([*np.flatnonzero(run_starts(outcome)), len(outcome)]):
+                outcomes.append((ids["doc_id"], starts[first], starts[beyond - 1], outcome[first]))
+        yield _findings(passages, _PASSAGE)
+        yield _findings(outcomes, _OUTCOME)
 
 
-def _findings(rows: np.ndarray, names: tuple[str, ...]) -> pa.RecordBatch:
-    given = dict(zip(names, rows.reshape(-1, len(names)).T, strict=True))
-    return pa.record_batch({name: given.get(name, pa.nulls(len(rows), pa.int64())) for name in _FINDINGS})
+def _findings(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], _FINDINGS)
 
 
 def _best_runs(rule: PassageRule, places: np.ndarray, equal: np.ndarray, source_runs: int) -> tuple[np.ndarray, ...]:
@@ -272,11 +466,11 @@ def _best_runs(rule: PassageRule, places: np.ndarray, equal: np.ndarray, source_
         ordered = np.sort(sliding_window_view(places, rule.width)[runs])
         ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = -1
         ordered.sort()
-        for count in range(rule.needed, rule.width + 1):
-            lowest, highest = ordered[:, : rule.width - count + 1], ordered[:, count - 1 :]
+        for common in range(rule.needed, rule.width + 1):
+            lowest, highest = ordered[:, : rule.width - common + 1], ordered[:, common - 1 :]
             beginning = np.where(highest - lowest < rule.width, lowest, -1).max(axis=1)
             fits = beginning >= 0
-            shared[runs[fits]] = count
+            shared[runs[fits]] = common
             partner[runs[fits]] = np.minimum(beginning[fits], source_runs - 1)
     return shared, partner
 

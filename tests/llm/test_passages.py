@@ -76,6 +76,28 @@ def test_a_repeat_is_found_although_earlier_documents_have_all_its_signatures(sp
     assert [(row.doc_id, row.source_id, row.start) for row in found.collect()] == [(len(decoys) + 1, len(decoys), 0)]
 
 
+def test_an_edited_repeat_is_found_although_earlier_documents_have_all_its_signatures(spark):
+    # Made-up decoys, and a copy with one word replaced for the test.
+    words = SHARED.split()[:50]
+    decoys = [" ".join(words[start : start + 5] + [filler] * 45) for start in range(46) for filler in "abcdef"]
+    edited = " ".join([*words[:25], "edited", *words[26:]])
+    docs = documents(spark, [*decoys, " ".join(words), edited])
+    found = passages.repeated_passages(docs, passages.PassageRule(hashes_per_band=1)).where(f"doc_id >= {len(decoys)}")
+    assert [(row.doc_id, row.source_id, cut(edited, row.start, row.end)) for row in found.collect()] == [
+        (len(decoys) + 1, len(decoys), edited)
+    ]
+
+
+def test_the_only_partner_is_found_behind_many_texts_with_the_same_shingles(spark):
+    # Made-up texts: each rotation has most shingles of the passage, but too few in any one run to match the last text.
+    words = SHARED.split()[:50]
+    rotations = [" ".join(words[turn:] + words[:turn]) for turn in (10, 15, 35, 40)] * 10
+    variants = [f"{text} {number}".split(" ", 1)[1] for number, text in enumerate(rotations)]
+    texts = [*variants, " ".join(words), " ".join([*words[:25], "edited", *words[26:]])]
+    found = passages.repeated_passages(documents(spark, texts)).where(f"doc_id = {len(texts) - 1}")
+    assert [row.source_id for row in found.collect()] == [len(variants)]
+
+
 def test_a_passage_in_many_documents_makes_one_pair_for_each_in_any_layout(spark):
     docs = documents(spark, [SHARED] * 300)
     for layout in (docs.coalesce(1), docs.repartition(7)):
