@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coinstrata.llm.compact_windows import signature_intervals
-from coinstrata.llm.words import Batches, Words, ngram_hashes, run_starts, sliced
+from coinstrata.llm.words import Batches, Words, ngram_hashes, places_in_groups, run_starts, sliced
 from coinstrata.operators.joins import salted_join
 from coinstrata.sources.scratch import materialize, materialized
 
@@ -410,6 +410,14 @@ class _Stretches:
         first, beyond = self._words.bounds[row : row + 2]
         return self._hashes[size][first : max(beyond - size + 1, first)]
 
+    @cached_property
+    def _reaches(self) -> np.ndarray:
+        return _reach(self._hashes[self._rule.shingle_words], self._rule.width)
+
+    def reach(self, row: int) -> np.ndarray:
+        first, beyond = self._words.bounds[row : row + 2]
+        return self._reaches[first : beyond - self._rule.shingle_words + 1]
+
     def byte_span(self, row: int, first: np.ndarray | int, last: np.ndarray | int) -> tuple:
         """Where in the document the words of the shingles from ``first`` to ``last`` begin and end."""
         words, offset = self._words, self._words.bounds[row]
@@ -430,8 +438,13 @@ def _verify(rule: PassageRule, batches: Batches) -> Batches:
             shared, partner = _best_runs(rule, places, equal, len(source_runs))
             similarity = np.where(shared >= rule.needed, shared / (2 * rule.width - shared), 0)
             starts, _ = own.byte_span(row, np.arange(len(own_runs)), 0)
+            failed = similarity == 0
             if "runs" in batch.schema.names:
-                similarity[~np.isin(starts, batch["runs"][row].values.to_numpy())] = 0
+                wanted = np.isin(starts, batch["runs"][row].values.to_numpy())
+                similarity, failed = similarity * wanted, failed & wanted
+            if failed.any():
+                for run, closest, jaccard in _closest_runs(rule, own, source, row, places, failed):
+                    partner[run], similarity[run] = closest, jaccard
 
             matched = np.flatnonzero(similarity)
             for runs in filter(len, np.split(matched, np.flatnonzero(np.diff(matched) > rule.min_words) + 1)):
@@ -452,10 +465,10 @@ def _findings(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
 
 
 def _best_runs(rule: PassageRule, places: np.ndarray, equal: np.ndarray, source_runs: int) -> tuple[np.ndarray, ...]:
-    """For each run of a stretch that matches one of the source: how many shingles they share, and which run it is.
+    """For each run that plainly matches one of the source: how many shingles they share, and which run it is.
 
-    ``places`` and ``equal`` say where the source has each shingle and each whole run. Another run matches if
-    enough of its different shingles have places within one run of the source.
+    ``places`` and ``equal`` say where the source first has each shingle and each whole run. Another run plainly
+    matches if enough of its different shingles have places within one run of the source.
     """
     partner = equal.copy()
     shared = np.where(partner >= 0, rule.width, 0)
@@ -475,6 +488,37 @@ def _best_runs(rule: PassageRule, places: np.ndarray, equal: np.ndarray, source_
     return shared, partner
 
 
+def _closest_runs(
+    rule: PassageRule, own: _Stretches, source: _Stretches, row: int, places: np.ndarray, wanted: np.ndarray
+) -> Iterator[tuple[int, int, float]]:
+    """Each ``wanted`` run that matches any run of the source, with the closest of those and their true similarity."""
+    reach = own.reach(row)
+    sizes = _different_per_run(np.arange(len(reach)), reach, len(wanted))
+    known = _different_per_run(np.flatnonzero(places >= 0), reach, len(wanted))
+    if not (wanted & rule.is_met(known, sizes)).any():
+        return
+    source_reach, source_shingles = source.reach(row), source.ngrams(row, rule.shingle_words)
+    source_sizes = _different_per_run(np.arange(len(source_reach)), source_reach, len(source_reach) - rule.width + 1)
+    doubtful = np.flatnonzero(wanted & rule.is_met(known, sizes + np.maximum(source_sizes.min() - known, 0)))
+    order = np.argsort(source_shingles)
+    ordered, shingles = source_shingles[order], own.ngrams(row, rule.shingle_words)
+    by_wording = {}
+    for run, wording in zip(doubtful.tolist(), own.ngrams(row, rule.min_words)[doubtful].tolist(), strict=True):
+        if wording not in by_wording:
+            different = np.unique(shingles[run : run + rule.width])
+            first = ordered.searchsorted(different)
+            counts = ordered.searchsorted(different, "right") - first
+            found = order[np.repeat(first, counts) + places_in_groups(counts)]
+            low = max(found.min() - rule.width + 1, 0)
+            near_sizes = source_sizes[low : found.max() + 1]
+            shared = _different_per_run(found - low, source_reach[low:], len(near_sizes))
+            jaccard = shared / (len(different) + near_sizes - shared)
+            by_wording[wording] = low + jaccard.argmax(), jaccard.max()
+        closest, similarity = by_wording[wording]
+        if rule.is_met(similarity, 1):
+            yield run, closest, similarity
+
+
 def _first_places(wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each wanted hash first occurs among ``values``, or -1."""
     if not len(values):

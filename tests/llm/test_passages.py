@@ -98,6 +98,22 @@ def test_the_only_partner_is_found_behind_many_texts_with_the_same_shingles(spar
     assert [row.source_id for row in found.collect()] == [len(variants)]
 
 
+def test_edited_runs_with_repeated_shingles_match_by_their_true_similarity(spark):
+    # Made-up texts, each followed by a copy with one word replaced for the test.
+    line = prose(8, 5)
+    twice = f"{line} {prose(9, 40)} {line}"
+    words = SHARED.split()[:50]
+    quoted_before = " ".join([*words[30:], "and", *words[:25], prose(10, 40), *words])
+    copies = [" ".join([*each[:25], "edited", *each[26:]]) for each in (twice.split(), words)]
+    texts = [twice, copies[0], quoted_before, copies[1]]
+    found = sorted(passages.repeated_passages(documents(spark, texts)).collect())
+    assert [(row.source_id, cut(texts[row.doc_id], row.start, row.end)) for row in found] == list(zip((0, 2), copies))
+    for row in found:
+        (run,) = runs(texts[row.doc_id])
+        best = max(len(run & other) / len(run | other) for other in runs(texts[row.source_id]))
+        assert row.similarity == pytest.approx(best)
+
+
 def test_a_passage_in_many_documents_makes_one_pair_for_each_in_any_layout(spark):
     docs = documents(spark, [SHARED] * 300)
     for layout in (docs.coalesce(1), docs.repartition(7)):
