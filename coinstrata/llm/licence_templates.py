@@ -10,8 +10,11 @@ class Template(NamedTuple):
     licence: str
     category: str
     text: str
+    # Opening words that notices of any licence may have. A passage that shares no more than these is no match.
+    lead: str = ""
 
 
+_SPDX_TAG = "SPDX-License-Identifier:"
 _LEADS = ("Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under")
 
 # SPDX identifier, category, and the names by which one-line notices call the licence.
@@ -111,8 +114,11 @@ def default_templates() -> list[Template]:
         for version, scope in (("3.0", "Unported"), ("4.0", "International"))
     ]
     notices = [
-        Template(licence, category, text)
+        Template(licence, category, text, opening)
         for licence, category, names in (*_NAMES, *commons)
-        for text in (f"SPDX-License-Identifier: {licence}", *(f"{lead} {name}." for lead in _LEADS for name in names))
+        for text, opening in (
+            (f"{_SPDX_TAG} {licence}", _SPDX_TAG),
+            *((f"{lead} {name}.", f"{lead} the") for lead in _LEADS for name in names),
+        )
     ]
     return [*_STANDARD_TEXTS, *notices]

@@ -5,8 +5,7 @@ and as many in common. That rules out nearly all templates for a text before any
 most of the rest for each passage.
 """
 
-import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import groupby
@@ -23,7 +22,6 @@ from coinstrata.llm.words import HashIndex, Words, ngram_hashes, per_text
 
 # Spellings that count as the same word.
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http", "v": "version"}
-_SENTENCE_END = re.compile(rb"\n|[.!?;|]\s")
 _MATCHES = pa.list_(
     pa.struct({"licence": "string", "category": "string", "dice": "double", "start": "int64", "end": "int64"})
 )
@@ -32,7 +30,7 @@ _MATCHES = pa.list_(
 def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8) -> DataFrame:
     """Add to every row the ``licences`` found anywhere in its ``text``, and the most restrictive ``licence_category``.
 
-    A passage is any run of whole lines or sentences. Case, punctuation, comment signs and line breaks do not matter.
+    A passage is any run of words. Case, punctuation, comment signs and line breaks do not matter.
     A match has ``licence``, ``category``, ``dice``, and ``start`` and ``end`` in UTF-8 bytes. Of passages that
     overlap, the one with the highest coefficient stays; ties go to the longer passage, then to the earlier template.
     Texts without a match, null ones included, get an empty list and a null category. Nothing is shuffled.
@@ -54,6 +52,9 @@ class _Matcher:
         bigrams = self._bigrams(words)
         self._sizes = np.maximum(words.counts - 1, 0)
         self._bags = [Counter(bigrams[first : first + size].tolist()) for first, size in zip(words.bounds, self._sizes)]
+        leads = Words(pa.array([template.lead for template in templates], pa.string()), normalise=True)
+        lead_bigrams, lead_sizes = self._bigrams(leads).tolist(), np.maximum(leads.counts - 1, 0)
+        self._leads = [set(lead_bigrams[first : first + size]) for first, size in zip(leads.bounds, lead_sizes)]
         entries = [(bigram, number, count) for number, bag in enumerate(self._bags) for bigram, count in bag.items()]
         entry_bigrams, self._entry_templates, self._entry_counts = np.array(entries, np.uint64).reshape(-1, 3).T
         self._known = np.unique(entry_bigrams)
@@ -87,11 +88,8 @@ class _Matcher:
     def _best_passages(self, words: Words, bigrams: np.ndarray, row: int, templates: list[int]) -> list[tuple]:
         own, offset = slice(*words.bounds[row : row + 2]), words.offsets[row]
         starts, ends = words.starts[own] - offset, words.ends[own] - offset
-        content = words.data[offset : words.offsets[row + 1]].tobytes()
-        breaks = [match.end() for match in _SENTENCE_END.finditer(content)]
-        cuts = sorted({0, *np.searchsorted(starts, breaks).tolist(), len(starts)})
         taken, best = np.zeros(len(starts), bool), []
-        similar = self._similar_passages(bigrams[own].tolist(), cuts, sorted(templates, key=self._sizes.__getitem__))
+        similar = self._similar_passages(bigrams[own.start : own.stop - 1], templates)
         for dice, first, beyond, number in sorted(similar, key=lambda each: (-each[0], each[1] - each[2], each[3])):
             if not taken[first:beyond].any():
                 taken[first:beyond] = True
@@ -99,21 +97,26 @@ class _Matcher:
                 best.append((template.licence, template.category, dice, starts[first], ends[beyond - 1]))
         return sorted(best, key=itemgetter(3))
 
-    def _similar_passages(self, bigrams: list[int], cuts: list[int], templates: list[int]) -> Iterator[tuple]:
-        """Coefficient, first word, end and template of all matches. ``templates`` are in order of size."""
-        sizes = self._sizes[templates].tolist()
-        wanted = set().union(*(self._bags[number] for number in templates))
-        hits = [place for place, bigram in enumerate(bigrams) if bigram in wanted]
-        for cut_no, first in enumerate(cuts, 1):
-            for beyond in cuts[cut_no : bisect_right(cuts, first + 1 + sizes[-1] / self._least_ratio)]:
-                size = beyond - first - 1
-                inside = hits[bisect_left(hits, first) : bisect_left(hits, beyond - 1)]
-                smallest, largest = size * self._least_ratio, len(inside) / self._least_ratio
-                fitting = templates[bisect_left(sizes, smallest) : bisect_right(sizes, largest)]
-                if not fitting:
+    def _similar_passages(self, bigrams: np.ndarray, templates: list[int]) -> Iterator[tuple]:
+        """Coefficient, first word, end and template of all matches that begin and end with a bigram of the template.
+
+        Any other match contains one of these with a higher coefficient.
+        """
+        places, _ = self._known_index.matches(bigrams)
+        known = list(zip(places.tolist(), bigrams[places].tolist(), strict=True))
+        for number in templates:
+            bag, size = self._bags[number], int(self._sizes[number])
+            hits = [hit for hit in known if hit[1] in bag]
+            for hit_no, (first, _) in enumerate(hits):
+                beyond = bisect_right(hits, first - 1 + size / self._least_ratio, key=itemgetter(0))
+                if beyond - hit_no < size * self._least_ratio:
                     continue
-                bag = Counter(bigrams[place] for place in inside)
-                for number in fitting:
-                    dice = 2 * (bag & self._bags[number]).total() / (size + self._sizes[number])
-                    if dice >= self._threshold:
-                        yield dice, first, beyond, number
+                unused, shared, is_named = dict(bag), 0, False
+                for last, bigram in hits[hit_no:beyond]:
+                    if unused[bigram]:
+                        unused[bigram] -= 1
+                        shared += 1
+                        is_named = is_named or bigram not in self._leads[number]
+                        dice = 2 * shared / (last - first + 1 + size)
+                        if is_named and dice >= self._threshold:
+                            yield dice, first, last + 2, number

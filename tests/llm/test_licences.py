@@ -1,7 +1,7 @@
 import random
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -24,7 +24,8 @@ def test_size_bounds_lose_no_match(spark):
     texts = [[" ".join(dice.choices("abcde", k=dice.randrange(9))) for _ in range(6)] for _ in range(200)]
     rows = by_id(scan_licences(documents(spark, map("\n".join, texts)), templates, threshold=0.7))
     for doc_id, lines in enumerate(texts):
-        ranges = [" ".join(lines[first:beyond]) for first in range(6) for beyond in range(first + 1, 7)]
+        words = " ".join(lines).split()
+        ranges = [" ".join(words[first:beyond]) for first, beyond in combinations(range(len(words) + 1), 2)]
         best = max(plain_dice(passage, template.text) for passage in ranges for template in templates)
         assert max((match.dice for match in rows[doc_id].licences), default=0) == pytest.approx(best * (best >= 0.7))
     assert 10 < sum(bool(row.licences) for row in rows.values()) < 190
@@ -52,6 +53,21 @@ def test_notices_are_located_in_a_long_text_and_the_strictest_counts(spark):
     assert row.licence_category == "non_commercial"
 
 
+def test_a_notice_is_found_inside_a_sentence_but_not_by_its_opening_words_alone(spark):
+    # Made-up notices.
+    expected = {
+        "This project is licensed under the MIT License.": [("MIT", "licensed under the MIT License")],
+        "Copyright 2024 Acme, all rights reserved.": [("All-Rights-Reserved", "all rights reserved")],
+        "It was released under CC BY-NC 4.0 by its authors": [("CC-BY-NC-4.0", "released under CC BY-NC 4.0")],
+        "This work is licensed under the terms that you agreed with Acme.": [],
+        "SPDX-License-Identifier: LicenseRef-Acme": [],
+    }
+    rows = scan_licences(documents(spark, list(expected))).collect()
+    assert expected == {
+        row.text: [(match.licence, row.text[match.start : match.end]) for match in row.licences] for row in rows
+    }
+
+
 def test_a_tie_goes_to_the_earlier_template(spark):
     templates = [
         Template(name, "permissive", text)
