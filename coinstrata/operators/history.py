@@ -31,11 +31,16 @@ def finite_figures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in FIGURES if name in rows.columns})
 
 
-def daily_snapshots(history: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of each coin's last row per date, with finite figures."""
+def daily_snapshots(history: DataFrame, *columns: str, is_daily: bool = False) -> DataFrame:
+    """``columns`` of each coin's last row per date, with finite figures.
+
+    ``is_daily`` promises that no coin has two rows on a date, which saves the shuffle.
+    """
     # A join on the date would add this filter to one use of the result only, which could then not
     # share its shuffle with the other uses.
     rows = with_coin(history).where(F.col("snapshot_date").isNotNull())
+    if is_daily:
+        return finite_figures(rows.select(*DAILY_KEY, *columns))
     return finite_figures(latest_per_key(rows, DAILY_KEY, LOAD_ORDER, columns))
 
 

@@ -39,9 +39,12 @@ def liquidity_analysis(history: DataFrame) -> DataFrame:
     return most_liquid(_with_ratio(_report_rows(history, "market_cap_usd", "volume_24h")))
 
 
-def both_lists(history: DataFrame) -> DataFrame:
-    """``market_leaders`` and ``liquidity_analysis``, told apart by ``table_name``, from one shuffle of the history."""
-    rows = _report_rows(history, *FIGURES)
+def both_lists(history: DataFrame, is_daily: bool = False) -> DataFrame:
+    """``market_leaders`` and ``liquidity_analysis``, told apart by ``table_name``, from one shuffle of the history.
+
+    ``is_daily`` promises that no coin has two rows on a date. Then only each task's best rows are shuffled.
+    """
+    rows = _report_rows(history, *FIGURES, is_daily=is_daily)
     return stack({"market_leaders": largest(rows), "liquidity_analysis": most_liquid(_with_ratio(rows))}, "table_name")
 
 
@@ -70,8 +73,9 @@ def streaks(leaders: DataFrame) -> DataFrame:
     )
 
 
-def _report_rows(history: DataFrame, *figures: str) -> DataFrame:
-    return daily_snapshots(history, "symbol", *figures).withColumnRenamed("snapshot_date", "report_date")
+def _report_rows(history: DataFrame, *figures: str, is_daily: bool = False) -> DataFrame:
+    snapshots = daily_snapshots(history, "symbol", *figures, is_daily=is_daily)
+    return snapshots.withColumnRenamed("snapshot_date", "report_date")
 
 
 def _with_ratio(rows: DataFrame) -> DataFrame:

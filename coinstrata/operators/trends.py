@@ -21,10 +21,10 @@ SERIES = ("coin_id", "symbol")
 TREND_FIGURES = ("initial_price", "current_price", "avg_price_period", "price_change_pct")
 
 
-def summarise(history: DataFrame, *by: str) -> DataFrame:
+def summarise(history: DataFrame, *by: str, order: Sequence[str] = HISTORY_ORDER) -> DataFrame:
     """One summary per series, and per value of the columns ``by``, over all rows including repeats."""
     price = finite("price_usd")
-    quote = F.struct(*HISTORY_ORDER, price.alias("price"))
+    quote = F.struct(*order, price.alias("price"))
     return history.groupBy(*SERIES, *by).agg(
         F.min(quote).alias("first_quote"),
         F.max(quote).alias("last_quote"),
@@ -55,11 +55,12 @@ def with_figures(summaries: DataFrame) -> DataFrame:
     )
 
 
-def coin_trends(history: DataFrame, report_dates: Sequence[date]) -> DataFrame:
+def coin_trends(history: DataFrame, report_dates: Sequence[date], is_daily: bool = False) -> DataFrame:
     """The trend of every series on each report date, from the history up to that date.
 
     ``report_dates`` must be sorted and hold every snapshot date from the first to the last of them.
     The history is read once for all dates. A series without news repeats its last figures.
+    ``is_daily`` promises that no coin has two rows on a date, so that one shuffle of the prices is enough.
     """
     known = with_coin(history).where(F.col("snapshot_date") <= report_dates[-1])
     if len(report_dates) == 1:
@@ -68,8 +69,12 @@ def coin_trends(history: DataFrame, report_dates: Sequence[date]) -> DataFrame:
 
     first_reported = known.withColumn("report_date", F.greatest("snapshot_date", F.lit(report_dates[0])))
     calendar = numbered_dates(history.sparkSession, report_dates, "report_date")
+    numbered, order = first_reported.join(calendar, "report_date"), HISTORY_ORDER
+    if is_daily:
+        # A series has no more rows than there are dates, so it can meet in one task before it is summarised.
+        numbered, order = numbered.repartition(*SERIES), ["snapshot_date"]
     # From here on the date orders a series, so the next shuffle need not carry file names and load times.
-    news = summarise(first_reported.join(calendar, "report_date"), "date_no").withColumns(
+    news = summarise(numbered, "date_no", order=order).withColumns(
         {name: F.struct(f"{name}.price") for name in ("first_quote", "last_quote")}
     )
 

@@ -41,7 +41,7 @@ def catch_up(lake: Lake, revisions: DataFrame, files: DataFrame | None = None) -
     corrections.quarantine_keyless(lake, revisions)
     with silver.screened(lake, files, records.FIGURE_REASONS) as (landed, report):
         offered = versions.from_raw_records(landed).unionByName(versions.from_revisions(revisions))
-        merged = _merge_news(lake, versions.from_loads(lake.prices.read()).unionByName(offered))
+        merged = CorrectedHistory(lake).merge_loads(lambda loads: _merge_news(lake, loads.unionByName(offered)))
     published = _publish_outdated(lake)
     if lake.coin_trends.dates():
         lake.catalog.repair()
@@ -50,6 +50,9 @@ def catch_up(lake: Lake, revisions: DataFrame, files: DataFrame | None = None) -
 
 
 def _merge_news(lake: Lake, offered: DataFrame) -> list[date]:
+    if not lake.daily_prices.dates():
+        # Every winner is news, so they need not be kept to find the dates that change.
+        return lake.daily_prices.merge(offered, versions.upsert_noting_news)
     with materialized(versions.upsert_noting_news(lake.daily_prices.read(), offered), lake.spark) as winners:
         dates = distinct_dates(winners.where("is_news"))
         if dates:

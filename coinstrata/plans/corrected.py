@@ -1,5 +1,6 @@
 """The price history as gold sees it: the loads, overruled by whatever newer version the daily table holds."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,11 @@ from coinstrata.sources.lake import Lake
 
 
 class CorrectedHistory:
-    """On a date that the daily table holds, each coin has one row: its newest version. Other dates are as loaded."""
+    """On a date that the daily table holds, each coin has one row: its newest version. Other dates are as loaded.
+
+    A date of the daily table can be labelled with the digest of the loads that were merged into it. While that label
+    holds, its rows are the newest versions already and are read without a shuffle.
+    """
 
     def __init__(self, lake: Lake):
         self._loads, self._daily = lake.prices, lake.daily_prices
@@ -19,13 +24,39 @@ class CorrectedHistory:
         loads, daily = self._loads.digests(end), self._daily.digests(end)
         return {day: loads.get(day, "") + daily.get(day, "") for day in loads | daily}
 
+    def is_daily(self, end: date | None = None) -> bool:
+        """Whether the daily table holds every loaded date up to ``end``, so that no coin has two rows on one."""
+        return set(self._loads.dates(end=end)) <= set(self._daily.dates(end=end))
+
     def read_between(self, start: date | None, end: date | None) -> DataFrame:
         loads = self._loads.read_between(start, end)
-        corrected = self._daily.dates(start, end)
+        corrected = set(self._daily.dates(start, end))
         if not corrected:
             return loads
-        is_corrected = F.col("snapshot_date").isin(corrected)
-        # Loads come from their own table, which may have been loaded again since the daily table was.
-        changes = self._daily.read_dates(corrected).where(F.col("origin") != versions.LOAD)
-        newest = versions.upsert(versions.from_loads(loads.where(is_corrected)), changes)
-        return loads.where(~is_corrected).unionByName(versions.as_history(newest), allowMissingColumns=True)
+        current = self._current_dates(corrected)
+        newest = self._daily.read_dates(current)
+        if others := corrected - current:
+            # Loads come from their own table, which may have been loaded again since the daily table was.
+            changes = self._daily.read_dates(others).where(F.col("origin") != versions.LOAD)
+            loaded = versions.from_loads(loads.where(F.col("snapshot_date").isin(others)))
+            newest = newest.unionByName(versions.upsert(loaded, changes))
+        uncorrected = loads.where(~F.col("snapshot_date").isin(corrected))
+        return uncorrected.unionByName(versions.as_history(newest), allowMissingColumns=True)
+
+    def merge_loads(self, merge: Callable[[DataFrame], list[date]]) -> list[date]:
+        """Have ``merge`` upsert all loads into the daily table; label and return the dates that it says it wrote."""
+        stored = set(self._daily.dates())
+        # These may hold rows of a load that has been replaced since, and no upsert takes a row out.
+        doubtful = stored - self._current_dates(stored)
+        digests = self._loads.digests()
+        written = merge(versions.from_loads(self._loads.read()))
+        for day in set(written) - doubtful:
+            self._daily.label(day, digests.get(day, ""))
+        return written
+
+    def _current_dates(self, dates: set[date]) -> set[date]:
+        """Those of the daily table's dates whose label names the loads as they are now."""
+        labels = {day: self._daily.label_of(day) for day in dates - self._daily.unsettled_dates()}
+        labelled = [day for day, label in labels.items() if label is not None]
+        digests = self._loads.digests(max(labelled)) if labelled else {}
+        return {day for day in labelled if labels[day] == digests.get(day, "")}

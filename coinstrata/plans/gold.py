@@ -137,34 +137,35 @@ def _publish(
     end: date | None,
 ) -> dict[str, int]:
     """Make the rows of the sorted ``dates`` all that some gold tables hold from ``start`` to ``end``."""
+    is_daily = history is None and CorrectedHistory(lake).is_daily(dates[-1])
 
     def replace(name: str, rows: DataFrame) -> int:
         return lake.gold[name].replace(rows, lake.gold[name].dates(start, end))
 
     def publish_lists(names: Sequence[str]) -> dict[str, int]:
-        lists = _top_lists(read_source(lake, history, dates[0], dates[-1]), names)
+        lists = _top_lists(read_source(lake, history, dates[0], dates[-1]), names, is_daily)
         return side_by_side(lake.spark, {name: partial(replace, name, rows) for name, rows in lists.items()})
 
     jobs = {}
     if names := [name for name in _TOP_LISTS if name in tables]:
         jobs["lists"] = partial(publish_lists, names)
     if "coin_trends" in tables:
-        jobs["trends"] = lambda: {"coin_trends": replace("coin_trends", _trends(lake, history, dates))}
+        jobs["trends"] = lambda: {"coin_trends": replace("coin_trends", _trends(lake, history, dates, is_daily))}
     counts = ChainMap(*side_by_side(lake.spark, jobs).values())
     return {name: counts[name] for name in tables}
 
 
-def _top_lists(history: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
+def _top_lists(history: DataFrame, names: Sequence[str], is_daily: bool) -> dict[str, DataFrame]:
     if len(names) == 1:
         return {name: _TOP_LISTS[name](history) for name in names}
-    lists = materialize(leaders.both_lists(history))
+    lists = materialize(leaders.both_lists(history, is_daily))
     return {name: lists.where(F.col("table_name") == name) for name in names}
 
 
-def _trends(lake: Lake, history: DataFrame | None, dates: Sequence[date]) -> DataFrame:
+def _trends(lake: Lake, history: DataFrame | None, dates: Sequence[date], is_daily: bool) -> DataFrame:
     """One date of the lake's own history builds on saved summaries. Anything else takes a pass over it."""
     if history is not None or len(dates) > 1:
-        return trends.coin_trends(read_source(lake, history, end=dates[-1]), dates)
+        return trends.coin_trends(read_source(lake, history, end=dates[-1]), dates, is_daily)
     source = CorrectedHistory(lake)
     summaries = running_summary(source, lake.trend_summaries, dates[0], trends.summarise, trends.merge_summaries)
     return trends.with_figures(with_coin(summaries)).withColumn("report_date", F.lit(dates[0]))

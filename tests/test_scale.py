@@ -10,11 +10,11 @@ from coinstrata.operators import cleaning, components, leaders, market, movement
 from coinstrata.operators.joins import salted_join
 from coinstrata.operators.layout import spread
 from coinstrata.operators.selection import rank_within, top_per_group
-from coinstrata.plans import bronze, corrections, gold
+from coinstrata.plans import bronze, catch_up, corrections, gold
 from coinstrata.sources.extract import Extract
 from coinstrata.sources.scratch import small_frame
 from coinstrata.streaming import feed
-from tests.builders import at, configured, day, history, price, tick, ticks
+from tests.builders import at, configured, day, history, price, revision, revisions, tick, ticks
 from tests.compare import assert_same_rows, rows_of
 
 # Tiny inputs would otherwise be broadcast or merged into one task.
@@ -107,6 +107,21 @@ def test_trends_of_all_dates_read_the_history_once(spark, sample_market, plan_of
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 2)
 
 
+def test_a_catch_up_builds_gold_from_its_merge_with_one_shuffle_of_the_prices(spark, lake, plan_of, monkeypatch):
+    def watched(name: str, write):
+        return lambda rows, *others: published.update({name: rows}) or write(rows, *others)
+
+    published = {}
+    monkeypatch.setattr(gold, "materialize", watched("lists", gold.materialize))
+    monkeypatch.setattr(lake.coin_trends, "replace", watched("trends", lake.coin_trends.replace))
+    lake.prices.append(history(spark, price("a", 1), price("a", 1), price("a", 2)))
+    for number in (3, 4):
+        catch_up.catch_up(lake, revisions(spark, revision("a", 1, float(number), at(number))))
+        list_plan, trend_plan = plan_of(published.pop("lists")), plan_of(published.pop("trends"))
+        assert "hashpartitioning(coin_id" not in list_plan
+        assert trend_plan.count("Exchange hashpartitioning") == 1 and "source_file" not in trend_plan
+
+
 def test_date_filters_prune_partitions(spark, lake, plan_of):
     rows = history(spark, price("a", 1), price("a", 2))
     lake.prices.append(rows)

@@ -57,6 +57,21 @@ def test_catching_up_twice_changes_nothing_and_a_gold_rerun_keeps_the_result(spa
     assert (report.merged, report.published) == ([day(2)], [day(2), day(3)])
 
 
+def test_gold_follows_loads_that_change_after_a_catch_up(spark, lake):
+    assert catch_up.catch_up(lake, revisions(spark)).merged == []
+    lake.prices.append(history(spark, price("a", 1, 1.0), price("gone", 1), price("a", 2, 2.0), price("a", 3, 3.0)))
+    catch_up.catch_up(lake, revisions(spark, revision("a", 3, 9.0, at(4))))
+    lake.prices.replace(history(spark, price("a", 1, 5.0)))
+    lake.prices.append(history(spark, price("a", 2, 7.0), price("a", 4, 1.0), price("a", 4, 11.0)))
+    expected = [(day(n), "a", "a", 5.0, 3.0 + 2 * n, 4.0 + n, 1) for n in (1, 2, 3, 4)]
+
+    gold.backfill(lake)
+    lake.catalog.repair()
+    assert rows_of(dashboard.trends_with_ranks(lake.catalog)) == [*expected[:3], (day(4), "a", "a", 5.0, 11.0, 6.6, 1)]
+    catch_up.catch_up(lake, revisions(spark))
+    assert rows_of(dashboard.trends_with_ranks(lake.catalog)) == expected
+
+
 def test_a_replica_gets_only_what_it_lacks_and_follows_a_replaced_date(spark, lake, tmp_path):
     def copied() -> list[int]:
         return [transfer.files_copied for transfer in replication.replicate(lake, replica).values()]
